@@ -1,0 +1,22 @@
+"""The part of an unbounded vocabulary for which a model holds parameters."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from termtrail.storage.scratch import checkpoint
+
+# At most 250,000 values can each make up this share of the rows, however many rows there are.
+# That is what bounds the size of every model here.
+MIN_SHARE = 1 / 250_000
+
+
+def frequent_values(rows: DataFrame, column: str, min_rows: int) -> DataFrame:
+    """The values found in ``min_rows`` rows and in ``MIN_SHARE`` of all, with their ``rows``."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("rows"))
+    floor = F.greatest(F.lit(min_rows), MIN_SHARE * counts.select(F.sum("rows")).scalar())
+    return counts.where(F.col("rows") >= floor)
+
+
+def numbered(values: DataFrame, column: str) -> DataFrame:
+    """Give the rows of ``frequent_values`` a ``number`` from 0, the same in every run."""
+    return checkpoint(values.withColumn("number", F.row_number().over(Window.orderBy(column)) - 1))
