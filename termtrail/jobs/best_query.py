@@ -10,11 +10,11 @@ from termtrail.functions.times import DAY, utc_day
 from termtrail.operators.clicks import (
     Mode,
     best_query_per_host,
+    complete_clicks,
     count_clicks,
     filter_min_clicks,
     most_clicked,
     parse_clicks,
-    with_host,
 )
 from termtrail.operators.joins import broadcast_if_small
 from termtrail.operators.ranking import first_per_group
@@ -46,7 +46,7 @@ def run_best_query(
     exist yet. See ``best_query_per_host`` for ``mode``.
     """
     clicks = read_click_log(spark, input_path, "drop" if drop_malformed else "fail")
-    winners = best_query_per_host(count_clicks(with_host(clicks)), mode)
+    winners = best_query_per_host(count_clicks(complete_clicks(clicks)), mode)
     write_tsv(filter_min_clicks(winners, min_clicks), output_path, ["host"], num_files)
 
 
@@ -79,7 +79,7 @@ def update_best_queries(
     )
     # A straggler cannot change the verdict of a past day, so it counts from the latest one.
     day = F.greatest("day", counted.select(F.max("day")).scalar())
-    clicks = with_host(parse_clicks(lines.withColumn("day", day), on_malformed="drop"))
+    clicks = complete_clicks(parse_clicks(lines.withColumn("day", day), on_malformed="drop"))
     _fold_days(store, checkpoint(count_clicks(clicks, "day")))
     store.write(COUNTED_FILES, new_files)
     store.commit()

@@ -1,11 +1,11 @@
 """Clusters of documents by subject: k-means in a learned semantic space."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.vectors import unit_vector
+from termtrail.functions.vectors import squared_distance, unit_vector
 from termtrail.learning.semantic_space import SPACE_SCHEMA, fit_space, text_entries, text_vectors
 from termtrail.storage.folders import published
 from termtrail.storage.scratch import cached, checkpoint
@@ -15,31 +15,48 @@ def _entries(docs: DataFrame) -> DataFrame:
     return text_entries(docs.withColumnRenamed("doc_id", "text_id"))
 
 
-def _features(entries: DataFrame, space: DataFrame, dimensions: int) -> DataFrame:
+def _points(entries: DataFrame, space: DataFrame, dimensions: int) -> DataFrame:
     """Each text's direction in the space; the origin if none of its terms is known there."""
-    texts = entries.select("text_id").distinct()
-    vectors = text_vectors(entries, space, dimensions).hint("shuffle_hash")
-    vector = F.coalesce(unit_vector("vector"), F.array_repeat(F.lit(0.0), dimensions))
-    return texts.join(vectors, "text_id", "left").select(
-        F.col("text_id").alias("doc_id"), array_to_vector(vector).alias("features")
-    )
+    vectors = text_vectors(entries, space, dimensions)
+    return vectors.select(F.col("text_id").alias("doc_id"), unit_vector("vector").alias("point"))
+
+
+def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    lowest, highest = points.select(F.min("point"), F.max("point")).first()
+    if lowest == highest:
+        # KMeans needs two different points.
+        return [lowest or [0.0]]
+    features = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=clusters, seed=seed, initSteps=4).fit(features)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def fit_document_clusters(
     docs: DataFrame, model_path: str, clusters: int = 8, dimensions: int = 16, seed: int = 0
 ) -> None:
-    """Learn clusters from ``(doc_id, text)`` rows and publish the model as a new folder."""
-    with published(docs.sparkSession, model_path) as draft, cached(_entries(docs)) as entries:
+    """Learn clusters from ``(doc_id, text)`` rows and publish the model as a new folder.
+
+    There are fewer clusters than asked for if the texts differ too little.
+    """
+    spark = docs.sparkSession
+    with published(spark, model_path) as draft, cached(_entries(docs)) as entries:
         space = fit_space(entries, dimensions, seed=seed)
         space.write.parquet(f"{draft}/space")
         # The starting centres are drawn by position, so a fixed order makes runs repeatable.
-        features = checkpoint(_features(entries, space, dimensions).sortWithinPartitions("doc_id"))
-        KMeans(k=clusters, seed=seed, initSteps=4).fit(features).save(f"{draft}/centres")
+        points = checkpoint(_points(entries, space, dimensions).sortWithinPartitions("doc_id"))
+        centres = F.lit(_centres(points, clusters, seed)).alias("centres")
+        spark.range(1, numPartitions=1).select(centres).write.parquet(f"{draft}/centres")
 
 
 def assign_clusters(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, cluster)`` by a stored model, for each document that has a term."""
-    space = docs.sparkSession.read.schema(SPACE_SCHEMA).parquet(f"{model_path}/space")
-    centres = KMeansModel.load(f"{model_path}/centres").setPredictionCol("cluster")
-    features = _features(_entries(docs), space, len(centres.clusterCenters()[0]))
-    return centres.transform(features).select("doc_id", "cluster")
+    spark = docs.sparkSession
+    space = spark.read.schema(SPACE_SCHEMA).parquet(f"{model_path}/space")
+    centres = spark.read.parquet(f"{model_path}/centres").first().centres
+    distances = F.transform(F.lit(centres), lambda centre: squared_distance(centre, "point"))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return (
+        _points(_entries(docs), space, dimensions=len(centres[0]))
+        .withColumn("distances", distances)
+        .select("doc_id", nearest.cast("int").alias("cluster"))
+    )

@@ -16,8 +16,9 @@ def term_neighbours(
 ) -> DataFrame:
     """``(term, rank, neighbour, cosine)``: every term's ``k`` nearest in a learned semantic space.
 
-    Documents and distinct queries both count as texts. Every term gets neighbours, but a
-    neighbour must be in ``min_texts`` texts: a rarer one would add next to nothing to a search.
+    Documents and distinct queries both count as texts. A neighbour must be in ``min_texts`` of
+    them, since a rarer one would add next to nothing to a search. Rarer terms still get
+    neighbours, provided that they share a text with a common one.
     """
     pages = docs.select(F.xxhash64("doc_id").alias("text_id"), "text")
     queries = clicks.select("query").distinct().select(F.xxhash64("query"), "query")
@@ -28,6 +29,7 @@ def term_neighbours(
                 F.col("term").alias("name"), unit_vector("vector").alias("vector")
             )
         )
+        vectors = vectors.where(F.exists("vector", lambda x: x != 0))
         common = frequent_values(entries, "term", min_texts).withColumnRenamed("term", "name")
         catalogue = checkpoint(vectors.join(common, "name", "left_semi"))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.vectors import scaled, weighted_sum
+from termtrail.functions.vectors import divided, weighted_sum
 from termtrail.learning.vocabulary import frequent_values
 from termtrail.operators.terms import term_counts
 
@@ -54,19 +54,19 @@ def fit_space(
 
 
 def text_vectors(entries: DataFrame, space: DataFrame, dimensions: int) -> DataFrame:
-    """``(text_id, vector)`` of each text that has a term of the space.
+    """``(text_id, vector)`` of each text. Terms that the space lacks add nothing.
 
     Dividing by the squared length gives long and short texts the same say in ``term_vectors``.
     """
     return (
-        entries.join(F.broadcast(space), "term_key")
+        entries.join(F.broadcast(space), "term_key", "left")
         .withColumn("tfidf", F.col("weight") * F.col("idf"))
         .groupBy("text_id")
         .agg(
             weighted_sum("direction", "tfidf", dimensions).alias("vector"),
             F.sum(F.pow("tfidf", 2)).alias("square"),
         )
-        .select("text_id", scaled("vector", 1 / F.col("square")).alias("vector"))
+        .select("text_id", divided("vector", F.col("square")).alias("vector"))
     )
 
 

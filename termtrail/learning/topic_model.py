@@ -14,9 +14,14 @@ from termtrail.operators.joins import broadcast_if_small
 from termtrail.operators.terms import corpus_size, term_counts
 from termtrail.storage.scratch import cached, checkpoint
 
+SCHEMAS = (
+    "theme int, rank int, term string, weight double",
+    "doc_id long, theme int, share double",
+)
+
 
 class Themes(NamedTuple):
-    """``terms`` has ``(theme, rank, term, weight)``, ``mixtures`` has ``(doc_id, theme, share)``."""
+    """The themes' leading terms and the documents' shares in the themes, as in ``SCHEMAS``."""
 
     terms: DataFrame
     mixtures: DataFrame
@@ -60,7 +65,7 @@ def learn_themes(
         vocabulary = numbered(frequent.where(F.col("rows") <= max_share * corpus_size(docs)), "term")
         size = vocabulary.count()
         if not size:
-            raise ValueError("no term lies between min_docs and max_share of the documents")
+            return Themes(*(docs.sparkSession.createDataFrame([], schema) for schema in SCHEMAS))
         vector = _sparse_vector(size, F.col("bag.number"), F.col("bag.tf"))
         bags = checkpoint(
             counts.join(broadcast_if_small(vocabulary), "term")

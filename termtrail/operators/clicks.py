@@ -12,6 +12,11 @@ OnMalformed = Literal["fail", "drop", "mark"]
 Mode = Literal["exact", "legacy"]
 
 
+def _never_null(text: Column) -> Column:
+    """Declare a computed string non-null. Each null check on it would otherwise compute it again."""
+    return F.coalesce(text, F.lit(""))
+
+
 def most_clicked(name: str) -> list[Column]:
     """The order of every click ranking: most clicks first, ties by ``name`` in byte order."""
     return [F.desc("clicks"), F.asc(name)]
@@ -33,7 +38,7 @@ def parse_clicks(
         raise ValueError(f"on_malformed must be one of {get_args(OnMalformed)}: {on_malformed!r}")
     valid = F.coalesce(F.rtrim(line, F.lit("\t")).contains("\t"), F.lit(False))
     parts = F.split(line, r"\t", 3)
-    fields = {"query": F.get(parts, 0), "url": F.get(parts, 1)}
+    fields = {"query": _never_null(F.get(parts, 0)), "url": _never_null(F.get(parts, 1))}
     if on_malformed == "mark":
         marked = {name: F.when(valid, field) for name, field in fields.items()}
         return lines.withColumns({"valid": valid, **marked})
@@ -51,7 +56,8 @@ def with_host(rows: DataFrame, url: str = "url") -> DataFrame:
 
 def complete_clicks(rows: DataFrame) -> DataFrame:
     """The rows that have both a query and a url, with their ``host``: one row per click."""
-    return with_host(rows.where(F.col("query").isNotNull() & F.col("url").isNotNull()))
+    complete = rows.where(F.col("query").isNotNull() & F.col("url").isNotNull())
+    return complete.withColumn("host", _never_null(host_of("url")))
 
 
 def clicks_by(clicks: DataFrame, *keys: Column | str) -> DataFrame:
@@ -67,7 +73,9 @@ def count_clicks(clicks: DataFrame, *further_keys: Column | str) -> DataFrame:
 
 def count_links(clicks: DataFrame) -> DataFrame:
     """``count_clicks`` without the empty host and the empty query, which relate nothing."""
-    return count_clicks(clicks.where((F.col("host") != "") & (F.col("query") != "")))
+    # As a filter, the test would be pushed into the scan and extract every host a second time.
+    named = F.count_if((F.col("host") != "") & (F.col("query") != ""))
+    return filter_min_clicks(clicks.groupBy("host", "query").agg(named.alias("clicks")))
 
 
 def best_query_per_host(counts: DataFrame, mode: Mode = "exact") -> DataFrame:

@@ -165,6 +165,6 @@ def _nearest(pairs: DataFrame, entries: DataFrame, k: int, min_shared: int) -> D
         _overlaps(pairs, entries)
         .where(F.col("shared") >= min_shared)
         .withColumn("cosine", F.col("dot") / (F.col("a.norm") * F.col("b.norm")))
-        .select("shared", "cosine", F.inline(both_ways))
+        .select("shared", "cosine", F.inline(F.array_distinct(both_ways)))
     )
     return top_k(scored, ["a"], [highest_score("cosine"), "b.owner"], k)

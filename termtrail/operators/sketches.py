@@ -15,6 +15,7 @@ from termtrail.functions.times import monday_of, utc_day
 from termtrail.functions.urls import host_of
 from termtrail.operators.terms import corpus_size, distinct_terms
 from termtrail.operators.trends import dated_clicks
+from termtrail.storage.scratch import checkpoint
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8% and takes at most 16 KiB.
 HLL_BITS = 14
@@ -104,7 +105,7 @@ class FrequencySketch:
 def approx_host_vocabulary(docs: DataFrame) -> DataFrame:
     """The exact ``docs`` and estimated distinct ``terms`` per host, and overall under null."""
     terms = F.posexplode_outer(term_set_of("text")).alias("pos", "term")
-    hosts = (
+    hosts = checkpoint(
         docs.select(host_of("url").alias("host"), "text")
         .select("host", terms)
         .groupBy("host")
@@ -113,16 +114,9 @@ def approx_host_vocabulary(docs: DataFrame) -> DataFrame:
             F.hll_sketch_agg("term", HLL_BITS).alias("sketch"),
         )
     )
-    return (
-        hosts.rollup("host")
-        .agg(
-            F.sum("docs").alias("docs"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("terms"),
-            F.grouping("host").alias("overall"),
-        )
-        .where(F.col("host").isNotNull() | (F.col("overall") == 1))
-        .drop("overall")
-    )
+    corpus = hosts.select(F.lit(None), F.zeroifnull(F.sum("docs")), F.hll_union_agg("sketch"))
+    both = hosts.where(F.col("host").isNotNull()).union(corpus)
+    return both.select("host", "docs", F.hll_sketch_estimate("sketch").alias("terms"))
 
 
 def daily_query_sketches(clicks: DataFrame) -> DataFrame:

@@ -20,14 +20,14 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_document_frequency(
-    spark: SparkSession, data_dir: str, summary_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Store a fixed-size summary of the corpus, and look up the monitored queries' terms in it."""
-    summary_path = summary_path or scratch_path(spark, "frequency_sketch")
+    output_path = output_path or scratch_path(spark, "frequency_sketch")
     sketch = sketches.FrequencySketch()
-    sketch.summarize(read_corpus(spark, data_dir)).write.parquet(summary_path)
+    sketch.summarize(read_corpus(spark, data_dir)).write.parquet(output_path)
     terms = distinct_terms(read_table(spark, data_dir, "tracked_queries"), "query")
-    return sketch.estimate(spark.read.parquet(summary_path), terms)
+    return sketch.estimate(spark.read.parquet(output_path), terms)
 
 
 def approx_host_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def approx_host_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_distinct_queries(
-    spark: SparkSession, data_dir: str, summary_path: str | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Store a summary per host and day, and derive each week's distinct queries from those."""
-    summary_path = summary_path or scratch_path(spark, "daily_query_sketches")
+    output_path = output_path or scratch_path(spark, "daily_query_sketches")
     daily = sketches.daily_query_sketches(read_clicks(spark, data_dir))
-    daily.sortWithinPartitions("day").write.parquet(summary_path)
-    return sketches.distinct_queries_per_period(spark.read.parquet(summary_path))
+    daily.sortWithinPartitions("day").write.parquet(output_path)
+    return sketches.distinct_queries_per_period(spark.read.parquet(output_path))
 
 
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracked_queries")
 
 
-def inverted_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+def inverted_index(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the corpus's posting lists, by default in scratch space, and read them back."""
-    index_path = index_path or scratch_path(spark, "inverted_index")
-    write_inverted_index(read_corpus(spark, data_dir), index_path)
-    return spark.read.parquet(index_path)
+    output_path = output_path or scratch_path(spark, "inverted_index")
+    write_inverted_index(read_corpus(spark, data_dir), output_path)
+    return spark.read.parquet(output_path)
 
 
 INVERTED_INDEX_SQL = f"""

@@ -5,6 +5,7 @@ creation events. Spark's own file stream would not do: it passes over empty file
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,14 @@ WAITING_FILE = "is_index boolean, size long, landed long"
 READY_ARCHIVE = "folder string, path string, data_bytes long, index_bytes long, ready long"
 
 
+class Arrival(NamedTuple):
+    """One of an archive's two files, as in ``WAITING_FILE``."""
+
+    is_index: bool
+    size: int
+    landed: int
+
+
 def announce_new_files(spark: SparkSession, input_path: str, feed_path: str) -> None:
     """Add a notice to a Parquet feed for each file under ``input_path`` that has none yet.
 
@@ -38,15 +47,17 @@ def announce_new_files(spark: SparkSession, input_path: str, feed_path: str) ->
 def _await_partner(
     archive: tuple[str, str], notices: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived = [state.get] if state.exists else []
+    arrivals = [Arrival(*state.get)] if state.exists else []
     for frame in notices:
-        arrived += frame[["is_index", "size", "landed"]].itertuples(index=False, name=None)
-    data, index = min(arrived), max(arrived)
-    if data[0] == index[0]:
+        arrivals += map(Arrival, frame["is_index"], frame["size"], frame["landed"])
+    data, index = min(arrivals), max(arrivals)
+    if data.is_index == index.is_index:
         state.update(index)
         return
     state.remove()
-    yield pd.DataFrame([(*archive, data[1], index[1], max(data[2], index[2]))])
+    folder, path = archive
+    sizes = {"data_bytes": data.size, "index_bytes": index.size}
+    yield pd.DataFrame([{"folder": folder, "path": path, **sizes, "ready": max(data.landed, index.landed)}])
 
 
 def ready_archives(notices: DataFrame) -> DataFrame:
