@@ -76,13 +76,13 @@ ARGUMENTS = {
     "--one-in": {"type": _positive, "help": "read one record in this many (10)"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC days to load (all)"},
     "--through": {"type": date.fromisoformat, "help": "last UTC day to count (yesterday)"},
-    "--interval": {"help": "time between batches, such as '5 minutes' (work off the feed and stop)"},
+    "--interval": {"help": "time between batches, such as '5 minutes' (catch up, then stop)"},
     "--keep": {"help": "folder in which to keep the model, index or export behind the report"},
 }
 
 
 def write_audit(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Write a Parquet table that says which archives are incomplete or disagree with their index."""
+    """Write a Parquet table that says which archives lack a file or disagree with their index."""
     with published(spark, output_path) as draft:
         audit_archives(spark, input_path).write.parquet(draft)
 

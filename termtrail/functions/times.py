@@ -5,23 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termtrail.functions.numbers import quotient
+
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
-def _micros(length: timedelta) -> Column:
-    return F.lit(length // timedelta(microseconds=1))
-
-
 def shifted(instant: Column | str, length: timedelta) -> Column:
     """The instant ``length`` later. Adding an interval would follow daylight saving time."""
-    return F.timestamp_micros(F.unix_micros(instant) + _micros(length))
+    return F.timestamp_micros(F.unix_micros(instant) + length // MICROSECOND)
 
 
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the Unix epoch and ``instant``."""
-    micros, period = F.unix_micros(instant), _micros(length)
-    return F.call_function("div", micros - F.pmod(micros, period), period)
+    return quotient(F.unix_micros(instant), length // MICROSECOND)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -23,8 +23,9 @@ class ClickGraph:
         self._by_side = {}
         for side, other in OTHER_SIDE.items():
             lanes = Lanes(self.links.groupBy(side).count(), side, rows="count")
+            dealt = lanes.deal(self.links, by=other).repartition(*lanes.columns)
             self._lanes[side] = lanes
-            self._by_side[side] = lanes.deal(self.links, other).repartition(*lanes.columns).persist()
+            self._by_side[side] = dealt.sortWithinPartitions(*lanes.columns).persist()
 
     def __enter__(self) -> "ClickGraph":
         return self
@@ -35,7 +36,7 @@ class ClickGraph:
 
     def links_from(self, side: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
         """The links with the columns of their node on ``side``; ``left`` keeps all links."""
-        return self._lanes[side].match(self._by_side[side], nodes.hint("shuffle_hash"), how)
+        return self._lanes[side].match(self._by_side[side], nodes.hint("merge"), how)
 
     def average(self, side: str, nodes: DataFrame) -> DataFrame:
         """For every node opposite ``side``, the click-weighted mean of its neighbours' values.

@@ -1,43 +1,81 @@
 """Markets: the connected components of the click graph."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.operators.joins import Lanes, join_skewed
+from termtrail.operators.joins import join_skewed, prepare_lookup
 from termtrail.storage.scratch import checkpoint, scratch_table
 
 
+def _lot(node: str, seed: int) -> Column:
+    """A node's place in the pseudo-random order of one pass."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbers, the smallest one that the edges connect it with."""
+    root = np.arange(size)
+    while (root[first] != root[second]).any():
+        low, high = np.sort([root[first], root[second]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _batch_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by stars that connect the same nodes, with edges both ways."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        lots = np.empty(len(ends.dictionary), np.int64)
+        lots[codes] = pa.concat_arrays(batch.columns[2:])
+        order = lots.argsort()
+        nodes = ends.dictionary.take(order)
+        centres = nodes.take(_roots(len(nodes), *order.argsort()[codes].reshape(2, -1)))
+        yield pa.record_batch({"node": nodes, "other": centres})
+        yield pa.record_batch({"node": centres, "other": nodes})
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, as ``label``: whichever of itself and its neighbours has the lowest lot."""
+    own, neighbour = (
+        F.struct(_lot(end, seed).alias("lot"), F.col(end).alias("label")) for end in edges.columns
+    )
+    label = F.least(own, F.min(neighbour))["label"]
+    return edges.groupBy("node").agg(label.alias("label"), F.count("*").alias("degree"))
+
+
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for the ends of undirected edges ``(node, other)``, one label a component.
 
-    Every node merges into the first of itself and its neighbours in a pseudo-random order, until
-    no edges are left. The graph shrinks by a constant factor each time, so even a long chain takes
-    a logarithmic number of passes: Bögeholz et al., "In-database Connected Component Analysis".
+    Every node merges into a randomly chosen neighbour, until no edges are left. The graph shrinks
+    by a constant factor each time, so even a long chain takes a logarithmic number of passes
+    (Bögeholz et al., "In-database Connected Component Analysis", 2020). Before each pass, every
+    task shortens the paths among the edges that it holds, as a combiner would.
     """
     proper = F.col("node") != F.col("other")
-    edges = scratch_table(edges.union(edges.select("other", "node")).where(proper).distinct())
-    merges = []
+    edges, merges = edges.where(proper), []
     while not edges.isEmpty():
-        def lot(column: str):
-            return F.struct(F.xxhash64(F.lit(len(merges)), column), F.col(column).alias("label"))
-
-        nodes = checkpoint(
-            edges.groupBy("node").agg(
-                F.least(lot("node"), F.min(lot("other")))["label"].alias("label"),
-                F.count("*").alias("degree"),
-            )
-        )
-        lanes = Lanes(nodes, "node", rows="degree")
-        merges.append((nodes, lanes))
-        for _end in range(2):
-            edges = lanes.join(edges, nodes, by="other").select("other", "label").distinct()
-            edges = edges.toDF("node", "other")
-        edges = scratch_table(edges.where(proper))
-
-    labels = edges.toDF("node", "label")
-    for nodes, lanes in reversed(merges):
-        members = nodes.select(F.col("node").alias("member"), F.col("label").alias("node"))
-        labels = lanes.join(members, labels, by="member", how="left").select(
+        seed = len(merges)
+        drawn = edges.select("node", "other", _lot("node", seed), _lot("other", seed))
+        edges = checkpoint(drawn.mapInArrow(_batch_stars, edges.schema).where(proper))
+        targets, join = prepare_lookup(_merge_targets(edges, seed), "node", rows="degree")
+        merges.append((targets, join))
+        # Relabel one end and turn the edge round, twice.
+        for _ in range(2):
+            edges = join(edges, targets, by="other").select("other", "label").toDF("node", "other")
+        edges = scratch_table(edges.where(F.col("node") < F.col("other")).distinct())
+
+    # Undo the merges, last first: each node inherits the label of the node it went into.
+    labels = edges.toDF("node", "label").limit(0)
+    for targets, join in reversed(merges):
+        members = targets.select(F.col("node").alias("member"), F.col("label").alias("node"))
+        labels = join(members, labels, by="member", how="left").select(
             F.col("member").alias("node"), F.coalesce("label", "node").alias("label")
         )
     return labels

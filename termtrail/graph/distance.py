@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.graph.click_graph import OTHER_SIDE, ClickGraph
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 
 def host_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -23,14 +23,15 @@ def host_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     def next_level(side: str, level: DataFrame, behind: DataFrame) -> DataFrame:
         reached = nearest_source(graph.links_from(side, level), OTHER_SIDE[side])
-        return checkpoint(reached.join(behind.hint("shuffle_hash"), OTHER_SIDE[side], "left_anti"))
+        return reached.join(behind.hint("merge"), OTHER_SIDE[side], "left_anti")
 
     with ClickGraph(links) as graph:
         all_hosts = graph.links.select("host").distinct()
         queries, hosts, levels = nearest_source(sources, "query"), all_hosts.limit(0), []
         for hops in itertools.count(1, 2):
-            hosts = next_level("query", queries, behind=hosts)
+            hosts, (found,) = measured_checkpoint(next_level("query", queries, hosts), F.count("*"))
             levels.append(hosts.select("host", F.lit(hops).alias("hops"), "query_id"))
-            if hosts.isEmpty():
-                return all_hosts.join(reduce(DataFrame.union, levels), "host", "left")
-            queries = next_level("host", hosts, behind=queries)
+            if not found:
+                break
+            queries = checkpoint(next_level("host", hosts, queries))
+    return all_hosts.join(reduce(DataFrame.union, levels), "host", "left")

@@ -3,11 +3,12 @@
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.graph.click_graph import ClickGraph
-from termtrail.storage.scratch import checkpoint
+from termtrail.operators.joins import join_skewed
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 
 def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
@@ -36,26 +37,43 @@ def host_rank(
     exceeds ``tolerance`` times a host's income from jumps, which proves every single score to be
     within that fraction of its true value.
     """
-    with ClickGraph(links) as graph:
+    with ClickGraph(_condensed(links)) as graph:
         # Masses average 1 rather than adding up to 1, so a pass needs no count of the hosts.
         hosts = graph.links.groupBy("host").agg(F.sum("clicks").alias("host_clicks"))
         hosts = hosts.withColumns({"mass": F.lit(1.0), "step": F.lit(0.0)})
         residual = F.col("target") - F.col("mass")
         for momentum, gain in itertools.islice(_chebyshev_weights(damping), max_passes):
-            progress = Observation()
-            walked = checkpoint(
-                _walk(graph, hosts, damping).observe(
-                    progress, F.max(F.abs(residual)).alias("worst"), F.count("*").alias("hosts")
-                )
+            walked, (worst, count) = measured_checkpoint(
+                _walk(graph, hosts, damping), F.max(F.abs(residual)), F.count("*")
             )
-            if (progress.get["worst"] or 0) <= tolerance * (1 - damping):
-                score = F.col("target") / progress.get["hosts"]
-                return walked.select("host", score.alias("score"))
+            if not count or worst <= tolerance * (1 - damping):
+                return walked.select("host", (F.col("target") / count).alias("score"))
             step = momentum * F.col("step") + gain * residual
             hosts = walked.withColumns({"mass": F.col("mass") + step, "step": step}).drop("target")
     raise RuntimeError(f"host ranks did not converge in {max_passes} passes")
 
 
+def _condensed(links: DataFrame) -> DataFrame:
+    """A much smaller graph with the same walk, in which numbers stand for the queries.
+
+    Most queries lead to one host only, and so straight back. Each host's are merged into one.
+    """
+    links = checkpoint(links)
+    shared = (
+        links.groupBy("query")
+        .agg(F.count("*").alias("hosts"))
+        .where(F.col("hosts") > 1)
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    # No host contains a slash, so the two kinds of names cannot clash.
+    node = F.coalesce(F.concat(F.lit("/"), F.hex("number")), "host")
+    return (
+        join_skewed(links, shared, "query", rows="hosts", deal_by="host", how="left")
+        .groupBy("host", node.alias("query"))
+        .agg(F.sum("clicks").alias("clicks"))
+    )
+
+
 def _walk(graph: ClickGraph, hosts: DataFrame, damping: float) -> DataFrame:
     """Add ``target``, each host's mass after one more step of the walk."""
     per_click = hosts.select("host", (F.col("mass") / F.col("host_clicks")).alias("flow"))

@@ -13,7 +13,7 @@ from termtrail.sources.archives import (
     list_archives,
     read_archives,
 )
-from termtrail.storage.store import WHOLE_TABLE, Store, Table
+from termtrail.storage.store import NO_COMPACTION, Store, Table
 
 LOADED = "loaded"
 DAMAGE = (CORRUPT, INCOMPLETE, SHORT_READ)
@@ -24,6 +24,7 @@ RECORDS = Table(
     "records",
     "path string, record_no long, text string, chars long, outcome string",
     partition_by="outcome",
+    max_parts=NO_COMPACTION,
 )
 LONE_FILES = Table("lone_files", "path string, lacks string")
 
@@ -44,7 +45,7 @@ def load_archives(
         F.concat("path", F.when(has_data, "").otherwise(INDEX_SUFFIX)).alias("path"),
         F.when(has_data, "index").otherwise("data").alias("lacks"),
     )
-    store.write(LONE_FILES, lone, replacing=[WHOLE_TABLE])
+    store.replace(LONE_FILES, lone)
     store.commit()
 
 
@@ -52,11 +53,11 @@ def store_archives(
     store: Store, archives: DataFrame, bytes_per_split: int = DEFAULT_SPLIT_BYTES
 ) -> None:
     """Append the records of those paired rows of ``list_archives`` that the store lacks."""
-    new = store.write(ARCHIVES, archives.join(store.read(ARCHIVES), "path", "left_anti")).rows
+    new = store.append(ARCHIVES, archives.join(store.read(ARCHIVES), "path", "left_anti")).rows
     records = read_archives(new, bytes_per_split).withColumns(
         {"chars": F.length("text"), "outcome": F.coalesce("error", F.lit(LOADED))}
     )
-    store.write(RECORDS, records)
+    store.append(RECORDS, records)
 
 
 def read_documents(store: Store) -> DataFrame:

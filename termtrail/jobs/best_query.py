@@ -21,7 +21,7 @@ from termtrail.operators.ranking import first_per_group
 from termtrail.sinks.tsv import write_tsv
 from termtrail.sources.click_logs import read_click_log, read_log_lines
 from termtrail.sources.files import list_files
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 from termtrail.storage.store import Store, Table
 
 OUTPUT_SCHEMA = "host string, query string, clicks long"
@@ -61,13 +61,13 @@ def update_best_queries(
     """
     store = Store(spark, store_path)
     counted = store.read(COUNTED_FILES)
-    new_files = checkpoint(
+    due = (
         list_files(spark, input_path)
         .select("path", utc_day("landed_at").alias("day"))
         .where(F.col("day") <= (through or datetime.now(UTC).date() - DAY))
         .join(counted, "path", "left_anti")
     )
-    days = new_files.select(F.collect_set("day")).first()[0]
+    new_files, (days,) = measured_checkpoint(due, F.collect_set("day"))
     if not days:
         return
 
@@ -81,21 +81,23 @@ def update_best_queries(
     day = F.greatest("day", counted.select(F.max("day")).scalar())
     clicks = complete_clicks(parse_clicks(lines.withColumn("day", day), on_malformed="drop"))
     _fold_days(store, checkpoint(count_clicks(clicks, "day")))
-    store.write(COUNTED_FILES, new_files)
+    store.append(COUNTED_FILES, new_files)
     store.commit()
 
 
 def _fold_days(store: Store, daily: DataFrame) -> None:
     # Stored counts have no day and so sort first. A window holds one row per day of the run.
     to_date = F.sum("clicks").over(Window.partitionBy("host", "query").orderBy("day"))
+    stored = store.read(COUNTS, matching=daily.select("host", "query"))
     running = checkpoint(
-        daily.unionByName(store.read(COUNTS, matching=daily), allowMissingColumns=True)
+        daily.unionByName(stored, allowMissingColumns=True)
         .withColumn("clicks", to_date)
         .where(F.col("day").isNotNull())
     )
     challengers = first_per_group(running, ["host", "day"], most_clicked("query"))
-    holders = store.read(LEADERS, matching=daily).withColumnRenamed("leader_since", "day")
-    store.upsert(LEADERS, _current_leaders(challengers.unionByName(holders)))
+    holders = store.read(LEADERS, matching=daily.select("host"))
+    standings = challengers.unionByName(holders.withColumnRenamed("leader_since", "day"))
+    store.upsert(LEADERS, _current_leaders(standings))
     store.upsert(COUNTS, running.groupBy("host", "query").agg(F.max("clicks").alias("clicks")))
 
 

@@ -10,8 +10,8 @@ from termtrail.functions.times import utc_day
 from termtrail.operators.clicks import parse_clicks, with_host
 from termtrail.sources.click_logs import locate_malformed_lines, read_log_lines
 from termtrail.sources.files import list_files
-from termtrail.storage.scratch import checkpoint
-from termtrail.storage.store import WHOLE_TABLE, Store, Table
+from termtrail.storage.scratch import measured_checkpoint
+from termtrail.storage.store import Store, Table
 
 FILES = Table("files", "path string, day date")
 CLICKS = Table(
@@ -31,18 +31,19 @@ def load_click_logs(
     """
     store = Store(spark, store_path)
     day = utc_day("landed_at")
-    files = checkpoint(list_files(spark, input_path).select("path", day.alias("day")))
-    days = list(days) or files.select(F.collect_set("day")).first()[0]
+    listed = list_files(spark, input_path).select("path", day.alias("day"))
+    files, (days_with_files,) = measured_checkpoint(listed, F.collect_set("day"))
+    days = list(days or days_with_files)
     replaced = [loaded_day.isoformat() for loaded_day in days]
 
     lines = read_log_lines(spark, input_path).where(day.isin(days))
     clicks = with_host(parse_clicks(lines, on_malformed="drop"))
-    store.write(CLICKS, clicks.withColumn("day", day), replacing=replaced)
-    store.write(QUARANTINE, locate_malformed_lines(lines).withColumn("day", day), replacing=replaced)
+    store.replace(CLICKS, clicks.withColumn("day", day), replaced)
+    store.replace(QUARANTINE, locate_malformed_lines(lines).withColumn("day", day), replaced)
 
     is_loaded = F.col("day").isin(days)
     inventory = store.read(FILES).where(~is_loaded).unionByName(files.where(is_loaded))
-    store.write(FILES, inventory, replacing=[WHOLE_TABLE])
+    store.replace(FILES, inventory)
     store.commit()
 
 

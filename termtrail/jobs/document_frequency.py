@@ -70,7 +70,7 @@ def update_document_frequency(
     new = ready.join(store.read(COUNTED_ARCHIVES), "path", "left_anti")
     if new.isEmpty():
         return
-    docs = read_archives(store.write(COUNTED_ARCHIVES, new).rows, bytes_per_split)
+    docs = read_archives(store.append(COUNTED_ARCHIVES, new).rows, bytes_per_split)
     day = utc_day("ready_at")
     dated = docs.withColumns({"doc_freq": F.lit(1), "first_day": day, "last_day": day})
     store.accumulate(

@@ -38,9 +38,9 @@ def start_corpus(store: Store, docs: DataFrame, count_terms: bool = False) -> No
     if store.version:
         return
     originals = docs.withColumns({"fetch_id": F.lit(None).cast("long"), "gone": F.lit(False)})
-    stored = store.write(DOCUMENTS, originals).rows
+    stored = store.replace(DOCUMENTS, originals).rows
     if count_terms:
-        store.write(FREQUENCIES, document_frequency(stored))
+        store.replace(FREQUENCIES, document_frequency(stored))
     store.commit()
 
 
@@ -65,14 +65,14 @@ def apply_fetches(store: Store, fetches: DataFrame) -> None:
     )
     # In a struct, the null ``fetch_id`` of an original row sorts before every id.
     version = F.struct("fetched_at", "fetch_id")
-    before = store.read(DOCUMENTS, matching=decoded)
+    before = store.read(DOCUMENTS, matching=decoded.select("doc_id"))
     newer = latest.join(before.select("doc_id", version.alias("stored")), "doc_id", "left").where(
         F.col("stored").isNull() | (version > F.col("stored"))
     )
     after = store.upsert(DOCUMENTS, newer.withColumn("text", F.when(~F.col("gone"), F.col("text"))))
 
     if store.partitions(FREQUENCIES):
-        changes = store.write(TERM_CHANGES, _term_changes(before, after.rows)).rows
+        changes = store.append(TERM_CHANGES, _term_changes(before, after.rows)).rows
         net = changes.select("term", (F.col("gained") - F.col("lost")).alias("doc_freq"))
         store.accumulate(FREQUENCIES, net, doc_freq=F.sum)
     store.commit()
@@ -100,7 +100,7 @@ def read_documents(store: Store) -> DataFrame:
 
 
 def frequency_report(store: Store) -> DataFrame:
-    """Per term: ``old_freq`` at the start, what it has ``gained`` and ``lost``, and ``new_freq``."""
+    """Per term: ``old_freq`` at the start, documents ``gained`` and ``lost``, and ``new_freq``."""
     current = store.read(FREQUENCIES).withColumnRenamed("doc_freq", "new_freq")
     totals = (
         current.unionByName(store.read(TERM_CHANGES), allowMissingColumns=True)

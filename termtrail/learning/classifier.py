@@ -94,14 +94,17 @@ def classify_hosts(counts: DataFrame, labels: DataFrame, output_path: str) -> No
     """
     counts = checkpoint(counts.select("host", "query"))
     words = checkpoint(host_words(counts))
-    role = F.when(F.isnull("topic"), "unlabelled").when(F.col("held_out"), "test").otherwise("train")
+    role = (
+        F.when(F.isnull("topic"), "unlabelled").when(F.col("held_out"), "test").otherwise("train")
+    )
     hosts = checkpoint(
         counts.select("host").distinct().join(labels, "host", "left").withColumn("role", role)
     )
     with published(counts.sparkSession, output_path) as draft:
         examples = hosts.where(F.col("role") == "train").select("host", "topic")
         fit_topic_classifier(words, examples, f"{draft}/model")
-        judged = checkpoint(hosts.join(predict_topics(hosts, words, f"{draft}/model"), "host", "left"))
+        predictions = predict_topics(hosts, words, f"{draft}/model")
+        judged = checkpoint(hosts.join(predictions, "host", "left"))
         judged.select("host", "role", "predicted").write.parquet(f"{draft}/predictions")
 
         correct = F.col("predicted").eqNullSafe(F.col("topic")).cast("int")

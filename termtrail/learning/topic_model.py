@@ -62,7 +62,8 @@ def learn_themes(
     """
     with cached(term_counts(docs.select("doc_id", "text"))) as counts:
         frequent = frequent_values(counts, "term", min_docs)
-        vocabulary = numbered(frequent.where(F.col("rows") <= max_share * corpus_size(docs)), "term")
+        telling = frequent.where(F.col("rows") <= max_share * corpus_size(docs))
+        vocabulary = numbered(telling, "term")
         size = vocabulary.count()
         if not size:
             return Themes(*(docs.sparkSession.createDataFrame([], schema) for schema in SCHEMAS))
@@ -86,5 +87,6 @@ def learn_themes(
     )
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
     return Themes(
-        terms.toDF("theme", "rank", "term", "weight"), model.transform(bags).select("doc_id", shares)
+        terms=terms.toDF("theme", "rank", "term", "weight"),
+        mixtures=model.transform(bags).select("doc_id", shares),
     )

@@ -13,7 +13,7 @@ Mode = Literal["exact", "legacy"]
 
 
 def _never_null(text: Column) -> Column:
-    """Declare a computed string non-null. Each null check on it would otherwise compute it again."""
+    """Declare a computed string non-null, or each null check on it would compute it again."""
     return F.coalesce(text, F.lit(""))
 
 

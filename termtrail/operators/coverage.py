@@ -44,10 +44,14 @@ def best_query_landing_match(clicks: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.sum("clicks").alias("clicks"), leader("url")["url"].alias("url"))
     )
     latest = first_per_group(
-        docs.select("url", "fetched_at", "doc_id"), ["url"], [F.desc("fetched_at"), F.desc("doc_id")]
+        docs.select("url", "fetched_at", "doc_id"),
+        group=["url"],
+        order=[F.desc("fetched_at"), F.desc("doc_id")],
     )
     landings = checkpoint(
-        best_query_per_host(counts).join(latest, "url", "left").select("host", "query", "url", "doc_id")
+        best_query_per_host(counts)
+        .join(latest, "url", "left")
+        .select("host", "query", "url", "doc_id")
     )
     # Hosts without a page stay out of the join, where their null ids would all meet in one task.
     has_page = F.col("doc_id").isNotNull()

@@ -1,23 +1,21 @@
 """Joins that stay balanced under hot keys, and broadcasts that check their size."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.session import shuffle_width
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import measured_checkpoint
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key is hot if it has more rows than one lane takes.
-ROWS_PER_LANE = 100_000
+ROWS_PER_LANE = 20_000
 # Any key beyond the heaviest 10,000 holds under a ten-thousandth of the rows and needs no lanes.
 MAX_HOT_KEYS = 10_000
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for a broadcast join if they measure small; otherwise they get shuffled."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+# Lanes reach partitions by hashing, so it takes several per partition to load them evenly.
+LANES_PER_PARTITION = 8
 
 
 class Lanes:
@@ -29,21 +27,20 @@ class Lanes:
     Args:
         sizes: A table with one row per key.
         key: The name of the join column.
-        rows: About how many rows the key has on the large side.
+        rows: The column that tells about how many rows the key has on the large side.
     """
 
-    def __init__(self, sizes: DataFrame, key: str, rows: Column | str):
+    def __init__(self, sizes: DataFrame, key: str, rows: str):
         spark = sizes.sparkSession
         heaviest = (
-            sizes.withColumn("_rows", F.col(rows) if isinstance(rows, str) else rows)
-            .where(F.col("_rows") > ROWS_PER_LANE)
-            .select(F.xxhash64(key), F.ceil(F.col("_rows") / ROWS_PER_LANE).alias("lanes"))
+            sizes.where(F.col(rows) > ROWS_PER_LANE)
+            .select(F.xxhash64(key), F.ceil(F.col(rows) / ROWS_PER_LANE).alias("lanes"))
             .orderBy(F.desc("lanes"))
             .take(MAX_HOT_KEYS)
         )
+        most = LANES_PER_PARTITION * shuffle_width(spark)
         # Hashes keep the table at 16 bytes a row. A cold key that shares one just gets lanes too.
-        width = shuffle_width(spark)
-        lanes = {key_hash: min(wanted, width) for key_hash, wanted in heaviest}
+        lanes = {key_hash: min(wanted, most) for key_hash, wanted in heaviest}
         table = pa.table({"_hash": list(lanes), "_lanes": list(lanes.values())})
         self._key = key
         self._hot = spark.createDataFrame(table) if lanes else None
@@ -69,9 +66,44 @@ class Lanes:
         return sized.fillna({"_lanes": 1}).select(*rows.columns, lane.alias("_lane"))
 
 
+def _pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin ``rows``, and tell from the same pass whether they are small enough to broadcast."""
+    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+    pinned, (size,) = measured_checkpoint(rows, F.sum(row_bytes))
+    return pinned, (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Pin ``rows`` and mark them for a broadcast if they measure small.
+
+    Otherwise a join with them is a plain shuffle, whose hot partitions adaptive execution splits.
+    """
+    pinned, is_small = _pin_and_weigh(rows)
+    return F.broadcast(pinned) if is_small else pinned
+
+
+def prepare_lookup(
+    lookup: DataFrame, key: str, rows: str
+) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """Pin a per-key table, and choose how to join with it or with any table no larger than it.
+
+    The returned function is called like ``Lanes.join``. It broadcasts if ``lookup`` measures small
+    and uses lanes otherwise.
+    """
+
+    def broadcast(many: DataFrame, few: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        return many.join(F.broadcast(few), key, how)
+
+    pinned, is_small = _pin_and_weigh(lookup)
+    return pinned, broadcast if is_small else Lanes(pinned, key, rows).join
+
+
 def join_skewed(
-    many: DataFrame, lookup: DataFrame, key: str, rows: Column | str, deal_by: str
+    many: DataFrame, lookup: DataFrame, key: str, rows: str, deal_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join ``many`` with a per-key ``lookup`` whose ``rows`` tells how heavy each key is."""
-    lookup = checkpoint(lookup)
-    return Lanes(lookup, key, rows).join(many, lookup, deal_by)
+    """Join ``many`` with a per-key ``lookup`` whose column ``rows`` tells how heavy each key is."""
+    pinned, join = prepare_lookup(lookup, key, rows)
+    return join(many, pinned, deal_by, how)

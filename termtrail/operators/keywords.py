@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termtrail.functions.text import terms_of, word_pairs
 from termtrail.functions.urls import host_of
-from termtrail.operators.joins import Lanes, join_skewed
+from termtrail.operators.joins import join_skewed, prepare_lookup
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, distinct_terms, document_frequency, term_counts
 from termtrail.storage.scratch import checkpoint
@@ -53,15 +53,12 @@ def collocations(docs: DataFrame, min_docs: int = 5) -> DataFrame:
         .where(F.col("doc_freq") >= min_docs)
     )
     is_phrase = F.col("words").contains(" ")
-    singles = frequent.where(~is_phrase)
-    phrases = frequent.where(is_phrase).select(
-        F.substring_index("words", " ", 1).alias("first_term"),
-        F.substring_index("words", " ", -1).alias("second_term"),
-        "doc_freq",
-    )
-    for word, other in (("first_term", "second_term"), ("second_term", "first_term")):
-        lookup = singles.toDF(word, f"{word}_freq")
-        phrases = Lanes(lookup, word, rows=f"{word}_freq").join(phrases, lookup, by=other)
+    singles, join = prepare_lookup(frequent.where(~is_phrase).toDF("term", "docs"), "term", "docs")
+    phrases = frequent.where(is_phrase)
+    for word, end in (("first_term", 1), ("second_term", -1)):
+        keyed = phrases.withColumn("term", F.substring_index("words", " ", end))
+        phrases = join(keyed, singles, by="words")
+        phrases = phrases.withColumnsRenamed({"term": word, "docs": f"{word}_freq"})
     expected = F.col("first_term_freq") / corpus_size(docs) * F.col("second_term_freq")
     pmi = F.log(F.col("doc_freq") / expected)
     return phrases.select("first_term", "second_term", "doc_freq", pmi.alias("pmi"))

@@ -49,7 +49,8 @@ def with_running_totals(
     ranged = checkpoint(ranged)
 
     whole_group = F.struct(F.lit(0).alias("_any"), *group)
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range", *group)
         .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
@@ -64,7 +65,9 @@ def with_running_totals(
     # Only the first group of a range can have begun earlier: one broadcast row per range at most.
     continues = (F.col("_range") == F.col("_into")) & (whole_group == F.col("_group"))
     so_far = (
-        Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("_range", *group)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return ranged.join(F.broadcast(carried), continues, "left").select(
         *rows.columns,

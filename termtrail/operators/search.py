@@ -4,29 +4,58 @@
 are few, their terms are broadcast and only the hits leave the tasks that scan the corpus.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtrail.functions.numbers import quotient
 from termtrail.functions.text import TERM_PATTERN, term_set_of, terms_of, word_pairs
 from termtrail.operators.joins import broadcast_if_small, join_skewed
-from termtrail.operators.ranking import highest_score, top_k, with_row_numbers
+from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, distinct_terms, term_counts
+from termtrail.session import shuffle_width
 from termtrail.storage.scratch import checkpoint
 
+# The most postings of one term that are ever held in one row.
+DOCS_PER_SHARD = 65_536
+
 
 def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
     """Each term's documents in ``doc_id`` order, cut into blocks of ``block_size``.
 
     A row has ``term``, ``block_no``, ``doc_ids`` and the term's ``counts`` in those documents.
+
+    The corpus is inverted in shards of consecutive ids, so even a term that is in every document
+    is never gathered in one place. A running sum over a term's shards tells where each shard's
+    list begins, and so where the blocks cut it.
     """
-    postings = term_counts(docs.select("doc_id", "text")).select("term", "doc_id", "tf")
-    numbered = with_row_numbers(postings, ["term"], ["doc_id"], "number")
-    block_no = F.call_function("div", F.col("number") - 1, F.lit(block_size))
-    blocks = numbered.groupBy("term", block_no.alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("block")
+    sharded = (
+        docs.select("doc_id", "text")
+        .repartitionByRange(shuffle_width(docs.sparkSession), "doc_id")
+        .sortWithinPartitions("doc_id")
+        .withColumn("shard", quotient(F.monotonically_increasing_id(), DOCS_PER_SHARD))
+    )
+    lists = checkpoint(
+        term_counts(sharded)
+        .groupBy("term", "shard")
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"))
     )
-    return blocks.select(
-        "term", "block_no", F.col("block.doc_id").alias("doc_ids"), F.col("block.tf").alias("counts")
+    length, start = F.size("postings"), F.col("start")
+    end = F.sum(length).over(Window.partitionBy("term").orderBy("shard"))
+    starts = lists.select("term", "shard", (end - length).alias("start"))
+
+    touched = F.sequence(quotient(start, block_size), quotient(start + length - 1, block_size))
+    block_start = (F.col("block_no") * block_size - start).cast("int")
+    skipped = F.greatest(block_start, F.lit(0))
+    piece = F.slice("postings", skipped + 1, block_start + block_size - skipped)
+    return (
+        lists.join(starts, ["term", "shard"])
+        .withColumn("block_no", F.explode(touched))
+        .select("term", "block_no", piece.alias("piece"))
+        .repartition("term", "block_no")
+        .groupBy("term", "block_no")
+        .agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias("block"))
+        .select("term", "block_no", "block.doc_id", "block.tf")
+        .withColumnsRenamed({"doc_id": "doc_ids", "tf": "counts"})
     )
 
 
@@ -90,12 +119,8 @@ def bm25_top_documents(
 
     ``k1`` sets how soon repeats of a term stop helping, and ``b`` how much length is punished.
     """
-    wanted = _query_terms(queries)
-    hits = checkpoint(
-        term_counts(docs.select("doc_id", "text")).join(
-            broadcast_if_small(wanted), "term", "left_semi"
-        )
-    )
+    wanted = broadcast_if_small(_query_terms(queries))
+    hits = checkpoint(term_counts(docs.select("doc_id", "text")).join(wanted, "term", "left_semi"))
     terms = wanted.join(hits.groupBy("term").agg(F.count("*").alias("doc_freq")), "term")
 
     mean_length = docs.select(F.avg(F.regexp_count("text", F.lit(TERM_PATTERN)))).scalar()

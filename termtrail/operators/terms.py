@@ -80,4 +80,4 @@ def merge_frequencies(*tables: DataFrame) -> DataFrame:
 
 def corpus_size(docs: DataFrame, text: str = "text") -> Column:
     """The number of documents that have a text, as a scalar subquery."""
-    return docs.select(F.count(text)).scalar()
+    return docs.where(F.col(text).isNotNull()).select(F.count("*")).scalar()

@@ -92,11 +92,10 @@ def site_section_rollup(clicks: DataFrame) -> DataFrame:
         .when(F.col("section").isNull(), "host")
         .otherwise("section")
     )
+    keys = ("host", "section", "query")
     return (
         count_clicks(clicks, section_of("url").alias("section"))
-        .groupingSets(
-            [("host", "section", "query"), ("host", "query"), ("query",)], "host", "section", "query"
-        )
+        .groupingSets([keys, ("host", "query"), ("query",)], *keys)
         .agg(F.sum("clicks").alias("clicks"))
         .groupBy(level.alias("level"), "host", "section")
         .agg(
@@ -110,18 +109,18 @@ def site_section_rollup(clicks: DataFrame) -> DataFrame:
 
 def query_head_tail(clicks: DataFrame) -> DataFrame:
     """Put every query in the ``head``, ``torso`` or ``tail`` third of the traffic."""
-    queries = clicks_by(clicks, "query")
-    # T clicks allow at most sqrt(2T) different counts: 1.4 million short rows for a trillion.
-    # That bounds both the window and the broadcast.
-    steps = queries.groupBy("clicks").agg(F.sum("clicks").alias("traffic"))
-    from_top = Window.orderBy(F.desc("clicks"))
-    above = F.sum("traffic").over(from_top) - F.col("traffic")
-    total = F.sum("traffic").over(
+    queries = checkpoint(clicks_by(clicks, "query"))
+    # T clicks allow at most sqrt(2T) different counts, so these windows are small.
+    steps = queries.groupBy("clicks").agg(F.count("*").alias("queries"))
+    traffic, from_top = F.col("clicks") * F.col("queries"), Window.orderBy(F.desc("clicks"))
+    above = F.sum(traffic).over(from_top) - traffic
+    total = F.sum(traffic).over(
         from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     band = F.when(3 * above < total, "head").when(3 * above < 2 * total, "torso").otherwise("tail")
-    bands = steps.select("clicks", above.alias("clicks_above"), band.alias("band"))
-    return queries.join(F.broadcast(bands), "clicks").select("query", *bands.columns)
+    bands = steps.withColumns({"clicks_above": above, "band": band})
+    banded = join_skewed(queries, bands, "clicks", rows="queries", deal_by="query")
+    return banded.select("query", "clicks", "clicks_above", "band")
 
 
 def host_rivals(links: DataFrame) -> DataFrame:

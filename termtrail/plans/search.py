@@ -26,7 +26,7 @@ def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the corpus's posting lists, by default in scratch space, and read them back."""
     output_path = output_path or scratch_path(spark, "inverted_index")
-    write_inverted_index(read_corpus(spark, data_dir), output_path)
+    write_inverted_index(read_table(spark, data_dir, "web_docs"), output_path)
     return spark.read.parquet(output_path)
 
 

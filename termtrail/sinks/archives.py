@@ -56,9 +56,7 @@ def read_packed_documents(spark: SparkSession, path: str) -> DataFrame:
     """The catalog of a written folder with each document's ``text``, read from the archives."""
     texts = read_indexed_documents(spark, f"{path}/archives")
     catalog = read_catalog(spark, path)
-    # The optimizer takes the texts to be as small as the splits from which they are read.
-    joined = texts.join(catalog.hint("shuffle_hash"), ["path", "record_no"])
-    return joined.select(*catalog.columns, "text")
+    return texts.join(catalog, ["path", "record_no"]).select(*catalog.columns, "text")
 
 
 def _assign_files(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple]:

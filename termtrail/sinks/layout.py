@@ -12,6 +12,9 @@ from termtrail.storage.folders import published
 
 # The longest array built while a count is turned back into rows.
 REPEATS_AT_ONCE = 10_000
+# One file per task. Sorted repeats compress so well that a huge host would fit into one row group,
+# which a single task has to read, so row groups are limited by rows too.
+LAYOUT_OPTIONS = {"maxRecordsPerFile": 0, "parquet.block.row.count.limit": 500_000}
 
 
 def file_number() -> Column:
@@ -26,8 +29,8 @@ def sort_within_groups(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Put each group into one partition, and sort every partition by group, then ``order``."""
-    grouped = rows.repartition(num_partitions, *group) if num_partitions else rows.repartition(*group)
-    return grouped.sortWithinPartitions(*group, *order)
+    count = [num_partitions] if num_partitions else []
+    return rows.repartition(*count, *group).sortWithinPartitions(*group, *order)
 
 
 def write_host_layout(clicks: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -41,7 +44,7 @@ def write_host_layout(clicks: DataFrame, path: str, num_files: int | None = None
     repeats = F.sequence(F.lit(1), F.least("left", F.lit(REPEATS_AT_ONCE)))
     rows = counts.withColumn("left", F.explode(left)).withColumn("repeat", F.explode(repeats))
     with published(clicks.sparkSession, path) as draft:
-        rows.select("host", "query").write.option("maxRecordsPerFile", 0).parquet(draft)
+        rows.select("host", "query").write.options(**LAYOUT_OPTIONS).parquet(draft)
 
 
 def read_host_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.compression import inflate
+from termtrail.functions.numbers import quotient
 from termtrail.session import core_count
 from termtrail.sources.files import list_files, map_files
 from termtrail.storage.scratch import checkpoint
@@ -32,7 +33,7 @@ ENTRY_BYTES = 4
 DEFAULT_SPLIT_BYTES = 100 * 1024 * 1024
 SHORT_READ = "short_read"
 
-ENTRIES_PER_SLICE = 256 * 1024
+ENTRIES_PER_SLICE = 64 * 1024
 MIN_TASK_BYTES = 1024 * 1024
 READ_BUFFER_BYTES = 1024 * 1024
 BATCH_CHARS = 8 * 1024 * 1024
@@ -164,14 +165,15 @@ def decode_indexes(files: DataFrame) -> DataFrame:
         return rows.select(*others, F.explode(pieces).alias("content"))
 
     indexes = files.where(is_index("path") & (F.length("content") >= ENTRY_BYTES))
-    entries = cut(cut(cut(indexes, 2**20), 2**10), ENTRY_BYTES)
+    slices = cut(indexes, ENTRIES_PER_SLICE * ENTRY_BYTES)
+    entries = cut(slices.repartition(core_count(files.sparkSession)), ENTRY_BYTES)
     # ``reverse`` would treat the bytes as characters, so they are put in order one by one.
     big_endian = F.concat(*(F.substring("content", byte, 1) for byte in range(ENTRY_BYTES, 0, -1)))
     return entries.select(*others, F.conv(F.hex(big_endian), 16, 10).cast("long").alias("n_bytes"))
 
 
 def _entry_count() -> Column:
-    return F.call_function("div", F.col("index_bytes"), F.lit(ENTRY_BYTES))
+    return quotient(F.col("index_bytes"), ENTRY_BYTES)
 
 
 def _splits(archives: DataFrame, bytes_per_split: int | None = None) -> DataFrame:
@@ -196,10 +198,11 @@ def _chosen_records(fraction: float) -> Column:
     """The positions within a split of the records to read, or null for all of them."""
     if fraction >= 1:
         return F.lit(None).cast("array<long>")
-    lots = 2**32
+    # Hashes are spread evenly over the signed 64-bit numbers.
+    limit = int(fraction * 2**64) - 2**63
     return F.filter(
         F.sequence(F.lit(0), F.col("records") - 1),
-        lambda i: F.pmod(F.xxhash64("path", F.col("first_record") + i), F.lit(lots)) < fraction * lots,
+        lambda position: F.xxhash64("path", F.col("first_record") + position) < limit,
     )
 
 

@@ -57,7 +57,11 @@ def map_files(rows: DataFrame, read: FileReader, schema: str) -> DataFrame:
                     copied = {name: [row[name]] * count for name in arrow_schema.names & row.keys()}
                     yield pa.record_batch(copied | columns, schema=arrow_schema)
 
-    return rows.mapInArrow(read_all, schema)
+    # The optimizer would take the result to be as small as the rows that describe it, and might
+    # broadcast a corpus. A union with an empty table of unknown size makes it wait for real sizes.
+    spark = rows.sparkSession
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+    return rows.mapInArrow(read_all, schema).union(unknown_size)
 
 
 def base_folder(spark: SparkSession, pattern: str) -> str:

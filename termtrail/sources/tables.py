@@ -1,7 +1,5 @@
 """Parquet tables that lie in one folder as ``<name>.parquet``."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from termtrail.operators.clicks import complete_clicks
@@ -28,9 +26,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "web_docs") -> D
     Tokenizing costs far more than reading, so a table with too few row groups to occupy the
     cluster is shuffled first. A large one is scanned in place.
     """
-    docs = read_table(spark, data_dir, name)
-    files, cores = docs.inputFiles(), core_count(spark)
-    if len(files) >= cores:
-        return docs
-    size = sum(Location(spark, unquote(file)).size() for file in files)
+    docs, cores = read_table(spark, data_dir, name), core_count(spark)
+    size = Location(spark, f"{data_dir}/{name}.parquet").size()
     return docs if size >= cores * ROW_GROUP_BYTES else docs.repartition(cores, "doc_id")

@@ -36,7 +36,8 @@ class Location:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -5,7 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from termtrail.storage.folders import Location
 
@@ -37,6 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``checkpoint``, which also returns small aggregates of the rows without another pass."""
+    observation = Observation()
+    named = {f"measure_{number}": column for number, column in enumerate(aggregates)}
+    pinned = checkpoint(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    return pinned, [observation.get[name] for name in named]
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 

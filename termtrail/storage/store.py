@@ -20,6 +20,8 @@ from termtrail.storage.scratch import checkpoint
 
 # The name of the only partition of a table without ``partition_by``.
 WHOLE_TABLE = ""
+# The ``max_parts`` of a bulk table that is only appended to, where a rewrite would gain nothing.
+NO_COMPACTION = float("inf")
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,10 @@ class Table:
     Attributes:
         name: Its folder in the store.
         schema: Its columns, as a DDL string.
-        key: A written row replaces the earlier row with the same key. Without a key, writes
-            append. The rows of a key must all fall into the same partition.
-        live: SQL condition. Writing a row that fails it deletes the key.
+        key: The columns by which ``upsert`` replaces rows. A key must stay in one partition.
+        live: An SQL condition. Upserting a row that fails it deletes the key.
         partition_by: A non-null column of dates or plain words that divides the table.
-        max_parts: A partition of a keyed table is rewritten when it has more parts than this.
+        max_parts: A partition with more parts than this is rewritten as one.
     """
 
     name: str
@@ -41,7 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     live: str = "true"
     partition_by: str | None = None
-    max_parts: int = 16
+    max_parts: float = 16
 
     @property
     def columns(self) -> list[str]:
@@ -87,23 +88,52 @@ class Store:
 
         Args:
             partitions: Read only these partitions.
-            matching: Keep only the rows that agree with one of these rows in all key columns
-                that it has.
+            matching: Keep only the rows that agree with one of these. Its columns must be ones
+                that an upsert never changes.
         """
         parts = self._parts.get(table.name, {})
         if partitions is not None:
             parts = {name: parts[name] for name in partitions if name in parts}
         rows = self._scan(table, parts)
         if matching is not None:
-            shared = [column for column in table.key if column in matching.columns]
-            rows = rows.join(matching.select(*shared).distinct(), shared, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if table.key and any(len(ids) > 1 for ids in parts.values()):
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("part")))
             rows = rows.withColumn("age", age).where(F.col("age") == 1)
         return rows.where(table.live).select(*table.columns)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Iterable[str] = ()) -> Part:
-        """Append or upsert ``rows``, after emptying the partitions named in ``replacing``."""
+    def append(self, table: Table, rows: DataFrame) -> Part:
+        """Add ``rows`` to a table without a key."""
+        return self._compacting(table, self._write(table, rows))
+
+    def upsert(self, table: Table, rows: DataFrame) -> Part:
+        """Insert ``rows``, one per key, in place of any stored rows with their keys."""
+        return self._compacting(table, self._write(table, rows))
+
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[str] = (WHOLE_TABLE,)
+    ) -> Part:
+        """Put ``rows`` in place of all that the given partitions hold."""
+        return self._write(table, rows, dropping=partitions)
+
+    def accumulate(self, table: Table, rows: DataFrame, **combiners: Callable) -> Part:
+        """Fold ``rows`` into their keys' stored rows, each named column by its aggregate."""
+
+        def combine(some: DataFrame) -> DataFrame:
+            aggregates = (combiner(name).alias(name) for name, combiner in combiners.items())
+            return some.groupBy(*table.key).agg(*aggregates)
+
+        added = checkpoint(combine(rows))
+        stored = self.read(table, matching=added.select(*table.key))
+        return self.upsert(table, combine(added.unionByName(stored)))
+
+    def commit(self) -> None:
+        """Publish all writes at once. Fails if someone else has committed in the meantime."""
+        with self._commit_file(self.version + 1).publishing() as draft:
+            draft.write_text(json.dumps(self._parts))
+        self.version += 1
+
+    def _write(self, table: Table, rows: DataFrame, dropping: Iterable[str] = ()) -> Part:
         parts = self._parts.setdefault(table.name, {})
         newest = max((int(ids[-1].split("-")[0]) for ids in parts.values()), default=0)
         part_id = f"{newest + 1:010d}-{uuid.uuid4().hex[:8]}"
@@ -117,38 +147,20 @@ class Store:
             writer.parquet(str(folder))
             written = [WHOLE_TABLE]
 
-        for name in replacing:
+        for name in dropping:
             parts.pop(name, None)
         for name in written:
             parts.setdefault(name, []).append(part_id)
         stored = self._scan(table, {name: [part_id] for name in written})
         return Part(stored.select(*table.columns), written)
 
-    def upsert(self, table: Table, rows: DataFrame) -> Part:
-        """Write ``rows``, one per key, and compact the partitions that have grown many parts."""
-        part = self.write(table, rows)
+    def _compacting(self, table: Table, part: Part) -> Part:
         parts = self._parts[table.name]
         crowded = [name for name in part.partitions if len(parts[name]) > table.max_parts]
         if crowded:
-            self.write(table, self.read(table, crowded), replacing=crowded)
+            self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
         return part
 
-    def accumulate(self, table: Table, rows: DataFrame, **combiners: Callable) -> Part:
-        """Fold ``rows`` into their keys' stored rows, each named column by its aggregate."""
-
-        def combine(some: DataFrame) -> DataFrame:
-            aggregates = (combiner(name).alias(name) for name, combiner in combiners.items())
-            return some.groupBy(*table.key).agg(*aggregates)
-
-        added = checkpoint(combine(rows))
-        return self.upsert(table, combine(added.unionByName(self.read(table, matching=added))))
-
-    def commit(self) -> None:
-        """Publish all writes at once. Fails if someone else has committed in the meantime."""
-        with self._commit_file(self.version + 1).publishing() as draft:
-            draft.write_text(json.dumps(self._parts))
-        self.version += 1
-
     def _commit_file(self, version: int) -> Location:
         return self._root / f"_commits/{version:010d}"
 

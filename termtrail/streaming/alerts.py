@@ -35,14 +35,13 @@ def raise_min_clicks_alerts(
         )
         known = F.coalesce("times", F.array())
         times = F.slice(F.sort_array(F.concat(known, "new_times")), 1, min_clicks)
-        pending = earliest.join(store.read(PROGRESS, matching=earliest), pair, "left").where(
-            F.size(known) < min_clicks
-        )
+        stored = store.read(PROGRESS, matching=earliest.select(*pair))
+        pending = earliest.join(stored, pair, "left").where(F.size(known) < min_clicks)
         advanced = store.upsert(PROGRESS, pending.withColumn("times", times)).rows
         reached = advanced.where(F.size("times") == min_clicks).withColumns(
             {"first_at": F.array_min("times"), "reached_at": F.array_max("times")}
         )
-        store.write(ALERTS, reached)
+        store.append(ALERTS, reached)
 
     arrivals = complete_clicks(clicks).select(*pair, "received_at")
     return write_to_store(arrivals, store_path, advance, interval)

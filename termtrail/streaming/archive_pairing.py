@@ -57,7 +57,8 @@ def _await_partner(
     state.remove()
     folder, path = archive
     sizes = {"data_bytes": data.size, "index_bytes": index.size}
-    yield pd.DataFrame([{"folder": folder, "path": path, **sizes, "ready": max(data.landed, index.landed)}])
+    ready = max(data.landed, index.landed)
+    yield pd.DataFrame([{"folder": folder, "path": path, **sizes, "ready": ready}])
 
 
 def ready_archives(notices: DataFrame) -> DataFrame:

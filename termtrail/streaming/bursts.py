@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termtrail.functions.times import HOUR, period_number, shifted, utc_day
 from termtrail.operators.clicks import complete_clicks
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import measured_checkpoint
 from termtrail.storage.store import Store, Table
 from termtrail.streaming.feeds import is_on_time, write_to_store
 
@@ -47,7 +47,8 @@ def unite_stretches(stretches: DataFrame, max_gap: timedelta) -> DataFrame:
     """Join a query's stretches that overlap or lie at most ``max_gap`` apart."""
     in_order = Window.partitionBy("query").orderBy("started_at")
     earlier_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = stretches.withColumn("after_pause", F.col("started_at") > shifted(earlier_end, max_gap))
+    after_pause = F.col("started_at") > shifted(earlier_end, max_gap)
+    marked = stretches.withColumn("after_pause", after_pause)
     return _fuse(marked.withColumn("burst", F.count_if("after_pause").over(in_order)), "burst")
 
 
@@ -61,8 +62,8 @@ def detect_query_bursts(
     """Keep every query's ``STRETCHES`` current from the punctual clicks of a ``CLICK_FEED``."""
 
     def extend(store: Store, batch: DataFrame) -> None:
-        new = checkpoint(click_stretches(batch, max_gap))
-        first_day = new.select(utc_day(shifted(F.min("started_at"), -max_gap))).first()[0]
+        reach = utc_day(shifted(F.min("started_at"), -max_gap))
+        new, (first_day,) = measured_checkpoint(click_stretches(batch, max_gap), reach)
         if first_day is None:
             return
         recent = [day for day in store.partitions(STRETCHES) if day >= first_day.isoformat()]

@@ -11,13 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from termtrail.functions.times import utc_day
 from termtrail.operators.clicks import best_query_per_host, count_clicks, parse_clicks, with_host
 from termtrail.storage.scratch import checkpoint
-from termtrail.storage.store import Store, Table
+from termtrail.storage.store import NO_COMPACTION, Store, Table
 from termtrail.streaming.feeds import write_to_store
 
 CLICKS = Table(
-    "clicks", "line_id long, day date, query string, url string, host string", partition_by="day"
+    "clicks",
+    "line_id long, day date, query string, url string, host string",
+    partition_by="day",
+    max_parts=NO_COMPACTION,
+)
+QUARANTINE = Table(
+    "quarantine", "line_id long, line string, received_at timestamp", max_parts=NO_COMPACTION
 )
-QUARANTINE = Table("quarantine", "line_id long, line string, received_at timestamp")
 BEST_QUERIES = Table("best_queries", "host string, query string, clicks long", key=("host",))
 
 
@@ -52,8 +57,8 @@ def load_click_lines(
         parsed = parse_clicks(checkpoint(batch), "line", on_malformed="mark")
         day = utc_day(F.coalesce("clicked_at", "received_at"))
         clicks = with_host(parsed.where("valid")).withColumn("day", day)
-        store.write(CLICKS, clicks.hint("rebalance", "day"))
-        store.write(QUARANTINE, parsed.where(~F.col("valid")))
+        store.append(CLICKS, clicks.hint("rebalance", "day"))
+        store.append(QUARANTINE, parsed.where(~F.col("valid")))
 
     return write_to_store(first_deliveries(lines, horizon), store_path, append, interval)
 
@@ -68,7 +73,7 @@ def track_best_queries(
     def upsert(store: Store, changed: DataFrame) -> None:
         # Counts only grow, so the winner is either the stored one or a pair that just changed.
         challengers = checkpoint(best_query_per_host(changed)).withColumn("is_new", F.lit(True))
-        holders = store.read(BEST_QUERIES, matching=challengers)
+        holders = store.read(BEST_QUERIES, matching=challengers.select("host"))
         winners = best_query_per_host(challengers.unionByName(holders, allowMissingColumns=True))
         store.upsert(BEST_QUERIES, winners.where("is_new"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtrail.functions.times import shifted
+from termtrail.session import default_settings
 from termtrail.storage.store import Store
 
 DOCUMENT_FEED = "doc_id long, url string, fetched_at timestamp, text string"
@@ -22,8 +23,13 @@ FETCH_FEED = (
     "gone boolean, payload binary"
 )
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used unless the session says otherwise. Spark's default keeps all state on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -58,7 +64,6 @@ def write_to_store(
         interval: The time between batches, such as ``"5 minutes"``. Without one, the query works
             off what has arrived and stops.
     """
-    spark = stream.sparkSession
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_path)
@@ -78,6 +83,5 @@ def write_to_store(
         .trigger(**trigger)
         .foreachBatch(commit_batch)
     )
-    # The default provider holds all state on the heap, which a vocabulary would outgrow.
-    spark.conf.set(STATE_PROVIDER, spark.conf.get(STATE_PROVIDER, ROCKSDB))
-    return writer.start()
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()

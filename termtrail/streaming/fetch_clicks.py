@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termtrail.functions.times import DAY, HOUR, shifted, utc_day
 from termtrail.operators.clicks import clicks_by, complete_clicks
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import measured_checkpoint
 from termtrail.storage.store import Store, Table
 from termtrail.streaming.feeds import is_on_time, write_to_store
 
@@ -28,37 +28,34 @@ FETCHES = Table(
 def clicks_within_a_day(fetches: DataFrame, click_times: DataFrame) -> DataFrame:
     """Add the ``clicks`` and ``first_click_at`` of the 24 hours from each fetch on.
 
-    ``fetches`` has ``fetch_id``, ``gone``, ``url`` and ``at``; ``click_times`` has ``url``, ``at``
-    and ``clicks``. Joining them would pair every fetch of a busy url with every click on it.
-    Instead, a fetch's 24 hours are the rest of its UTC day plus the start of the next, and both
-    are read off running sums over one url's events of one day.
+    Both tables have ``url`` and ``at``, and ``click_times`` has the ``clicks`` of that instant.
+    Joining them would pair every fetch of a busy url with every click on it. Instead, a fetch's
+    24 hours are the rest of its UTC day plus the start of the next, and both halves are read off
+    running sums over the instants of one url and one day.
     """
-    fetch = F.struct(*fetches.columns).alias("fetch")
-    starts = fetches.select("url", "at", fetch, F.lit(True).alias("is_start"))
-    ends = starts.withColumns({"at": shifted("at", DAY), "is_start": F.lit(False)})
-    events = starts.union(ends).unionByName(
-        click_times.select("url", "at", "clicks"), allowMissingColumns=True
+    is_start = F.col("at") == F.col("start")
+    probes = (
+        fetches.select("url", F.col("at").alias("start"))
+        .distinct()
+        .withColumn("at", F.explode(F.array("start", shifted("start", DAY))))
     )
-
-    # Fetches without a url match nothing; their ids keep them from forming one huge group.
-    day = Window.partitionBy("url", utc_day("at"), F.when(F.isnull("url"), F.col("fetch.fetch_id")))
+    day = Window.partitionBy("url", "day")
     from_here_on = day.orderBy(F.desc("at"))
-    click_time = F.when(F.col("clicks").isNotNull(), F.col("at"))
     later = F.zeroifnull(F.sum("clicks").over(from_here_on))
     earlier = F.zeroifnull(F.sum("clicks").over(day)) - later
-    halves = events.select(
-        "fetch",
-        F.when(F.col("is_start"), later).otherwise(earlier).alias("clicks"),
-        F.when(F.col("is_start"), F.min(click_time).over(from_here_on))
-        .when(earlier > 0, F.min(click_time).over(day))
-        .alias("first_click_at"),
+    first_click = F.when(is_start, F.min("clicked_at").over(from_here_on)).when(
+        earlier > 0, F.min("clicked_at").over(day)
     )
-    return (
-        halves.where(F.col("fetch").isNotNull())
-        .groupBy("fetch")
-        .agg(F.sum("clicks").alias("clicks"), F.min("first_click_at").alias("first_click_at"))
-        .select("fetch.*", "clicks", "first_click_at")
+    totals = (
+        click_times.select("url", "at", "clicks", F.col("at").alias("clicked_at"))
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumn("day", utc_day("at"))
+        .withColumns({"half": F.when(is_start, later).otherwise(earlier), "first": first_click})
+        .where(F.col("start").isNotNull())
+        .groupBy("url", F.col("start").alias("at"))
+        .agg(F.sum("half").alias("clicks"), F.min("first").alias("first_click_at"))
     )
+    return fetches.join(totals, ["url", "at"], "left").fillna({"clicks": 0})
 
 
 def _with_neighbours(days: Iterable[str], step: timedelta) -> set[str]:
@@ -82,16 +79,16 @@ def match_clicks_to_fetches(
     def recount(store: Store, batch: DataFrame) -> None:
         is_fetch, day = F.col("fetch_id").isNotNull(), utc_day("at")
         counts = clicks_by(batch.where(~is_fetch), "url", "at")
-        added = store.write(CLICK_TIMES, counts.withColumn("day", day))
+        added = store.append(CLICK_TIMES, counts.withColumn("day", day))
 
-        stored = store.read(FETCHES, _with_neighbours(added.partitions, -DAY))
-        clicked = stored.join(added.rows.select("url").distinct(), "url", "left_semi")
-        due = checkpoint(
-            batch.where(is_fetch).unionByName(clicked.select(*described)).distinct()
+        fetch_days = _with_neighbours(added.partitions, -DAY)
+        clicked = store.read(FETCHES, fetch_days, matching=added.rows.select("url"))
+        due, (days,) = measured_checkpoint(
+            batch.where(is_fetch).unionByName(clicked.select(*described)).distinct(),
+            F.collect_set(day.cast("string")),
         )
-        days = due.select(F.collect_set(day.cast("string"))).first()[0]
-        counted = clicks_within_a_day(due, store.read(CLICK_TIMES, _with_neighbours(days, DAY)))
-        store.upsert(FETCHES, counted.withColumn("day", day))
+        nearby = store.read(CLICK_TIMES, _with_neighbours(days, DAY), matching=due.select("url"))
+        store.upsert(FETCHES, clicks_within_a_day(due, nearby).withColumn("day", day))
 
     def punctual(rows: DataFrame, event_time: str) -> DataFrame:
         return rows.where(is_on_time(event_time, max_delay)).withColumnRenamed(event_time, "at")

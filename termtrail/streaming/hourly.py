@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termtrail.functions.aggregates import leader
 from termtrail.functions.times import HOUR, utc_day, utc_hour
 from termtrail.operators.clicks import complete_clicks, count_clicks
-from termtrail.storage.store import Store, Table
+from termtrail.storage.store import NO_COMPACTION, Store, Table
 from termtrail.streaming.feeds import CLICK_FEED, is_on_time, write_to_store
 
 HOURS = Table(
@@ -24,7 +24,7 @@ BATCH_COUNTS = Table(
     "host string, hour_start timestamp, query string, clicks long, day date",
     partition_by="day",
 )
-SET_ASIDE = Table("set_aside", CLICK_FEED)
+SET_ASIDE = Table("set_aside", CLICK_FEED, max_parts=NO_COMPACTION)
 
 
 def publish_hourly_best_queries(
@@ -38,14 +38,13 @@ def publish_hourly_best_queries(
 
     def publish(store: Store, batch: DataFrame) -> None:
         on_time = is_on_time("clicked_at", max_delay)
-        store.write(SET_ASIDE, batch.where(~on_time))
+        store.append(SET_ASIDE, batch.where(~on_time))
 
         counts = count_clicks(batch.where(on_time), utc_hour("clicked_at").alias("hour_start"))
-        added = store.write(BATCH_COUNTS, counts.withColumn("day", utc_day("hour_start")))
-        touched = added.rows.select("host", "hour_start").distinct()
+        added = store.append(BATCH_COUNTS, counts.withColumn("day", utc_day("hour_start")))
+        touched = added.rows.select("host", "hour_start")
         hours = (
-            store.read(BATCH_COUNTS, added.partitions)
-            .join(touched, ["host", "hour_start"], "left_semi")
+            store.read(BATCH_COUNTS, added.partitions, matching=touched)
             .groupBy("day", "host", "hour_start", "query")
             .agg(F.sum("clicks").alias("clicks"))
             .groupBy("day", "host", "hour_start")

@@ -16,8 +16,9 @@ WORDS = (
     "cart card care core cores carts scart dart horse house mouse Mouse MOUSE "
     "мир МИР миры İstanbul ΟΔΟΣ οδος Straße 中文 中文字典 𐐀𐐁𐐂𐐃"
 ).split() + ["lo" * 30]
-MISSPELLED = ["carx", "xart", "hors", "hoouse", "мирыы", "中文字书", "𐐀𐐁𐐂𐐄", "lo" * 14 + "l" + "lo" * 15]
-ODD_QUERIES = [None, "", " ", "???", "～", "😀", "a\tb", "two\nlines", '"cart"', "Cart  42", "cart, 42"]
+MISSPELLED = "carx xart hors hoouse мирыы 中文字书 𐐀𐐁𐐂𐐄".split() + ["lo" * 14 + "l" + "lo" * 15]
+ODD_QUERIES = [None, *'| |???|～|😀|a\tb|two\nlines|"cart"|Cart  42|cart, 42'.split("|")]
+ODD_LINES = [None, "", "q", "q\t", "q\t\t", "\t", "\tu", "q\t\tx", " Q \t ", "q\tu\tz"]
 ODD_TEXTS = [None, "", "123 ...", "cart cart cart cart", "cafés x_y don't\0", "horse"]
 HOSTS = [f"h{number}.test" for number in range(24)]
 ODD_URLS = [
@@ -83,7 +84,10 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
             {"doc_id": number, "text": text(), "lang": rng.choice(["en", "de", None])}
             for number in range(100)
         ]
-        + [{"doc_id": 100, "text": "a b c", "lang": "flat"}, {"doc_id": 101, "text": "a", "lang": ""}],
+        + [
+            {"doc_id": 100, "text": "a b c", "lang": "flat"},
+            {"doc_id": 101, "text": "a", "lang": ""},
+        ],
         "page_fetches": fetches + rng.choices(fetches, k=30),
         "term_tallies": [
             {
@@ -94,24 +98,30 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
             for _ in range(120)
         ],
         "log_lines": [
-            {"line_id": number // 2, "line": line, "clicked_at": at(1), "received_at": at(1)}
-            for number, line in enumerate(
-                line
-                for line in [None, "", "q", "q\t", "q\t\t", "\t", "\tu", "q\t\tx", " Q \t ", "q\tu\tz"]
-                for _ in range(2)
-            )
+            {"line_id": number, "line": line, "clicked_at": at(1), "received_at": at(1)}
+            for number, line in list(enumerate(ODD_LINES)) * 2
         ],
         "tracked_queries": [
             {"query_id": number, "query": query}
-            for number, query in enumerate([*ODD_QUERIES, *phrases[:12], "the the", "cart cart", "THE"])
+            for number, query in enumerate(
+                [*ODD_QUERIES, *phrases[:12], "the the", "cart cart", "THE"]
+            )
         ],
         "host_labels": [
-            {"host": host, "topic": rng.choice(["x", "y", "z", None]), "held_out": rng.random() < 0.3}
+            {"host": host, "topic": rng.choice([*"xyz", None]), "held_out": rng.random() < 0.3}
             for host in [*HOSTS[1:16], "unclicked.test"]
         ],
         "archive_files": [
-            {"path": "a.idx", "landed_at": at(0), "content": index_of(0, 108995, 2**32 - 1) + b"\1"},
-            {"path": "b.idx", "landed_at": at(1), "content": index_of(*rng.sample(range(9999), 700))},
+            {
+                "path": "a.idx",
+                "landed_at": at(0),
+                "content": index_of(0, 108995, 2**32 - 1) + b"\1",
+            },
+            {
+                "path": "b.idx",
+                "landed_at": at(1),
+                "content": index_of(*rng.sample(range(9999), 700)),
+            },
             {"path": "c.idx", "landed_at": at(2), "content": b"\1\2"},
             {"path": "d.idx", "landed_at": at(2), "content": b""},
             {"path": "a", "landed_at": at(3), "content": b"not an index"},

@@ -74,7 +74,8 @@ def archive_records(data: bytes, index: bytes) -> list[tuple[str, str | None]]:
 
 def log_lines(path: str, content: bytes) -> list[str]:
     raw = gzip.decompress(content) if path.endswith(".gz") else content
-    return [line.decode(errors="replace") for line in raw.removeprefix(b"\xef\xbb\xbf").splitlines()]
+    lines = raw.removeprefix(b"\xef\xbb\xbf").splitlines()
+    return [line.decode(errors="replace") for line in lines]
 
 
 def click_fields(line: str) -> tuple[str, str] | None:

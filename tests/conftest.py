@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from termtrail.operators import joins
+from termtrail.operators import joins, search
 from tests import awkward_tables
 from tests.support import settings
 
@@ -50,6 +50,7 @@ def as_if_large(spark, monkeypatch):
     """Send small data down the paths meant for large data: lanes, many ranges and no broadcasts."""
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 4)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(search, "DOCS_PER_SHARD", 16)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

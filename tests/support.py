@@ -64,7 +64,8 @@ def assert_rows(actual, expected) -> None:
 
 
 def load(data_dir: str, name: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

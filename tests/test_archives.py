@@ -10,7 +10,16 @@ from termtrail.sinks.archives import read_packed_documents, write_archives
 from termtrail.sources import archives
 from termtrail.sources.files import list_files
 from tests import brute_force
-from tests.support import assert_rows, at, index_of, packed, rows, settings, write_archive, write_file
+from tests.support import (
+    assert_rows,
+    at,
+    index_of,
+    packed,
+    rows,
+    settings,
+    write_archive,
+    write_file,
+)
 
 TEXTS = [f"document number {number} " + "word " * (number % 7) for number in range(300)]
 
@@ -142,7 +151,7 @@ def test_the_sample_does_not_depend_on_the_split_size(spark, tmp_path):
 
 def test_indexes_in_a_table_are_decoded_across_slices(spark):
     lengths = [0xA9C3 + number for number in range(300_000)]
-    files = spark.createDataFrame([("x.idx", index_of(*lengths) + b"\1")], "path string, content binary")
+    files = spark.createDataFrame([("x.idx", index_of(*lengths) + b"\1")], ["path", "content"])
     assert sorted(archives.decode_indexes(files).toArrow()["n_bytes"].to_pylist()) == lengths
 
 
@@ -150,7 +159,8 @@ def test_packing_is_an_exact_round_trip_within_the_size_limit(spark, tmp_path):
     oversize = random.Random(1).randbytes(2000).hex()
     texts = dict(enumerate([*TEXTS, "", "", "\0\r\n﻿😀", oversize, None]))
     output = tmp_path / "out"
-    write_archives(spark.createDataFrame(texts.items(), "doc_id long, text string"), str(output), 500)
+    docs = spark.createDataFrame(texts.items(), "doc_id long, text string")
+    write_archives(docs, str(output), max_bytes=500)
 
     stored = rows(read_packed_documents(spark, str(output)))
     assert_rows([(row[0], row[3]) for row in stored], list(texts.items())[:-1])
@@ -171,6 +181,7 @@ def test_a_task_that_dies_half_way_leaves_no_extra_records(spark, tmp_path):
 
     docs = spark.range(0, 10_000, 1, 2).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        write_archives(docs.mapInArrow(die_on_first_attempt, docs.schema), f"{tmp_path}/out", 20_000)
+        unreliable = docs.mapInArrow(die_on_first_attempt, docs.schema)
+        write_archives(unreliable, f"{tmp_path}/out", max_bytes=20_000)
     published = archives.read_indexed_documents(spark, f"{tmp_path}/out/archives")
     assert_rows(published.select("text"), docs.select("text"))

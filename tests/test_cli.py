@@ -34,13 +34,15 @@ def test_best_query_options(run, tmp_path):
 
 
 def test_a_report_can_keep_what_it_stores(spark, run, awkward_dir, tmp_path):
-    assert run("report", "inverted_index", awkward_dir, tmp_path / "out", "--keep", tmp_path / "kept") == 0
-    assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(spark.read.parquet(f"{tmp_path}/kept"))
+    output, kept = f"{tmp_path}/out", f"{tmp_path}/kept"
+    assert run("report", "inverted_index", awkward_dir, output, "--keep", kept) == 0
+    assert rows(spark.read.parquet(output)) == rows(spark.read.parquet(kept))
     assert run("report", "tokenize", awkward_dir, tmp_path / "other", "--keep", tmp_path / "x") == 1
 
 
 def test_a_stream_works_off_its_feed(spark, run, tmp_path):
-    spark.createDataFrame([(1, None, at(0), "word")], DOCUMENT_FEED).write.parquet(f"{tmp_path}/feed")
+    docs = spark.createDataFrame([(1, None, at(0), "word")], DOCUMENT_FEED)
+    docs.write.parquet(f"{tmp_path}/feed")
     assert run("stream", "document-frequency", tmp_path / "store", tmp_path / "feed") == 0
     assert rows(Store(spark, f"{tmp_path}/store").read(FREQUENCIES)) == [("word", 1, at(0))]
 
@@ -48,8 +50,9 @@ def test_a_stream_works_off_its_feed(spark, run, tmp_path):
 def test_a_failed_run_exits_non_zero_and_names_the_cause(tmp_path):
     write_archive(tmp_path / "in/fine", ["a"])
     write_file(tmp_path / "in/orphan", b"")
+    arguments = ["document-frequency", tmp_path / "in", tmp_path / "out"]
     finished = subprocess.run(
-        [sys.executable, "-m", "termtrail", "document-frequency", tmp_path / "in", tmp_path / "out"],
+        [sys.executable, "-m", "termtrail", *arguments],
         cwd=Path(cli.__file__).parents[1],
         capture_output=True,
         text=True,

@@ -43,7 +43,9 @@ def test_a_malformed_line_fails_the_read_and_names_its_file(spark, tmp_path):
     assert rows(read_click_log(spark, str(tmp_path), "drop")) == [("broken.log", "q", "u")]
 
 
-@pytest.mark.parametrize("content", [b"q\tu and no gzip at all\n", gzip.compress(b"q\tu\n" * 999)[:25]])
+@pytest.mark.parametrize(
+    "content", [b"q\tu and no gzip at all\n", gzip.compress(b"q\tu\n" * 999)[:25]], ids=len
+)
 def test_an_unreadable_gzip_file_fails_the_read(spark, tmp_path, content):
     write_file(tmp_path / "a.log.gz", content)
     with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):

@@ -67,7 +67,8 @@ def test_components(spark, data_dir):
 
 
 def test_a_long_chain_is_one_component(spark, as_if_large):
-    components = host_components(chain(spark, 1500)).groupBy("component", "hosts", "queries").count()
+    hosts = host_components(chain(spark, 1500))
+    components = hosts.groupBy("component", "hosts", "queries").count()
     assert rows(components) == [("0000", 1500, 1501, 1500), ("apart", 1, 1, 1)]
 
 
@@ -91,7 +92,8 @@ def test_distances_along_a_chain(spark):
 def test_host_rank(spark, data_dir):
     hosts, _, clicks = click_matrix(links_of(data_dir))
     walk = row_shares(clicks) @ row_shares(clicks.T)
-    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * walk.T, np.full(len(hosts), 0.15 / len(hosts)))
+    jumps = np.full(len(hosts), 0.15 / len(hosts))
+    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * walk.T, jumps)
     scores = dict(rows(graph.click_graph_host_rank(spark, data_dir)))
     assert scores == pytest.approx(dict(zip(hosts, exact)), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)

@@ -40,7 +40,8 @@ def test_document_frequency(spark, source, target, tmp_path):
     write_archive(source / "a", ["b A a", "b A a", b"junk", packed("cut é")[:-4]])
     write_archive(source / "more/b", ["B"])
     document_frequency.run_document_frequency(spark, str(source), target, 5, num_files=1)
-    assert output_files(tmp_path / "out") == [[b"a\t2\n", b"b\t3\n", b"cut\t1\n", "é\t1\n".encode()]]
+    [lines] = output_files(tmp_path / "out")
+    assert b"".join(lines).decode() == "a\t2\nb\t3\ncut\t1\né\t1\n"
     with pytest.raises(FileExistsError):
         document_frequency.run_document_frequency(spark, str(source), target)
 
@@ -122,7 +123,8 @@ def test_loading_a_day_again_replaces_that_day_only(spark, source, target):
     write_file(source / "b.log", b"mended\ty.test\nq\tx.test", at(1))
     click_log_load.load_click_logs(spark, str(source), target, [day(1)])
     store = Store(spark, target)
-    assert rows(click_log_load.load_report(store)) == [first_day, ("b.log", day(1), 2, 0, None, 2), empty]
+    mended = ("b.log", day(1), 2, 0, None, 2)
+    assert rows(click_log_load.load_report(store)) == [first_day, mended, empty]
     assert rows(store.read(click_log_load.QUARANTINE)) == [
         ("a.log", 2, "", day(0)),
         ("a.log", 4, "bad", day(0)),

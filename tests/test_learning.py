@@ -22,9 +22,9 @@ SUBJECTS = "абвгдежз"
 
 def planted_texts(count: int, seed: int) -> list[tuple[int, str]]:
     """Text ``n`` mixes filler with words that start with the letter of subject ``n % 8``."""
-    rng = random.Random(seed)
+    rng, endings = random.Random(seed), "abcdefghijkl"
     return [
-        (n, " ".join(["the", "of"] + [SUBJECTS[n % 8] + end for end in rng.choices("abcdefghijkl", k=15)]))
+        (n, "the of " + " ".join(SUBJECTS[n % 8] + end for end in rng.choices(endings, k=15)))
         for n in range(count)
     ]
 
@@ -39,7 +39,8 @@ def purity_gain(pairs: list[tuple]) -> float:
 def test_classifier_beats_guessing_and_reports_its_accuracy(spark, sample_dir, tmp_path):
     topics = {label.host: label.topic for label in load(sample_dir, "host_labels")}
     found = rows(learned.host_topic_classifier(spark, sample_dir, f"{tmp_path}/out"))
-    [(guess, _)] = Counter(topics[host] for host, role, _ in found if role == "train").most_common(1)
+    trained = Counter(topics[host] for host, role, _ in found if role == "train")
+    [(guess, _)] = trained.most_common(1)
     tested = [(topics[host], predicted) for host, role, predicted in found if role == "test"]
     accuracy = np.mean([true == predicted for true, predicted in tested])
     assert len(tested) >= 30
@@ -47,7 +48,8 @@ def test_classifier_beats_guessing_and_reports_its_accuracy(spark, sample_dir, t
     assert_rows(spark.read.parquet(f"{tmp_path}/out/report"), [(len(tested), float(accuracy))])
 
 
-def test_classifier_covers_every_host_and_ignores_test_labels(spark, awkward_dir, as_if_large, tmp_path):
+@pytest.mark.usefixtures("as_if_large")
+def test_classifier_covers_every_host_and_ignores_test_labels(spark, awkward_dir, tmp_path):
     found = rows(learned.host_topic_classifier(spark, awkward_dir))
     hosts = brute_force.nested(brute_force.click_counts(load(awkward_dir, "search_clicks")))
     assert sorted(row[0] for row in found) == sorted(hosts)
@@ -55,7 +57,8 @@ def test_classifier_covers_every_host_and_ignores_test_labels(spark, awkward_dir
 
     scrambled = F.when(F.col("held_out"), F.upper("topic")).otherwise(F.col("topic"))
     labels = read_table(spark, awkward_dir, "host_labels").withColumn("topic", scrambled)
-    classifier.classify_hosts(count_clicks(read_clicks(spark, awkward_dir)), labels, f"{tmp_path}/out")
+    counts = count_clicks(read_clicks(spark, awkward_dir))
+    classifier.classify_hosts(counts, labels, f"{tmp_path}/out")
     assert_rows(spark.read.parquet(f"{tmp_path}/out/predictions"), found)
 
 
@@ -66,15 +69,18 @@ def test_clusters_follow_the_directory(spark, large_sample_dir):
 
 
 def test_clusters_are_repeatable_and_equal_for_equal_texts(spark, awkward_dir, as_if_large):
-    texts = {doc.doc_id: doc.text for doc in load(awkward_dir, "web_docs") if brute_force.terms(doc.text)}
+    docs = load(awkward_dir, "web_docs")
+    texts = {doc.doc_id: doc.text for doc in docs if brute_force.terms(doc.text)}
     found = rows(learned.document_clusters(spark, awkward_dir))
     assert sorted(row[0] for row in found) == sorted(texts)
-    assert len({(texts[doc_id], cluster) for doc_id, cluster, _ in found}) == len(set(texts.values()))
+    outcomes = {(texts[doc_id], cluster) for doc_id, cluster, _ in found}
+    assert len(outcomes) == len(set(texts.values()))
     assert rows(learned.document_clusters(spark, awkward_dir)) == found
 
 
 def test_a_stored_model_assigns_new_documents(spark, tmp_path):
-    old, new = (spark.createDataFrame(planted_texts(240, seed), ["doc_id", "text"]) for seed in (1, 2))
+    old = spark.createDataFrame(planted_texts(240, seed=1), ["doc_id", "text"])
+    new = spark.createDataFrame(planted_texts(240, seed=2), ["doc_id", "text"])
     clusters.fit_document_clusters(old, f"{tmp_path}/model")
     assigned = rows(clusters.assign_clusters(new, f"{tmp_path}/model"))
     assert len(assigned) == 240
@@ -116,7 +122,8 @@ def test_best_matches_are_exact(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SCORES_AT_ONCE", 100)
     vectors = np.random.default_rng(0).normal(size=(40, 6))
     table = spark.createDataFrame(
-        [(str(n), vector.tolist(), n + 2) for n, vector in enumerate(vectors)], ["name", "vector", "wanted"]
+        [(str(n), vector.tolist(), n + 2) for n, vector in enumerate(vectors)],
+        ["name", "vector", "wanted"],
     )
     order = np.argsort(-vectors @ vectors.T)
     expected = [(str(n), str(match)) for n in range(40) for match in order[n, : n + 2]]
@@ -131,12 +138,16 @@ def test_recommendations_find_held_out_links_better_than_popularity(spark, sampl
     links = brute_force.links(load(sample_dir, "search_clicks"))
     hidden = set(random.Random(0).sample(sorted(links), len(links) // 6))
     shown = {pair: clicks for pair, clicks in links.items() if pair not in hidden}
-    table = spark.createDataFrame([(*pair, n) for pair, n in shown.items()], ["host", "query", "clicks"])
+    table = spark.createDataFrame(
+        [(*pair, n) for pair, n in shown.items()], ["host", "query", "clicks"]
+    )
     advised = {(host, query) for host, _, query, _ in rows(recommend_queries(table))}
 
     hosts = brute_force.nested(shown)
     popular = [query for query, _ in Counter(query for _, query in shown).most_common()]
-    obvious = {(host, q) for host in hosts for q in [q for q in popular if q not in hosts[host]][:10]}
+    obvious = set()
+    for host, known in hosts.items():
+        obvious.update([(host, query) for query in popular if query not in known][:10])
     assert len(advised) == 10 * len(hosts)
     assert not advised & shown.keys()
     assert len(advised & hidden) >= 1.3 * len(obvious & hidden)

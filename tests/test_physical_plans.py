@@ -6,13 +6,9 @@ import pytest
 
 from termtrail.cli import REPORTS
 from termtrail.operators import terms, vocabulary
+from termtrail.sources.archives import read_indexed_documents
 from termtrail.sources.tables import read_table
-from tests.support import physical_plan
-
-
-def final_plan(table) -> str:
-    table.toArrow()
-    return physical_plan(table).split("\n+- == Initial Plan ==")[0]
+from tests.support import physical_plan, write_archive
 
 
 def shuffles(plan: str) -> int:
@@ -44,17 +40,37 @@ def test_best_query_reads_two_columns_and_trims_hosts_before_the_shuffle(spark,
     assert plan.count("regexp_extract") == 1
 
 
+def test_documents_read_from_archives_are_not_taken_to_be_small(spark, tmp_path):
+    write_archive(tmp_path / "x", ["a"])
+    docs = read_indexed_documents(spark, str(tmp_path))
+    assert "Broadcast" not in physical_plan(docs.join(docs, "text", "left_semi"))
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "best_query_mode_diff",
         "best_query_normalized",
+        "best_query_per_page",
+        "host_rivals",
         "host_traffic_profile",
         "query_head_tail",
         "rolling_best_query",
         "site_section_rollup",
         "top_queries_per_host",
+        "trending_queries",
     ],
 )
-def test_the_click_table_is_scanned_once(spark, sample_dir, name):
-    assert final_plan(REPORTS[name](spark, sample_dir)).count("FileScan") == 1
+def test_the_click_table_is_scanned_once(spark, sample_dir, monkeypatch, name):
+    clicks = read_table(spark, sample_dir, "search_clicks")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = clicks.mapInArrow(count_rows, clicks.schema)
+    monkeypatch.setattr("termtrail.sources.tables.read_table", lambda *_: counted)
+    REPORTS[name](spark, sample_dir).toArrow()
+    assert rows_read.value == clicks.count()

@@ -14,11 +14,15 @@ from tests.support import assert_rows, rows
 
 
 def random_clicks(seed: int) -> list[tuple[str, str]]:
-    """Owners of very different sizes over items of very different popularity, many of them twins."""
+    """Owners of very different sizes, many of them twins, over items of very different reach."""
     rng = random.Random(seed)
     items, popularity = [f"i{n}" for n in range(40)], [1 / (n + 1) ** 1.3 for n in range(40)]
     sizes = rng.choices([1, 2, 3, 4, 8, 60], [2, 8, 8, 4, 3, 1], k=160)
-    return [(f"o{n}", item) for n, k in enumerate(sizes) for item in rng.choices(items, popularity, k=k)]
+    return [
+        (f"o{n}", item)
+        for n, size in enumerate(sizes)
+        for item in rng.choices(items, popularity, k=size)
+    ]
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 5)), (1, Fraction(2, 3))])
@@ -28,7 +32,8 @@ def test_similar_hosts(spark, as_if_large, min_shared, min_jaccard):
     expected = [
         (a, b, shared, shared / len(sets[a] | sets[b]))
         for a, b in itertools.combinations(sorted(sets), 2)
-        if (shared := len(sets[a] & sets[b])) >= max(min_shared, min_jaccard * len(sets[a] | sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        and shared >= min_jaccard * len(sets[a] | sets[b])
     ]
     links = spark.createDataFrame([(*pair, 1) for pair in counts], ["host", "query", "clicks"])
     assert_rows(similarity.similar_hosts(links, min_shared, min_jaccard), expected)
@@ -52,7 +57,9 @@ def test_related_queries(spark, crowded_reach, min_shared):
 
 
 def test_a_crowd_that_clicks_the_same_two_urls_is_not_paired_up(spark):
-    clicks = spark.range(200_000).selectExpr("string(100000 + id div 2) AS query", "string(id % 2) AS url")
+    clicks = spark.range(200_000).selectExpr(
+        "string(100000 + id div 2) AS query", "string(id % 2) AS url"
+    )
     related = similarity.related_queries(clicks, k=2).groupBy("related").count()
     assert rows(related) == [("100000", 99_999), ("100001", 99_999), ("100002", 2)]
 

@@ -68,7 +68,8 @@ def test_document_frequency(spark, data_dir):
 
 
 def test_frequency_sketches_are_bounded_and_merge_exactly(spark, sample_dir):
-    docs, sketch = spark.read.parquet(f"{sample_dir}/web_docs.parquet"), sketches.FrequencySketch(0.1)
+    docs = spark.read.parquet(f"{sample_dir}/web_docs.parquet")
+    sketch = sketches.FrequencySketch(error=0.1)
     halves = (sketch.summarize(docs.where(half)) for half in ("doc_id < 200", "doc_id >= 200"))
     whole = rows(sketch.summarize(docs))
     assert len(whole) <= 5 * 28
@@ -94,7 +95,8 @@ def test_weekly_distinct_queries(spark, data_dir):
             weeks[brute_force.host(click.url), monday].append(click.query)
     found = rows(estimates.approx_weekly_distinct_queries(spark, data_dir))
     assert_rows([row[:3] for row in found], [(*key, len(weeks[key])) for key in weeks])
-    assert_distinct_counts({row[:2]: row[3] for row in found}, {key: set(weeks[key]) for key in weeks})
+    distinct = {key: set(queries) for key, queries in weeks.items()}
+    assert_distinct_counts({row[:2]: row[3] for row in found}, distinct)
 
 
 def test_record_size_quantiles(spark, data_dir):

@@ -50,7 +50,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_writes_become_visible_together_at_the_commit(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.upsert(TOTALS, frame(spark, TOTALS, ("a", 1)))
-    store.write(EVENTS, frame(spark, EVENTS, ("a", day(0))))
+    store.append(EVENTS, frame(spark, EVENTS, ("a", day(0))))
     before = Store(spark, str(tmp_path))
     store.commit()
     after = Store(spark, str(tmp_path))
@@ -66,7 +66,13 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, tmp_path):
 
 
 def test_updates_and_deletes_survive_compaction(spark, tmp_path):
-    changes = [[("a", 1), ("b", 2), ("c", 1)], [("a", 4)], [("b", -2)], [("d", 1)], [("b", 7), ("c", -1)]]
+    changes = [
+        [("a", 1), ("b", 2), ("c", 1)],
+        [("a", 4)],
+        [("b", -2)],
+        [("d", 1)],
+        [("b", 7), ("c", -1)],
+    ]
     for change in changes:
         store = Store(spark, str(tmp_path))
         store.accumulate(TOTALS, frame(spark, TOTALS, *change), n=F.sum)
@@ -78,7 +84,7 @@ def test_updates_and_deletes_survive_compaction(spark, tmp_path):
 
 def test_partitions_are_read_and_replaced_one_by_one(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.write(EVENTS, frame(spark, EVENTS, ("a", day(0)), ("b", day(1)), ("c", day(2))))
-    store.write(EVENTS, frame(spark, EVENTS, ("d", day(1))), replacing=[str(day(1)), str(day(2))])
+    store.append(EVENTS, frame(spark, EVENTS, ("a", day(0)), ("b", day(1)), ("c", day(2))))
+    store.replace(EVENTS, frame(spark, EVENTS, ("d", day(1))), [str(day(1)), str(day(2))])
     assert rows(store.read(EVENTS)) == [("a", day(0)), ("d", day(1))]
     assert rows(store.read(EVENTS, [str(day(1)), str(day(9))])) == [("d", day(1))]

@@ -4,9 +4,11 @@ Malformed lines and damaged records are made up for the tests.
 """
 
 import random
+from datetime import timedelta
 
 import pytest
 
+from termtrail.functions.times import DAY, HOUR
 from termtrail.jobs import archive_load
 from termtrail.sources.files import FILE_SCHEMA
 from termtrail.storage.store import Store
@@ -43,7 +45,8 @@ class Feeder:
 
     def deliver(self, *batches: list[tuple], crashing: bool = False) -> Store:
         for (path, schema), batch in zip(self._feeds, batches, strict=True):
-            self._spark.createDataFrame(batch, schema).coalesce(2).write.mode("append").parquet(str(path))
+            delivery = self._spark.createDataFrame(batch, schema).coalesce(2)
+            delivery.write.mode("append").parquet(str(path))
         for committed in (False, True) if crashing else ():
             with stopping_at_commit(committed):
                 self._run()
@@ -65,7 +68,8 @@ def line(line_id, text, received=0):
 
 
 def test_document_frequency(spark, tmp_path):
-    feeder = Feeder(spark, tmp_path, document_frequency.track_document_frequency, feeds.DOCUMENT_FEED)
+    job = document_frequency.track_document_frequency
+    feeder = Feeder(spark, tmp_path, job, feeds.DOCUMENT_FEED)
     feeder.deliver([(1, None, at(5), "a B b"), (2, None, at(9), None)])
     feeder.deliver([(3, None, at(1), "b c")], crashing=True)
     store = feeder.deliver([(4, None, at(7), "c"), (5, None, at(2), "c")])
@@ -90,12 +94,14 @@ def test_every_message_is_loaded_once(spark, tmp_path):
 
 @pytest.mark.parametrize("horizon", [None, "2 days"])
 def test_best_query(spark, tmp_path, horizon):
-    feeder = Feeder(spark, tmp_path, click_lines.track_best_queries, feeds.LINE_FEED, horizon=horizon)
+    job = click_lines.track_best_queries
+    feeder = Feeder(spark, tmp_path, job, feeds.LINE_FEED, horizon=horizon)
     store = feeder.deliver([line(1, "b\tx"), line(2, "b\tx"), line(3, "a\tx"), line(4, "b\ty")])
     assert rows(store.read(click_lines.BEST_QUERIES)) == [("x", "b", 2), ("y", "b", 1)]
     feeder.deliver([line(5, "a\tx", 9), line(6, "c\ty", 9), line(7, None, 9)], crashing=True)
     store = feeder.deliver([line(1, "b\tx"), line(6, "c\ty", 9), line(8, "\tz", 20)])
-    assert rows(store.read(click_lines.BEST_QUERIES)) == [("x", "a", 2), ("y", "b", 1), ("z", "", 1)]
+    expected = [("x", "a", 2), ("y", "b", 1), ("z", "", 1)]
+    assert rows(store.read(click_lines.BEST_QUERIES)) == expected
 
 
 def test_hours_are_corrected_and_late_clicks_set_aside(spark, tmp_path):
@@ -120,7 +126,8 @@ def test_each_alert_is_raised_once_in_the_batch_that_earns_it(spark, tmp_path):
     store = feeder.deliver([click("slow", 0), *(click("fast", m) for m in (4, 1, 2, 2, 3))])
     fast = ("h", "fast", at(minutes=1), at(minutes=2))
     assert rows(store.read(alerts.ALERTS)) == [fast]
-    feeder.deliver([click("slow", None, delay=5), click("never", 5), click("never", 6)], crashing=True)
+    second = [click("slow", None, delay=5), click("never", 5), click("never", 6)]
+    feeder.deliver(second, crashing=True)
     store = feeder.deliver([click("slow", 8), click("slow", 7), *[click("fast", 9)] * 3])
     assert rows(store.read(alerts.ALERTS)) == [fast, ("h", "slow", at(0), at(minutes=7))]
 
@@ -143,7 +150,7 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
 
     expected = []
     for query, _, time, _ in sorted(clicks):
-        if expected and expected[-1][0] == query and (time - expected[-1][2]).total_seconds() <= 1800:
+        if expected and expected[-1][0] == query and time - expected[-1][2] <= HOUR / 2:
             expected[-1][2:] = time, expected[-1][3] + 1
         else:
             expected.append([query, time, time, 1])
@@ -152,15 +159,13 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
 
 def test_fetches_meet_their_clicks_whichever_comes_first(spark, tmp_path):
     rng = random.Random(7)
-    urls, delays = ["a", "a", "a", "b", "c", None], [0, 0, 0, 60, 61, -9000]
-    clicks = [
-        click(rng.choice(["q", "", None]), 360 * rng.randrange(16, 36), rng.choice(delays), rng.choice(urls))
-        for _ in range(150)
-    ]
-    fetches = [
-        (n, 1, *click(None, 360 * rng.randrange(16, 36), rng.choice(delays), rng.choice(urls))[1:], n < 9, None)
-        for n in range(60)
-    ]
+
+    def url_and_times() -> tuple:
+        time, delay = at(hours=6 * rng.randrange(16, 36)), rng.choice([0, 0, 0, 60, 61, -9000])
+        return rng.choice([*"aaabc", None]), time, time + timedelta(minutes=delay)
+
+    clicks = [(rng.choice(["q", "", None]), *url_and_times()) for _ in range(150)]
+    fetches = [(n, 1, *url_and_times(), n < 9, None) for n in range(60)]
     job = fetch_clicks.match_clicks_to_fetches
     feeder = Feeder(spark, tmp_path, job, feeds.FETCH_FEED, feeds.CLICK_FEED)
     feeder.deliver(fetches[:20], [])
@@ -168,14 +173,15 @@ def test_fetches_meet_their_clicks_whichever_comes_first(spark, tmp_path):
     feeder.deliver(fetches[35:], [])
     store = feeder.deliver([], [*clicks[140:], click("q", None, url="a")])
 
-    def within(seconds: int, start, end) -> bool:
-        return (end - start).total_seconds() <= seconds
-
-    counted = [c[1:3] for c in clicks if None not in c and within(3600, *c[2:])]
+    counted = [
+        (url, clicked)
+        for query, url, clicked, received in clicks
+        if query is not None and url and received - clicked <= HOUR
+    ]
     expected = []
     for fetch_id, _, url, fetched, received, gone, _ in fetches:
-        times = [t for u, t in counted if u == url and t >= fetched and within(86_399, fetched, t)]
-        if within(3600, fetched, received):
+        times = [time for page, time in counted if page == url and fetched <= time < fetched + DAY]
+        if received - fetched <= HOUR:
             expected.append((fetch_id, gone, len(times), min(times, default=None)))
     assert_rows(fetch_clicks.read_fetch_clicks(store), expected)
 
