@@ -1,11 +1,15 @@
 """Terms, normal forms and content keys of texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A term is a maximal run of Unicode letters. The words of a query may also hold digits.
 TERM_PATTERN = r"\p{L}+"
 QUERY_WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+# Whatever separates terms, other than a plain space.
+OTHER_SEPARATORS = r"[^\p{L} ]+"
 
 
 def lower_case(text: Column | str) -> Column:
@@ -13,36 +17,55 @@ def lower_case(text: Column | str) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
-def _lowered_matches(text: Column | str, pattern: str) -> Column:
-    """All matches, lower-cased and joined by single spaces.
+def _pieces(text: Column | str) -> Column:
+    """A text's lower-cased terms, with empty strings where separators meet.
 
-    Matching comes first because lower-casing can produce a non-letter: ``İ`` becomes ``i`` and
-    a combining dot, which would cut the word in two.
+    Separators go first because lower-casing can produce one: ``İ`` becomes ``i`` and a combining
+    dot, which must not cut its word in two. Replacing the few separators that are not spaces is
+    cheaper than extracting every term.
     """
-    return lower_case(F.array_join(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), " "))
+    return F.split(lower_case(F.regexp_replace(text, OTHER_SEPARATORS, " ")), " ")
 
 
 def terms_of(text: Column | str) -> Column:
     """The lower-cased terms of a text, in order and with repeats."""
-    return F.array_remove(F.split(_lowered_matches(text, TERM_PATTERN), " "), "")
+    return F.array_remove(_pieces(text), "")
 
 
 def term_set_of(text: Column | str) -> Column:
     """The distinct terms of a text."""
-    return F.array_distinct(terms_of(text))
+    return F.array_remove(F.array_distinct(_pieces(text)), "")
+
+
+def _map_neighbours(entries: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    pairs = F.greatest(F.size(entries) - 1, F.lit(0))
+    return F.zip_with(F.slice(entries, 1, pairs), F.slice(entries, 2, pairs), combine)
+
+
+def word_pairs(terms: str) -> Column:
+    """Every two consecutive entries of a column of term arrays, joined by a space."""
+    return _map_neighbours(terms, lambda first, second: F.concat(first, F.lit(" "), second))
+
+
+def run_bounds(terms: str) -> Column:
+    """The positions at which runs of equal entries begin in a column of arrays, and its end."""
+    positions = F.sequence(F.lit(0), F.array_size(terms))
+    return F.filter(positions, lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
+
+
+def run_lengths(terms: str, bounds: str) -> Column:
+    """One ``(term, tf)`` per run, given the column that holds the ``run_bounds``."""
 
+    def run(start: Column, end: Column) -> Column:
+        return F.struct(F.get(terms, start).alias("term"), (end - start).cast("long").alias("tf"))
 
-def word_pairs(terms: Column | str) -> Column:
-    """Every two consecutive entries of a term array, joined by a space."""
-    pairs = F.greatest(F.size(terms) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(terms, 1, pairs), F.slice(terms, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b)
-    )
+    return _map_neighbours(bounds, run)
 
 
 def normal_form(query: Column | str) -> Column:
     """A query's lower-cased words joined by single spaces, so that spellings of it are equal."""
-    return _lowered_matches(query, QUERY_WORD_PATTERN)
+    words = F.regexp_extract_all(query, F.lit(QUERY_WORD_PATTERN), F.lit(0))
+    return lower_case(F.array_join(words, " "))
 
 
 def content_key_of(text: Column | str) -> Column:

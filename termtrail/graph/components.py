@@ -66,7 +66,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
         edges = checkpoint(drawn.mapInArrow(_batch_stars, edges.schema).where(proper))
         targets, join = prepare_lookup(_merge_targets(edges, seed), "node", rows="degree")
         merges.append((targets, join))
-        # Relabel one end and turn the edge round, twice.
+        # Relabel one end and reverse the edge, twice.
         for _ in range(2):
             edges = join(edges, targets, by="other").select("other", "label").toDF("node", "other")
         edges = scratch_table(edges.where(F.col("node") < F.col("other")).distinct())

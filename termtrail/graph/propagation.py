@@ -1,6 +1,6 @@
 """Spreading the known topics of some hosts to queries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.graph.click_graph import ClickGraph
@@ -25,7 +25,7 @@ def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> D
         return links.sparkSession.createDataFrame([], "query string, topic string, score double")
     columns = {f"weight_{number}": topic for number, topic in enumerate(topics)}
 
-    def anchor_weight(topic: str):
+    def anchor_weight(topic: str) -> Column:
         return (F.col("topic") == topic).cast("double")
 
     with ClickGraph(links) as graph:
@@ -44,6 +44,5 @@ def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> D
         )
         for column, topic in columns.items()
     )
-    reached = queries.where(F.array_max(F.array(*columns)) > 0)
-    best = reached.withColumn("best", F.array_min(F.array(*choices)))
-    return best.select("query", "best.topic", "best.score")
+    best = F.array_min(F.filter(F.array(*choices), lambda choice: choice.score > 0))
+    return queries.withColumn("best", best).select("query", "best.topic", "best.score").dropna()

@@ -30,9 +30,9 @@ def term_neighbours(
             )
         )
         vectors = vectors.where(F.exists("vector", lambda x: x != 0))
-        common = frequent_values(entries, "term", min_texts).withColumnRenamed("term", "name")
-        catalogue = checkpoint(vectors.join(common, "name", "left_semi"))
+        common = checkpoint(frequent_values(entries, "term", min_texts))
 
+    catalogue = vectors.join(common, F.col("name") == F.col("term"), "left_semi")
     # One more than needed, because a common term finds itself.
     matches = best_matches(vectors.withColumn("wanted", F.lit(k + 1)), catalogue)
     others = matches.where(F.col("name") != F.col("match"))

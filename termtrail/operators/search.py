@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.numbers import quotient
-from termtrail.functions.text import TERM_PATTERN, term_set_of, terms_of, word_pairs
+from termtrail.functions.text import term_set_of, terms_of, word_pairs
 from termtrail.operators.joins import broadcast_if_small, join_skewed
 from termtrail.operators.ranking import highest_score, top_k
-from termtrail.operators.terms import corpus_size, distinct_terms, term_counts
+from termtrail.operators.terms import distinct_terms, term_counts
 from termtrail.session import shuffle_width
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 # The most postings of one term that are ever held in one row.
 DOCS_PER_SHARD = 65_536
@@ -119,14 +119,26 @@ def bm25_top_documents(
 
     ``k1`` sets how soon repeats of a term stop helping, and ``b`` how much length is punished.
     """
-    wanted = broadcast_if_small(_query_terms(queries))
-    hits = checkpoint(term_counts(docs.select("doc_id", "text")).join(wanted, "term", "left_semi"))
+    wanted = _query_terms(queries)
+    # Each text also gets the empty term, whose rows tell the corpus's size in the same pass.
+    kept_terms = wanted.select(F.explode(F.array("term", F.lit(""))).alias("term"))
+    words = (
+        docs.select("doc_id", terms_of("text").alias("terms"))
+        .withColumn("doc_length", F.size("terms"))
+        .withColumn("term", F.explode(F.array_append("terms", "")))
+        .join(broadcast_if_small(kept_terms.distinct()), "term", "left_semi")
+    )
+    length = F.when(F.col("term") == "", F.col("doc_length"))
+    hits, (n, mean_length) = measured_checkpoint(
+        words.groupBy("doc_id", "doc_length", "term").agg(F.count("*").alias("tf")),
+        F.count(length),
+        F.avg(length),
+    )
     terms = wanted.join(hits.groupBy("term").agg(F.count("*").alias("doc_freq")), "term")
 
-    mean_length = docs.select(F.avg(F.regexp_count("text", F.lit(TERM_PATTERN)))).scalar()
     tf, doc_freq = F.col("tf"), F.col("doc_freq")
-    idf = F.log1p((corpus_size(docs) - doc_freq + 0.5) / (doc_freq + 0.5))
-    damping = k1 * (1 - b + b * F.col("doc_length") / mean_length)
+    idf = F.log1p((n - doc_freq + 0.5) / (doc_freq + 0.5))
+    damping = k1 * (1 - b + b * F.col("doc_length") / F.lit(mean_length))
     scores = (
         join_skewed(hits, terms, "term", rows="doc_freq", deal_by="doc_id")
         .withColumn("score", idf * (k1 + 1) * tf / (tf + damping))

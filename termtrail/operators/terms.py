@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.compression import inflated
-from termtrail.functions.text import content_key_of, term_set_of, terms_of
+from termtrail.functions.text import content_key_of, run_bounds, run_lengths, term_set_of, terms_of
 
 
 def _other_columns(rows: DataFrame, name: str) -> list[str]:
@@ -43,23 +43,10 @@ def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     The counts are the run lengths of the document's sorted terms, so nothing is shuffled.
     """
     others = _other_columns(docs, text)
-    terms, starts, start = F.col("_terms"), F.col("_starts"), F.col("_start")
-    run_starts = F.array_compact(
-        F.transform(terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i - 1)), i))
-    )
-    run_end = F.coalesce(F.get(starts, F.col("_run") + 1), F.size(terms))
     return (
         docs.select(*others, F.sort_array(terms_of(text)).alias("_terms"))
-        .withColumn("_starts", run_starts)
-        # An inner explode would add a size filter that tokenizes the text again for every word.
-        .select("*", F.posexplode_outer(starts).alias("_run", "_start"))
-        .where(start.isNotNull())
-        .select(
-            *others,
-            F.get(terms, start).alias("term"),
-            (run_end - start).cast("long").alias("tf"),
-            F.size(terms).cast("long").alias("doc_length"),
-        )
+        .withColumns({"_bounds": run_bounds("_terms"), "doc_length": F.size("_terms").cast("long")})
+        .select(*others, F.inline(run_lengths("_terms", "_bounds")), "doc_length")
     )
 
 

@@ -53,10 +53,13 @@ def best_query_per_page(clicks: DataFrame) -> DataFrame:
 def best_query_per_site(counts: DataFrame) -> DataFrame:
     """Each site's best query once the spellings of hosts and of queries are united."""
     united = counts.withColumns({"site": site_of("host"), "query": normal_form("query")})
+    # As a filter, the test would be pushed below the counting and run once per raw click.
+    named_clicks = F.when((F.col("site") != "") & (F.col("query") != ""), F.col("clicks"))
     return (
-        united.where((F.col("site") != "") & (F.col("query") != ""))
+        united.withColumn("clicks", named_clicks)
         .groupingSets([("site", "query"), ("site", "host")], "site", "query", "host")
         .agg(F.sum("clicks").alias("clicks"))
+        .where(F.col("clicks").isNotNull())
         .groupBy("site")
         .agg(
             leader("query", among=F.col("query").isNotNull()).alias("best"),

@@ -10,6 +10,7 @@ the catalog names are published. Failed and speculative attempts therefore add n
 
 import functools
 import itertools
+import posixpath
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def write_archives(docs: DataFrame, path: str, max_bytes: int = DEFAULT_FILE_BYT
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     with published(spark, path) as draft, Location(spark, draft).work_path() as work:
         pack = functools.partial(_pack_partition, folder=str(work), max_bytes=max_bytes)
-        texts.mapInArrow(pack, CATALOG_SCHEMA).write.parquet(f"{draft}/catalog")
+        catalog = texts.mapInArrow(pack, f"{CATALOG_SCHEMA}, attempt string")
+        catalog.write.parquet(f"{draft}/catalog")
 
         Location(spark, f"{draft}/archives").make_folder()
-        files = read_catalog(spark, draft).select("path").distinct()
+        files = spark.read.parquet(f"{draft}/catalog").select("attempt", "path").distinct()
         adopt = functools.partial(_adopt_files, folder=draft, source=work.name)
         files.repartition(core_count(spark), "path").foreachPartition(adopt)
 
@@ -75,28 +78,27 @@ def _pack_partition(
     batches: Iterable[pa.RecordBatch], folder: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     system, attempt = open_folder(folder), uuid.uuid4().hex
+    part = f"part-{TaskContext.get().partitionId():05d}"
+    system.create_dir(f"{attempt}/{part}")
     for file_no, records in itertools.groupby(_assign_files(batches, max_bytes), itemgetter(0)):
-        # The first two digits choose one of 256 subfolders, which readers list in parallel.
-        path = f"{attempt[:2]}/{attempt}-{file_no:05d}.pack"
-        system.create_dir(attempt[:2])
-        doc_ids, lengths = [], []
-        with system.open_output_stream(path, compression=None, buffer_size=2**20) as data:
+        path, doc_ids, lengths = f"{part}/{file_no:05d}.pack", [], []
+        with system.open_output_stream(f"{attempt}/{path}", buffer_size=2**20) as data:
             for _, doc_id, payload in records:
                 data.write(payload)
                 doc_ids.append(doc_id)
                 lengths.append(len(payload))
-        with system.open_output_stream(path + INDEX_SUFFIX, compression=None) as index:
+        with system.open_output_stream(f"{attempt}/{path}{INDEX_SUFFIX}") as index:
             index.write(np.array(lengths, ENTRY_TYPE).tobytes())
-        yield pa.record_batch(
-            {"doc_id": doc_ids, "path": [path] * len(doc_ids), "record_no": range(len(doc_ids))}
-        )
+        count = len(doc_ids)
+        columns = [doc_ids, [path] * count, range(count), [attempt] * count]
+        yield pa.record_batch(columns, names=["doc_id", "path", "record_no", "attempt"])
 
 
 def _adopt_files(files: Iterable[Row], folder: str, source: str) -> None:
     """Move archives into place. A retried task finds some of them moved already."""
     system = open_folder(folder)
     for file in files:
-        system.create_dir(f"archives/{file.path[:2]}")
+        system.create_dir(f"archives/{posixpath.dirname(file.path)}")
         for path in (file.path, file.path + INDEX_SUFFIX):
             if system.get_file_info(f"archives/{path}").type == fs.FileType.NotFound:
-                system.move(f"{source}/{path}", f"archives/{path}")
+                system.move(f"{source}/{file.attempt}/{path}", f"archives/{path}")

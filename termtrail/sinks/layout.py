@@ -22,15 +22,20 @@ def file_number() -> Column:
     return F.get(F.split("_metadata.file_name", "-"), 1).cast("int")
 
 
+def column_list(names: str | Sequence[str]) -> list[str]:
+    """One column name or several, as a list."""
+    return [names] if isinstance(names, str) else list(names)
+
+
 def sort_within_groups(
     rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str] = (),
+    group: str | Sequence[str],
+    order: str | Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Put each group into one partition, and sort every partition by group, then ``order``."""
-    count = [num_partitions] if num_partitions else []
-    return rows.repartition(*count, *group).sortWithinPartitions(*group, *order)
+    group, count = column_list(group), [num_partitions] if num_partitions else []
+    return rows.repartition(*count, *group).sortWithinPartitions(*group, *column_list(order))
 
 
 def write_host_layout(clicks: DataFrame, path: str, num_files: int | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtrail.sinks.layout import file_number, sort_within_groups
+from termtrail.sinks.layout import column_list, file_number, sort_within_groups
 from termtrail.storage.folders import published
 from termtrail.storage.scratch import checkpoint
 
@@ -21,7 +21,7 @@ QUARANTINE = "_quarantine/rows"
 def write_tsv(
     rows: DataFrame,
     path: str,
-    key: Sequence[str],
+    key: str | Sequence[str],
     num_files: int | None = None,
     quarantine: bool = False,
 ) -> None:
@@ -41,7 +41,7 @@ def write_tsv(
         if num_files:
             rows = sort_within_groups(rows, key, num_partitions=num_files)
         else:
-            rows = rows.sortWithinPartitions(*key)
+            rows = rows.sortWithinPartitions(*column_list(key))
         refusal = F.concat(F.lit("row does not fit on a line: "), F.to_json(F.struct("*")))
         line = F.when(writable, F.concat_ws("\t", *fields)).otherwise(F.raise_error(refusal))
         rows.select(line).write.mode("append").text(draft)

@@ -35,8 +35,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _relative_path(uri: Column, folder: str) -> Column:
-    depth = re.sub(URI_START, "", folder).rstrip("/").count("/")
-    encoded = F.regexp_extract(uri, URI_START + "/[^/]+" * depth + "/(?s)(.*)", 1)
+    def after(slashes: int) -> Column:
+        return F.substr(uri, F.length(F.substring_index(uri, "/", slashes)) + 2)
+
+    depth = re.sub(URI_START, "", folder).rstrip("/").count("/") + 1
+    encoded = F.when(uri.contains("://"), after(depth + 2)).otherwise(after(depth))
     # ``url_decode`` follows the rules for forms, by which a plus sign would become a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(encoded)

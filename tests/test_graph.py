@@ -114,9 +114,10 @@ def test_topic_propagation(spark, data_dir):
     for _ in range(5):
         of_queries = row_shares(clicks.T) @ weights
         weights = np.where(fixed.any(axis=1, keepdims=True), fixed, row_shares(clicks) @ of_queries)
+    heaviest = np.where(of_queries > 0, of_queries.round(9), -1).argmax(axis=1)
     expected = [
         (query, topics[best], float(row[best]))
-        for query, row, best in zip(queries, of_queries, of_queries.round(9).argmax(axis=1))
+        for query, row, best in zip(queries, of_queries, heaviest)
         if row.any()
     ]
     assert_rows(graph.topic_propagation(spark, data_dir), expected)

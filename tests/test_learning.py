@@ -7,9 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termtrail.learning import classifier, clusters, nearest
+from termtrail.learning import classifier, clusters, nearest, recommendations
 from termtrail.learning.neighbours import term_neighbours
-from termtrail.learning.recommendations import recommend_queries
 from termtrail.learning.topic_model import learn_themes
 from termtrail.operators.clicks import count_clicks
 from termtrail.plans import learned
@@ -134,14 +133,18 @@ def test_best_matches_are_exact(spark, monkeypatch):
         nearest.best_matches(table, table)
 
 
-def test_recommendations_find_held_out_links_better_than_popularity(spark, sample_dir):
+@pytest.mark.parametrize("hosts_per_item", [recommendations.HOSTS_PER_ITEM, 20])
+def test_recommendations_find_held_out_links_better_than_popularity(
+    spark, sample_dir, monkeypatch, hosts_per_item
+):
+    monkeypatch.setattr(recommendations, "HOSTS_PER_ITEM", hosts_per_item)
     links = brute_force.links(load(sample_dir, "search_clicks"))
     hidden = set(random.Random(0).sample(sorted(links), len(links) // 6))
     shown = {pair: clicks for pair, clicks in links.items() if pair not in hidden}
     table = spark.createDataFrame(
         [(*pair, n) for pair, n in shown.items()], ["host", "query", "clicks"]
     )
-    advised = {(host, query) for host, _, query, _ in rows(recommend_queries(table))}
+    advised = set(rows(recommendations.recommend_queries(table).select("host", "query")))
 
     hosts = brute_force.nested(shown)
     popular = [query for query, _ in Counter(query for _, query in shown).most_common()]

@@ -28,7 +28,7 @@ def shuffles(plan: str) -> int:
 def test_texts_are_tokenized_once_in_the_jvm(spark, sample_dir, operator, expected):
     plan = physical_plan(operator(read_table(spark, sample_dir, "web_docs")))
     assert shuffles(plan) == expected
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("regexp_") == 1
     assert not re.search("Python|Arrow", plan)
 
 
