@@ -1,4 +1,4 @@
-"""Calendar units in UTC, independent of the session's time zone."""
+"""Calendar units in UTC and spans of time, independent of the session's time zone."""
 
 from datetime import timedelta
 
@@ -35,3 +35,12 @@ def utc_hour(instant: Column | str) -> Column:
 def monday_of(day: Column | str) -> Column:
     """The Monday that begins a date's week."""
     return F.date_sub(day, F.weekday(day))
+
+
+def is_on_time(event_time: str, max_delay: timedelta) -> Column:
+    """Whether a row has an event time and its ``received_at`` is at most ``max_delay`` after it.
+
+    Unlike a watermark, this depends on the row alone: neither batch boundaries nor one sender's
+    clock running ahead can change which rows of a stream count.
+    """
+    return F.coalesce(F.col("received_at") <= shifted(event_time, max_delay), F.lit(False))

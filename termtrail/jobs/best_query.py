@@ -55,7 +55,7 @@ def update_best_queries(
 ) -> None:
     """Fold the log files not yet counted into the stored ``COUNTS`` and ``LEADERS``.
 
-    Leaders are judged at the end of each UTC day, so only files that landed up to the finished
+    Leaders are decided at the end of each UTC day, so only files that landed up to the finished
     day ``through`` are taken; the default is yesterday. One run may catch up on many days, with
     the same result as daily runs. All tables change in one commit, so a run may be repeated.
     """
@@ -77,7 +77,7 @@ def update_best_queries(
         .where(utc_day("landed_at").isin(days))
         .join(broadcast_if_small(new_files), "path")
     )
-    # A straggler cannot change the verdict of a past day, so it counts from the latest one.
+    # A straggler cannot change the leader of a past day, so it counts from the latest one.
     day = F.greatest("day", counted.select(F.max("day")).scalar())
     clicks = complete_clicks(parse_clicks(lines.withColumn("day", day), on_malformed="drop"))
     _fold_days(store, checkpoint(count_clicks(clicks, "day")))

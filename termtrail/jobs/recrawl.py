@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termtrail.functions.text import terms_of
 from termtrail.functions.times import period_number
+from termtrail.operators.joins import broadcast_if_small
 from termtrail.operators.ranking import first_per_group
 from termtrail.operators.terms import document_frequency, inflate_documents
 from termtrail.storage.scratch import checkpoint
@@ -65,7 +66,7 @@ def apply_fetches(store: Store, fetches: DataFrame) -> None:
     )
     # In a struct, the null ``fetch_id`` of an original row sorts before every id.
     version = F.struct("fetched_at", "fetch_id")
-    before = store.read(DOCUMENTS, matching=decoded.select("doc_id"))
+    before = store.read(DOCUMENTS, matching=broadcast_if_small(decoded.select("doc_id").distinct()))
     newer = latest.join(before.select("doc_id", version.alias("stored")), "doc_id", "left").where(
         F.col("stored").isNull() | (version > F.col("stored"))
     )

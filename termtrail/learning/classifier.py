@@ -104,11 +104,11 @@ def classify_hosts(counts: DataFrame, labels: DataFrame, output_path: str) -> No
         examples = hosts.where(F.col("role") == "train").select("host", "topic")
         fit_topic_classifier(words, examples, f"{draft}/model")
         predictions = predict_topics(hosts, words, f"{draft}/model")
-        judged = checkpoint(hosts.join(predictions, "host", "left"))
-        judged.select("host", "role", "predicted").write.parquet(f"{draft}/predictions")
+        outcomes = checkpoint(hosts.join(predictions, "host", "left"))
+        outcomes.select("host", "role", "predicted").write.parquet(f"{draft}/predictions")
 
         correct = F.col("predicted").eqNullSafe(F.col("topic")).cast("int")
-        report = judged.where(F.col("role") == "test").select(
+        report = outcomes.where(F.col("role") == "test").select(
             F.count("*").alias("test_hosts"), F.avg(correct).alias("accuracy")
         )
         report.write.parquet(f"{draft}/report")

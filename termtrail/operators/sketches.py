@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtrail.functions.numbers import quotient
 from termtrail.functions.text import term_set_of
 from termtrail.functions.times import monday_of, utc_day
 from termtrail.functions.urls import host_of
@@ -21,6 +22,12 @@ from termtrail.storage.scratch import checkpoint
 HLL_BITS = 14
 # A frequent-items sketch that tracks 768 items is off by at most 3.5 / 1024 of the stream.
 TRACKED_QUERIES = 768
+# A hot host gets a sketch from every task of the scan. They are first merged this many at a time.
+SKETCHES_PER_MERGE = 1000
+
+
+def _merge_branch() -> Column:
+    return quotient(F.spark_partition_id(), SKETCHES_PER_MERGE)
 
 
 def approx_best_query(clicks: DataFrame) -> DataFrame:
@@ -29,9 +36,16 @@ def approx_best_query(clicks: DataFrame) -> DataFrame:
     A task ships one bounded sketch per host rather than a count per host and query. Hosts with
     fewer queries than the sketch tracks get exact answers.
     """
-    top = F.call_function("approx_top_k", F.col("query"), F.lit(1), F.lit(TRACKED_QUERIES))
-    hosts = clicks.groupBy("host").agg(
-        F.get(top, 0).alias("top"), F.min("query").alias("any"), F.count("*").alias("host_clicks")
+    tracked = F.lit(TRACKED_QUERIES)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("query"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.get(F.call_function("approx_top_k_estimate", merged, F.lit(1)), 0)
+    hosts = (
+        clicks.withColumn("branch", _merge_branch())
+        .groupBy("host", "branch")
+        .agg(sketch.alias("sketch"), F.min("query").alias("any"), F.count("*").alias("clicks"))
+        .groupBy("host")
+        .agg(top.alias("top"), F.min("any").alias("any"), F.sum("clicks").alias("host_clicks"))
     )
     # The sketch names no query if none stands out from its error. All are then within the bound.
     return hosts.select(
@@ -106,13 +120,15 @@ def approx_host_vocabulary(docs: DataFrame) -> DataFrame:
     """The exact ``docs`` and estimated distinct ``terms`` per host, and overall under null."""
     terms = F.posexplode_outer(term_set_of("text")).alias("pos", "term")
     hosts = checkpoint(
-        docs.select(host_of("url").alias("host"), "text")
-        .select("host", terms)
-        .groupBy("host")
+        docs.select(host_of("url").alias("host"), _merge_branch().alias("branch"), "text")
+        .select("host", "branch", terms)
+        .groupBy("host", "branch")
         .agg(
             F.count_if(F.zeroifnull("pos") == 0).alias("docs"),
             F.hll_sketch_agg("term", HLL_BITS).alias("sketch"),
         )
+        .groupBy("host")
+        .agg(F.sum("docs").alias("docs"), F.hll_union_agg("sketch").alias("sketch"))
     )
     corpus = hosts.select(F.lit(None), F.zeroifnull(F.sum("docs")), F.hll_union_agg("sketch"))
     both = hosts.where(F.col("host").isNotNull()).union(corpus)

@@ -3,13 +3,13 @@
 ``clicks`` is the output of ``complete_clicks``; ``counts`` is that of ``count_clicks``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.aggregates import leader
 from termtrail.functions.text import normal_form
 from termtrail.functions.urls import host_of, page_of, section_of, site_of
-from termtrail.operators.clicks import clicks_by, count_clicks, most_clicked
+from termtrail.operators.clicks import clicks_by, count_clicks, filter_min_clicks, most_clicked
 from termtrail.operators.joins import join_skewed
 from termtrail.operators.ranking import top_k, with_row_numbers
 from termtrail.storage.scratch import checkpoint
@@ -23,6 +23,46 @@ def top_queries_per_host(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.select("host", "rank", "query", "clicks", share.alias("share"))
 
 
+def best_query_margin(counts: DataFrame, z: float = 1.96) -> DataFrame:
+    """How far each host's best query leads the ``runner_up``, which is null if there is none.
+
+    The lead ``is_clear`` if it is ``z`` standard deviations more than two equally popular queries
+    would show by chance.
+    """
+    top = top_k(counts, ["host"], most_clicked("query"), 2)
+
+    def placed(rank: int, column: str) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    first, second = placed(1, "clicks"), F.zeroifnull(placed(2, "clicks"))
+    return top.groupBy("host").agg(
+        placed(1, "query").alias("query"),
+        first.alias("clicks"),
+        placed(2, "query").alias("runner_up"),
+        (first - second).alias("margin"),
+        (first - second >= z * F.sqrt(first + second)).alias("is_clear"),
+    )
+
+
+def competing_pages(clicks: DataFrame, min_clicks: int = 10, percent: int = 75) -> DataFrame:
+    """The queries for which a host's own pages take clicks from each other.
+
+    These have ``min_clicks`` on the host, of which their ``top_page`` gets under ``percent``.
+    """
+    pairs = (
+        count_clicks(clicks, page_of("url").alias("page"))
+        .groupBy("host", "query")
+        .agg(
+            F.sum("clicks").alias("clicks"),
+            F.count("*").alias("pages"),
+            leader("page")["page"].alias("top_page"),
+            F.max("clicks").alias("top_page_clicks"),
+        )
+    )
+    is_split = 100 * F.col("top_page_clicks") < percent * F.col("clicks")
+    return filter_min_clicks(pairs, min_clicks).where(is_split)
+
+
 def best_host_per_query(counts: DataFrame, min_clicks: int = 10, percent: int = 90) -> DataFrame:
     """The host that wins each query.
 

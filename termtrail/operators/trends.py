@@ -4,15 +4,21 @@
 holds at most one row per calendar day, however busy a host or query is.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.aggregates import leader
-from termtrail.functions.times import utc_day
+from termtrail.functions.times import is_on_time, utc_day
 from termtrail.operators.clicks import count_clicks, most_clicked
 from termtrail.operators.ranking import first_per_group
 from termtrail.storage.scratch import checkpoint
 
+# Tolerances from one minute to three days, in minutes.
+DELAY_STEPS = (1, 10, 60, 360, 1440, 4320)
+
 
 def dated_clicks(clicks: DataFrame) -> DataFrame:
     """The clicks whose time is known, with their UTC ``day``."""
@@ -62,18 +68,37 @@ def trending_queries(clicks: DataFrame, min_clicks: int = 5, days: int = 7) -> D
     """The days on which a query drew more clicks than in the ``days`` days before together.
 
     ``host`` gained most from it that day. The log's first ``days`` days have too little history
-    to judge and are not reported.
+    to compare with and are not reported.
     """
     daily = checkpoint(
         count_clicks(dated_clicks(clicks), "day")
         .groupBy("query", "day")
         .agg(F.sum("clicks").alias("clicks"), leader("host")["host"].alias("host"))
     )
-    first_judged = daily.select(F.date_add(F.min("day"), days)).scalar()
+    first_reported = daily.select(F.date_add(F.min("day"), days)).scalar()
     before = Window.partitionBy("query").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     return (
         daily.withColumn("prior_clicks", F.zeroifnull(F.sum("clicks").over(before)))
-        .where(F.col("day") >= first_judged)
+        .where(F.col("day") >= first_reported)
         .where((F.col("clicks") >= min_clicks) & (F.col("clicks") > F.col("prior_clicks")))
         .select("query", "day", "clicks", "prior_clicks", "host")
     )
+
+
+def arrival_delays(clicks: DataFrame, minutes: Sequence[int] = DELAY_STEPS) -> DataFrame:
+    """Per day and ``max_delay_minutes``: how many of the day's clicks arrived later than that."""
+    late = (
+        F.struct(
+            F.lit(limit).alias("max_delay_minutes"),
+            F.count_if(~is_on_time("clicked_at", timedelta(minutes=limit))).alias("late_clicks"),
+        )
+        for limit in minutes
+    )
+    days = dated_clicks(clicks).groupBy("day")
+    totals = days.agg(F.count("*").alias("clicks"), F.array(*late).alias("late"))
+    return totals.select("day", "clicks", F.inline("late")).select(
+        "day",
+        "max_delay_minutes",
+        "late_clicks",
+        (F.col("late_clicks") / F.col("clicks")).alias("late_share"),
+    )

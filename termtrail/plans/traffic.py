@@ -93,6 +93,34 @@ TOP_QUERIES_PER_HOST_SQL = f"""
     FROM counts QUALIFY rank <= 10"""
 
 
+def best_query_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts' best queries win clearly, and which only by chance or by the rule for ties."""
+    return traffic.best_query_margin(host_query_counts(spark, data_dir))
+
+
+BEST_QUERY_MARGIN_SQL = f"""
+    WITH {CLICK_VIEWS}
+    SELECT host, query, clicks, lead(query) OVER best_first AS runner_up,
+           clicks - lead(clicks, 1, 0) OVER best_first AS margin,
+           margin >= 1.96 * sqrt(2 * clicks - margin) AS is_clear
+    FROM counts WINDOW best_first AS (PARTITION BY host ORDER BY clicks DESC, query)
+    QUALIFY row_number() OVER best_first = 1"""
+
+
+def competing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a site splits a query's clicks among several pages that it might better merge."""
+    return traffic.competing_pages(read_clicks(spark, data_dir))
+
+
+COMPETING_PAGES_SQL = f"""
+    WITH {CLICK_VIEWS}
+    SELECT host, query, sum(n)::BIGINT AS clicks, count(*) AS pages,
+           first(page ORDER BY n DESC, page) AS top_page, max(n) AS top_page_clicks
+    FROM (SELECT host, query, split_part(url, '#', 1) AS page, count(*) AS n
+          FROM clicks GROUP BY ALL)
+    GROUP BY host, query HAVING sum(n) >= 10 AND 4 * max(n) < 3 * sum(n)"""
+
+
 def best_host_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host that wins each query, and whether the query nearly always leads there."""
     return traffic.best_host_per_query(host_query_counts(spark, data_dir))
@@ -266,6 +294,21 @@ TRENDING_QUERIES_SQL = f"""
     WHERE clicks >= 5 AND clicks > prior_clicks AND day >= (SELECT min(day) + 7 FROM daily)"""
 
 
+def click_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's clicks a streaming job would set aside at each ``max_delay``."""
+    return trends.arrival_delays(read_clicks(spark, data_dir))
+
+
+CLICK_ARRIVAL_DELAYS_SQL = f"""
+    SELECT day, max_delay_minutes, count(*) FILTER (delay > 60 * max_delay_minutes) AS late_clicks,
+           late_clicks / count(*) AS late_share
+    FROM (SELECT timezone('UTC', clicked_at)::DATE AS day,
+                 epoch(received_at) - epoch(clicked_at) AS delay,
+                 unnest({list(trends.DELAY_STEPS)}) AS max_delay_minutes
+          FROM search_clicks WHERE query NOTNULL AND url NOTNULL AND clicked_at NOTNULL)
+    GROUP BY day, max_delay_minutes"""
+
+
 def similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirrors and direct competitors: pairs of hosts reached by largely the same queries."""
     return similarity.similar_hosts(clicks.count_links(read_clicks(spark, data_dir)))

@@ -83,7 +83,7 @@ def list_files(spark: SparkSession, pattern: str, companion: str | None = None)
     folder = base_folder(spark, pattern)
     paths = {match.removeprefix(folder).lstrip("/") for match in matches}
     if companion:
-        paths |= {path + companion for path in paths if path}
+        paths |= {path + companion for path in paths if path and not path.endswith(companion)}
 
     entries = spark.createDataFrame(pa.table({"path": sorted(paths)})).withColumns(
         {"folder": F.lit(folder), "size": F.lit(None).cast("long")}

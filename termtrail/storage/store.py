@@ -2,7 +2,10 @@
 
 Every write adds a folder ``<table>/part=<id>``, and nothing is ever overwritten. A commit is
 one small file that lists the parts in force. Readers see only listed parts, so a run that stops
-half-way leaves no trace and can simply be repeated. A store has one writer at a time.
+half-way changes nothing and can simply be repeated. A store has one writer at a time.
+
+This is the small part of a table format such as Delta Lake or Iceberg that the jobs need, so that
+they run on plain Spark.
 """
 
 import json

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termtrail.functions.times import HOUR, period_number, shifted, utc_day
+from termtrail.functions.times import HOUR, is_on_time, period_number, shifted, utc_day
 from termtrail.operators.clicks import complete_clicks
 from termtrail.storage.scratch import measured_checkpoint
 from termtrail.storage.store import Store, Table
-from termtrail.streaming.feeds import is_on_time, write_to_store
+from termtrail.streaming.feeds import write_to_store
 
 # A stretch is filed under the day on which it ends, since only recent ones can still grow. When
 # it moves to another day or start, its old row is deleted by a row without clicks.

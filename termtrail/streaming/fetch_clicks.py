@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termtrail.functions.times import DAY, HOUR, shifted, utc_day
+from termtrail.functions.times import DAY, HOUR, is_on_time, shifted, utc_day
 from termtrail.operators.clicks import clicks_by, complete_clicks
 from termtrail.storage.scratch import measured_checkpoint
 from termtrail.storage.store import Store, Table
-from termtrail.streaming.feeds import is_on_time, write_to_store
+from termtrail.streaming.feeds import write_to_store
 
 CLICK_TIMES = Table(
     "click_times", "url string, at timestamp, clicks long, day date", partition_by="day"
@@ -31,7 +31,7 @@ def clicks_within_a_day(fetches: DataFrame, click_times: DataFrame) -> DataFrame
     Both tables have ``url`` and ``at``, and ``click_times`` has the ``clicks`` of that instant.
     Joining them would pair every fetch of a busy url with every click on it. Instead, a fetch's
     24 hours are the rest of its UTC day plus the start of the next, and both halves are read off
-    running sums over the instants of one url and one day.
+    running sums over the instants of one url and one day, of which whole seconds allow 86,400.
     """
     is_start = F.col("at") == F.col("start")
     probes = (

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtrail.functions.aggregates import leader
-from termtrail.functions.times import HOUR, utc_day, utc_hour
+from termtrail.functions.times import HOUR, is_on_time, utc_day, utc_hour
 from termtrail.operators.clicks import complete_clicks, count_clicks
+from termtrail.storage.scratch import measured_checkpoint
 from termtrail.storage.store import NO_COMPACTION, Store, Table
-from termtrail.streaming.feeds import CLICK_FEED, is_on_time, write_to_store
+from termtrail.streaming.feeds import CLICK_FEED, write_to_store
 
 HOURS = Table(
     "hours",
@@ -27,6 +28,25 @@ BATCH_COUNTS = Table(
 SET_ASIDE = Table("set_aside", CLICK_FEED, max_parts=NO_COMPACTION)
 
 
+def _changed_hours(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The totals and best query of each host and hour for which ``added`` has counts.
+
+    The changed hours are picked out last. A join on them would send a busy host to one task.
+    """
+    flagged = added.withColumn("changed", F.lit(True))
+    totals = (F.sum("clicks").alias("clicks"), F.bool_or("changed").alias("changed"))
+    return (
+        earlier.unionByName(flagged, allowMissingColumns=True)
+        .groupBy("day", "host", "hour_start", "query")
+        .agg(*totals)
+        .groupBy("day", "host", "hour_start")
+        .agg(*totals, leader("query").alias("best"))
+        .where("changed")
+        .withColumnRenamed("clicks", "host_clicks")
+        .select("day", "host", "hour_start", "host_clicks", "best.query", "best.clicks")
+    )
+
+
 def publish_hourly_best_queries(
     clicks: DataFrame, store_path: str, interval: str | None = None, max_delay: timedelta = HOUR
 ) -> StreamingQuery:
@@ -41,16 +61,14 @@ def publish_hourly_best_queries(
         store.append(SET_ASIDE, batch.where(~on_time))
 
         counts = count_clicks(batch.where(on_time), utc_hour("clicked_at").alias("hour_start"))
-        added = store.append(BATCH_COUNTS, counts.withColumn("day", utc_day("hour_start")))
-        touched = added.rows.select("host", "hour_start")
-        hours = (
-            store.read(BATCH_COUNTS, added.partitions, matching=touched)
-            .groupBy("day", "host", "hour_start", "query")
-            .agg(F.sum("clicks").alias("clicks"))
-            .groupBy("day", "host", "hour_start")
-            .agg(F.sum("clicks").alias("host_clicks"), leader("query").alias("best"))
+        added, (days, first_second) = measured_checkpoint(
+            counts.withColumn("day", utc_day("hour_start")),
+            F.collect_set(F.col("day").cast("string")),
+            F.min(F.unix_seconds("hour_start")),
         )
-        store.upsert(HOURS, hours.select("*", "best.query", "best.clicks"))
+        is_recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(first_second))
+        store.upsert(HOURS, _changed_hours(store.read(BATCH_COUNTS, days).where(is_recent), added))
+        store.append(BATCH_COUNTS, added)
 
     return write_to_store(complete_clicks(clicks), store_path, publish, interval)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from termtrail.operators import joins, search
+from termtrail.operators import joins, search, sketches
 from tests import awkward_tables
 from tests.support import settings
 
@@ -51,6 +51,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 4)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(search, "DOCS_PER_SHARD", 16)
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

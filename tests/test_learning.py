@@ -1,4 +1,4 @@
-"""The learned models, judged on labels and links that they were not shown."""
+"""The learned models, measured on labels and links that they were not shown."""
 
 import random
 from collections import Counter, defaultdict
@@ -101,12 +101,12 @@ def test_themes_follow_the_directory(spark, sample_dir):
     topics = {label.host: label.topic for label in load(sample_dir, "host_labels")}
     urls = {doc.doc_id: doc.url or "" for doc in load(sample_dir, "web_docs")}
     shares = {row[:2]: row[2] for row in rows(learned.corpus_topic_model(spark, sample_dir))}
-    judged = [
+    labelled = [
         (brute_force.winner({str(theme): share for theme, share in mix.items()})[0], topic)
         for doc_id, mix in brute_force.nested(shares).items()
         if (topic := topics.get(brute_force.host(urls[doc_id])))
     ]
-    assert purity_gain(judged) >= 0.2
+    assert purity_gain(labelled) >= 0.2
 
 
 def test_neighbours_share_a_subject_even_for_terms_seen_only_in_queries(spark):

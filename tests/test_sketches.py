@@ -29,7 +29,7 @@ def test_best_query(spark, data_dir):
     assert_best_queries(estimates.approx_best_query(spark, data_dir), counts)
 
 
-def test_best_query_of_hosts_with_far_more_queries_than_a_sketch_holds(spark):
+def test_best_query_of_hosts_with_far_more_queries_than_a_sketch_holds(spark, as_if_large):
     clicks = spark.range(90_000).selectExpr(
         "stack(3, 'flat', string(id), 'level', string(id % 900), "
         "'peaked', if(id % 40 = 0, '', string(id))) AS (host, query)"
