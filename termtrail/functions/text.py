@@ -1,7 +1,5 @@
 """Terms, normal forms and content keys of texts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,14 +35,15 @@ def term_set_of(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(_pieces(text)), "")
 
 
-def _map_neighbours(entries: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+def _neighbours(entries: str) -> tuple[Column, Column]:
+    """An array without its last entry, and without its first."""
     pairs = F.greatest(F.size(entries) - 1, F.lit(0))
-    return F.zip_with(F.slice(entries, 1, pairs), F.slice(entries, 2, pairs), combine)
+    return F.slice(entries, 1, pairs), F.slice(entries, 2, pairs)
 
 
 def word_pairs(terms: str) -> Column:
     """Every two consecutive entries of a column of term arrays, joined by a space."""
-    return _map_neighbours(terms, lambda first, second: F.concat(first, F.lit(" "), second))
+    return F.zip_with(*_neighbours(terms), lambda first, second: F.concat_ws(" ", first, second))
 
 
 def run_bounds(terms: str) -> Column:
@@ -53,13 +52,9 @@ def run_bounds(terms: str) -> Column:
     return F.filter(positions, lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
 
 
-def run_lengths(terms: str, bounds: str) -> Column:
-    """One ``(term, tf)`` per run, given the column that holds the ``run_bounds``."""
-
-    def run(start: Column, end: Column) -> Column:
-        return F.struct(F.get(terms, start).alias("term"), (end - start).cast("long").alias("tf"))
-
-    return _map_neighbours(bounds, run)
+def runs_of(sorted_terms: str, bounds: str) -> Column:
+    """One ``(term, start, end)`` per run, given the column that holds the ``run_bounds``."""
+    return F.arrays_zip(F.array_distinct(sorted_terms), *_neighbours(bounds))
 
 
 def normal_form(query: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.text import terms_of
-from termtrail.functions.times import period_number
+from termtrail.functions.times import period_number, shifted
 from termtrail.operators.joins import broadcast_if_small
 from termtrail.operators.ranking import first_per_group
 from termtrail.operators.terms import document_frequency, inflate_documents
@@ -47,9 +47,12 @@ def start_corpus(store: Store, docs: DataFrame, count_terms: bool = False) -> No
 
 def apply_feed(store: Store, fetches: DataFrame, batch_length: timedelta) -> None:
     """Apply a backlog in order of ``received_at``, with one commit per ``batch_length``."""
-    period = period_number("received_at", batch_length)
-    for number in sorted(fetches.select(F.collect_set(period)).first()[0]):
-        apply_fetches(store, fetches.where(period == number))
+    periods = fetches.select(F.collect_set(period_number("received_at", batch_length))).first()[0]
+    received = F.col("received_at")
+    for number in sorted(periods):
+        start = shifted(F.timestamp_seconds(F.lit(0)), number * batch_length)
+        in_batch = (received >= start) & (received < shifted(start, batch_length))
+        apply_fetches(store, fetches.where(in_batch))
 
 
 def apply_fetches(store: Store, fetches: DataFrame) -> None:

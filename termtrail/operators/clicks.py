@@ -27,8 +27,9 @@ def parse_clicks(
 ) -> DataFrame:
     """Replace ``query<TAB>url`` lines by the columns ``query`` and ``url``.
 
-    Nothing is trimmed or unquoted, and further fields are ignored. A line is malformed unless
-    something other than tabs follows its first tab. ``on_malformed`` says what happens then:
+    Nothing is trimmed or unquoted, further fields are ignored, and invalid UTF-8 becomes U+FFFD.
+    A line is malformed unless something other than tabs follows its first tab. ``on_malformed``
+    says what happens then:
 
     * ``fail``: the job fails and shows the row.
     * ``drop``: the row is left out.
@@ -36,9 +37,14 @@ def parse_clicks(
     """
     if on_malformed not in get_args(OnMalformed):
         raise ValueError(f"on_malformed must be one of {get_args(OnMalformed)}: {on_malformed!r}")
-    valid = F.coalesce(F.rtrim(line, F.lit("\t")).contains("\t"), F.lit(False))
-    parts = F.split(line, r"\t", 3)
-    fields = {"query": _never_null(F.get(parts, 0)), "url": _never_null(F.get(parts, 1))}
+    # These searches work on bytes. Only the rare line that ends in a tab needs the pattern.
+    text = F.coalesce(line, F.lit(""))
+    valid = F.when(text.endswith("\t"), text.rlike(r"\t[^\t]")).otherwise(text.contains("\t"))
+    first_two = F.substring_index(text, "\t", 2)
+    fields = {
+        "query": _never_null(F.make_valid_utf8(F.substring_index(first_two, "\t", 1))),
+        "url": _never_null(F.make_valid_utf8(F.substring_index(first_two, "\t", -1))),
+    }
     if on_malformed == "mark":
         marked = {name: F.when(valid, field) for name, field in fields.items()}
         return lines.withColumns({"valid": valid, **marked})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.compression import inflated
-from termtrail.functions.text import content_key_of, run_bounds, run_lengths, term_set_of, terms_of
+from termtrail.functions.text import content_key_of, run_bounds, runs_of, term_set_of, terms_of
 
 
 def _other_columns(rows: DataFrame, name: str) -> list[str]:
@@ -46,7 +46,9 @@ def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return (
         docs.select(*others, F.sort_array(terms_of(text)).alias("_terms"))
         .withColumns({"_bounds": run_bounds("_terms"), "doc_length": F.size("_terms").cast("long")})
-        .select(*others, F.inline(run_lengths("_terms", "_bounds")), "doc_length")
+        .select("*", F.inline(runs_of("_terms", "_bounds")).alias("term", "_start", "_end"))
+        .withColumn("tf", (F.col("_end") - F.col("_start")).cast("long"))
+        .select(*others, "term", "tf", "doc_length")
     )
 
 

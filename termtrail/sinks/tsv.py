@@ -55,7 +55,7 @@ def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A written folder as a table with the columns of the DDL string ``schema``."""
-    fields = F.split("line", r"\t")
+    fields = F.split("line", "\t")
     return read_tsv_lines(spark, path).select(
         *(
             fields[position].cast(column.dataType).alias(column.name)

@@ -18,7 +18,7 @@ URI_START = r"^[^:]+:(?://[^/]*)?"
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under a file, folder or glob as ``value``, with invalid UTF-8 replaced.
+    """Every line under a file, folder or glob as ``value``, which may hold invalid UTF-8.
 
     ``path`` and ``landed_at`` describe the file as ``list_files`` does, and a filter on either
     keeps the other files from being opened. ``split_start`` tells the pieces of a file apart.
@@ -30,7 +30,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         _relative_path(F.col("_metadata.file_path"), base_folder(spark, path)).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.make_valid_utf8("value").alias("value"),
+        "value",
     )
 
 
@@ -79,6 +79,6 @@ def locate_malformed_lines(lines: DataFrame) -> DataFrame:
             "path",
             "landed_at",
             (F.col("malformed.id") + F.col("shift")).alias("line_no"),
-            F.col("malformed.value").alias("line"),
+            F.make_valid_utf8("malformed.value").alias("line"),
         )
     )

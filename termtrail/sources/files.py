@@ -35,7 +35,7 @@ FileReader = Callable[[fs.FileSystem, SimpleNamespace], Iterator[dict[str, Seque
 def open_folder(folder: str) -> fs.FileSystem:
     """An Arrow file system rooted at ``folder``, which is spelled as ``Location`` spells it."""
     scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", folder).groups("")
-    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path or '/')}"
     system, root = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(root, system)
 

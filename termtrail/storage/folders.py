@@ -23,7 +23,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self._spark, posixpath.join(str(self), name))
 
     @property
     def name(self) -> str:
@@ -106,7 +106,7 @@ class Location:
         An existing path is refused before any work starts, and a failure leaves nothing behind.
         """
         self.require_absent()
-        with Location(self._spark, posixpath.dirname(str(self))).work_path() as draft:
+        with Location(self._spark, self._path.getParent().toString()).work_path() as draft:
             yield draft
             draft.move_to(self)
 

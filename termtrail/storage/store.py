@@ -72,10 +72,11 @@ class Store:
             names = (self._root / "_commits").names()
             version = max((int(name) for name in names if name.isdigit()), default=0)
         self.version = version
+        state = json.loads(self._commit_file(version).read_text()) if version else {}
+        # The number of the last micro-batch of a stream that has been applied.
+        self.batch_id: int = state.get("batch_id", -1)
         # table name -> partition -> ids of the parts that hold its rows, oldest first
-        self._parts: dict[str, dict[str, list[str]]] = (
-            json.loads(self._commit_file(version).read_text()) if version else {}
-        )
+        self._parts: dict[str, dict[str, list[str]]] = state.get("parts", {})
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's partition column, as sorted strings."""
@@ -133,7 +134,7 @@ class Store:
     def commit(self) -> None:
         """Publish all writes at once. Fails if someone else has committed in the meantime."""
         with self._commit_file(self.version + 1).publishing() as draft:
-            draft.write_text(json.dumps(self._parts))
+            draft.write_text(json.dumps({"batch_id": self.batch_id, "parts": self._parts}))
         self.version += 1
 
     def _write(self, table: Table, rows: DataFrame, dropping: Iterable[str] = ()) -> Part:

@@ -45,8 +45,8 @@ def write_to_store(
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch to a store as exactly one commit.
 
-    The store's version is the number of batches applied, which exposes a batch that Spark replays
-    after a stop. The query's checkpoint lies inside the store, so the two cannot drift apart.
+    The commit records the batch's number, which exposes a batch that Spark replays after a stop.
+    The query's checkpoint lies inside the store, so the two are moved and restored together.
 
     Args:
         interval: The time between batches, such as ``"5 minutes"``. Without one, the query works
@@ -55,13 +55,14 @@ def write_to_store(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_path)
-        if batch_id > store.version:
-            raise RuntimeError(f"{store_path} lacks batches that its checkpoint has passed")
-        if batch_id < store.version:
+        if batch_id == store.batch_id:
             # The tables have this batch already, but Spark's own state still has to take it in.
             batch.write.format("noop").mode("append").save()
             return
+        if batch_id != store.batch_id + 1:
+            raise RuntimeError(f"{store_path} does not belong with its checkpoint")
         apply_batch(store, batch)
+        store.batch_id = batch_id
         store.commit()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

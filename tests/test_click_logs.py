@@ -1,11 +1,13 @@
 """Reading click logs. The lines and the damage to them are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from termtrail.sources.click_logs import locate_malformed_lines, read_click_log, read_log_lines
+from tests import brute_force
 from tests.support import assert_rows, rows, settings, write_file
 
 
@@ -63,3 +65,17 @@ def test_line_numbers_run_on_across_splits(spark, tmp_path):
         located = locate_malformed_lines(scanned).drop("landed_at")
     expected = [(name, n, f"bad {n}") for name in ("a.log", "b.log") for n in range(1, 600, 37)]
     assert_rows(located, expected)
+
+
+def test_random_bytes_are_parsed_as_plain_python_parses_them(spark, tmp_path):
+    content = bytes(random.Random(1).choices(b"\t\t\n\ra\x80\xa0\xc2\xe2\xed\xf0\xff", k=40_000))
+    write_file(tmp_path / "a.log", content)
+    lines = list(enumerate(brute_force.log_lines("a.log", content), 1))
+    assert_rows(
+        read_click_log(spark, str(tmp_path), "drop").drop("path"),
+        [fields for _, line in lines if (fields := brute_force.click_fields(line))],
+    )
+    assert_rows(
+        locate_malformed_lines(read_log_lines(spark, str(tmp_path))).select("line_no", "line"),
+        [(number, line) for number, line in lines if not brute_force.click_fields(line)],
+    )

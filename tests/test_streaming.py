@@ -29,6 +29,7 @@ from tests.support import (
     index_of,
     packed,
     rows,
+    settings,
     stopping_at_commit,
     write_archive,
     write_file,
@@ -58,6 +59,13 @@ class Feeder:
         self._job(*streams, self._store_path, **self._options).awaitTermination()
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Every restart opens one state store per partition."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def click(query, minute, delay=0, url="http://h/"):
     clicked_at = None if minute is None else at(minutes=minute)
     return query, url, clicked_at, at(minutes=(minute or 0) + delay)
@@ -77,6 +85,35 @@ def test_document_frequency(spark, tmp_path):
     assert rows(store.read(document_frequency.FREQUENCIES)) == expected
 
 
+def test_a_running_stream_shares_its_store_with_earlier_commits(spark, tmp_path):
+    def deliver(text: str) -> None:
+        docs = spark.createDataFrame([(1, None, at(0), text)], feeds.DOCUMENT_FEED)
+        docs.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+
+    store_path = f"{tmp_path}/store"
+    Store(spark, store_path).commit()
+    deliver("a")
+    docs = feeds.read_feed(spark, f"{tmp_path}/feed", feeds.DOCUMENT_FEED)
+    query = document_frequency.track_document_frequency(docs, store_path, interval="1 second")
+    try:
+        query.processAllAvailable()
+        deliver("a b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    frequencies = Store(spark, store_path).read(document_frequency.FREQUENCIES)
+    assert rows(frequencies) == [("a", 2, at(0)), ("b", 1, at(0))]
+
+
+def test_a_store_is_not_fed_from_a_checkpoint_that_is_behind_it(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    store.batch_id = 5
+    store.commit()
+    feeder = Feeder(spark, tmp_path, bursts.detect_query_bursts, feeds.CLICK_FEED)
+    with pytest.raises(Exception, match="does not belong with its checkpoint"):
+        feeder.deliver([click("q", 0)])
+
+
 def test_every_message_is_loaded_once(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, click_lines.load_click_lines, feeds.LINE_FEED)
     first = [line(1, "q\th/x"), line(1, "q\th/x"), line(2, "bad"), line(3, None)]
