@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.graph.click_graph import ClickGraph
+from termtrail.operators.labels import hosts_per_topic
 from termtrail.operators.ranking import SCORE_DECIMALS
 from termtrail.storage.scratch import checkpoint
 
-# Each topic becomes a column, so that a link carries all its weights in one row.
-MAX_TOPICS = 500
-
 
 def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> DataFrame:
     """``(query, topic, score)`` for each query that a topic reaches: its heaviest one.
@@ -18,11 +16,10 @@ def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> D
     pass, queries take the click-weighted mean of their hosts' weights, and then the other hosts
     take that of their queries'.
     """
-    topics = sorted(row.topic for row in anchors.select("topic").distinct().take(MAX_TOPICS + 1))
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"the anchors have more than {MAX_TOPICS} different topics")
+    topics = hosts_per_topic(anchors)
     if not topics:
         return links.sparkSession.createDataFrame([], "query string, topic string, score double")
+    # Each topic becomes a column, so that a link carries all its weights in one row.
     columns = {f"weight_{number}": topic for number, topic in enumerate(topics)}
 
     def anchor_weight(topic: str) -> Column:

@@ -1,18 +1,23 @@
 """Telling a host's topic from the words of its queries, by multinomial naive Bayes.
 
-The model is a pair of tables rather than a matrix in memory, so every word can be a feature.
-``counts`` is the output of ``count_clicks``; ``labels`` has one ``(host, topic, held_out)`` per
-listed host.
+The model is a table with one row per word rather than a matrix in memory, so every word can be a
+feature. ``counts`` is the output of ``count_clicks``.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termtrail.functions.vectors import weighted_sum
 from termtrail.operators.joins import join_skewed
-from termtrail.operators.ranking import first_per_group, highest_score
+from termtrail.operators.labels import hosts_per_topic, label_role, training_labels
+from termtrail.operators.ranking import SCORE_DECIMALS
 from termtrail.operators.terms import distinct_terms
 from termtrail.storage.folders import published
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
+
+NUMBERS = "array<double>"
 
 
 def host_words(counts: DataFrame) -> DataFrame:
@@ -21,94 +26,80 @@ def host_words(counts: DataFrame) -> DataFrame:
     return words.groupBy("host", "term").agg(F.log1p(F.count("*")).alias("weight"))
 
 
+def _annotated(words: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """Join ``host_words`` with a table that has one row per ``host`` or per ``term``."""
+    sized = notes.join(words.groupBy(key).count(), key)
+    return join_skewed(words, sized, key, rows="count", deal_by="term" if key == "host" else "host")
+
+
 def fit_topic_classifier(
     words: DataFrame, examples: DataFrame, model_path: str, smoothing: float = 0.1
 ) -> None:
     """Learn from the ``host_words`` of the ``(host, topic)`` examples and publish the model.
 
-    A word's log-probability in a topic is the topic's ``floor`` plus the word's ``lift``. The
-    lift is 0, and has no row, wherever the word was not seen, which keeps the model sparse.
+    Its table ``topics`` has one row, with the topics' ``names`` and log ``priors``. In the same
+    order, ``words`` has each term's log ``likelihoods``.
     """
-    seen = checkpoint(
-        join_skewed(words, _with_sizes(examples, words), "host", rows="words", deal_by="term")
-        .groupBy("term", "topic")
-        .agg(F.sum("weight").alias("weight"))
+    spark, topics = words.sparkSession, hosts_per_topic(examples)
+    weights = (
+        smoothing + F.sum(F.when(F.col("topic") == topic, F.col("weight")).otherwise(0))
+        for topic in topics
     )
-    vocabulary = seen.select(F.count_distinct("term") + 1).scalar()
-    floor = F.log(smoothing / (F.zeroifnull("weight") + smoothing * vocabulary))
-    topics = (
-        examples.groupBy("topic")
-        .agg(F.log(F.count("*")).alias("prior"))
-        .join(seen.groupBy("topic").agg(F.sum("weight").alias("weight")), "topic", "left")
+    seen, (totals,) = measured_checkpoint(
+        _annotated(words, examples, "host")
+        .groupBy("term")
+        .agg(F.array(*weights).cast(NUMBERS).alias("weights")),
+        weighted_sum("weights", "1", len(topics)),
     )
-    with published(words.sparkSession, model_path) as draft:
-        topics.select("topic", "prior", floor.alias("floor")).write.parquet(f"{draft}/topics")
-        lifts = seen.select("term", "topic", F.log1p(F.col("weight") / smoothing).alias("lift"))
-        lifts.write.parquet(f"{draft}/words")
-
-
-def _with_sizes(examples: DataFrame, words: DataFrame) -> DataFrame:
-    return examples.join(words.groupBy("host").agg(F.count("*").alias("words")), "host")
+    likelihoods = F.zip_with(
+        "weights", F.lit(totals).cast(NUMBERS), lambda weight, total: F.log(weight / total)
+    )
+    summary = spark.range(1, numPartitions=1).select(
+        F.lit(list(topics)).cast("array<string>").alias("names"),
+        F.lit([math.log(hosts) for hosts in topics.values()]).cast(NUMBERS).alias("priors"),
+    )
+    with published(spark, model_path) as draft:
+        summary.write.parquet(f"{draft}/topics")
+        seen.select("term", likelihoods.alias("likelihoods")).write.parquet(f"{draft}/words")
 
 
 def predict_topics(hosts: DataFrame, words: DataFrame, model_path: str) -> DataFrame:
-    """``(host, predicted)`` by a stored model. Without known words the commonest topic wins."""
+    """Add each host's ``predicted`` topic. Without any known word, the commonest topic wins."""
     spark = hosts.sparkSession
-    topics = spark.read.parquet(f"{model_path}/topics")
-    # Both lists have one entry per topic at most.
-    all_topics = topics.select(F.collect_list(F.struct("topic", "prior", "floor"))).scalar()
-    lifts = spark.read.parquet(f"{model_path}/words").groupBy("term").agg(
-        F.collect_list(F.struct("topic", "lift")).alias("lifts")
-    )
-    known = lifts.join(words.groupBy("term").agg(F.count("*").alias("hosts")), "term")
+    names, priors = spark.read.parquet(f"{model_path}/topics").first()
+    if not names:
+        return hosts.withColumn("predicted", F.lit(None).cast("string"))
     evidence = (
-        join_skewed(words, known, "term", rows="hosts", deal_by="host")
-        .select("host", "weight", F.size("lifts").alias("topics"), F.inline("lifts"))
-        .groupBy("host", "topic")
-        .agg(
-            F.sum(F.col("weight") * F.col("lift")).alias("lift"),
-            F.sum(F.col("weight") / F.col("topics")).alias("weight"),
-        )
+        _annotated(words, spark.read.parquet(f"{model_path}/words"), "term")
         .groupBy("host")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("topic", "lift"))).alias("lifts"),
-            F.sum("weight").alias("weight"),
-        )
+        .agg(weighted_sum("likelihoods", "weight", len(names)).alias("evidence"))
     )
-    lift = F.zeroifnull(F.try_element_at("lifts", "topic"))
-    scores = (
-        hosts.select("host", all_topics.alias("topics"))
-        .join(evidence, "host", "left")
-        .select("*", F.inline("topics"))
-        .withColumn("score", F.col("prior") + F.zeroifnull("weight") * F.col("floor") + lift)
+    scores = (prior + F.zeroifnull(F.get("evidence", n)) for n, prior in enumerate(priors))
+    choices = (
+        F.struct((-F.round(score, SCORE_DECIMALS)).alias("order"), F.lit(name).alias("topic"))
+        for score, name in zip(scores, names)
     )
-    best = first_per_group(scores, ["host"], [highest_score("score"), "topic"])
-    return best.select("host", F.col("topic").alias("predicted"))
+    predicted = F.array_min(F.array(*choices))["topic"]
+    return hosts.join(evidence, "host", "left").withColumn("predicted", predicted).drop("evidence")
 
 
 def classify_hosts(counts: DataFrame, labels: DataFrame, output_path: str) -> None:
-    """Train on the labels that are not held out, and test on the others.
+    """Train on the directory's labels that are not held out, and test on the others.
 
     The new folder holds the ``model``, the ``predictions`` ``(host, role, predicted)`` that the
     stored model makes for all clicked hosts, and a one-row ``report`` of their accuracy.
     """
     counts = checkpoint(counts.select("host", "query"))
     words = checkpoint(host_words(counts))
-    role = (
-        F.when(F.isnull("topic"), "unlabelled").when(F.col("held_out"), "test").otherwise("train")
-    )
-    hosts = checkpoint(
-        counts.select("host").distinct().join(labels, "host", "left").withColumn("role", role)
-    )
+    hosts = checkpoint(counts.select("host").distinct().join(labels, "host", "left"))
     with published(counts.sparkSession, output_path) as draft:
-        examples = hosts.where(F.col("role") == "train").select("host", "topic")
-        fit_topic_classifier(words, examples, f"{draft}/model")
-        predictions = predict_topics(hosts, words, f"{draft}/model")
-        outcomes = checkpoint(hosts.join(predictions, "host", "left"))
-        outcomes.select("host", "role", "predicted").write.parquet(f"{draft}/predictions")
+        fit_topic_classifier(words, training_labels(hosts), f"{draft}/model")
+        outcomes = checkpoint(predict_topics(hosts, words, f"{draft}/model"))
+        predictions = outcomes.select("host", label_role().alias("role"), "predicted")
+        predictions.write.parquet(f"{draft}/predictions")
 
         correct = F.col("predicted").eqNullSafe(F.col("topic")).cast("int")
-        report = outcomes.where(F.col("role") == "test").select(
+        report = outcomes.where(label_role() == "test").select(
             F.count("*").alias("test_hosts"), F.avg(correct).alias("accuracy")
         )
         report.write.parquet(f"{draft}/report")

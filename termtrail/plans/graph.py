@@ -1,13 +1,13 @@
 """Reports on the click graph."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termtrail.graph.components import host_components
 from termtrail.graph.distance import host_distances
 from termtrail.graph.host_rank import host_rank
 from termtrail.graph.propagation import propagate_topics
 from termtrail.operators.clicks import count_links, filter_min_clicks
+from termtrail.operators.labels import training_labels
 from termtrail.sources.tables import read_clicks, read_table
 
 
@@ -33,6 +33,5 @@ def click_graph_distance(spark: SparkSession, data_dir: str, min_clicks: int = 2
 
 def topic_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for each query, spread from the directory's hosts that are not held out."""
-    labels = read_table(spark, data_dir, "host_labels")
-    anchors = labels.where(F.col("topic").isNotNull() & ~F.col("held_out")).select("host", "topic")
+    anchors = training_labels(read_table(spark, data_dir, "host_labels"))
     return propagate_topics(_links(spark, data_dir), anchors)

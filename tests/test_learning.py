@@ -61,6 +61,16 @@ def test_classifier_covers_every_host_and_ignores_test_labels(spark, awkward_dir
     assert_rows(spark.read.parquet(f"{tmp_path}/out/predictions"), found)
 
 
+@pytest.mark.parametrize("held_out, predicted", [(False, "y"), (True, None)])
+def test_classifier_without_words_or_without_examples(spark, tmp_path, held_out, predicted):
+    counts = spark.createDataFrame([(host, "42") for host in "abcd"], ["host", "query"])
+    directory = [(host, topic, held_out) for host, topic in zip("abc", "xyy")]
+    labels = spark.createDataFrame(directory, ["host", "topic", "held_out"])
+    classifier.classify_hosts(counts, labels, f"{tmp_path}/out")
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions").drop("role")
+    assert rows(predictions) == [(host, predicted) for host in "abcd"]
+
+
 def test_clusters_follow_the_directory(spark, large_sample_dir):
     found = rows(learned.document_clusters(spark, large_sample_dir))
     assert {cluster for _, cluster, _ in found} == set(range(8))
