@@ -12,7 +12,7 @@ OTHER_SIDE = {"host": "query", "query": "host"}
 class ClickGraph:
     """Links ``(host, query, clicks)``, cached once by host and once by query.
 
-    A pass then shuffles only values of nodes, never links. Hubs on either side are split into
+    A pass then moves values to the links, which stay put. Hubs on either side are split into
     lanes. A lost cache block is rebuilt from a checkpoint. Use the graph as a context manager,
     and pin results before leaving it.
     """
