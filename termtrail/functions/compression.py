@@ -1,20 +1,25 @@
 """zlib decoding, for which Spark has no built-in function."""
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 CORRUPT = "corrupt"
 INCOMPLETE = "incomplete"
+# Payloads can grow a thousandfold, so batches of texts are limited by size rather than by rows.
+BATCH_CHARS = 8 * 1024 * 1024
 
+Outcome = tuple[str | None, str | None]
 
-def inflate(payload: bytes) -> tuple[str, str | None]:
+
+def inflate(payload: bytes | None) -> Outcome:
     """Decode one zlib stream of UTF-8 into ``(text, error)``; bytes after it are ignored.
 
     A stream that ends early keeps what it decoded. A bad header, body or checksum gives no text.
     """
+    if payload is None:
+        return None, None
     stream = zlib.decompressobj()
     try:
         raw = stream.decompress(payload)
@@ -23,11 +28,13 @@ def inflate(payload: bytes) -> tuple[str, str | None]:
     return raw.decode("utf-8", "replace"), None if stream.eof else INCOMPLETE
 
 
-def _inflate_all(payloads: pa.Array) -> pa.Array:
-    outcomes = [(None, None) if data is None else inflate(data) for data in payloads.to_pylist()]
-    return pa.array(outcomes, pa.struct([("text", pa.string()), ("error", pa.string())]))
-
-
-def inflated(payload: Column | str) -> Column:
-    """The struct ``(text, error)`` of a binary column. Both are null for a null payload."""
-    return F.arrow_udf(_inflate_all, "text string, error string")(payload)
+def text_batches(outcomes: Iterable[Outcome], count: int) -> Iterator[tuple[slice, dict]]:
+    """Group ``count`` outcomes into Arrow columns ``text`` and ``error``, with their positions."""
+    pending, chars = [], 0
+    for end, outcome in enumerate(outcomes, 1):
+        pending.append(outcome)
+        chars += len(outcome[0] or "")
+        if chars >= BATCH_CHARS or end == count:
+            texts, errors = (pa.array(column, pa.string()) for column in zip(*pending))
+            yield slice(end - len(pending), end), {"text": texts, "error": errors}
+            pending, chars = [], 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from termtrail.learning.vocabulary import frequent_values, numbered
-from termtrail.operators.joins import broadcast_if_small
+from termtrail.operators.joins import broadcast_if_small, join_skewed
 from termtrail.operators.terms import corpus_size, term_counts
 from termtrail.storage.scratch import cached, checkpoint
 
@@ -58,20 +58,23 @@ def learn_themes(
     """Learn themes from the term counts of ``(doc_id, text)`` rows.
 
     Terms in fewer than ``min_docs`` or more than ``max_share`` of the documents tell themes apart
-    too little and are not modelled. A document without any other term gets no mixture.
+    too little and are not modelled. A document with only such terms gets the prior mixture.
     """
     with cached(term_counts(docs.select("doc_id", "text"))) as counts:
-        frequent = frequent_values(counts, "term", min_docs)
+        frequent = checkpoint(frequent_values(counts, "term", min_docs))
         telling = frequent.where(F.col("rows") <= max_share * corpus_size(docs))
         vocabulary = numbered(telling, "term")
         size = vocabulary.count()
         if not size:
             return Themes(*(docs.sparkSession.createDataFrame([], schema) for schema in SCHEMAS))
+        # The commonest terms have no number but stay in the lookup, which tells the hot keys.
+        numbers = frequent.join(vocabulary.drop("rows"), "term", "left")
+        entry = F.when(F.col("number").isNotNull(), F.struct("number", "tf"))
         vector = _sparse_vector(size, F.col("bag.number"), F.col("bag.tf"))
         bags = checkpoint(
-            counts.join(broadcast_if_small(vocabulary), "term")
+            join_skewed(counts, numbers, "term", rows="rows", deal_by="doc_id", how="left")
             .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("number", "tf"))).alias("bag"))
+            .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
             .select("doc_id", vector.alias("features"))
         )
     # Every pass sees all documents, so early passes need no damping.
@@ -85,8 +88,10 @@ def learn_themes(
         .join(vocabulary, F.col("entry.termIndices") == F.col("number"))
         .select("theme", F.col("place") + 1, "term", "entry.termWeights")
     )
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
+    prior = model.estimatedDocConcentration().toArray()
+    inferred = model.transform(bags).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit(prior / prior.sum()))
     return Themes(
         terms=terms.toDF("theme", "rank", "term", "weight"),
-        mixtures=model.transform(bags).select("doc_id", shares),
+        mixtures=inferred.select("doc_id", F.posexplode(mix).alias("theme", "share")),
     )

@@ -32,7 +32,8 @@ def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
         docs.select("doc_id", "text")
         .repartitionByRange(shuffle_width(docs.sparkSession), "doc_id")
         .sortWithinPartitions("doc_id")
-        .withColumn("shard", quotient(F.monotonically_increasing_id(), DOCS_PER_SHARD))
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("shard", quotient(F.col("position"), DOCS_PER_SHARD))
     )
     lists = checkpoint(
         term_counts(sharded)
@@ -51,6 +52,7 @@ def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
         lists.join(starts, ["term", "shard"])
         .withColumn("block_no", F.explode(touched))
         .select("term", "block_no", piece.alias("piece"))
+        # A block's pieces come from different tasks, so combining before the shuffle gains nothing.
         .repartition("term", "block_no")
         .groupBy("term", "block_no")
         .agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias("block"))

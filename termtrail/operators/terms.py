@@ -1,11 +1,14 @@
 """From documents to terms and document frequencies."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from termtrail.functions.compression import inflated
+from termtrail.functions.compression import inflate, text_batches
 from termtrail.functions.text import content_key_of, run_bounds, runs_of, term_set_of, terms_of
 
 
@@ -16,7 +19,15 @@ def _other_columns(rows: DataFrame, name: str) -> list[str]:
 def inflate_documents(payloads: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace a column of zlib streams by ``text`` and ``error``. Damage is marked, not fatal."""
     others = _other_columns(payloads, payload)
-    return payloads.select(*others, inflated(payload).alias("_result")).select(*others, "_result.*")
+
+    def inflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = map(inflate, batch[payload].to_pylist())
+            for rows, texts in text_batches(outcomes, batch.num_rows):
+                yield pa.record_batch({name: batch[name][rows] for name in others} | texts)
+
+    schema = StructType([payloads.schema[name] for name in others])
+    return payloads.mapInArrow(inflate_all, schema.add("text", "string").add("error", "string"))
 
 
 def with_content_key(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtrail.functions.compression import inflate
+from termtrail.functions.compression import Outcome, inflate, text_batches
 from termtrail.functions.numbers import quotient
 from termtrail.session import core_count
 from termtrail.sources.files import list_files, map_files
@@ -33,10 +33,11 @@ ENTRY_BYTES = 4
 DEFAULT_SPLIT_BYTES = 100 * 1024 * 1024
 SHORT_READ = "short_read"
 
+# How much of an index one read takes, and so the most records that a split can have.
 ENTRIES_PER_SLICE = 64 * 1024
+# Splits smaller than this share a task.
 MIN_TASK_BYTES = 1024 * 1024
 READ_BUFFER_BYTES = 1024 * 1024
-BATCH_CHARS = 8 * 1024 * 1024
 
 ARCHIVE_SCHEMA = "folder string, path string, data_bytes long, index_bytes long, ready_at timestamp"
 SPLIT_SCHEMA = f"{ARCHIVE_SCHEMA}, first_record long, records long, n_bytes long"
@@ -236,21 +237,18 @@ def _locate_records(system: fs.FileSystem, split: SimpleNamespace) -> Iterator[d
 
 
 def _read_split(system: fs.FileSystem, split: SimpleNamespace) -> Iterator[dict]:
-    [located] = _locate_records(system, split)
-    records = np.column_stack(list(located.values()))
+    [records] = _locate_records(system, split)
     if split.chosen is not None:
-        records = records[split.chosen]
+        records = {name: column[split.chosen] for name, column in records.items()}
 
-    batch, chars = [], 0
     with io.BufferedReader(system.open_input_file(split.path), READ_BUFFER_BYTES) as data:
-        for number, (record_no, offset, length) in enumerate(records.tolist(), 1):
+
+        def read(offset: int, length: int) -> Outcome:
             if length and offset + length > split.data_bytes:
-                text, error = "", SHORT_READ
-            else:
-                data.seek(min(offset, split.data_bytes))
-                text, error = inflate(data.read(length))
-            batch.append((record_no, text, error))
-            chars += len(text)
-            if chars >= BATCH_CHARS or number == len(records):
-                yield dict(zip(("record_no", "text", "error"), zip(*batch)))
-                batch, chars = [], 0
+                return "", SHORT_READ
+            data.seek(min(offset, split.data_bytes))
+            return inflate(data.read(length))
+
+        outcomes = map(read, records["byte_offset"].tolist(), records["n_bytes"].tolist())
+        for rows, texts in text_batches(outcomes, len(records["record_no"])):
+            yield {"record_no": records["record_no"][rows]} | texts

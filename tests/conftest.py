@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from termtrail.functions import compression
 from termtrail.operators import joins, search, sketches
 from tests import awkward_tables
 from tests.support import settings
@@ -56,6 +57,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(search, "DOCS_PER_SHARD", 16)
     monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
+    monkeypatch.setattr(compression, "BATCH_CHARS", 200)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

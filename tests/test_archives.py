@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from termtrail.functions import compression
 from termtrail.sinks.archives import read_packed_documents, write_archives
 from termtrail.sources import archives
 from termtrail.sources.files import list_files
@@ -54,6 +55,7 @@ def test_one_archive_is_read_by_many_tasks_each_record_once(
     spark, tmp_path, monkeypatch, bytes_per_split
 ):
     monkeypatch.setattr(archives, "ENTRIES_PER_SLICE", 128)
+    monkeypatch.setattr(compression, "BATCH_CHARS", 200)
     write_archive(tmp_path / "x", TEXTS)
     docs = archives.read_indexed_documents(spark, str(tmp_path), bytes_per_split)
     found = rows(docs.withColumn("task", F.spark_partition_id()))

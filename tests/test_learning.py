@@ -97,11 +97,12 @@ def test_a_stored_model_assigns_new_documents(spark, tmp_path):
 
 
 def test_themes_recover_planted_subjects(spark):
-    themes = learn_themes(spark.createDataFrame(planted_texts(400, 3), ["doc_id", "text"]))
+    texts = [*planted_texts(400, 3), (400, "the unheard"), (401, None)]
+    themes = learn_themes(spark.createDataFrame(texts, ["doc_id", "text"]))
     mixtures = defaultdict(list)
     for doc_id, _, share, leading_terms in rows(themes.labelled_mixtures()):
         mixtures[doc_id].append((share, leading_terms))
-    assert len(mixtures) == 400
+    assert len(mixtures) == 401
     assert all(sum(share for share, _ in mix) == pytest.approx(1) for mix in mixtures.values())
     named = [any(term[0] == SUBJECTS[n % 8] for term in max(mix)[1]) for n, mix in mixtures.items()]
     assert np.mean(named) >= 0.85

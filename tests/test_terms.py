@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from termtrail.functions import compression
 from termtrail.operators import terms
 from tests import brute_force
 from tests.support import assert_rows, packed, rows
@@ -87,7 +88,9 @@ def test_content_key_depends_only_on_the_text(spark):
     ]
 
 
-def test_damaged_payloads_are_marked(spark):
+@pytest.mark.parametrize("batch_chars", [2, compression.BATCH_CHARS])
+def test_damaged_payloads_are_marked(spark, monkeypatch, batch_chars):
+    monkeypatch.setattr(compression, "BATCH_CHARS", batch_chars)
     # The damage is made up for the test.
     good = packed("b c")
     cases = [
