@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from termtrail.operators.clicks import clicks_by
 from termtrail.operators.joins import Lanes, join_skewed
-from termtrail.operators.ranking import highest_score, top_k, with_row_numbers
+from termtrail.operators.ranking import highest_score, top_k, with_running_totals
 from termtrail.storage.scratch import checkpoint
 
+# How many partners per item are scored first. This changes only the work, never the result.
+SEED_PARTNERS = 64
+# More than floating-point error and the rounding of scores can move a cosine.
+ROUNDING_MARGIN = 1e-7
+
 
 def similar_hosts(
     links: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 5)
@@ -96,8 +101,7 @@ def _crowd_pairs(crowded: DataFrame, k: int, min_shared: int) -> DataFrame:
     )
     delegates = top_k(owners, ["twins"], ["owner"], k + 1).select("owner", "items", "rank")
     entries = checkpoint(join_skewed(crowded, delegates, "owner", rows="items", deal_by="item"))
-    proposing = entries.where(F.col("room") >= min_shared)
-    best = _nearest(_meetings(proposing.where("rank = 1"), proposing), entries, k + 1, min_shared)
+    best = _bounded_search(entries, F.col("rank") == 1, k + 1, min_shared)
 
     groups = owners.groupBy("twins").agg(F.min("owner").alias("first"), F.count("*").alias("count"))
     found = groups.join(best, F.col("first") == F.col("a.owner")).select("twins", "count", "b")
@@ -105,12 +109,37 @@ def _crowd_pairs(crowded: DataFrame, k: int, min_shared: int) -> DataFrame:
     return shared_out.select(F.col("vector").alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
+def _bounded_search(entries: DataFrame, searches: Column, k: int, min_shared: int) -> DataFrame:
+    """``_nearest`` for the owners that ``searches`` selects, without scoring hopeless pairs.
+
+    A few promising partners per item set a floor under an owner's ``k``-th best cosine. All the
+    others are then scored only if their ceiling reaches that floor. The ceiling counts the item at
+    which two owners meet, and assumes that they agree perfectly on their more popular ones.
+    """
+    offers = entries.where(F.col("room") >= min_shared)
+    searchers = offers.where(searches)
+    promise = [F.desc(F.col("squares") / F.pow("norm", 2)), F.xxhash64("owner")]
+    seeds = top_k(offers, ["item"], promise, SEED_PARTNERS)
+    floors = (
+        _nearest(_meetings(searchers, seeds), entries, k, min_shared)
+        .where(F.col("rank") == k)
+        .select("a.owner", F.col("a.size").alias("rows"), F.col("cosine").alias("floor"))
+    )
+    searchers = join_skewed(searchers, floors, "owner", rows="rows", deal_by="item", how="left")
+
+    a_rest, b_rest = (F.col(f"{side}_squares") - F.pow(f"{side}_clicks", 2) for side in "ab")
+    best_dot = F.col("a_clicks").cast("double") * F.col("b_clicks") + F.sqrt(a_rest * b_rest)
+    ceiling = best_dot / (F.col("a_norm") * F.col("b_norm")) + ROUNDING_MARGIN
+    hopeful = _meetings(searchers, offers).where(ceiling >= F.zeroifnull("a_floor"))
+    return _nearest(hopeful, entries, k, min_shared)
+
+
 def _shared_entries(counts: DataFrame, owner: str, item: str, min_shared: int) -> DataFrame:
     """The entries of all vectors for the items that have several owners.
 
     ``vector`` describes the owner's whole vector and sorts by its size. ``room`` counts the
     owner's items from this one up to its most popular: the most that it can share with an owner
-    whose rarest common item is this one.
+    whose rarest common item is this one. ``squares`` sums their squared clicks.
     """
     counts = checkpoint(counts.select(owner, item, "clicks").toDF("owner", "item", "clicks"))
     items = counts.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
@@ -121,18 +150,24 @@ def _shared_entries(counts: DataFrame, owner: str, item: str, min_shared: int) -
     )
     entries = join_skewed(counts, items, "item", rows="reach", deal_by="owner")
     entries = join_skewed(entries, owners, "owner", rows="size", deal_by="item")
-    numbered = with_row_numbers(entries, ["owner"], [F.desc("reach"), "item"], "room")
+    numbered = with_running_totals(
+        entries, ["owner"], [F.desc("reach"), "item"], room=F.lit(1), squares=F.pow("clicks", 2)
+    )
     return checkpoint(numbered).withColumn("vector", F.struct("size", "owner", "norm"))
 
 
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The vectors ``a`` and ``b`` of entries with the same item. Long lists are split up."""
+    """The entries with the same item, side by side. An item's long list is split among tasks.
+
+    The vectors are named ``a`` and ``b``, and the other columns get those names as prefixes.
+    """
+
+    def named(entries: DataFrame, side: str) -> DataFrame:
+        names = {column: f"{side}_{column}" for column in entries.columns if column != "item"}
+        return entries.withColumnsRenamed(names | {"vector": side})
+
     work = left.groupBy("item").agg((F.count("*") * F.max("reach")).alias("pairs"))
-    return Lanes(work, "item", rows="pairs").join(
-        right.select("item", F.col("vector").alias("b"), F.col("room").alias("b_room")),
-        left.select("item", F.col("vector").alias("a"), F.col("room").alias("a_room")),
-        by="b",
-    )
+    return Lanes(work, "item", rows="pairs").join(named(right, "b"), named(left, "a"), by="b_owner")
 
 
 def _overlaps(pairs: DataFrame, entries: DataFrame) -> DataFrame:

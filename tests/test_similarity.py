@@ -40,7 +40,8 @@ def test_similar_hosts(spark, as_if_large, min_shared, min_jaccard):
 
 
 @pytest.mark.parametrize("crowded_reach, min_shared", [(0, 2), (25, 2), (12, 3), (1000, 2)])
-def test_related_queries(spark, crowded_reach, min_shared):
+def test_related_queries(spark, monkeypatch, crowded_reach, min_shared):
+    monkeypatch.setattr(similarity, "SEED_PARTNERS", 6)
     clicks = random_clicks(crowded_reach)
     vectors, expected = brute_force.nested(Counter(clicks)), []
     for query, mine in vectors.items():
