@@ -16,7 +16,7 @@ def _lot(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
-def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of ``size`` numbers, the smallest one that the edges connect it with."""
     root = np.arange(size)
     while (root[first] != root[second]).any():
@@ -36,7 +36,7 @@ def _batch_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots[codes] = pa.concat_arrays(batch.columns[2:])
         order = lots.argsort()
         nodes = ends.dictionary.take(order)
-        centres = nodes.take(_roots(len(nodes), *order.argsort()[codes].reshape(2, -1)))
+        centres = nodes.take(local_roots(len(nodes), *order.argsort()[codes].reshape(2, -1)))
         yield pa.record_batch({"node": nodes, "other": centres})
         yield pa.record_batch({"node": centres, "other": nodes})
 

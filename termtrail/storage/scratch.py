@@ -1,14 +1,27 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import itertools
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from termtrail.session import default_settings
 from termtrail.storage.folders import Location
 
+# Writes rows to a table and returns that table.
+Pin = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Row groups stay small even if single rows hold megabytes, which bounds the memory of a scan.
+_COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -56,6 +69,28 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_compact(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.options(**_COMPACT_PARQUET).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def compact_table(rows: DataFrame) -> DataFrame:
+    """A ``scratch_table`` for the end of a heavy pass: compressed, and with its shuffles released.
+
+    A job of several passes then needs the disk of its largest pass, not that of all together.
+    """
+    return _write_compact(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Pin]:
+    """Yield a function like ``compact_table`` whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with Location(spark, shared_folder(spark)).work_path() as folder:
+        yield lambda rows: _write_compact(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` and their partitioning on the executors; lost blocks are computed again."""
