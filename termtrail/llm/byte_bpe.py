@@ -34,6 +34,8 @@ MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 BLOCK_CHARS = 16 * 1024 * 1024
 # About how many words are turned into ids at a time.
 BATCH_WORDS = 200_000
+# How many documents are decoded at a time.
+DECODE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -216,54 +218,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame
     )
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the consecutive ``token`` of each document, whose first one carries its ``row``."""
-    rows, texts, previous = None, [], -1
-    for batch in batches:
-        positions = batch["pos"].to_numpy()
-        if ((np.diff(positions, prepend=previous) != 1) & (positions != 0)).any():
-            raise RuntimeError("the tokens of a document did not arrive in order")
-        previous, firsts = positions[-1], np.flatnonzero(positions == 0)
-        pieces = pa.ListArray.from_arrays([0, *firsts, len(batch)], batch["token"])
-        rest, *begun = pc.binary_join(pieces, pa.scalar(b"")).to_pylist()
-        if texts:
-            texts[-1].append(rest)
-        texts += [[piece] for piece in begun]
-        new_rows = batch["row"].take(firsts)
-        rows = new_rows if rows is None else pa.concat_arrays([rows, new_rows])
-        if len(texts) > 1:
-            yield pa.record_batch({"row": rows[:-1], "decoded": list(map(b"".join, texts[:-1]))})
-            rows, texts = rows[-1:], texts[-1:]
-    if texts:
-        yield pa.record_batch({"row": rows, "decoded": [b"".join(texts[0])]})
+def _join_tokens(ids: pa.ListArray, tokens: pa.Table) -> pa.Array:
+    """Hash-join all ids of a batch with ``(id, token)`` and put each row's tokens together."""
+    matches = tokens["token"].take(pc.index_in(ids.flatten(), tokens["id"])).combine_chunks()
+    bounds = _offsets(pc.list_value_length(ids).fill_null(0))
+    pieces = pa.ListArray.from_arrays(bounds, matches.fill_null("\ufffd".encode()))
+    return pc.binary_join(pieces, pa.scalar(b""))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the bytes that the ids stand for.
 
-    The ids are exploded and joined with the table of token bytes. That table is broadcast, so the
-    tokens stay in their task and in order, and are put together again without a shuffle. Null or
-    empty ``ids`` give no bytes. A null or unknown id gives U+FFFD. Other columns pass through.
+    The table of token bytes is broadcast and joined with the ids in each task, so no token becomes
+    a row and nothing is shuffled. Null or empty ``ids`` give no bytes. A null or unknown id gives
+    U+FFFD. Other columns pass through.
     """
     table = {
         "id": pa.array(vocabulary.ranks.values(), pa.int32()),
         "token": pa.array(vocabulary.ranks, pa.binary()),
     }
-    tokens = encoded.sparkSession.createDataFrame(pa.table(table))
-    row = F.struct("*").withField("decoded", F.lit(True)).dropFields("ids")
-    position = F.zeroifnull("pos")
-    unknown = F.when(F.col("pos").isNull(), F.lit(b"")).otherwise(F.lit("�".encode()))
-    pieces = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("pos", "id"))
-        .join(F.broadcast(tokens), "id", "left")
-        .select(
-            F.when(position == 0, F.col("row")).alias("row"),
-            position.alias("pos"),
-            F.coalesce("token", unknown).alias("token"),
-        )
-    )
-    texts = pieces.mapInArrow(
-        _concatenate, pieces.select("row", F.col("token").alias("decoded")).schema
-    )
-    return texts.select(F.inline(F.array(F.col("row").withField("decoded", F.col("decoded")))))
+    shared_tokens = encoded.sparkSession.sparkContext.broadcast(pa.table(table))
+
+    @F.arrow_udf("binary")
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        parts = (ids.slice(start, DECODE_ROWS) for start in range(0, len(ids), DECODE_ROWS))
+        return pa.concat_arrays([_join_tokens(part, shared_tokens.value) for part in parts])
+
+    return encoded.withColumn("decoded", bytes_of(F.col("ids").cast("array<int>"))).drop("ids")
