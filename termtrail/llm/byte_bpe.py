@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary goes to every executor. It does not grow with the corpus; 200,000 tokens take 4 MB.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 # A block ends with the document that brings it to this size, a document counting as 64 at least.
-BLOCK_CHARS = 16 * 1024 * 1024
+BLOCK_CHARS = 32 * 1024 * 1024
 # About how many words are turned into ids at a time.
 BATCH_WORDS = 200_000
 # How many documents are decoded at a time.
@@ -85,15 +85,15 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, with their bytes of equal weight side by side."""
-    planes = np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+def _pack(numbers: np.ndarray, planes: int = 4) -> bytes:
+    """Compress 32-bit numbers: in four planes of bytes of equal weight, or in one as they are."""
+    data = np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, planes).T
+    return zstandard.compress(data.tobytes(), 1 if planes > 1 else 3)
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<i4").ravel()
+def _unpack(packed: pa.BinaryScalar, planes: int = 4) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    return data.reshape(planes, -1).T.flatten().view("<i4")
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
@@ -115,16 +115,17 @@ def _split_into_blocks(pattern: str, batches: Iterator[pa.RecordBatch]) -> Itera
                 break
         if not doc_ids:
             return
-        # Common words get low slots, which makes the layout compress to about its entropy.
-        layout = np.concatenate(layouts)
-        common_first = np.argsort(-np.bincount(layout), kind="stable")
-        words = pa.array(list(slot_of), pa.binary()).take(common_first)
+        # Common words get low slots, which makes the layout compress to about its entropy. Words
+        # that are about equally common are sorted, so that they and their ids compress too.
+        layout, words = np.concatenate(layouts), pa.array(list(slot_of), pa.binary())
+        rarity = -(np.log2(np.bincount(layout)) // 2)
+        order = np.lexsort((pc.rank(words).to_numpy(), rarity))
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], pa.array(doc_ids)),
                 "lengths": [_pack([len(slots) for slots in layouts])],
-                "layout": [_pack(common_first.argsort().astype(np.int32)[layout])],
-                "words": pa.ListArray.from_arrays([0, len(words)], words),
+                "layout": [_pack(order.argsort().astype(np.int32)[layout])],
+                "words": pa.ListArray.from_arrays([0, len(words)], words.take(order)),
             }
         )
 
@@ -137,7 +138,7 @@ def _pack_encodings(words: pa.Table) -> pa.Table:
             "block": words["block"][:1],
             "steps": [_pack(np.diff(words["slot"], prepend=0))],
             "counts": [_pack(pc.list_value_length(words["ids"]))],
-            "ids": [_pack(pc.list_flatten(words["ids"]))],
+            "ids": [_pack(pc.list_flatten(words["ids"]), planes=1)],
         }
     )
 
@@ -149,7 +150,7 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = [np.empty(0, np.int32)]
         slots = np.concatenate(none + [_unpack(part["steps"]).cumsum() for part in encodings])
         counts = np.concatenate(none + [_unpack(part["counts"]) for part in encodings])
-        ids = np.concatenate(none + [_unpack(part["ids"]) for part in encodings])
+        ids = np.concatenate(none + [_unpack(part["ids"], planes=1) for part in encodings])
         ids_of_slot = pa.ListArray.from_arrays(_offsets(counts), ids).take(slots.argsort())
         layout, starts = _unpack(layout), _offsets(_unpack(lengths))
         cuts = np.unique(starts[:-1] // BATCH_WORDS, return_index=True)[1].tolist()
