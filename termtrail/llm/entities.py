@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Ingrid"
-    " Isabel Jane Jennifer Julia Laura Linda Lucia Maria Mary Olivia Sarah Sophie Susan",
+    ("latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma"
+    " Ingrid Isabel Jane Jennifer Julia Laura Linda Lucia Maria Mary Olivia Sarah Sophie Susan",
     ("latin", "male"): "Carlos Charles Daniel David Diego George Hans Jacques James Javier John"
     " Joseph Juan Klaus Louis Michael Pablo Paul Peter Pierre Richard Robert Thomas William",
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",

@@ -98,13 +98,13 @@ class _OpenElements:
 
     def add_text(self, text: str) -> None:
         if text:
-            plain = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            plain = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self.path[-1].children.append(plain)
 
 
 def parse(html: str) -> tuple[Element, list[str]]:
     """The body of a page as a tree, and its style sheets. Any string gives some tree."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = re.sub(r"\r\n?", "\n", html).removeprefix("\ufeff").replace("\0", "")
     elements, sheets, position = _OpenElements(), [], 0
     while markup := _MARKUP.search(html, position):
         elements.add_text(html[position : markup.start()])

@@ -89,7 +89,9 @@ def _with_blocks(classes: DataFrame) -> DataFrame:
     """File sets by their smallest hash, which near copies mostly share, and cut up large files."""
     load = F.greatest(F.size("shared") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
     filed = classes.withColumn("family", F.array_min("shared"))
-    families = filed.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("n"))
+    families = filed.groupBy("family").agg(
+        F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("n")
+    )
     block = F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.col("parts")))
     joined = join_skewed(filed, families, "family", rows="n", deal_by="digest")
     return joined.select(*classes.columns, block.alias("block"))
@@ -104,9 +106,9 @@ def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
     ).withColumn("length", F.size("prefix").cast("long"))
 
 
-def _reach(position: Column, percent: int) -> Column:
-    """The largest size of a partner, if the second common shingle is at ``position`` or later."""
-    overlap = F.least(F.col("n_shared") - position + 1, "n_shared").cast("long")
+def _reach(percent: int) -> Column:
+    """The largest size of a partner, if the second common shingle is at ``second`` or later."""
+    overlap = F.least(F.col("n_shared") - F.col("second") + 1, "n_shared").cast("long")
     return (F.floor(overlap * (100 + percent) / percent) - F.col("size")).alias("reach")
 
 
@@ -146,7 +148,7 @@ def _candidates(prefixes: DataFrame, percent: int, boundary: int, pin: Pin) -> D
     postings = (
         entries.withColumns({"scans": ~small, "common": F.lit(1)})
         .unionByName(subsets.drop("earlier").withColumn("common", F.lit(2)))
-        .select("set", "block", "size", "shingle", "scans", "common", _reach(F.col("second"), percent))
+        .select("set", "block", "size", "shingle", "scans", "common", _reach(percent))
     )
     lists = pin(
         postings.groupBy("shingle", F.col("block").alias("other")).agg(
@@ -195,7 +197,8 @@ def _verify_tile(percent: int, tile: pa.Table) -> pa.Table:
     linked = 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
     rows, columns = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
     first, second = left[rows], right[columns]
-    links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+    links = np.bincount(first, copies[second], len(tile))
+    links += np.bincount(second, copies[first], len(tile))
     roots = tile["set"].take(local_roots(len(tile), first, second))
     found = pa.table({"node": tile["set"], "other": roots, "links": links.astype(np.int64)})
     return found.filter(links > 0)
@@ -240,7 +243,7 @@ def _linked_classes(classes: DataFrame, links: DataFrame, percent: int, pin: Pin
 def _components(docs: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
     """``(doc_id, text_key, size, n_links, first)``; the last is the component's smallest key."""
     if not 50 < percent <= 100 or width < 1:
-        raise ValueError("the similarity must be above 50 and up to 100 percent, the width positive")
+        raise ValueError("percent must be above 50 and at most 100, and width must be positive")
     docs = docs.select("doc_id", "text")
     itself = F.struct(*id_order(), "text_key")
     with workspace(docs.sparkSession) as pin:

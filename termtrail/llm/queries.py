@@ -103,7 +103,8 @@ links AS MATERIALIZED (
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+    UNION SELECT reached.doc_id, links.other
+    FROM reached JOIN links ON links.doc_id = reached.other)
 SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links

@@ -216,13 +216,12 @@ def _unrepeated_runs(docs: DataFrame, window: int) -> DataFrame:
         )
         runs = pin(_deal(texts, window, choices, F.col("settled")))
         buckets = _small_buckets(runs, window, choices, pin)
+        one_run = lone.select(*KEY, F.get("runs", 0).alias("run"))
         sorted_out = (
             reduce(lambda some, more: some.unionByName(more), buckets)
             .repartition("anchor")
             .sortWithinPartitions("anchor")
-            .mapInArrow(
-                partial(_sort_buckets, window), lone.select(*KEY, F.get("runs", 0).alias("run")).schema
-            )
+            .mapInArrow(partial(_sort_buckets, window), one_run.schema)
             .groupBy(*KEY)
             .agg(F.collect_list("run").alias("runs"))
         )

@@ -37,8 +37,8 @@ _ALPHABETS = {
 # Family names are built from syllables and an ending. Both follow the script of the real name and,
 # where its ending shows one, the gender.
 _FAMILY_NAMES = {
-    r"\p{IsCyrillic}[ая]$": ("ба ве го ду ка ле ми но ра си те фо", "дова лина мова рина ская тева"),
-    r"\p{IsCyrillic}$": ("ба ве го ду ка ле ми но ра си те фо", "дов лин мов рин ский тев"),
+    r"\p{IsCyrillic}[ая]$": ("ба ве го ду ка ле ми но ра си те фо", "дова лина мова рина ская"),
+    r"\p{IsCyrillic}$": ("ба ве го ду ка ле ми но ра си те фо", "дов лин мов рин ский"),
     r"\p{IsGreek}ς$": ("βα γε δη κα λο μα νι πα ρο σα τε φι", "δάκης λίδης νάτος ρόπουλος"),
     r"\p{IsGreek}$": ("βα γε δη κα λο μα νι πα ρο σα τε φι", "δάκη λίδου νάτου ροπούλου"),
     "": ("ba ce do fa gi ha ke lo ma ni pe ra su te vi wa", "der ford ley mann nez rot son ton"),
@@ -52,7 +52,8 @@ def keyed_hash(secret: bytes, message: Column) -> Column:
     """HMAC-SHA256 of a string, in hexadecimal."""
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def _interleave(first: Column, second: Column) -> Column:
@@ -68,10 +69,10 @@ def _scramble(value: Column, draw: _Draw, alphabets: dict[str, str] = _ALPHABETS
     """Replace each character by one of its own class and case. Punctuation stays."""
 
     def stand_in(character: Column, place: Column) -> Column:
-        options = (
-            F.when(character.rlike(form), F.substring(F.lit(letters), draw(place, len(letters)) + 1, 1))
-            for form, letters in alphabets.items()
-        )
+        def one_of(letters: str) -> Column:
+            return F.substring(F.lit(letters), draw(place, len(letters)) + 1, 1)
+
+        options = (F.when(character.rlike(form), one_of(alphabets[form])) for form in alphabets)
         return _in_case_of(character, F.coalesce(*options, character))
 
     return F.array_join(F.transform(F.split(value, ""), stand_in), "")
@@ -107,7 +108,8 @@ def _given_name(value: Column, secret: bytes) -> Column:
     for names in entities.GIVEN_NAMES.values():
         cycle = sorted(names.split(), key=lambda name: hmac.digest(secret, name.encode(), "sha256"))
         successors += zip(cycle, cycle[1:] + cycle[:1])
-    return F.try_element_at(F.map_from_arrays(*(F.lit(list(side)) for side in zip(*successors))), value)
+    successor_of = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*successors)))
+    return F.try_element_at(successor_of, value)
 
 
 def _family_name(value: Column, draw: _Draw, syllables: int) -> Column:
@@ -155,7 +157,8 @@ def assign_surrogates(found: DataFrame, secret: bytes, pin: Pin) -> DataFrame:
     Of the entities that draw the same one, the smallest keeps it and the others draw again. Only a
     given name may become one that the corpus holds too, since both come from one list.
     """
-    taken = found.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
+    real = found.where(F.col("kind") != "given_name")
+    taken = real.select("kind", F.col("value").alias("surrogate"))
     waiting, settled = found, []
     for attempt in count():
         winners = pin(
@@ -188,10 +191,10 @@ def _mentions(docs: DataFrame, pin: Pin) -> DataFrame:
             *KEY, F.array_distinct("people").alias("people"), matches.alias("matches")
         )
     )
+    given, family = (F.regexp_extract("person", entities.PERSON, group) for group in (1, 2))
     names = (
         found.select(*KEY, F.explode("people").alias("person"))
-        .withColumn("given_name", F.split(F.rtrim(F.regexp_extract("person", entities.PERSON, 1)), " "))
-        .withColumn("family_name", F.array(F.regexp_extract("person", entities.PERSON, 2)))
+        .withColumns({"given_name": F.split(F.rtrim(given), " "), "family_name": F.array(family)})
         .unpivot(KEY, ["given_name", "family_name"], "role", "names")
         .select(*KEY, "role", F.explode("names").alias("mention"))
         .groupBy(F.struct(*KEY, "mention").alias("name"))
