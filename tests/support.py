@@ -105,6 +105,24 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(table: DataFrame) -> int:
+    """Compute a table, and tell how many rows its Parquet readers decoded."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [one for one in map(leaves.apply, range(leaves.size())) if "parquet" in one.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def lose_executors(spark) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when their executors die."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

@@ -3,16 +3,7 @@
 import pytest
 
 from termtrail.cli import REPORTS
-from tests.support import assert_rows, rows
-
-
-def lose_executors(spark) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when their executors die."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().removeRdd(rdd_id)
+from tests.support import assert_rows, lose_executors, rows
 
 
 @pytest.mark.parametrize("name", ["inverted_index", "ranked_vocabulary", "click_graph_distance"])
