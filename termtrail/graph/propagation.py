@@ -1,45 +1,68 @@
 """Spreading the known topics of some hosts to queries."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.graph.click_graph import ClickGraph
-from termtrail.operators.labels import hosts_per_topic
-from termtrail.operators.ranking import SCORE_DECIMALS
+from termtrail.operators.joins import broadcast_if_small, prepare_lookup
+from termtrail.operators.ranking import SCORE_DECIMALS, with_row_numbers
 from termtrail.storage.scratch import checkpoint
 
+# A link carries the weights of so many topics in one row. Further topics take further sweeps.
+TOPICS_PER_SWEEP = 64
 
-def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> DataFrame:
-    """``(query, topic, score)`` for each query that a topic reaches: its heaviest one.
 
-    ``anchors`` has one ``(host, topic)`` per host, which always weighs 1 for that topic. In each
-    pass, queries take the click-weighted mean of their hosts' weights, and then the other hosts
-    take that of their queries'.
-    """
-    topics = hosts_per_topic(anchors)
-    if not topics:
-        return links.sparkSession.createDataFrame([], "query string, topic string, score double")
-    # Each topic becomes a column, so that a link carries all its weights in one row.
-    columns = {f"weight_{number}": topic for number, topic in enumerate(topics)}
+def _sweep(graph: ClickGraph, anchors: DataFrame, numbers: range, passes: int) -> DataFrame:
+    """``(query, best, reached)`` among the topics with these numbers."""
+    columns = {f"weight_{number}": number for number in numbers}
 
-    def anchor_weight(topic: str) -> Column:
-        return (F.col("topic") == topic).cast("double")
+    def anchor_weight(number: int) -> Column:
+        return (F.col("number") == number).cast("double")
 
-    with ClickGraph(links) as graph:
-        hosts = anchors.select("host", *(anchor_weight(t).alias(c) for c, t in columns.items()))
-        for _ in range(passes - 1):
-            means = graph.average("query", graph.average("host", hosts))
-            weights = (F.coalesce(anchor_weight(t), c).alias(c) for c, t in columns.items())
-            hosts = checkpoint(means.join(anchors, "host", "left").select("host", *weights))
-        queries = checkpoint(graph.average("host", hosts))
+    hosts = anchors.select("host", *(anchor_weight(n).alias(c) for c, n in columns.items()))
+    for _ in range(passes - 1):
+        means = graph.average("query", graph.average("host", hosts))
+        weights = (F.coalesce(anchor_weight(n), c).alias(c) for c, n in columns.items())
+        hosts = checkpoint(means.join(anchors, "host", "left").select("host", *weights))
 
     choices = (
         F.struct(
             (-F.round(column, SCORE_DECIMALS)).alias("order"),
-            F.lit(topic).alias("topic"),
+            F.lit(number).cast("long").alias("number"),
             F.col(column).alias("score"),
         )
-        for column, topic in columns.items()
+        for column, number in columns.items()
+    )
+    best, reached = F.array_min(F.array(*choices)), F.array_max(F.array(*columns)) > 0
+    queries = graph.average("host", hosts)
+    return checkpoint(queries.select("query", best.alias("best"), reached.alias("reached")))
+
+
+def propagate_topics(links: DataFrame, anchors: DataFrame, passes: int = 5) -> DataFrame:
+    """``(query, topic, score)`` for each query that some topic reaches: its heaviest one.
+
+    ``anchors`` has one ``(host, topic)`` per host, which always weighs 1 for that topic. In each
+    pass, queries take the click-weighted mean of their hosts' weights, and then the other hosts
+    take that of their queries'. Weights are compared rounded, and the smallest topic wins a tie.
+    """
+    numbered = with_row_numbers(anchors.groupBy("topic").count(), [], ["topic"], "number")
+    topics, join = prepare_lookup(numbered, "topic", rows="count")
+    numbers = range(1, topics.count() + 1)
+    if not numbers:
+        return links.sparkSession.createDataFrame([], "query string, topic string, score double")
+    anchors = checkpoint(join(anchors, topics, by="host").select("host", "number"))
+    with ClickGraph(links) as graph:
+        sweeps = [
+            _sweep(graph, anchors, numbers[start : start + TOPICS_PER_SWEEP], passes)
+            for start in range(0, len(numbers), TOPICS_PER_SWEEP)
+        ]
+    return (
+        reduce(DataFrame.unionByName, sweeps)
+        .groupBy("query")
+        .agg(F.min("best").alias("best"), F.bool_or("reached").alias("reached"))
+        .where("reached")
+        .join(broadcast_if_small(topics), F.col("best.number") == F.col("number"))
+        .select("query", "topic", "best.score")
     )
-    best = F.array_min(F.filter(F.array(*choices), lambda choice: choice.score > 0))
-    return queries.withColumn("best", best).select("query", "best.topic", "best.score").dropna()

@@ -1,23 +1,18 @@
 """Telling a host's topic from the words of its queries, by multinomial naive Bayes.
 
-The model is a table with one row per word rather than a matrix in memory, so every word can be a
-feature. ``counts`` is the output of ``count_clicks``.
+The model is a table with one row per word and topic that occur together rather than a matrix in
+memory, so there can be any number of both. ``counts`` is the output of ``count_clicks``.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.vectors import weighted_sum
-from termtrail.operators.joins import join_skewed
-from termtrail.operators.labels import hosts_per_topic, label_role, training_labels
-from termtrail.operators.ranking import SCORE_DECIMALS
+from termtrail.operators.joins import broadcast_if_small, join_skewed
+from termtrail.operators.labels import label_role, training_labels
+from termtrail.operators.ranking import first_per_group, highest_score
 from termtrail.operators.terms import distinct_terms
 from termtrail.storage.folders import published
-from termtrail.storage.scratch import checkpoint, measured_checkpoint
-
-NUMBERS = "array<double>"
+from termtrail.storage.scratch import checkpoint
 
 
 def host_words(counts: DataFrame) -> DataFrame:
@@ -27,7 +22,7 @@ def host_words(counts: DataFrame) -> DataFrame:
 
 
 def _annotated(words: DataFrame, notes: DataFrame, key: str) -> DataFrame:
-    """Join ``host_words`` with a table that has one row per ``host`` or per ``term``."""
+    """Join ``host_words`` with a table that has few rows per ``host`` or per ``term``."""
     sized = notes.join(words.groupBy(key).count(), key)
     return join_skewed(words, sized, key, rows="count", deal_by="term" if key == "host" else "host")
 
@@ -37,50 +32,49 @@ def fit_topic_classifier(
 ) -> None:
     """Learn from the ``host_words`` of the ``(host, topic)`` examples and publish the model.
 
-    Its table ``topics`` has one row, with the topics' ``names`` and log ``priors``. In the same
-    order, ``words`` has each term's log ``likelihoods``.
+    Its table ``topics`` has each topic's log ``prior`` and the log likelihood of an ``unseen``
+    word. ``words`` has the ``gain`` over that for each term that was seen with a topic.
     """
-    spark, topics = words.sparkSession, hosts_per_topic(examples)
-    weights = (
-        smoothing + F.sum(F.when(F.col("topic") == topic, F.col("weight")).otherwise(0))
-        for topic in topics
-    )
-    seen, (totals,) = measured_checkpoint(
+    seen = checkpoint(
         _annotated(words, examples, "host")
-        .groupBy("term")
-        .agg(F.array(*weights).cast(NUMBERS).alias("weights")),
-        weighted_sum("weights", "1", len(topics)),
-    )
-    likelihoods = F.zip_with(
-        "weights", F.lit(totals).cast(NUMBERS), lambda weight, total: F.log(weight / total)
+        .groupBy("term", "topic")
+        .agg(F.sum("weight").alias("seen"))
     )
-    summary = spark.range(1, numPartitions=1).select(
-        F.lit(list(topics)).cast("array<string>").alias("names"),
-        F.lit([math.log(hosts) for hosts in topics.values()]).cast(NUMBERS).alias("priors"),
-    )
-    with published(spark, model_path) as draft:
+    terms = F.greatest(seen.select(F.count_distinct("term")).scalar(), F.lit(1))
+    totals = seen.groupBy("topic").agg(F.sum("seen").alias("total"))
+    unseen = F.log(smoothing / (F.zeroifnull("total") + smoothing * terms))
+    topics = examples.groupBy("topic").count().join(totals, "topic", "left")
+    gain = F.log1p(F.col("seen") / smoothing)
+    with published(words.sparkSession, model_path) as draft:
+        summary = topics.select("topic", F.log("count").alias("prior"), unseen.alias("unseen"))
         summary.write.parquet(f"{draft}/topics")
-        seen.select("term", likelihoods.alias("likelihoods")).write.parquet(f"{draft}/words")
+        seen.select("term", "topic", gain.alias("gain")).write.parquet(f"{draft}/words")
 
 
 def predict_topics(hosts: DataFrame, words: DataFrame, model_path: str) -> DataFrame:
-    """Add each host's ``predicted`` topic. Without any known word, the commonest topic wins."""
+    """Add each host's ``predicted`` topic, the likeliest of those that were seen with its words.
+
+    Without any known word, the commonest topic wins.
+    """
     spark = hosts.sparkSession
-    names, priors = spark.read.parquet(f"{model_path}/topics").first()
-    if not names:
-        return hosts.withColumn("predicted", F.lit(None).cast("string"))
-    evidence = (
-        _annotated(words, spark.read.parquet(f"{model_path}/words"), "term")
-        .groupBy("host")
-        .agg(weighted_sum("likelihoods", "weight", len(names)).alias("evidence"))
+    topics, gains = (spark.read.parquet(f"{model_path}/{name}") for name in ("topics", "words"))
+    # One more row for each term, without a topic, adds up the weight of a host's known words.
+    any_topic = gains.select("term", F.lit(None), F.lit(1.0)).distinct()
+    evidence = checkpoint(
+        _annotated(words, gains.union(any_topic), "term")
+        .groupBy("host", "topic")
+        .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
     )
-    scores = (prior + F.zeroifnull(F.get("evidence", n)) for n, prior in enumerate(priors))
-    choices = (
-        F.struct((-F.round(score, SCORE_DECIMALS)).alias("order"), F.lit(name).alias("topic"))
-        for score, name in zip(scores, names)
+    known = evidence.where(F.col("topic").isNull()).select("host", F.col("gain").alias("known"))
+    scores = (
+        evidence.join(broadcast_if_small(topics), "topic")
+        .join(known, "host")
+        .withColumn("score", F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain"))
     )
-    predicted = F.array_min(F.array(*choices))["topic"]
-    return hosts.join(evidence, "host", "left").withColumn("predicted", predicted).drop("evidence")
+    best = first_per_group(scores, ["host"], [highest_score("score"), "topic"])
+    commonest = topics.orderBy(F.desc("prior"), "topic").limit(1).select("topic").scalar()
+    predictions = hosts.join(best.select("host", F.col("topic").alias("predicted")), "host", "left")
+    return predictions.withColumn("predicted", F.coalesce("predicted", commonest))
 
 
 def classify_hosts(counts: DataFrame, labels: DataFrame, output_path: str) -> None:

@@ -1,15 +1,22 @@
 """Clusters of documents by subject: k-means in a learned semantic space."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.vectors import squared_distance, unit_vector
+from termtrail.functions.vectors import mean_vector, squared_distance, unit_vector, vector_literals
 from termtrail.learning.semantic_space import SPACE_SCHEMA, fit_space, text_entries, text_vectors
 from termtrail.storage.folders import published
 from termtrail.storage.scratch import cached, checkpoint
 
+# The starting centres are chosen among so many documents: those whose ids have the lowest hashes.
+START_CANDIDATES = 1000
+MAX_PASSES = 20
+# The passes end when no centre moves further than this.
+TOLERANCE = 0.01
+# Centres are rounded, so that the order in which their points were added up leaves no trace.
+CENTRE_DECIMALS = 5
+
 
 def _entries(docs: DataFrame) -> DataFrame:
     return text_entries(docs.withColumnRenamed("doc_id", "text_id"))
@@ -21,14 +28,38 @@ def _points(entries: DataFrame, space: DataFrame, dimensions: int) -> DataFrame:
     return vectors.select(F.col("text_id").alias("doc_id"), unit_vector("vector").alias("point"))
 
 
-def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    lowest, highest = points.select(F.min("point"), F.max("point")).first()
-    if lowest == highest:
-        # KMeans needs two different points.
-        return [lowest or [0.0]]
-    features = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=clusters, seed=seed, initSteps=4).fit(features)
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    distances = F.transform(vector_literals(centres), lambda one: squared_distance(one, "point"))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return points.withColumn("distances", distances).withColumn("cluster", nearest.cast("int"))
+
+
+def _starting_centres(candidates: np.ndarray, clusters: int) -> np.ndarray:
+    """Choose, one after another, the candidate that brings the others nearest to a centre."""
+    distances = np.array([((candidates - point) ** 2).sum(axis=1) for point in candidates])
+    chosen, nearest = [], np.full(len(candidates), np.inf)
+    while len(chosen) < clusters and nearest.sum() > 1e-6:
+        chosen.append(np.minimum(distances, nearest).sum(axis=1).round(4).argmin())
+        nearest = np.minimum(nearest, distances[chosen[-1]])
+    return candidates[chosen]
+
+
+def _centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Lloyd's passes over all points. The centres come largest cluster first."""
+    candidates = points.orderBy(F.xxhash64(F.lit(seed), "doc_id")).take(START_CANDIDATES)
+    if not candidates:
+        return np.zeros((1, 1))
+    rounded = np.round([row.point for row in candidates], CENTRE_DECIMALS)
+    centres = _starting_centres(rounded, clusters)
+    summary = (F.count("*").alias("size"), mean_vector("point", centres.shape[1]).alias("mean"))
+    for _ in range(MAX_PASSES):
+        found = _with_nearest(points, centres).groupBy("cluster").agg(*summary).collect()
+        found.sort(key=lambda row: (-row.size, row.cluster))
+        before = centres[[row.cluster for row in found]]
+        centres = np.round([row.mean for row in found], CENTRE_DECIMALS)
+        if np.linalg.norm(centres - before, axis=1).max() <= TOLERANCE:
+            break
+    return centres
 
 
 def fit_document_clusters(
@@ -36,27 +67,22 @@ def fit_document_clusters(
 ) -> None:
     """Learn clusters from ``(doc_id, text)`` rows and publish the model as a new folder.
 
-    There are fewer clusters than asked for if the texts differ too little.
+    There are fewer clusters than asked for if the texts differ too little. The model does not
+    depend on how the rows are partitioned.
     """
     spark = docs.sparkSession
     with published(spark, model_path) as draft, cached(_entries(docs)) as entries:
-        space = fit_space(entries, dimensions, seed=seed)
-        space.write.parquet(f"{draft}/space")
-        # The starting centres are drawn by position, so a fixed order makes runs repeatable.
-        points = checkpoint(_points(entries, space, dimensions).sortWithinPartitions("doc_id"))
-        centres = F.lit(_centres(points, clusters, seed)).alias("centres")
-        spark.range(1, numPartitions=1).select(centres).write.parquet(f"{draft}/centres")
+        fit_space(entries, dimensions, seed=seed).write.parquet(f"{draft}/space")
+        space = spark.read.schema(SPACE_SCHEMA).parquet(f"{draft}/space")
+        centres = _centres(checkpoint(_points(entries, space, dimensions)), clusters, seed)
+        model = spark.range(1, numPartitions=1).select(vector_literals(centres).alias("centres"))
+        model.write.parquet(f"{draft}/centres")
 
 
 def assign_clusters(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, cluster)`` by a stored model, for each document that has a term."""
     spark = docs.sparkSession
     space = spark.read.schema(SPACE_SCHEMA).parquet(f"{model_path}/space")
-    centres = spark.read.parquet(f"{model_path}/centres").first().centres
-    distances = F.transform(F.lit(centres), lambda centre: squared_distance(centre, "point"))
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return (
-        _points(_entries(docs), space, dimensions=len(centres[0]))
-        .withColumn("distances", distances)
-        .select("doc_id", nearest.cast("int").alias("cluster"))
-    )
+    centres = np.array(spark.read.parquet(f"{model_path}/centres").first().centres)
+    points = _points(_entries(docs), space, dimensions=centres.shape[1])
+    return _with_nearest(points, centres).select("doc_id", "cluster")

@@ -4,39 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.vectors import unit_vector
+from termtrail.learning import semantic_space
 from termtrail.learning.nearest import best_matches
-from termtrail.learning.semantic_space import fit_space, term_vectors, text_entries, text_vectors
-from termtrail.learning.vocabulary import frequent_values
-from termtrail.operators.ranking import top_k
 from termtrail.storage.scratch import cached, checkpoint
 
 
+def term_directions(docs: DataFrame, clicks: DataFrame, dimensions: int = 24) -> DataFrame:
+    """``(name, vector)``: a unit vector for every term of the documents and distinct queries.
+
+    A text none of whose terms occurs elsewhere has no place in the learned space. It gets a random
+    one, which its terms then share.
+    """
+    pages = docs.select(F.xxhash64("doc_id").alias("text_id"), "text")
+    queries = clicks.select("query").distinct().select(F.xxhash64("query"), "query")
+    with cached(semantic_space.text_entries(pages.union(queries))) as entries:
+        space = semantic_space.fit_space(entries, dimensions)
+        anywhere = semantic_space.random_direction("text_id", dimensions)
+        place = F.when(F.exists("vector", lambda x: x != 0), F.col("vector")).otherwise(anywhere)
+        texts = semantic_space.text_vectors(entries, space, dimensions).withColumn("vector", place)
+        terms = semantic_space.term_vectors(entries, texts, "term", dimensions)
+        direction = unit_vector("vector").cast("array<float>")
+        return checkpoint(terms.select(F.col("term").alias("name"), direction.alias("vector")))
+
+
 def term_neighbours(
-    docs: DataFrame, clicks: DataFrame, k: int = 5, dimensions: int = 24, min_texts: int = 5
+    docs: DataFrame, clicks: DataFrame, k: int = 5, dimensions: int = 24
 ) -> DataFrame:
     """``(term, rank, neighbour, cosine)``: every term's ``k`` nearest in a learned semantic space.
 
-    Documents and distinct queries both count as texts. A neighbour must be in ``min_texts`` of
-    them, since a rarer one would add next to nothing to a search. Rarer terms still get
-    neighbours, provided that they share a text with a common one.
+    Documents and distinct queries both count as texts. Any term, however rare, gets neighbours and
+    can be one.
     """
-    pages = docs.select(F.xxhash64("doc_id").alias("text_id"), "text")
-    queries = clicks.select("query").distinct().select(F.xxhash64("query"), "query")
-    with cached(text_entries(pages.union(queries))) as entries:
-        texts = text_vectors(entries, fit_space(entries, dimensions, min_texts), dimensions)
-        vectors = checkpoint(
-            term_vectors(entries, texts, "term", dimensions).select(
-                F.col("term").alias("name"), unit_vector("vector").alias("vector")
-            )
-        )
-        vectors = vectors.where(F.exists("vector", lambda x: x != 0))
-        common = checkpoint(frequent_values(entries, "term", min_texts))
-
-    catalogue = vectors.join(common, F.col("name") == F.col("term"), "left_semi")
-    # One more than needed, because a common term finds itself.
-    matches = best_matches(vectors.withColumn("wanted", F.lit(k + 1)), catalogue)
-    others = matches.where(F.col("name") != F.col("match"))
-    return top_k(others, ["name"], [F.desc("score"), "match"], k).select(
+    terms = term_directions(docs, clicks, dimensions)
+    itself = terms.select("name", F.col("name").alias("match"))
+    return best_matches(terms, terms, itself, k).select(
         F.col("name").alias("term"),
         "rank",
         F.col("match").alias("neighbour"),

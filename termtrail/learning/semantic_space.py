@@ -1,21 +1,24 @@
 """Latent semantic analysis: terms and texts as short vectors that lie close if their use is alike.
 
 The space is spanned by the leading singular vectors of the TF-IDF matrix, found by randomized
-subspace iteration (Halko et al., "Finding Structure with Randomness", 2011). The matrix is a
-table of *entries*, partitioned by text, and each product with it is a join and an aggregation.
+subspace iteration (Halko et al., "Finding Structure with Randomness", 2011). The matrix is a table
+of *entries* and the space a table with one row per term, so each product is a join and an
+aggregation. Only a Gram matrix of dimensions by dimensions is ever collected.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.vectors import divided, weighted_sum
-from termtrail.learning.vocabulary import frequent_values
+from termtrail.functions.vectors import as_matrix, as_vectors, divided, weighted_sum
+from termtrail.operators.joins import join_skewed
 from termtrail.operators.terms import term_counts
+from termtrail.storage.scratch import checkpoint
 
-# A term is known by its hash, so the rows of a space have a fixed size and it can be broadcast.
-SPACE_SCHEMA = "term_key long, idf double, direction array<float>"
+SPACE_SCHEMA = "term_key long, texts long, idf double, direction array<float>"
 
 
 def text_entries(texts: DataFrame) -> DataFrame:
@@ -26,30 +29,59 @@ def text_entries(texts: DataFrame) -> DataFrame:
     )
 
 
+def random_direction(key: str, dimensions: int, seed: int = 0) -> Column:
+    """A pseudo-random vector that depends only on the key, with entries from -1 to 1."""
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    return F.transform(axes, lambda axis: F.xxhash64(F.lit(seed), key, axis) / 2.0**63)
+
+
+def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["vector"])
+            cells = (matrix.T @ matrix).ravel()
+            yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+    partial = vectors.select("vector").mapInArrow(products, "cell long, value double")
+    gram = np.zeros(dimensions**2)
+    for cell, value in partial.groupBy("cell").sum("value").collect():
+        gram[cell] = value
+    return gram.reshape(dimensions, dimensions)
+
+
+def _spanned_by(columns: DataFrame, dimensions: int) -> DataFrame:
+    """Replace ``vector`` by a ``direction`` in nearly orthonormal axes of the same span."""
+    squares, axes = np.linalg.eigh(_gram_matrix(columns, dimensions))
+    present = squares > 1e-9 * squares[-1]
+    # Weak directions are mostly noise, so each counts by the root of its singular value.
+    scales = (squares[present] / squares[-1]) ** 0.125 / np.sqrt(squares[present])
+    # Turning back by the same axes makes the result independent of their arbitrary signs.
+    change = axes[:, present] * scales @ axes[:, present].T
+
+    @F.arrow_udf("array<float>")
+    def direction(vectors: pa.Array) -> pa.Array:
+        return as_vectors((as_matrix(vectors) @ change).astype(np.float32))
+
+    return columns.withColumn("direction", direction("vector")).drop("vector")
+
+
 def fit_space(
     entries: DataFrame, dimensions: int, min_texts: int = 2, passes: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Learn a space, in the form of ``SPACE_SCHEMA``. ``entries`` is read often: persist it."""
-    spark = entries.sparkSession
-    terms = frequent_values(entries, "term_key", min_texts).toArrow().sort_by("term_key")
-    if not terms.num_rows:
-        return spark.createDataFrame([], SPACE_SCHEMA)
-    idf = np.log((entries.select("text_id").distinct().count() + 1) / terms["rows"].to_numpy())
-
-    def spanned_by(columns: np.ndarray) -> DataFrame:
-        basis, strengths, _ = np.linalg.svd(columns, full_matrices=False)
-        # Weak directions are mostly noise, so each counts by the root of its singular value.
-        basis = basis * (strengths / strengths[0]) ** 0.25
-        padded = np.pad(basis, ((0, 0), (0, dimensions - basis.shape[1]))).astype(np.float32)
-        table = pa.table({"term_key": terms["term_key"], "idf": idf, "direction": list(padded)})
-        return spark.createDataFrame(table)
-
-    space = spanned_by(np.random.default_rng(seed).normal(size=(terms.num_rows, dimensions)))
+    """Learn a ``SPACE_SCHEMA`` for all terms in ``min_texts`` texts. Persist ``entries`` first."""
+    idf = F.log((entries.select("text_id").distinct().count() + 1) / F.col("texts"))
+
+    def modelled(terms: DataFrame) -> DataFrame:
+        return terms.where(F.col("texts") >= min_texts).withColumn("idf", idf)
+
+    terms = modelled(entries.groupBy("term_key").agg(F.count("*").alias("texts")))
+    start = random_direction("term_key", dimensions, seed).cast("array<float>")
+    space = terms.withColumn("direction", start)
     for _ in range(passes):
-        known = entries.join(F.broadcast(space), "term_key", "left_semi")
-        sums = term_vectors(known, text_vectors(entries, space, dimensions), "term_key", dimensions)
-        flat = sums.toArrow().sort_by("term_key")["vector"].combine_chunks().flatten()
-        space = spanned_by(flat.to_numpy().reshape(-1, dimensions) * idf[:, None])
+        texts = text_vectors(entries, space, dimensions)
+        sums = term_vectors(entries, texts, "term_key", dimensions)
+        columns = modelled(sums).withColumn("vector", divided("vector", 1 / F.col("idf")))
+        space = _spanned_by(checkpoint(columns), dimensions)
     return space
 
 
@@ -59,7 +91,7 @@ def text_vectors(entries: DataFrame, space: DataFrame, dimensions: int) -> DataF
     Dividing by the squared length gives long and short texts the same say in ``term_vectors``.
     """
     return (
-        entries.join(F.broadcast(space), "term_key", "left")
+        join_skewed(entries, space, "term_key", rows="texts", deal_by="text_id", how="left")
         .withColumn("tfidf", F.col("weight") * F.col("idf"))
         .groupBy("text_id")
         .agg(
@@ -71,6 +103,8 @@ def text_vectors(entries: DataFrame, space: DataFrame, dimensions: int) -> DataF
 
 
 def term_vectors(entries: DataFrame, texts: DataFrame, term: str, dimensions: int) -> DataFrame:
-    """``(term, vector)``: the weighted sum of the ``text_vectors`` in which each term occurs."""
+    """``(term, texts, vector)``: the weighted sum of the ``text_vectors`` that hold each term."""
     in_texts = entries.join(texts.hint("shuffle_hash"), "text_id")
-    return in_texts.groupBy(term).agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
+    return in_texts.groupBy(term).agg(
+        F.count("*").alias("texts"), weighted_sum("vector", "weight", dimensions).alias("vector")
+    )

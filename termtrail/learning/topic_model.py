@@ -5,23 +5,19 @@ from typing import NamedTuple
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from termtrail.learning.vocabulary import frequent_values, numbered
+from termtrail.functions.vectors import weighted_sum
 from termtrail.operators.joins import broadcast_if_small, join_skewed
+from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, term_counts
-from termtrail.storage.scratch import cached, checkpoint
-
-SCHEMAS = (
-    "theme int, rank int, term string, weight double",
-    "doc_id long, theme int, share double",
-)
+from termtrail.storage.scratch import cached, checkpoint, measured_checkpoint
 
 
 class Themes(NamedTuple):
-    """The themes' leading terms and the documents' shares in the themes, as in ``SCHEMAS``."""
+    """Leading terms ``(theme, rank, term, weight)`` and mixtures ``(doc_id, theme, share)``."""
 
     terms: DataFrame
     mixtures: DataFrame
@@ -29,9 +25,10 @@ class Themes(NamedTuple):
     def labelled_mixtures(self) -> DataFrame:
         """The mixtures, with each theme's ``leading_terms`` in order."""
         in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
-        labels = checkpoint(self.terms.groupBy("theme").agg(in_order.alias("leading_terms")))
-        labelled = self.mixtures.join(broadcast_if_small(labels), "theme")
-        return labelled.select(*self.mixtures.columns, "leading_terms")
+        labels = self.terms.groupBy("theme").agg(in_order.alias("leading_terms"))
+        labelled = self.mixtures.join(broadcast_if_small(labels), "theme", "left")
+        terms = F.coalesce("leading_terms", F.array()).alias("leading_terms")
+        return labelled.select(*self.mixtures.columns, terms)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -46,52 +43,71 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
+def _leading_terms(counts: DataFrame, mixes: DataFrame, themes: int, k: int) -> DataFrame:
+    """Each theme's heaviest real terms, a document's counts being divided by its mixture."""
+    sums = weighted_sum("mix", "tf", themes).alias("weights")
+    terms, (totals,) = measured_checkpoint(
+        counts.join(mixes, "doc_id").groupBy("term").agg(sums), weighted_sum("weights", "1", themes)
+    )
+    shares = F.zip_with("weights", F.lit(totals), F.try_divide)
+    weights = terms.select("term", F.posexplode(shares).alias("theme", "weight"))
+    top = top_k(weights, ["theme"], [highest_score("weight"), "term"], k)
+    return top.select("theme", "rank", "term", "weight")
+
+
 def learn_themes(
     docs: DataFrame,
     themes: int = 8,
     leading_terms: int = 10,
     min_docs: int = 5,
     max_share: float = 0.25,
+    features: int = 1 << 18,
     passes: int = 12,
     seed: int = 0,
 ) -> Themes:
     """Learn themes from the term counts of ``(doc_id, text)`` rows.
 
     Terms in fewer than ``min_docs`` or more than ``max_share`` of the documents tell themes apart
-    too little and are not modelled. A document with only such terms gets the prior mixture.
+    too little and are not modelled. All others are, hashed into so many ``features``, so the size
+    of the model does not follow that of the vocabulary. A document without a modelled term gets
+    the prior mixture.
     """
     with cached(term_counts(docs.select("doc_id", "text"))) as counts:
-        frequent = checkpoint(frequent_values(counts, "term", min_docs))
-        telling = frequent.where(F.col("rows") <= max_share * corpus_size(docs))
-        vocabulary = numbered(telling, "term")
-        size = vocabulary.count()
-        if not size:
-            return Themes(*(docs.sparkSession.createDataFrame([], schema) for schema in SCHEMAS))
-        # The commonest terms have no number but stay in the lookup, which tells the hot keys.
-        numbers = frequent.join(vocabulary.drop("rows"), "term", "left")
-        entry = F.when(F.col("number").isNotNull(), F.struct("number", "tf"))
-        vector = _sparse_vector(size, F.col("bag.number"), F.col("bag.tf"))
+        telling = F.col("count").between(min_docs, max_share * corpus_size(docs))
+        slot = F.when(telling, F.pmod(F.xxhash64("term"), features)).alias("slot")
+        terms = checkpoint(counts.groupBy("term").count().select("*", slot))
+        # Unused slots would soak up the prior, so the used ones are numbered. There are
+        # ``features`` of them at most, which bounds the window and the broadcast.
+        number = (F.row_number().over(Window.orderBy("slot")) - 1).alias("feature")
+        used, (size,) = measured_checkpoint(
+            terms.select("slot").dropna().distinct().select("slot", number), F.count("*")
+        )
+        terms = terms.join(F.broadcast(used), "slot", "left").drop("slot")
+        hashed = join_skewed(counts, terms, "term", rows="count", deal_by="doc_id")
+        entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "tf"))
+        vector = _sparse_vector(max(size, 1), F.col("bag.feature"), F.col("bag.tf"))
         bags = checkpoint(
-            join_skewed(counts, numbers, "term", rows="rows", deal_by="doc_id", how="left")
+            hashed.repartition("doc_id")
+            .groupBy("doc_id", "feature")
+            .agg(F.sum("tf").alias("tf"))
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
             .select("doc_id", vector.alias("features"))
         )
-    # Every pass sees all documents, so early passes need no damping.
-    lda = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
-    model = lda.fit(bags)
-
-    places = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
-    terms = (
-        model.describeTopics(leading_terms)
-        .select(F.col("topic").alias("theme"), places)
-        .join(vocabulary, F.col("entry.termIndices") == F.col("number"))
-        .select("theme", F.col("place") + 1, "term", "entry.termWeights")
-    )
-    prior = model.estimatedDocConcentration().toArray()
-    inferred = model.transform(bags).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit(prior / prior.sum()))
-    return Themes(
-        terms=terms.toDF("theme", "rank", "term", "weight"),
-        mixtures=inferred.select("doc_id", F.posexplode(mix).alias("theme", "share")),
-    )
+        mixes = bags.select("doc_id", F.array_repeat(F.lit(1 / themes), themes).alias("mix"))
+        if not bags.isEmpty():
+            # Every pass sees all documents, so early passes need no damping.
+            lda = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
+            model = lda.fit(bags)
+            prior = model.estimatedDocConcentration().toArray()
+            mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit(prior / prior.sum()))
+            mixes = checkpoint(
+                model.transform(bags)
+                .withColumn("mix", vector_to_array(F.col("topicDistribution")))
+                .select("doc_id", mix.alias("mix"))
+            )
+        modelled = hashed.where(F.col("feature").isNotNull())
+        return Themes(
+            terms=_leading_terms(modelled, mixes, themes, leading_terms),
+            mixtures=mixes.select("doc_id", F.posexplode("mix").alias("theme", "share")),
+        )

@@ -50,10 +50,13 @@ class Lanes:
         """Give each row of the large side one lane, chosen by a column that varies in the key."""
         return self._with_lane(many, F.pmod(F.xxhash64(by), F.col("_lanes")))
 
+    def copy(self, few: DataFrame) -> DataFrame:
+        """Put each row of the small side into every lane of its key."""
+        return self._with_lane(few, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+
     def match(self, dealt: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that ``deal`` has prepared. ``how`` may be an inner or any left join."""
-        copies = self._with_lane(few, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-        return dealt.join(copies, self.columns, how).drop("_lane")
+        return dealt.join(self.copy(few), self.columns, how).drop("_lane")
 
     def join(self, many: DataFrame, few: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """``deal`` and ``match`` in one step."""
@@ -70,7 +73,9 @@ def _pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Pin ``rows``, and tell from the same pass whether they are small enough to broadcast."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for name, kind in rows.dtypes:
-        if kind.startswith(("string", "binary", "array", "map", "struct")):
+        if kind in ("array<float>", "array<double>", "array<int>", "array<bigint>"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name))
+        elif kind.startswith(("string", "binary", "array", "map", "struct")):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
     pinned, (size,) = measured_checkpoint(rows, F.sum(row_bytes))
     return pinned, (size or 0) <= MAX_BROADCAST_BYTES

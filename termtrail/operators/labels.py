@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models hold one weight per topic in every row, which is only sound for a short list of topics.
-MAX_TOPICS = 500
-
 
 def label_role() -> Column:
     """``train`` or ``test`` for a host with a topic, and otherwise ``unlabelled``."""
@@ -16,11 +13,3 @@ def label_role() -> Column:
 def training_labels(labels: DataFrame) -> DataFrame:
     """The ``(host, topic)`` rows that a model may learn from."""
     return labels.where(label_role() == "train").select("host", "topic")
-
-
-def hosts_per_topic(labels: DataFrame) -> dict[str, int]:
-    """The topics in byte order, each with its number of hosts."""
-    sizes = labels.groupBy("topic").count().take(MAX_TOPICS + 1)
-    if len(sizes) > MAX_TOPICS:
-        raise ValueError(f"the labels have more than {MAX_TOPICS} different topics")
-    return dict(sorted(sizes))

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from termtrail.graph import propagation
 from termtrail.graph.components import host_components
 from termtrail.graph.distance import host_distances
 from termtrail.graph.host_rank import host_rank
@@ -114,10 +115,19 @@ def test_topic_propagation(spark, data_dir):
     for _ in range(5):
         of_queries = row_shares(clicks.T) @ weights
         weights = np.where(fixed.any(axis=1, keepdims=True), fixed, row_shares(clicks) @ of_queries)
-    heaviest = np.where(of_queries > 0, of_queries.round(9), -1).argmax(axis=1)
+    heaviest = of_queries.round(9).argmax(axis=1)
     expected = [
         (query, topics[best], float(row[best]))
         for query, row, best in zip(queries, of_queries, heaviest)
         if row.any()
     ]
     assert_rows(graph.topic_propagation(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("topics_per_sweep", [propagation.TOPICS_PER_SWEEP, 1])
+def test_a_weight_that_rounds_to_zero_ties_with_all_topics(spark, monkeypatch, topics_per_sweep):
+    monkeypatch.setattr(propagation, "TOPICS_PER_SWEEP", topics_per_sweep)
+    links = [("z", "faint", 1), ("big", "faint", 10**11), ("z", "plain", 1), ("x", "apart", 1)]
+    anchors = spark.createDataFrame([("a", "arts"), ("z", "zoo")], ["host", "topic"])
+    found = propagation.propagate_topics(spark.createDataFrame(links, LINK_SCHEMA), anchors, 2)
+    assert rows(found) == [("faint", "arts", 0.0), ("plain", "zoo", 1.0)]

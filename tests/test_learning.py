@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtrail.learning import classifier, clusters, nearest, recommendations
-from termtrail.learning.neighbours import term_neighbours
+from termtrail.learning.neighbours import term_directions, term_neighbours
 from termtrail.learning.topic_model import learn_themes
 from termtrail.operators.clicks import count_clicks
 from termtrail.plans import learned
 from termtrail.sources.tables import read_clicks, read_table
 from tests import brute_force
-from tests.support import assert_rows, load, rows
+from tests.support import assert_rows, load, rows, settings
 
 SUBJECTS = "абвгдежз"
 
@@ -71,10 +71,22 @@ def test_classifier_without_words_or_without_examples(spark, tmp_path, held_out,
     assert rows(predictions) == [(host, predicted) for host in "abcd"]
 
 
-def test_clusters_follow_the_directory(spark, large_sample_dir):
+def test_classifier_with_very_many_topics(spark, tmp_path):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    listed = spark.range(1200).select(word.alias("host"), word.alias("query"), word.alias("topic"))
+    counts = listed.union(listed.withColumn("host", F.upper("host")))
+    labels = listed.withColumn("held_out", F.lit(False))
+    classifier.classify_hosts(counts, labels, f"{tmp_path}/out")
+    found = rows(spark.read.parquet(f"{tmp_path}/out/predictions"))
+    assert len(found) == 2400 and all(host.lower() == predicted for host, _, predicted in found)
+
+
+def test_clusters_follow_the_directory_at_any_shuffle_width(spark, large_sample_dir):
     found = rows(learned.document_clusters(spark, large_sample_dir))
     assert {cluster for _, cluster, _ in found} == set(range(8))
     assert purity_gain([row[1:] for row in found if row[2]]) >= 0.2
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert rows(learned.document_clusters(spark, large_sample_dir)) == found
 
 
 def test_clusters_are_repeatable_and_equal_for_equal_texts(spark, awkward_dir, as_if_large):
@@ -108,6 +120,11 @@ def test_themes_recover_planted_subjects(spark):
     assert np.mean(named) >= 0.85
 
 
+def test_documents_get_a_mixture_even_if_no_term_is_modelled(spark):
+    themes = learn_themes(spark.createDataFrame([(1, "alone")], ["doc_id", "text"]), 2, passes=1)
+    assert_rows(themes.labelled_mixtures(), [(1, 0, 0.5, []), (1, 1, 0.5, [])])
+
+
 def test_themes_follow_the_directory(spark, sample_dir):
     topics = {label.host: label.topic for label in load(sample_dir, "host_labels")}
     urls = {doc.doc_id: doc.url or "" for doc in load(sample_dir, "web_docs")}
@@ -128,27 +145,67 @@ def test_neighbours_share_a_subject_even_for_terms_seen_only_in_queries(spark):
     assert all(term[0] == other[0] and term != other for term, _, other, _ in found)
 
 
-def test_best_matches_are_exact(spark, monkeypatch):
+def test_every_term_gets_neighbours_and_a_rare_subject_survives(spark, sample_dir):
+    rare = [(-1, "ᚠ ᚢ ᚦ ᚨ ᚱ"), (-2, "ᚠ ᚢ ᚲ"), (-3, "ᚁ ᚂ ᚃ ᚄ ᚅ ᚆ")]
+    docs = read_table(spark, sample_dir, "web_docs").select("doc_id", "text")
+    docs, clicks = docs.union(spark.createDataFrame(rare)), read_clicks(spark, sample_dir)
+    names, vectors = zip(*rows(term_directions(docs, clicks)))
+    found = defaultdict(dict)
+    for term, _, other, cosine in rows(term_neighbours(docs, clicks)):
+        found[term][other] = cosine
+    texts = rows(docs.select("text").union(clicks.select("query").distinct()))
+    assert found.keys() == {term for (text,) in texts for term in brute_force.terms(text)}
+    assert (set(found["ᚲ"]), set(found["ᚆ"])) == (set("ᚠᚢᚦᚨᚱ"), set("ᚁᚂᚃᚄᚅ"))
+
+    assert len(names) > 2 * nearest.MAX_CELL_ENTRIES
+    vectors = np.array(vectors)
+    fifth_best = np.sort(vectors[::20] @ vectors.T)[:, -6] - 1e-5
+    hits = [c >= bar for name, bar in zip(names[::20], fifth_best) for c in found[name].values()]
+    assert np.mean(hits) >= 0.9
+
+
+def vector_table(spark, vectors: np.ndarray):
+    named = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    return spark.createDataFrame(named, ["name", "vector"])
+
+
+def test_best_matches_in_one_cell_are_exact(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SCORES_AT_ONCE", 100)
     vectors = np.random.default_rng(0).normal(size=(40, 6))
-    table = spark.createDataFrame(
-        [(str(n), vector.tolist(), n + 2) for n, vector in enumerate(vectors)],
-        ["name", "vector", "wanted"],
-    )
-    order = np.argsort(-vectors @ vectors.T)
-    expected = [(str(n), str(match)) for n in range(40) for match in order[n, : n + 2]]
-    assert_rows(nearest.best_matches(table, table).drop("score"), expected)
+    table = vector_table(spark, vectors)
+    order = np.argsort(-vectors @ vectors.T + np.diag([np.inf] * 40))
+    expected = [(str(n), str(order[n, place]), place + 1) for n in range(40) for place in range(7)]
+    itself = table.select("name", F.col("name").alias("match"))
+    found = nearest.best_matches(table, table, itself, 7)
+    assert_rows(found.drop("score"), expected)
 
-    monkeypatch.setattr(nearest, "MAX_CATALOGUE_BYTES", 100)
-    with pytest.raises(ValueError, match="too large"):
-        nearest.best_matches(table, table)
 
-
-@pytest.mark.parametrize("hosts_per_item", [recommendations.HOSTS_PER_ITEM, 20])
-def test_recommendations_find_held_out_links_better_than_popularity(
-    spark, sample_dir, monkeypatch, hosts_per_item
+def test_best_matches_in_a_deep_tree_with_copies_and_a_seeker_barred_from_most(
+    spark, monkeypatch, as_if_large
 ):
-    monkeypatch.setattr(recommendations, "HOSTS_PER_ITEM", hosts_per_item)
+    for name, value in {"MAX_CELL_ENTRIES": 60, "CELL_ENTRIES": 15, "MAX_PARTS": 16}.items():
+        monkeypatch.setattr(nearest, name, value)
+    monkeypatch.setattr("termtrail.operators.joins.ROWS_PER_LANE", 200)
+    vectors = np.random.default_rng(0).normal(size=(1500, 6))
+    vectors[1000:] = vectors[1000]
+    table = vector_table(spark, vectors)
+    barred = table.where("int(name) >= 3").select(F.lit("0"), "name").toDF("name", "match")
+    found = nearest.best_matches(table, table, barred, 3).collect()
+    third_best = np.sort(vectors @ vectors.T)[:, -3] - 1e-4
+    assert len(found) == 3 * 1500
+    assert {row.match for row in found if row.name == "0"} == {"0", "1", "2"}
+    assert np.mean([row.score >= third_best[int(row.name)] for row in found]) >= 0.9
+
+
+def test_no_query_is_too_rare_to_be_recommended_in_a_large_log(spark):
+    links = spark.range(500_002).selectExpr(
+        "string((id div 2 + id % 2) % 500) AS host", "string(id div 2) AS query", "1 AS clicks"
+    )
+    advised = recommendations.recommend_queries(links, factors=4, passes=1)
+    assert rows(advised.groupBy("host").count().groupBy("count").count()) == [(10, 500)]
+
+
+def test_recommendations_find_held_out_links_better_than_popularity(spark, sample_dir):
     links = brute_force.links(load(sample_dir, "search_clicks"))
     hidden = set(random.Random(0).sample(sorted(links), len(links) // 6))
     shown = {pair: clicks for pair, clicks in links.items() if pair not in hidden}
