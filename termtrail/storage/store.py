@@ -4,6 +4,9 @@ Every write adds a folder ``<table>/part=<id>``, and nothing is ever overwritten
 one small file that lists the parts in force. Readers see only listed parts, so a run that stops
 half-way changes nothing and can simply be repeated. A store has one writer at a time.
 
+A write costs what its own rows cost. Files are sorted by key, so a lookup skips most of them, and
+small parts are merged among themselves until together they outweigh the part before them.
+
 This is the small part of a table format such as Delta Lake or Iceberg that the jobs need, so that
 they run on plain Spark.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtrail.operators.joins import broadcast_if_small
 from termtrail.storage.folders import Location
 from termtrail.storage.scratch import checkpoint
 
@@ -25,6 +29,8 @@ from termtrail.storage.scratch import checkpoint
 WHOLE_TABLE = ""
 # The ``max_parts`` of a bulk table that is only appended to, where a rewrite would gain nothing.
 NO_COMPACTION = float("inf")
+# Up to so many wanted keys are handed to the Parquet reader, which skips the pages without them.
+MAX_PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class Table:
         key: The columns by which ``upsert`` replaces rows. A key must stay in one partition.
         live: An SQL condition. Upserting a row that fails it deletes the key.
         partition_by: A non-null column of dates or plain words that divides the table.
-        max_parts: A partition with more parts than this is rewritten as one.
+        max_parts: A partition with more parts than this has its newer ones merged.
     """
 
     name: str
@@ -59,6 +65,28 @@ class Part(NamedTuple):
     partitions: list[str]
 
 
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("part")))
+    return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
+def _in_key_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*table.key) if table.key else rows
+
+
+def _agreeing_with(matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for stored rows. Few keys reach the scan, and a moderate number is broadcast."""
+    keys = broadcast_if_small(matching.distinct())
+    few = keys.limit(MAX_PUSHED_KEYS + 1).toArrow()
+
+    def agreeing(rows: DataFrame) -> DataFrame:
+        for name in few.column_names if len(few) <= MAX_PUSHED_KEYS else ():
+            rows = rows.where(F.col(name).isin(few[name].unique().drop_null().to_pylist()))
+        return rows.join(keys, keys.columns, "left_semi")
+
+    return agreeing
+
+
 class Store:
     """The tables under ``root`` as of the latest commit, or of commit number ``version``.
 
@@ -98,12 +126,19 @@ class Store:
         parts = self._parts.get(table.name, {})
         if partitions is not None:
             parts = {name: parts[name] for name in partitions if name in parts}
-        rows = self._scan(table, parts)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if table.key and any(len(ids) > 1 for ids in parts.values()):
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("part")))
-            rows = rows.withColumn("age", age).where(F.col("age") == 1)
+        wanted = (lambda rows: rows) if matching is None or not parts else _agreeing_with(matching)
+        later = {name: ids[1:] for name, ids in parts.items() if len(ids) > 1}
+        if not (table.key and later):
+            rows = wanted(self._scan(table, parts))
+        elif matching is not None:
+            rows = _newest(table, wanted(self._scan(table, parts)))
+        else:
+            # Versions are compared among the later parts only, so the bulk need not be shuffled.
+            changes, key = self._scan(table, later), F.struct(*table.key)
+            changed = broadcast_if_small(changes.select(key.alias("_key")).distinct())
+            bulk = self._scan(table, {name: ids[:1] for name, ids in parts.items()})
+            unchanged = bulk.join(changed, key == F.col("_key"), "left_anti")
+            rows = unchanged.unionByName(_newest(table, changes))
         return rows.where(table.live).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> Part:
@@ -118,7 +153,7 @@ class Store:
         self, table: Table, rows: DataFrame, partitions: Iterable[str] = (WHOLE_TABLE,)
     ) -> Part:
         """Put ``rows`` in place of all that the given partitions hold."""
-        return self._write(table, rows, dropping=partitions)
+        return self._write(table, _in_key_ranges(table, rows), dict.fromkeys(partitions, 0))
 
     def accumulate(self, table: Table, rows: DataFrame, **combiners: Callable) -> Part:
         """Fold ``rows`` into their keys' stored rows, each named column by its aggregate."""
@@ -137,13 +172,16 @@ class Store:
             draft.write_text(json.dumps({"batch_id": self.batch_id, "parts": self._parts}))
         self.version += 1
 
-    def _write(self, table: Table, rows: DataFrame, dropping: Iterable[str] = ()) -> Part:
+    def _write(self, table: Table, rows: DataFrame, keeping: dict[str, int] | None = None) -> Part:
+        """Add a part. ``keeping`` tells, for some partitions, how many of the old ones remain."""
         parts = self._parts.setdefault(table.name, {})
         newest = max((int(ids[-1].split("-")[0]) for ids in parts.values()), default=0)
         part_id = f"{newest + 1:010d}-{uuid.uuid4().hex[:8]}"
         folder = self._root / f"{table.name}/part={part_id}"
 
-        writer = rows.to(StructType.fromDDL(table.schema)).write
+        rows = rows.to(StructType.fromDDL(table.schema))
+        order = [name for name in (table.partition_by, *table.key) if name]
+        writer = (rows.sortWithinPartitions(*order) if table.key else rows).write
         if table.partition_by:
             writer.partitionBy(table.partition_by).parquet(str(folder))
             written = [name.split("=")[1] for name in folder.names() if "=" in name]
@@ -151,8 +189,9 @@ class Store:
             writer.parquet(str(folder))
             written = [WHOLE_TABLE]
 
-        for name in dropping:
-            parts.pop(name, None)
+        for name, count in (keeping or {}).items():
+            if remaining := parts.pop(name, [])[:count]:
+                parts[name] = remaining
         for name in written:
             parts.setdefault(name, []).append(part_id)
         stored = self._scan(table, {name: [part_id] for name in written})
@@ -161,17 +200,31 @@ class Store:
     def _compacting(self, table: Table, part: Part) -> Part:
         parts = self._parts[table.name]
         crowded = [name for name in part.partitions if len(parts[name]) > table.max_parts]
-        if crowded:
-            self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
+        for name in crowded:
+            folders = [self._folder(table, name, part_id) for part_id in parts[name]]
+            sizes = [Location(self.spark, folder).size() for folder in folders]
+            # A part joins a merge only once the newer ones weigh as much, which makes it rare.
+            outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            first = min(next(outweighed, len(sizes)), len(sizes) - 2)
+            rows = self._scan(table, {name: parts[name][first:]})
+            if table.key:
+                rows = _in_key_ranges(table, _newest(table, rows))
+            else:
+                rows = rows.hint("rebalance")
+            # A deleted key must stay marked for as long as an older part may hold it.
+            self._write(table, rows if first else rows.where(table.live), {name: first})
         return part
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"_commits/{version:010d}"
 
+    def _folder(self, table: Table, partition: str, part_id: str) -> str:
+        prefix = f"{table.partition_by}=" if table.partition_by else ""
+        return f"{self._root}/{table.name}/part={part_id}/{prefix}{partition}"
+
     def _scan(self, table: Table, parts: dict[str, list[str]]) -> DataFrame:
         base = f"{self._root}/{table.name}"
-        prefix = f"{table.partition_by}=" if table.partition_by else ""
-        folders = [f"{base}/part={id_}/{prefix}{name}" for name in parts for id_ in parts[name]]
+        folders = [self._folder(table, name, id_) for name in parts for id_ in parts[name]]
         schema = f"{table.schema}, part string"
         if not folders:
             # The limit lets the optimizer see that there are no rows and drop the joins on them.

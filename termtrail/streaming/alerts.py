@@ -11,10 +11,6 @@ from termtrail.storage.store import Store, Table
 from termtrail.streaming.feeds import write_to_store
 
 ALERTS = Table("alerts", "host string, query string, first_at timestamp, reached_at timestamp")
-# A pair's earliest arrival times, no more of them than an alert takes.
-PROGRESS = Table(
-    "progress", "host string, query string, times array<timestamp>", key=("host", "query")
-)
 
 
 def raise_min_clicks_alerts(
@@ -23,25 +19,31 @@ def raise_min_clicks_alerts(
     """Append to ``ALERTS`` from a ``CLICK_FEED`` that comes in order of ``received_at``.
 
     ``first_at`` and ``reached_at`` are the arrivals of a pair's first and ``min_clicks``-th click.
+    The running totals live in Spark's keyed state, so a batch touches only its own pairs. It holds
+    their new totals beside its clicks, which tells the click that crossed the threshold.
     """
     pair = ["host", "query"]
 
-    def advance(store: Store, batch: DataFrame) -> None:
-        # Trimming comes first, so a pair with millions of clicks is gathered as ``min_clicks``.
-        earliest = checkpoint(
-            top_k(batch, pair, ["received_at"], min_clicks)
-            .groupBy(*pair)
-            .agg(F.collect_list("received_at").alias("new_times"))
+    def alert(store: Store, batch: DataFrame) -> None:
+        batch = checkpoint(batch)
+        before = F.max("total") - F.count("received_at")
+        crossing = (
+            batch.groupBy(*pair)
+            .agg(
+                (min_clicks - before).alias("rank"),
+                F.max("total").alias("total"),
+                F.min("first_at").alias("first_at"),
+            )
+            .where((F.col("total") >= min_clicks) & (F.col("rank") >= 1))
         )
-        known = F.coalesce("times", F.array())
-        times = F.slice(F.sort_array(F.concat(known, "new_times")), 1, min_clicks)
-        stored = store.read(PROGRESS, matching=earliest.select(*pair))
-        pending = earliest.join(stored, pair, "left").where(F.size(known) < min_clicks)
-        advanced = store.upsert(PROGRESS, pending.withColumn("times", times)).rows
-        reached = advanced.where(F.size("times") == min_clicks).withColumns(
-            {"first_at": F.array_min("times"), "reached_at": F.array_max("times")}
-        )
-        store.append(ALERTS, reached)
+        new_clicks = batch.where(F.col("total").isNull()).select(*pair, "received_at")
+        earliest = top_k(new_clicks, pair, ["received_at"], min_clicks)
+        reached = earliest.join(crossing, [*pair, "rank"])
+        store.append(ALERTS, reached.withColumnRenamed("received_at", "reached_at"))
 
     arrivals = complete_clicks(clicks).select(*pair, "received_at")
-    return write_to_store(arrivals, store_path, advance, interval)
+    totals = arrivals.groupBy(*pair).agg(
+        F.count("*").alias("total"), F.min("received_at").alias("first_at")
+    )
+    both = totals.unionByName(arrivals, allowMissingColumns=True)
+    return write_to_store(both, store_path, alert, interval)

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from termtrail.storage.folders import published
 from termtrail.storage.scratch import scratch_table, shared_folder
 from termtrail.storage.store import Store, Table
-from tests.support import day, rows
+from tests.support import day, physical_plan, rows, rows_scanned
 
 TOTALS = Table("totals", "name string, n long", key=("name",), live="n > 0", max_parts=3)
 EVENTS = Table("events", "name string, day date", partition_by="day")
@@ -88,3 +89,22 @@ def test_partitions_are_read_and_replaced_one_by_one(spark, tmp_path):
     store.replace(EVENTS, frame(spark, EVENTS, ("d", day(1))), [str(day(1)), str(day(2))])
     assert rows(store.read(EVENTS)) == [("a", day(0)), ("d", day(1))]
     assert rows(store.read(EVENTS, [str(day(1)), str(day(9))])) == [("d", day(1))]
+
+
+def test_small_batches_never_rewrite_shuffle_or_wholly_scan_the_bulk(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace(TOTALS, spark.range(400_000).selectExpr("md5(string(id)) AS name", "1 AS n"))
+    bulk = set(store.read(TOTALS).inputFiles())
+    [(gone,), (raised,)] = store.read(TOTALS).select("name").take(2)
+    store.upsert(TOTALS, frame(spark, TOTALS, (gone, 0)))
+    for batch in range(20):
+        store.upsert(TOTALS, frame(spark, TOTALS, (raised, batch + 2), (str(batch), 1)))
+
+    current = store.read(TOTALS)
+    assert bulk < set(current.inputFiles())
+    assert len({file.rsplit("/", 1)[0] for file in current.inputFiles()}) <= TOTALS.max_parts
+    assert "Exchange hash" not in re.split("FileScan", physical_plan(current))[0]
+    assert rows(current.select(F.count("*"), F.max("n"))) == [(400_019, 21)]
+    wanted = spark.createDataFrame([(gone,), (raised,)], ["name"])
+    assert rows(store.read(TOTALS, matching=wanted)) == [(raised, 21)]
+    assert 0 < rows_scanned(store.read(TOTALS, matching=wanted)) < 50_000
