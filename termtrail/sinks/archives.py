@@ -13,7 +13,7 @@ import itertools
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from termtrail.session import core_count
 from termtrail.sources.archives import ENTRY_TYPE, INDEX_SUFFIX, read_indexed_documents
-from termtrail.sources.files import open_folder
+from termtrail.sources.file_systems import folder_opener, require_supported
 from termtrail.storage.folders import Location, published
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
@@ -37,16 +37,17 @@ def write_archives(docs: DataFrame, path: str, max_bytes: int = DEFAULT_FILE_BYT
 
     A data file holds at most ``max_bytes``, unless a single record is larger than that.
     """
-    spark = docs.sparkSession
+    spark, open_folder = docs.sparkSession, folder_opener(docs.sparkSession)
+    require_supported(str(Location(spark, path)))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     with published(spark, path) as draft, Location(spark, draft).work_path() as work:
-        pack = functools.partial(_pack_partition, folder=str(work), max_bytes=max_bytes)
+        pack = functools.partial(_pack_partition, open_folder, str(work), max_bytes)
         catalog = texts.mapInArrow(pack, f"{CATALOG_SCHEMA}, attempt string")
         catalog.write.parquet(f"{draft}/catalog")
 
         Location(spark, f"{draft}/archives").make_folder()
         files = spark.read.parquet(f"{draft}/catalog").select("attempt", "path").distinct()
-        adopt = functools.partial(_adopt_files, folder=draft, source=work.name)
+        adopt = functools.partial(_adopt_files, open_folder, draft, work.name)
         files.repartition(core_count(spark), "path").foreachPartition(adopt)
 
 
@@ -75,7 +76,7 @@ def _assign_files(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
 
 
 def _pack_partition(
-    batches: Iterable[pa.RecordBatch], folder: str, max_bytes: int
+    open_folder: Callable, folder: str, max_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, attempt = open_folder(folder), uuid.uuid4().hex
     part = f"part-{TaskContext.get().partitionId():05d}"
@@ -94,7 +95,7 @@ def _pack_partition(
         yield pa.record_batch(columns, names=["doc_id", "path", "record_no", "attempt"])
 
 
-def _adopt_files(files: Iterable[Row], folder: str, source: str) -> None:
+def _adopt_files(open_folder: Callable, folder: str, source: str, files: Iterable[Row]) -> None:
     """Move archives into place. A retried task finds some of them moved already."""
     system = open_folder(folder)
     for file in files:

@@ -48,7 +48,10 @@ def write_tsv(
 
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a written folder, with the ``file_no`` of the file that holds it."""
+    """Each ``line`` of a written folder, with the ``file_no`` of the file that holds it.
+
+    Spark takes a U+FEFF at the very start of a file for a byte-order mark and drops it.
+    """
     lines = spark.read.text(path, lineSep="\n")
     return lines.select(F.col("value").alias("line"), file_number().alias("file_no"))
 

@@ -59,13 +59,14 @@ def is_paired() -> Column:
     return F.col("data_bytes").isNotNull() & F.col("index_bytes").isNotNull()
 
 
-def list_archives(spark: SparkSession, path: str) -> DataFrame:
+def list_archives(spark: SparkSession, path: str, include_hidden: bool = False) -> DataFrame:
     """One row per archive under a file, folder or glob, as of this call.
 
     The columns are ``folder``, the data file's relative ``path``, ``data_bytes`` and
     ``index_bytes`` (null for a missing file) and ``ready_at``, when the later file landed.
     """
-    files = list_files(spark, path, companion=INDEX_SUFFIX).withColumn("index", is_index("path"))
+    files = list_files(spark, path, INDEX_SUFFIX, include_hidden)
+    files = files.withColumn("index", is_index("path"))
     return checkpoint(
         files.groupBy("folder", data_path("path").alias("path")).agg(
             F.max(F.when(~F.col("index"), F.col("size"))).alias("data_bytes"),
@@ -83,8 +84,11 @@ def read_record_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def audit_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Compare each index with the size of its data file, and name the worst problem found."""
-    archives = list_archives(spark, path)
+    """Compare each index with the size of its data file, and name the worst problem found.
+
+    Names that readers skip by default, those starting with ``.`` or ``_``, are audited too.
+    """
+    archives = list_archives(spark, path, include_hidden=True)
     sums = _splits(archives).groupBy("path").agg(F.sum("n_bytes").alias("n_bytes"))
     index_bytes, data_bytes = F.col("index_bytes"), F.col("data_bytes")
     measured = archives.join(sums, "path", "left").select(
@@ -110,13 +114,14 @@ def read_indexed_documents(
     path: str,
     bytes_per_split: int = DEFAULT_SPLIT_BYTES,
     skip_unindexed: bool = False,
+    include_hidden: bool = False,
 ) -> DataFrame:
     """The archives under a file, folder or glob as ``(path, record_no, text, error)``.
 
     A data file without an index fails the read unless ``skip_unindexed`` is set. See
-    ``read_archives`` for ``error`` and ``bytes_per_split``.
+    ``read_archives`` for ``error`` and ``bytes_per_split``, and ``list_files`` for hidden names.
     """
-    archives = list_archives(spark, path)
+    archives = list_archives(spark, path, include_hidden)
     if not skip_unindexed:
         unindexed = archives.where(F.col("index_bytes").isNull())
         count, example = unindexed.select(F.count("*"), F.min("path")).first()

@@ -9,7 +9,6 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from types import SimpleNamespace
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,34 +18,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termtrail.session import core_count
+from termtrail.sources.file_systems import folder_opener, require_supported
 from termtrail.storage.folders import Location
 
 # ``path`` is relative to ``folder``, and ``landed_at`` is the file's modification time.
 FILE_SCHEMA = "folder string, path string, size long, landed_at timestamp"
 
-# Hadoop's names for the file systems that Arrow knows under another one.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # As in Spark's own sources, a name that starts with a dot or an underscore is not data.
 HIDDEN_PATH = r"(^|/)[._]"
 
 FileReader = Callable[[fs.FileSystem, SimpleNamespace], Iterator[dict[str, Sequence]]]
 
 
-def open_folder(folder: str) -> fs.FileSystem:
-    """An Arrow file system rooted at ``folder``, which is spelled as ``Location`` spells it."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", folder).groups("")
-    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path or '/')}"
-    system, root = fs.FileSystem.from_uri(uri)
-    return fs.SubTreeFileSystem(root, system)
-
-
 def map_files(rows: DataFrame, read: FileReader, schema: str) -> DataFrame:
     """Call ``read(file system, row)`` on the executors for each row that names a ``folder``.
 
     ``read`` yields dictionaries of equally long columns. The columns of ``schema`` that it leaves
     out are copied from the row.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    spark, arrow_schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+    open_folder = folder_opener(spark)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system_of = functools.cache(open_folder)
@@ -59,7 +50,6 @@ def map_files(rows: DataFrame, read: FileReader, schema: str) -> DataFrame:
 
     # The optimizer would take the result to be as small as the rows that describe it, and might
     # broadcast a corpus. A union with an empty table of unknown size makes it wait for real sizes.
-    spark = rows.sparkSession
     unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
     return rows.mapInArrow(read_all, schema).union(unknown_size)
 
@@ -71,12 +61,16 @@ def base_folder(spark: SparkSession, pattern: str) -> str:
     return posixpath.dirname(fixed) if wildcards or location.is_file() else fixed
 
 
-def list_files(spark: SparkSession, pattern: str, companion: str | None = None) -> DataFrame:
+def list_files(
+    spark: SparkSession, pattern: str, companion: str | None = None, include_hidden: bool = False
+) -> DataFrame:
     """The files that a file, folder or glob names, empty ones included, as ``FILE_SCHEMA``.
 
     Folders are searched to any depth, their subfolders in parallel. With ``companion``, each
-    match ``X`` also brings in ``X + companion`` if that exists.
+    match ``X`` also brings in ``X + companion`` if that exists. Names that start with ``.`` or
+    ``_`` are left out unless ``include_hidden`` is set.
     """
+    require_supported(str(Location(spark, pattern)))
     matches = Location(spark, pattern).matches()
     if not matches:
         raise FileNotFoundError(f"nothing matches {pattern}")
@@ -88,7 +82,7 @@ def list_files(spark: SparkSession, pattern: str, companion: str | None = None)
     entries = spark.createDataFrame(pa.table({"path": sorted(paths)})).withColumns(
         {"folder": F.lit(folder), "size": F.lit(None).cast("long")}
     )
-    visible = ~F.col("path").rlike(HIDDEN_PATH)
+    visible = F.lit(include_hidden) | ~F.col("path").rlike(HIDDEN_PATH)
     children = map_files(entries, functools.partial(_expand, recursive=False), FILE_SCHEMA)
     spread = children.where(visible).repartition(core_count(spark), "path")
     found = map_files(spread, functools.partial(_expand, recursive=True), FILE_SCHEMA)

@@ -187,3 +187,13 @@ def test_a_task_that_dies_half_way_leaves_no_extra_records(spark, tmp_path):
         write_archives(unreliable, f"{tmp_path}/out", max_bytes=20_000)
     published = archives.read_indexed_documents(spark, f"{tmp_path}/out/archives")
     assert_rows(published.select("text"), docs.select("text"))
+
+
+def test_an_audit_hides_no_name_and_readers_can_follow_it(spark, tmp_path):
+    names = [".c.pack", "_b.pack", "_d/e.pack", "a.pack"]
+    for name in names:
+        write_archive(tmp_path / name, [name])
+    audit = archives.audit_archives(spark, str(tmp_path))
+    assert rows(audit.select("path", "status")) == [(name, "ok") for name in names]
+    docs = archives.read_indexed_documents(spark, str(tmp_path), include_hidden=True)
+    assert rows(docs.select("path", "text")) == [(name, name) for name in names]
