@@ -21,7 +21,7 @@ from termtrail.operators.ranking import first_per_group
 from termtrail.sinks.tsv import write_tsv
 from termtrail.sources.click_logs import read_click_log, read_log_lines
 from termtrail.sources.files import list_files
-from termtrail.storage.scratch import checkpoint, measured_checkpoint
+from termtrail.storage.scratch import checkpoint
 from termtrail.storage.store import Store, Table
 
 OUTPUT_SCHEMA = "host string, query string, clicks long"
@@ -67,16 +67,13 @@ def update_best_queries(
         .where(F.col("day") <= (through or datetime.now(UTC).date() - DAY))
         .join(counted, "path", "left_anti")
     )
-    new_files, (days,) = measured_checkpoint(due, F.collect_set("day"))
-    if not days:
+    new_files = checkpoint(due)
+    # Spark holds the names of the files that it scans in any case.
+    paths = new_files.select("path").toArrow()["path"].to_pylist()
+    if not paths:
         return
 
-    # The filter keeps other days' files closed. The join matters only if a day has stragglers.
-    lines = (
-        read_log_lines(spark, input_path)
-        .where(utc_day("landed_at").isin(days))
-        .join(broadcast_if_small(new_files), "path")
-    )
+    lines = read_log_lines(spark, input_path, paths).join(broadcast_if_small(new_files), "path")
     # A straggler cannot change the leader of a past day, so it counts from the latest one.
     day = F.greatest("day", counted.select(F.max("day")).scalar())
     clicks = complete_clicks(parse_clicks(lines.withColumn("day", day), on_malformed="drop"))

@@ -10,7 +10,7 @@ from termtrail.functions.times import utc_day
 from termtrail.operators.clicks import parse_clicks, with_host
 from termtrail.sources.click_logs import locate_malformed_lines, read_log_lines
 from termtrail.sources.files import list_files
-from termtrail.storage.scratch import measured_checkpoint
+from termtrail.storage.scratch import cached, measured_checkpoint
 from termtrail.storage.store import Store, Table
 
 FILES = Table("files", "path string, day date")
@@ -36,10 +36,10 @@ def load_click_logs(
     days = list(days or days_with_files)
     replaced = [loaded_day.isoformat() for loaded_day in days]
 
-    lines = read_log_lines(spark, input_path).where(day.isin(days))
-    clicks = with_host(parse_clicks(lines, on_malformed="drop"))
-    store.replace(CLICKS, clicks.withColumn("day", day), replaced)
-    store.replace(QUARANTINE, locate_malformed_lines(lines).withColumn("day", day), replaced)
+    with cached(read_log_lines(spark, input_path).where(day.isin(days))) as lines:
+        clicks = with_host(parse_clicks(lines, on_malformed="drop"))
+        store.replace(CLICKS, clicks.withColumn("day", day), replaced)
+        store.replace(QUARANTINE, locate_malformed_lines(lines).withColumn("day", day), replaced)
 
     is_loaded = F.col("day").isin(days)
     inventory = store.read(FILES).where(~is_loaded).unionByName(files.where(is_loaded))

@@ -5,29 +5,43 @@ file extension, ends lines at LF, CRLF or CR, and drops a leading byte-order mar
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtrail.operators.clicks import OnMalformed, parse_clicks
+from termtrail.session import core_count, default_settings
 from termtrail.sources.files import base_folder
 from termtrail.storage.scratch import checkpoint
 
 # The scheme and authority with which an absolute path begins.
 URI_START = r"^[^:]+:(?://[^/]*)?"
+# Hadoop's usual local file system looks for a checksum file beside each file, and cannot spell that
+# name if it holds a colon. Logs have no such files.
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every line under a file, folder or glob as ``value``, which may hold invalid UTF-8.
 
     ``path`` and ``landed_at`` describe the file as ``list_files`` does, and a filter on either
-    keeps the other files from being opened. ``split_start`` tells the pieces of a file apart.
+    keeps the other files from being opened. With ``only``, a list of such paths, the others are not
+    even listed. ``split_start`` tells the pieces of a file apart.
     """
-    lines = spark.read.options(
+    folder = base_folder(spark, path)
+    literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{name}") for name in only or ()]
+    reader = spark.read.options(
         recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
-    ).text(path)
+    )
+    listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
+    with default_settings(spark, listers):
+        lines = reader.options(**NO_LOCAL_CHECKSUMS).text(path if only is None else literal)
     return lines.select(
-        _relative_path(F.col("_metadata.file_path"), base_folder(spark, path)).alias("path"),
+        _relative_path(F.col("_metadata.file_path"), folder).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         "value",

@@ -79,3 +79,12 @@ def test_random_bytes_are_parsed_as_plain_python_parses_them(spark, tmp_path):
         locate_malformed_lines(read_log_lines(spark, str(tmp_path))).select("line_no", "line"),
         [(number, line) for number, line in lines if not brute_force.click_fields(line)],
     )
+
+
+def test_names_with_a_colon_or_a_wildcard(spark, tmp_path):
+    names = ["a[1]*.log", "day 1/front-10:00.log", "{b}\\%41.log"]
+    for name in [*names, "a1.log"]:
+        write_file(tmp_path / name, b"q\tu\n")
+    assert len(rows(read_click_log(spark, str(tmp_path)))) == 4
+    chosen = read_log_lines(spark, str(tmp_path), only=names)
+    assert rows(chosen.select("path")) == [(name,) for name in names]

@@ -178,3 +178,26 @@ def test_a_straggler_counts_once_and_does_not_rewrite_history(spark, source, tar
     store = Store(spark, target)
     assert rows(store.read(best_query.COUNTS)) == [("h", "a", 2), ("h", "b", 3)]
     assert rows(store.read(best_query.LEADERS)) == [("h", "b", 3, day(2))]
+
+
+def test_a_late_file_does_not_reopen_the_counted_files_of_its_day(spark, source, target):
+    write_file(source / "counted.log.gz", gzip.compress(log_of([("h", "a")])), at(0))
+    best_query.update_best_queries(spark, str(source), target)
+    write_file(source / "counted.log.gz", b"no longer gzip", at(0))
+    write_file(source / "late.log", log_of([("h", "a")] * 2), at(0))
+    best_query.update_best_queries(spark, str(source), target)
+    assert rows(Store(spark, target).read(best_query.COUNTS)) == [("h", "a", 3)]
+
+
+def test_a_load_reads_each_log_once(spark, source, target, monkeypatch):
+    write_file(source / "a.log.gz", gzip.compress(b"q\tu\nmalformed\n"), at(0))
+    replace = Store.replace
+
+    def replace_then_spoil(*arguments):
+        replace(*arguments)
+        write_file(source / "a.log.gz", b"no longer gzip", at(0))
+
+    monkeypatch.setattr(Store, "replace", replace_then_spoil)
+    click_log_load.load_click_logs(spark, str(source), target)
+    report = click_log_load.load_report(Store(spark, target))
+    assert rows(report) == [("a.log.gz", day(0), 1, 1, 2, 1)]
