@@ -6,6 +6,9 @@ in one global order by their *reach*, the number of owners. If two owners share
 each has at least ``n`` items from the rarest shared one upwards. Only such items need to propose
 pairs, which rules out every owner's most popular ones. This is prefix filtering, as in Xiao et
 al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). It misses no pair.
+
+A *crowded* item can still be the rarest that many owners have. They then meet under a finer key:
+hosts under the item and a second one, queries under the item and the weight that they give it.
 """
 
 from fractions import Fraction
@@ -14,22 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.operators.clicks import clicks_by
-from termtrail.operators.joins import Lanes, join_skewed
+from termtrail.operators.joins import Lanes, join_skewed, prepare_lookup
 from termtrail.operators.ranking import highest_score, top_k, with_running_totals
 from termtrail.storage.scratch import checkpoint
 
-# How many partners per item are scored first. This changes only the work, never the result.
+# These three change only the work, never the result: how many partners per item are scored first,
 SEED_PARTNERS = 64
+# how many grids of angles there are, each four times as fine as the one before,
+GRID_LEVELS = 8
+# and the most crowded items that a host may have and still list their pairs.
+MAX_PAIRED_ITEMS = 32
 # More than floating-point error and the rounding of scores can move a cosine.
-ROUNDING_MARGIN = 1e-7
+ROUNDING_MARGIN = 1e-8
 
 
 def similar_hosts(
-    links: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 5)
+    links: DataFrame,
+    min_shared: int = 3,
+    min_jaccard: Fraction = Fraction(1, 5),
+    crowded_reach: int = 30,
 ) -> DataFrame:
     """All pairs of hosts that share ``min_shared`` queries and ``min_jaccard`` of their union.
 
-    ``links`` is the output of ``count_links``.
+    ``links`` is the output of ``count_links``. Queries with more than ``crowded_reach`` hosts are
+    crowded; the setting changes only the work, never the result.
     """
 
     def suffices(shared: Column, sizes: Column) -> Column:
@@ -38,9 +49,12 @@ def similar_hosts(
 
     entries = _shared_entries(links, "host", "query", min_shared)
     room, size = F.col("room"), F.col("vector.size")
+    smaller = larger = entries
+    if min_shared >= 2:
+        smaller, larger = _paired_entries(entries, crowded_reach)
     # At best, the larger host is no larger than the smaller, and the smaller lies inside it.
-    smaller = entries.where(suffices(room, 2 * size))
-    larger = entries.where(suffices(room, size + room))
+    smaller = smaller.where(suffices(room, 2 * size))
+    larger = larger.where(suffices(room, size + room))
     sizes = F.col("a.size") + F.col("b.size")
     pairs = _meetings(smaller, larger).where(
         (F.col("a") < F.col("b")) & suffices(F.least("a_room", "b_room"), sizes)
@@ -58,6 +72,34 @@ def similar_hosts(
     )
 
 
+def _paired_entries(entries: DataFrame, crowded_reach: int) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join in which owners with few crowded items meet only on pairs of those.
+
+    If the rarest item that two owners share is crowded, so is the next. An owner with many crowded
+    items would have too many pairs, so it meets all others on single items.
+    """
+
+    def keyed(rows: DataFrame, detail: Column) -> DataFrame:
+        return rows.select(F.xxhash64("item", detail).alias("item"), "owner", "vector", "room")
+
+    is_crowded = F.col("reach") > crowded_reach
+    crowded, quiet = entries.where(is_crowded), entries.where(~is_crowded)
+    busy = crowded.where(F.col("room") == MAX_PAIRED_ITEMS + 1).select("owner", "size")
+    busy, join = prepare_lookup(busy, "owner", rows="size")
+    heavy, light = (join(crowded, busy, by="item", how=how) for how in ("semi", "anti"))
+    seconds = light.select("owner", "item", "room").toDF("owner", "second", "second_room")
+    subsets = (
+        light.join(seconds, "owner")
+        .where(F.col("second_room") < F.col("room"))
+        .withColumn("room", F.col("second_room") + 1)
+    )
+    both = keyed(subsets, F.col("second")).union(keyed(quiet, F.lit(0)))
+    return (
+        both.union(keyed(heavy, F.lit(1))).union(keyed(light, F.lit(2))),
+        both.union(keyed(crowded, F.lit(1))).union(keyed(heavy, F.lit(2))),
+    )
+
+
 def related_queries(
     clicks: DataFrame, k: int = 5, min_shared: int = 2, crowded_reach: int = 100
 ) -> DataFrame:
@@ -109,23 +151,45 @@ def _crowd_pairs(crowded: DataFrame, k: int, min_shared: int) -> DataFrame:
     return shared_out.select(F.col("vector").alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
+def _cell_width() -> Column:
+    return 2 / F.pow(F.lit(4), "level")
+
+
+def _in_cells(entries: DataFrame, spread: Column) -> DataFrame:
+    """Key entries by item and by each cell of their ``level`` within ``spread`` of their angle."""
+    first, last = (F.floor((F.col("angle") + sign * spread) / _cell_width()) for sign in (-1, 1))
+    cells = entries.withColumn("cell", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+    return cells.withColumn("item", F.struct("item", "level", "cell"))
+
+
 def _bounded_search(entries: DataFrame, searches: Column, k: int, min_shared: int) -> DataFrame:
-    """``_nearest`` for the owners that ``searches`` selects, without scoring hopeless pairs.
+    """``_nearest`` for the owners that ``searches`` selects, without meeting hopeless partners.
 
-    A few promising partners per item set a floor under an owner's ``k``-th best cosine. All the
-    others are then scored only if their ceiling reaches that floor. The ceiling counts the item at
-    which two owners meet, and assumes that they agree perfectly on their more popular ones.
+    A pair's *ceiling* counts the item at which the two meet, and assumes that they agree perfectly
+    on their more popular ones. Seen so, an entry is an arrow in a plane, and the ceiling is the
+    product of two ``radius`` and the cosine between two ``angle``. A few long arrows nearby set a
+    floor under an owner's ``k``-th best cosine. That leaves a narrow range of angles and radii in
+    which a better partner can lie, and the owner is joined only with the grid cells that cover it.
     """
-    offers = entries.where(F.col("room") >= min_shared)
-    searchers = offers.where(searches)
-    promise = [F.desc(F.col("squares") / F.pow("norm", 2)), F.xxhash64("owner")]
-    seeds = top_k(offers, ["item"], promise, SEED_PARTNERS)
+    rest = F.sqrt(F.greatest(F.col("squares") - F.pow("clicks", 2), F.lit(0)))
+    radius = F.least(F.sqrt("squares") / F.col("norm"), F.lit(1))
+    arrows = entries.where(F.col("room") >= min_shared).withColumns(
+        {"angle": F.atan2(rest, "clicks"), "radius": radius}
+    )
+    levels = arrows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS - 1))))
+    offers = _in_cells(levels.where(F.acos("radius") <= _cell_width()), F.lit(0))
+    seeds = top_k(offers, ["item"], [highest_score("radius"), F.xxhash64("owner")], SEED_PARTNERS)
+    seeds = seeds.where((F.col("level") == 0) | (F.col("rank") <= k))
+    nearby = _meetings(_in_cells(levels.where(searches), F.lit(0)), seeds)
     floors = (
-        _nearest(_meetings(searchers, seeds), entries, k, min_shared)
+        _nearest(nearby, entries, k, min_shared)
         .where(F.col("rank") == k)
         .select("a.owner", F.col("a.size").alias("rows"), F.col("cosine").alias("floor"))
     )
-    searchers = join_skewed(searchers, floors, "owner", rows="rows", deal_by="item", how="left")
+    spread = F.acos(F.least((F.zeroifnull("floor") - ROUNDING_MARGIN) / F.col("radius"), F.lit(1)))
+    level = F.least(F.floor(F.log(4.0, F.try_divide(F.lit(2), spread))), F.lit(GRID_LEVELS - 1))
+    searchers = join_skewed(arrows.where(searches), floors, "owner", "rows", "item", how="left")
+    searchers = _in_cells(searchers.withColumn("level", level.cast("int")), spread)
 
     a_rest, b_rest = (F.col(f"{side}_squares") - F.pow(f"{side}_clicks", 2) for side in "ab")
     best_dot = F.col("a_clicks").cast("double") * F.col("b_clicks") + F.sqrt(a_rest * b_rest)
@@ -166,7 +230,8 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
         names = {column: f"{side}_{column}" for column in entries.columns if column != "item"}
         return entries.withColumnsRenamed(names | {"vector": side})
 
-    work = left.groupBy("item").agg((F.count("*") * F.max("reach")).alias("pairs"))
+    sides = left.select("item", F.lit(1).alias("left")).union(right.select("item", F.lit(0)))
+    work = sides.groupBy("item").agg((F.sum("left") * F.sum(1 - F.col("left"))).alias("pairs"))
     return Lanes(work, "item", rows="pairs").join(named(right, "b"), named(left, "a"), by="b_owner")
 
 

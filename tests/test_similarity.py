@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from termtrail.operators import similarity, spelling
@@ -25,8 +26,25 @@ def random_clicks(seed: int) -> list[tuple[str, str]]:
     ]
 
 
-@pytest.mark.parametrize("min_shared, min_jaccard", [(3, Fraction(1, 5)), (1, Fraction(2, 3))])
-def test_similar_hosts(spark, as_if_large, min_shared, min_jaccard):
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """The number of rows that each join of entries forms, before any filter."""
+    counts, meet = [], similarity._meetings
+
+    def counted(left, right):
+        counts.append(meet(left, right).count())
+        return meet(left, right)
+
+    monkeypatch.setattr(similarity, "_meetings", counted)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "min_shared, min_jaccard, crowded_reach",
+    [(3, Fraction(1, 5), 30), (1, Fraction(2, 3), 30), (2, Fraction(1, 5), 8)],
+)
+def test_similar_hosts(spark, as_if_large, monkeypatch, min_shared, min_jaccard, crowded_reach):
+    monkeypatch.setattr(similarity, "MAX_PAIRED_ITEMS", 4)
     counts = Counter(random_clicks(min_shared))
     sets = {owner: set(items) for owner, items in brute_force.nested(counts).items()}
     expected = [
@@ -36,7 +54,7 @@ def test_similar_hosts(spark, as_if_large, min_shared, min_jaccard):
         and shared >= min_jaccard * len(sets[a] | sets[b])
     ]
     links = spark.createDataFrame([(*pair, 1) for pair in counts], ["host", "query", "clicks"])
-    assert_rows(similarity.similar_hosts(links, min_shared, min_jaccard), expected)
+    assert_rows(similarity.similar_hosts(links, min_shared, min_jaccard, crowded_reach), expected)
 
 
 @pytest.mark.parametrize("crowded_reach, min_shared", [(0, 2), (25, 2), (12, 3), (1000, 2)])
@@ -57,6 +75,34 @@ def test_related_queries(spark, monkeypatch, crowded_reach, min_shared):
     assert_rows(similarity.related_queries(table, 3, min_shared, crowded_reach), expected)
 
 
+def test_hosts_that_share_one_popular_query_do_not_meet(spark, meetings):
+    rng, holds = random.Random(0), np.zeros((5000, 200), np.float32)
+    for host in range(5000):
+        holds[host, rng.sample(range(200), 4)] = 1
+    shared = np.triu(holds @ holds.T, 1)
+    expected = [(f"{a:04d}", f"{b:04d}", int(shared[a, b])) for a, b in np.argwhere(shared >= 3)]
+    links = [(f"{host:04d}", str(query), 1) for host, query in np.argwhere(holds)]
+    found = similarity.similar_hosts(spark.createDataFrame(links, ["host", "query", "clicks"]))
+    assert_rows(found.drop("jaccard"), expected)
+    assert sum(meetings) < np.count_nonzero(shared) / 20
+
+
+def test_different_vectors_over_two_urls_meet_only_their_neighbours(spark, meetings):
+    totals = []
+    for size in (1000, 2000):
+        pairs = random.Random(size).sample(list(itertools.product(range(1, 70), repeat=2)), size)
+        counts = [(f"{n:04d}", str(url), pairs[n][url]) for n in range(size) for url in (0, 1)]
+        clicks = spark.createDataFrame(counts, ["query", "url", "n"]).selectExpr(
+            "query", "url", "explode(sequence(1, n))"
+        )
+        units = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+        best = np.argsort(-(units @ units.T - 2 * np.eye(size)).round(9), kind="stable")
+        expected = [(f"{n:04d}", r + 1, f"{best[n, r]:04d}") for n in range(size) for r in range(5)]
+        assert_rows(similarity.related_queries(clicks).select("query", "rank", "related"), expected)
+        totals.append(sum(meetings) - sum(totals))
+    assert totals[1] <= 2.5 * totals[0] and totals[1] < 2000**2 / 10
+
+
 def test_a_crowd_that_clicks_the_same_two_urls_is_not_paired_up(spark):
     clicks = spark.range(200_000).selectExpr(
         "string(100000 + id div 2) AS query", "string(id % 2) AS url"
