@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.functions.text import terms_of, word_pairs
+from termtrail.functions.text import term_set_of, terms_of, word_pairs
 from termtrail.functions.urls import host_of
 from termtrail.operators.joins import join_skewed, prepare_lookup
 from termtrail.operators.ranking import highest_score, top_k
-from termtrail.operators.terms import corpus_size, distinct_terms, document_frequency, term_counts
+from termtrail.operators.terms import corpus_size, distinct_terms, term_counts
 from termtrail.storage.scratch import checkpoint
 
 
 def tfidf_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
     """Each document's ``k`` best terms by ``tf * ln(N / doc_freq)``."""
-    counts = term_counts(docs.select("doc_id", "text"))
-    scored = join_skewed(
-        counts, document_frequency(docs), "term", rows="doc_freq", deal_by="doc_id"
-    ).withColumn("score", F.col("tf") * F.log(corpus_size(docs) / F.col("doc_freq")))
+    # Each text also gets the empty term, whose frequency is N.
+    terms = docs.select(F.explode(F.array_append(term_set_of("text"), "")).alias("term"))
+    frequencies, join = prepare_lookup(terms.groupBy("term").count(), "term", rows="count")
+    n = frequencies.where(F.col("term") == "").select("count").scalar()
+    counts = join(term_counts(docs.select("doc_id", "text")), frequencies, by="doc_id")
+    scored = counts.withColumn("score", F.col("tf") * F.log(n / F.col("count")))
     top = top_k(scored, ["doc_id"], [highest_score("score"), "term"], k)
     return top.select("doc_id", "rank", "term", "tf", "score")
 

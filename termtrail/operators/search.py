@@ -1,15 +1,19 @@
 """Posting lists, and the search of a corpus for a set of queries at once.
 
 ``docs`` has ``doc_id`` and ``text``; ``queries`` has ``query_id`` and ``query``. When the queries
-are few, their terms are broadcast and only the hits leave the tasks that scan the corpus.
+are few, each document is scored within its own row, and only counts or winners are shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections import defaultdict
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.numbers import quotient
-from termtrail.functions.text import term_set_of, terms_of, word_pairs
-from termtrail.operators.joins import broadcast_if_small, join_skewed
+from termtrail.functions.text import run_bounds, runs_of, term_set_of, terms_of, word_pairs
+from termtrail.operators.joins import broadcast_if_small
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import distinct_terms, term_counts
 from termtrail.session import shuffle_width
@@ -17,6 +21,8 @@ from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 # The most postings of one term that are ever held in one row.
 DOCS_PER_SHARD = 65_536
+# Queries with up to so many terms in all become a constant of the plan. More are joined instead.
+MAX_INLINE_TERMS = 2000
 
 
 def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
@@ -65,17 +71,69 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return distinct_terms(queries.select("query_id", "query"), "query")
 
 
+def _with_hits(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(doc_id, doc_length, hits)`` of each text, with a ``(term, tf)`` for every wanted term."""
+    few = [row.term for row in wanted.take(MAX_INLINE_TERMS + 1)]
+    found = F.col("terms")
+    if len(few) <= MAX_INLINE_TERMS:
+        found = F.filter(found, lambda term: term.isin(list(set(few))))
+    runs = runs_of("found", "bounds").cast("array<struct<term: string, start: int, end: int>>")
+    hits = F.transform(runs, lambda run: F.struct(run.term, (run.end - run.start).alias("tf")))
+    return (
+        docs.where(F.col("text").isNotNull())
+        .select("doc_id", terms_of("text").alias("terms"))
+        .select("doc_id", F.size("terms").alias("doc_length"), F.sort_array(found).alias("found"))
+        .withColumn("bounds", run_bounds("found"))
+        .select("doc_id", "doc_length", hits.alias("hits"))
+    )
+
+
+def _query_scores(
+    docs: DataFrame, wanted: DataFrame, weight: Callable[[Column], Column]
+) -> DataFrame:
+    """``(query_id, doc_id, score)``: the sum of ``factor * weight(tf)`` over their common terms.
+
+    ``docs`` comes from ``_with_hits``, and ``wanted`` has ``(query_id, term, factor)``.
+    """
+    few = wanted.take(MAX_INLINE_TERMS + 1)
+    if len(few) > MAX_INLINE_TERMS:
+        return (
+            docs.select("doc_id", "doc_length", F.inline("hits"))
+            .join(broadcast_if_small(wanted), "term")
+            .groupBy("query_id", "doc_id")
+            .agg(F.sum(F.col("factor") * weight(F.col("tf"))).alias("score"))
+        )
+    uses = defaultdict(list)
+    for row in few:
+        uses[row.term].append({"query_id": row.query_id, "factor": row.factor})
+    entry = wanted.select("query_id", "factor").schema.simpleString()
+    uses_of = F.from_json(F.lit(json.dumps(uses)), f"map<string, array<{entry}>>")
+
+    def shares(hit: Column) -> Column:
+        return F.transform(
+            uses_of[hit.term], lambda use: use.withField("factor", use.factor * weight(hit.tf))
+        )
+
+    own = F.slice("values", F.col("start") + 1, F.col("end") - F.col("start"))
+    score = F.aggregate(own, F.lit(0.0), lambda total, share: total + share)
+    return (
+        docs.select("doc_id", F.sort_array(F.flatten(F.transform("hits", shares))).alias("shares"))
+        .withColumns({"ids": F.col("shares.query_id"), "values": F.col("shares.factor")})
+        .withColumn("bounds", run_bounds("ids"))
+        .select("*", F.inline(runs_of("ids", "bounds")).alias("query_id", "start", "end"))
+        .select("query_id", "doc_id", score.alias("score"))
+    )
+
+
 def count_matching_documents(docs: DataFrame, queries: DataFrame) -> DataFrame:
     """Per query: its number of ``terms``, and the documents that hold all or any of them."""
     sizes = queries.select(
         "query_id", F.zeroifnull(F.array_size(term_set_of("query"))).cast("long").alias("terms")
     )
+    wanted = _query_terms(queries).withColumn("factor", F.lit(1.0))
     docs_by_overlap = (
-        distinct_terms(docs.select("doc_id", "text"))
-        .join(broadcast_if_small(_query_terms(queries)), "term")
-        .groupBy("query_id", "doc_id")
-        .agg(F.count("*").alias("found"))
-        .groupBy("query_id", "found")
+        _query_scores(_with_hits(docs, wanted), wanted, lambda tf: F.lit(1))
+        .groupBy("query_id", F.col("score").alias("found"))
         .agg(F.count("*").alias("docs"))
     )
     complete = F.when(F.col("found") == F.col("terms"), F.col("docs"))
@@ -122,30 +180,16 @@ def bm25_top_documents(
     ``k1`` sets how soon repeats of a term stop helping, and ``b`` how much length is punished.
     """
     wanted = _query_terms(queries)
-    # Each text also gets the empty term, whose rows tell the corpus's size in the same pass.
-    kept_terms = wanted.select(F.explode(F.array("term", F.lit(""))).alias("term"))
-    words = (
-        docs.select("doc_id", terms_of("text").alias("terms"))
-        .withColumn("doc_length", F.size("terms"))
-        .withColumn("term", F.explode(F.array_append("terms", "")))
-        .join(broadcast_if_small(kept_terms.distinct()), "term", "left_semi")
-    )
-    length = F.when(F.col("term") == "", F.col("doc_length"))
     hits, (n, mean_length) = measured_checkpoint(
-        words.groupBy("doc_id", "doc_length", "term").agg(F.count("*").alias("tf")),
-        F.count(length),
-        F.avg(length),
+        _with_hits(docs, wanted), F.count("*"), F.avg("doc_length")
     )
-    terms = wanted.join(hits.groupBy("term").agg(F.count("*").alias("doc_freq")), "term")
-
-    tf, doc_freq = F.col("tf"), F.col("doc_freq")
-    idf = F.log1p((n - doc_freq + 0.5) / (doc_freq + 0.5))
+    frequencies = hits.select(F.explode("hits.term").alias("term")).groupBy("term").count()
+    idf = F.log1p((n - F.col("count") + 0.5) / (F.col("count") + 0.5))
     damping = k1 * (1 - b + b * F.col("doc_length") / F.lit(mean_length))
-    scores = (
-        join_skewed(hits, terms, "term", rows="doc_freq", deal_by="doc_id")
-        .withColumn("score", idf * (k1 + 1) * tf / (tf + damping))
-        .groupBy("query_id", "doc_id")
-        .agg(F.sum("score").alias("score"))
+    scores = _query_scores(
+        hits,
+        wanted.join(frequencies, "term").withColumn("factor", idf),
+        lambda tf: (k1 + 1) * tf / (tf + damping),
     )
     top = top_k(scores, ["query_id"], [highest_score("score"), "doc_id"], k)
     return top.select("query_id", "rank", "doc_id", "score")

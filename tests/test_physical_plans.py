@@ -5,7 +5,7 @@ import re
 import pytest
 
 from termtrail.cli import REPORTS
-from termtrail.operators import terms, vocabulary
+from termtrail.operators import keywords, search, terms, vocabulary
 from termtrail.sources.archives import read_indexed_documents
 from termtrail.sources.tables import read_table
 from tests.support import physical_plan, write_archive
@@ -40,6 +40,17 @@ def test_best_query_reads_two_columns_and_trims_hosts_before_the_shuffle(spark,
     assert plan.count("regexp_extract") == 1
 
 
+@pytest.mark.parametrize("operator", [search.bm25_top_documents, search.count_matching_documents])
+def test_documents_are_scored_where_they_are_read(spark, sample_dir, operator):
+    tables = (read_table(spark, sample_dir, name) for name in ("web_docs", "tracked_queries"))
+    assert not re.search(r"Exchange \w+\(.*doc_id|Python|Arrow", physical_plan(operator(*tables)))
+
+
+def test_keywords_take_the_corpus_size_from_the_frequencies(spark, sample_dir):
+    plan = physical_plan(keywords.tfidf_keywords(read_table(spark, sample_dir, "web_docs")))
+    assert plan.count("FileScan") == 1
+
+
 def test_documents_read_from_archives_are_not_taken_to_be_small(spark, tmp_path):
     write_archive(tmp_path / "x", ["a"])
     docs = read_indexed_documents(spark, str(tmp_path))
