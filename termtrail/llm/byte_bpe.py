@@ -10,17 +10,18 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrail.llm.rows import body
@@ -30,11 +31,11 @@ from termtrail.storage.scratch import compact_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A vocabulary goes to every executor. It does not grow with the corpus; 200,000 tokens take 4 MB.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
-# A block ends with the document that brings it to this size, a document counting as 64 at least.
-BLOCK_CHARS = 32 * 1024 * 1024
-# About how many words are turned into ids at a time.
-BATCH_WORDS = 200_000
-# How many documents are decoded at a time.
+# A page ends with the document that brings it to this size, a document counting as 64 at least.
+PAGE_CHARS = 1024 * 1024
+# The pages of a block share their distinct words. A task works on one page at a time.
+BLOCK_PAGES = 32
+# How many rows ``decode`` works on at a time.
 DECODE_ROWS = 500
 
 
@@ -100,34 +101,45 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
 
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = _offsets(np.maximum(pc.utf8_length(batch["text"]), 64))[:-1]
+        firsts = np.unique(starts // PAGE_CHARS, return_index=True)[1].tolist()
+        yield from (batch[first:stop] for first, stop in pairwise([*firsts, len(batch)]))
+
+
+def _block(split: Callable, pages: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
+    """One row: distinct ``words``, and per page its ids, ``lengths`` in words and ``layout``."""
+    slot_of, doc_ids, lengths, layouts = defaultdict(count().__next__), [], [], []
+    for page in pages:
+        texts = page["text"].to_pylist()
+        slots = [np.fromiter(map(slot_of.__getitem__, split(text)), np.int32) for text in texts]
+        # Taking copies the ids, which would otherwise hold on to the texts of their batch.
+        own_ids = page["doc_id"].take(np.arange(len(page)))
+        doc_ids.append(pa.ListArray.from_arrays([0, len(page)], own_ids))
+        lengths.append(_pack([len(each) for each in slots]))
+        layouts.append(np.concatenate(slots))
+    if not layouts:
+        return None
+    words = pa.array(slot_of, pa.binary())
+    slot_of.clear()
+    # Common words get low slots, which makes the layouts compress to about their entropy. Words
+    # that are about equally common are sorted, so that they and their ids compress too.
+    uses = sum(np.bincount(layout, minlength=len(words)) for layout in layouts)
+    order = np.lexsort((pc.rank(words).to_numpy(), -(np.log2(uses) // 2)))
+    new_slot = order.argsort().astype(np.int32)
+    packed = pa.StructArray.from_arrays(
+        [pa.concat_arrays(doc_ids), lengths, [_pack(new_slot[layout]) for layout in layouts]],
+        ["doc_ids", "lengths", "layout"],
+    )
+    lists = (pa.ListArray.from_arrays([0, len(each)], each) for each in (words.take(order), packed))
+    return pa.record_batch(list(lists), ["words", "pages"])
+
+
 def _split_into_blocks(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: its documents, their ``lengths`` in words, ``layout`` and ``words``."""
-    split = regex.compile(pattern).findall
-    documents = (row for batch in batches for row in zip(*batch.columns))
-    while True:
-        slot_of, doc_ids, layouts, size = defaultdict(count().__next__), [], [], 0
-        for doc_id, text in documents:
-            text = text.as_py()
-            doc_ids.append(doc_id)
-            layouts.append(np.fromiter(map(slot_of.__getitem__, split(text)), np.int32))
-            size += max(len(text), 64)
-            if size >= BLOCK_CHARS:
-                break
-        if not doc_ids:
-            return
-        # Common words get low slots, which makes the layout compress to about its entropy. Words
-        # that are about equally common are sorted, so that they and their ids compress too.
-        layout, words = np.concatenate(layouts), pa.array(list(slot_of), pa.binary())
-        rarity = -(np.log2(np.bincount(layout)) // 2)
-        order = np.lexsort((pc.rank(words).to_numpy(), rarity))
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], pa.array(doc_ids)),
-                "lengths": [_pack([len(slots) for slots in layouts])],
-                "layout": [_pack(order.argsort().astype(np.int32)[layout])],
-                "words": pa.ListArray.from_arrays([0, len(words)], words.take(order)),
-            }
-        )
+    split, pages = regex.compile(pattern).findall, _pages(batches)
+    while block := _block(split, islice(pages, BLOCK_PAGES)):
+        yield block
 
 
 def _pack_encodings(words: pa.Table) -> pa.Table:
@@ -144,48 +156,37 @@ def _pack_encodings(words: pa.Table) -> pa.Table:
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each block into ``(doc_id, ids, id_bytes)``, a few documents at a time."""
-    blocks = (row for batch in batches for row in zip(*batch.columns))
-    for doc_ids, lengths, layout, encodings in blocks:
+    """Turn each page into ``(doc_id, ids, id_bytes)``, given the ``encodings`` of its block."""
+    for pages, encodings in (block for batch in batches for block in zip(*batch.columns)):
         none = [np.empty(0, np.int32)]
         slots = np.concatenate(none + [_unpack(part["steps"]).cumsum() for part in encodings])
         counts = np.concatenate(none + [_unpack(part["counts"]) for part in encodings])
         ids = np.concatenate(none + [_unpack(part["ids"], planes=1) for part in encodings])
         ids_of_slot = pa.ListArray.from_arrays(_offsets(counts), ids).take(slots.argsort())
-        layout, starts = _unpack(layout), _offsets(_unpack(lengths))
-        cuts = np.unique(starts[:-1] // BATCH_WORDS, return_index=True)[1].tolist()
-        for first, stop in pairwise([*cuts, len(doc_ids)]):
-            words = ids_of_slot.take(layout[starts[first] : starts[stop]])
-            bounds = words.offsets.to_numpy()[starts[first : stop + 1] - starts[first]]
+        for page in pages:
+            words = ids_of_slot.take(_unpack(page["layout"]))
+            bounds = words.offsets.to_numpy()[_offsets(_unpack(page["lengths"]))]
             tokens = words.values.to_numpy().astype("<u4")
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids.values[first:stop],
+                    "doc_id": page["doc_ids"].values,
                     "ids": pa.ListArray.from_arrays(bounds, words.values),
                     "id_bytes": [tokens[start:end].tobytes() for start, end in pairwise(bounds)],
                 }
             )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame:
-    """``(doc_id, ids, id_bytes)`` for each row, the last being the ids as little-endian uint32.
+def _id_type(docs: DataFrame) -> str:
+    return docs.select("doc_id").schema[0].dataType.simpleString()
 
-    There are no special tokens. A null or empty text has no ids, and invalid UTF-8 is read as
-    U+FFFD. Repeated rows and null ids each get their own result; other columns are left out.
 
-    Args:
-        docs: The documents.
-        vocabulary: The tokens to use.
-        waves: The distinct words are encoded in so many shares, one after another. That divides
-            the disk that their shuffles need at a time, and changes no result.
-    """
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
+def _encoded_blocks(docs: DataFrame, vocabulary: Vocabulary, waves: int) -> DataFrame:
+    """``(pages, encodings)`` of each block."""
+    page = f"struct<doc_ids: array<{_id_type(docs)}>, lengths: binary, layout: binary>"
+    split = partial(_split_into_blocks, vocabulary.pattern)
     blocks = compact_table(
-        docs.select("doc_id", F.make_valid_utf8(body()))
-        .mapInArrow(
-            partial(_split_into_blocks, vocabulary.pattern),
-            f"doc_ids array<{id_type}>, lengths binary, layout binary, words array<binary>",
-        )
+        docs.select("doc_id", F.make_valid_utf8(body()).alias("text"))
+        .mapInArrow(split, f"words array<binary>, pages array<{page}>")
         .withColumn("block", F.monotonically_increasing_id())
     )
     shared_ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
@@ -212,13 +213,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame
         .groupBy("block")
         .agg(F.collect_list(F.struct("steps", "counts", "ids")).alias("encodings"))
     )
-    return (
-        blocks.join(encodings, "block", "left")
-        .select("doc_ids", "lengths", "layout", F.coalesce("encodings", F.array()))
-        .mapInArrow(_lay_out, f"doc_id {id_type}, ids array<int>, id_bytes binary")
+    return blocks.join(encodings, "block", "left").select(
+        "pages", F.coalesce("encodings", F.array()).alias("encodings")
     )
 
 
+def encode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame:
+    """``(doc_id, ids, id_bytes)`` for each row, the last being the ids as little-endian uint32.
+
+    There are no special tokens. A null or empty text has no ids, and invalid UTF-8 is read as
+    U+FFFD. Repeated rows and null ids each get their own result; other columns are left out.
+
+    Args:
+        docs: The documents.
+        vocabulary: The tokens to use.
+        waves: The distinct words are encoded in so many shares, one after another. That divides
+            the disk that their shuffles need at a time, and changes no result.
+    """
+    schema = f"doc_id {_id_type(docs)}, ids array<int>, id_bytes binary"
+    return _encoded_blocks(docs, vocabulary, waves).mapInArrow(_lay_out, schema)
+
+
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    ids, tokens = pa.array(vocabulary.ranks.values(), pa.int32()), list(vocabulary.ranks)
+    return spark.sparkContext.broadcast(pa.table({"id": ids, "token": tokens}))
+
+
 def _join_tokens(ids: pa.ListArray, tokens: pa.Table) -> pa.Array:
     """Hash-join all ids of a batch with ``(id, token)`` and put each row's tokens together."""
     matches = tokens["token"].take(pc.index_in(ids.flatten(), tokens["id"])).combine_chunks()
@@ -234,15 +254,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     a row and nothing is shuffled. Null or empty ``ids`` give no bytes. A null or unknown id gives
     U+FFFD. Other columns pass through.
     """
-    table = {
-        "id": pa.array(vocabulary.ranks.values(), pa.int32()),
-        "token": pa.array(vocabulary.ranks, pa.binary()),
-    }
-    shared_tokens = encoded.sparkSession.sparkContext.broadcast(pa.table(table))
+    tokens = _token_table(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def bytes_of(ids: pa.Array) -> pa.Array:
         parts = (ids.slice(start, DECODE_ROWS) for start in range(0, len(ids), DECODE_ROWS))
-        return pa.concat_arrays([_join_tokens(part, shared_tokens.value) for part in parts])
+        return pa.concat_arrays([_join_tokens(part, tokens.value) for part in parts])
 
     return encoded.withColumn("decoded", bytes_of(F.col("ids").cast("array<int>"))).drop("ids")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, waves: int = 4) -> DataFrame:
+    """``decode`` of ``encode``, done by one Python worker per task instead of two."""
+    tokens = _token_table(docs.sparkSession, vocabulary)
+
+    def both(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in _lay_out(blocks):
+            decoded = _join_tokens(page["ids"], tokens.value)
+            yield page.drop_columns("ids").append_column("decoded", decoded)
+
+    schema = f"doc_id {_id_type(docs)}, id_bytes binary, decoded binary"
+    return _encoded_blocks(docs, vocabulary, waves).mapInArrow(both, schema)

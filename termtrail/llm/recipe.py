@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.llm.byte_bpe import Vocabulary, decode, encode
+from termtrail.llm.byte_bpe import Vocabulary, encode_and_decode
 from termtrail.llm.rows import body
 from termtrail.llm.words import without_white_space
 
@@ -29,9 +29,11 @@ def longest_first() -> list[Column]:
 
 
 def round_trip(docs: DataFrame, *more: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``, and ``more`` columns of ``encode``."""
-    vocabulary = Vocabulary.load(VOCABULARY_FILE)
-    summary = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("id_bytes", 256)}
-    encoded = encode(docs, vocabulary).withColumns(summary).select("doc_id", *summary, *more, "ids")
-    digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decode(encoded, vocabulary).select("doc_id", *summary, digest, *more)
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` and ``more`` of ``encode_and_decode``."""
+    return encode_and_decode(docs, Vocabulary.load(VOCABULARY_FILE)).select(
+        "doc_id",
+        (F.octet_length("id_bytes") / 4).cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
+    )
