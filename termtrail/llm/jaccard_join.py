@@ -192,10 +192,11 @@ def _overlaps(shared: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def _verify_tile(percent: int, tile: pa.Table) -> pa.Table:
     """``(node, other, links)`` per linked set: its root in the tile, and its linked documents."""
     blocks, sizes, copies = (tile[name].to_numpy() for name in ("block", "size", "copies"))
-    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     common = _overlaps(tile["shared"].combine_chunks(), left, right)
     linked = 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
-    rows, columns = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
+    rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     first, second = left[rows], right[columns]
     links = np.bincount(first, copies[second], len(tile))
     links += np.bincount(second, copies[first], len(tile))
