@@ -1,8 +1,8 @@
 """Joins that stay balanced under hot keys, and broadcasts that check their size."""
 
+import json
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +41,10 @@ class Lanes:
         most = LANES_PER_PARTITION * shuffle_width(spark)
         # Hashes keep the table at 16 bytes a row. A cold key that shares one just gets lanes too.
         lanes = {key_hash: min(wanted, most) for key_hash, wanted in heaviest}
-        table = pa.table({"_hash": list(lanes), "_lanes": list(lanes.values())})
+        entries = json.dumps([{"_hash": key_hash, "_lanes": lanes[key_hash]} for key_hash in lanes])
+        table = F.from_json(F.lit(entries), "array<struct<_hash: long, _lanes: long>>")
         self._key = key
-        self._hot = spark.createDataFrame(table) if lanes else None
+        self._hot = spark.range(1, numPartitions=1).select(F.inline(table)) if lanes else None
         self.columns = [key, "_lane"] if lanes else [key]
 
     def deal(self, many: DataFrame, by: str) -> DataFrame:
