@@ -8,7 +8,8 @@ each of its shingles instead. The boundary between the two is where their estima
 
 No pair of documents ever becomes a row. Similar sets are filed in *blocks* of bounded size, and the
 lists name blocks. The candidates of two blocks meet in one *tile*, which counts their links by a
-matrix product and returns only those counts and a spanning forest.
+matrix product and returns only those counts and a spanning forest. Sets that lie close around one
+typical member of a large group form a *core*, and are known to be linked without meeting at all.
 """
 
 from functools import partial
@@ -16,18 +17,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.graph.components import connected_labels, local_roots
 from termtrail.llm.rows import KEY, annotate, body, id_order, key_columns, per_row, select_by_key
 from termtrail.llm.words import window_hashes
 from termtrail.operators.joins import Lanes, join_skewed
+from termtrail.operators.ranking import first_per_group
 from termtrail.storage.scratch import Pin, compact_table, workspace
 
 # A block holds about so many shingles or so many sets, whichever limit it reaches first.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 1024
+# A family with more sets than this is searched for a core.
+CORE_FAMILY_SETS = 128
+NO_CORE = -1
+# Shared shingles keep so many bits of their hash, below a byte that tells how common they are.
+HASH_BITS = 56
 # A tile multiplies its matrices so many shingles at a time.
 TILE_COLUMNS = 2048
 # What it costs to list and shuffle a subset, in entries read from an inverted list.
@@ -74,27 +81,75 @@ def _shared_parts(sets: DataFrame, percent: int, pin: Pin) -> DataFrame:
     """
     postings = sets.select("row", "size", F.explode("shingles").alias("shingle"))
     holders = pin(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    commonness = F.shiftleft(F.floor(3 * F.log2("count")), HASH_BITS)
+    ranked = commonness + F.shiftrightunsigned("shingle", 64 - HASH_BITS)
+    digest = F.array(*(F.xxhash64(F.lit(seed), "size", "shared") for seed in (1, 2)))
     return (
         Lanes(holders, "shingle", "count")
         .join(postings, holders, by="row")
         .groupBy("row", "size")
-        .agg(rarest_first.alias("shared"))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
         .where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
-        .withColumn("digest", F.unhex(F.md5(F.struct("size", "shared").cast("string"))))
+        .withColumn("digest", digest)
     )
 
 
-def _with_blocks(classes: DataFrame) -> DataFrame:
-    """File sets by their smallest hash, which near copies mostly share, and cut up large files."""
-    load = F.greatest(F.size("shared") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    filed = classes.withColumn("family", F.array_min("shared"))
-    families = filed.groupBy("family").agg(
-        F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("n")
+def _suffices(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets link that have so many shingles in common and so many together."""
+    return (100 + percent) * common.cast("long") >= percent * sizes
+
+
+def _cores(classes: DataFrame, percent: int, cliques: bool) -> DataFrame:
+    """``(set, copies, core)`` for the sets that lie close to the pivot of a large family.
+
+    A family has the same smallest hash, and its pivot is the member with the least of its own. To
+    be in one component, sets only have to link with the pivot. With ``cliques`` they must lack so
+    little of it that any two of them link, which also settles their number of links.
+    """
+    families = classes.groupBy("family").count().where(F.col("count") > CORE_FAMILY_SETS)
+    typical = [F.col("size") - F.size("shared"), F.get("shared", 0).desc(), "set"]
+    pivots = first_per_group(
+        join_skewed(classes, families, "family", rows="count", deal_by="set"), ["family"], typical
+    )
+    pivot = F.struct("count", "set", "size", F.size("shared").alias("n_shared")).alias("pivot")
+    overlaps = join_skewed(
+        classes.select("set", "size", "copies", F.explode("shared").alias("shingle")),
+        pivots.select(pivot, "count", F.explode("shared").alias("shingle")),
+        "shingle",
+        rows="count",
+        deal_by="set",
+    )
+    common, size = F.col("count"), F.col("size")
+    if cliques:
+        close = _suffices(2 * common - F.col("pivot.n_shared"), 2 * size, percent)
+    else:
+        close = _suffices(common, size + F.col("pivot.size"), percent)
+    near = overlaps.groupBy("set", "size", "copies", "pivot").count().where(close)
+    largest = first_per_group(near, ["set"], [F.desc("pivot")])
+    return largest.select("set", "copies", F.col("pivot.set").alias("core"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """``(node, other, links)`` within the cores, as a tile would report them."""
+    totals = cores.groupBy("core").agg(F.min("set").alias("other"), F.sum("copies").alias("all"))
+    return join_skewed(cores, totals, "core", rows="all", deal_by="set").select(
+        F.col("set").alias("node"), "other", (F.col("all") - F.col("copies")).alias("links")
+    )
+
+
+def _with_blocks(classes: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add ``core`` and ``block``. A large family or core is cut up, so that many tasks share it."""
+    filed = (
+        classes.join(cores.drop("copies"), "set", "left")
+        .withColumn("family", F.coalesce("core", "family"))
+        .fillna({"core": NO_CORE})
     )
+    load = F.greatest(F.size("shared") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
+    parts = F.greatest(F.ceil(F.sum(load)), F.floor(F.sqrt(F.count("*")) / 3))
+    families = filed.groupBy("family").agg(parts.alias("parts"), F.count("*").alias("n"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    joined = join_skewed(filed, families, "family", rows="n", deal_by="digest")
-    return joined.select(*classes.columns, block.alias("block"))
+    joined = join_skewed(filed, families, "family", rows="n", deal_by="set")
+    return joined.select("set", "size", "copies", "shared", "core", block.alias("block"))
 
 
 def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
@@ -102,7 +157,7 @@ def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
     needed = F.floor((percent * F.col("size") + 99) / 100)
     prefix = F.slice("shared", 1, (F.size("shared") - needed + 2).cast("int"))
     return classes.select(
-        "set", "block", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix")
+        "set", "core", "block", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix")
     ).withColumn("length", F.size("prefix").cast("long"))
 
 
@@ -148,19 +203,28 @@ def _candidates(prefixes: DataFrame, percent: int, boundary: int, pin: Pin) -> D
     postings = (
         entries.withColumns({"scans": ~small, "common": F.lit(1)})
         .unionByName(subsets.drop("earlier").withColumn("common", F.lit(2)))
-        .select("set", "block", "size", "shingle", "scans", "common", _reach(percent))
+        .select("set", "core", "block", "size", "shingle", "scans", "common", _reach(percent))
     )
+    # Each core gets a copy of a list that leaves out its own blocks.
+    one = Window.partitionBy("shingle")
     lists = pin(
-        postings.groupBy("shingle", F.col("block").alias("other")).agg(
+        postings.groupBy("shingle", "core", F.col("block").alias("other"))
+        .agg(
             F.count("*").alias("sets"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
             F.bool_or("scans").alias("any_scans"),
         )
+        .withColumns({"readers": F.collect_set("core").over(one), "all": F.sum("sets").over(one)})
+        .withColumn("reader", F.explode("readers"))
+        .where((F.col("reader") != F.col("core")) | (F.col("core") == NO_CORE))
+        .withColumn("list", F.xxhash64("shingle", "reader"))
+        .drop("shingle", "core", "readers", "reader")
     )
-    lengths = lists.groupBy("shingle").agg((F.sum("sets") * F.count("*")).alias("meetings"))
+    postings = postings.withColumn("list", F.xxhash64("shingle", "core"))
+    lengths = lists.groupBy("list").agg(F.sum("all").alias("meetings"))
     return (
-        Lanes(lengths, "shingle", "meetings")
+        Lanes(lengths, "list", "meetings")
         .join(postings, lists, by="set")
         .where((F.col("block") != F.col("other")) | (F.col("sets") > 1))
         .where(F.col("scans") | F.col("any_scans"))
@@ -215,7 +279,7 @@ def _links(classes: DataFrame, percent: int, boundary: int | None, pin: Pin) ->
 
     return (
         _candidates(prefixes, percent, boundary, pin)
-        .join(classes.select("set", "block", "size", "copies", "shared").hint("merge"), "set")
+        .join(classes.hint("merge"), "set")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("low", "high")
         .applyInArrow(verify, "node long, other long, links long")
@@ -225,8 +289,7 @@ def _links(classes: DataFrame, percent: int, boundary: int | None, pin: Pin) ->
 def _linked_classes(classes: DataFrame, links: DataFrame, percent: int, pin: Pin) -> DataFrame:
     """``(digest, copies, n_links, first)`` of the classes whose documents have any link."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    common = F.size("shared").cast("long")
-    alike = 100 * common >= percent * (2 * F.col("size") - common)
+    alike = _suffices(F.size("shared"), 2 * F.col("size"), percent)
     among_themselves = F.when(alike, F.col("copies") - 1).otherwise(0).alias("own")
     linked = pin(
         classes.select(F.col("set").alias("node"), "digest", "copies", "first", among_themselves)
@@ -241,8 +304,13 @@ def _linked_classes(classes: DataFrame, links: DataFrame, percent: int, pin: Pin
     return named.select("digest", "copies", "n_links", "first")
 
 
-def _components(docs: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
-    """``(doc_id, text_key, size, n_links, first)``; the last is the component's smallest key."""
+def _components(
+    docs: DataFrame, width: int, percent: int, boundary: int | None, count_links: bool
+) -> DataFrame:
+    """``(doc_id, text_key, size, n_links, first)``; the last is the component's smallest key.
+
+    Without ``count_links``, ``n_links`` only tells whether there is any.
+    """
     if not 50 < percent <= 100 or width < 1:
         raise ValueError("percent must be above 50 and at most 100, and width must be positive")
     docs = docs.select("doc_id", "text")
@@ -260,9 +328,12 @@ def _components(docs: DataFrame, width: int, percent: int, boundary: int | None)
         classes = pin(
             hopeful.groupBy("digest", "size", "shared")
             .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
+            .withColumn("family", F.array_min(F.transform("shared", lambda s: s % 2**HASH_BITS)))
             .withColumn("set", F.monotonically_increasing_id())
         )
-        links = pin(_links(_with_blocks(classes), percent, boundary, pin))
+        cores = pin(_cores(classes, percent, cliques=count_links))
+        filed = pin(_with_blocks(classes, cores))
+        links = pin(_links(filed, percent, boundary, pin).union(_core_links(cores)))
         linked = _linked_classes(classes, links, percent, pin)
         found = join_skewed(hopeful, linked, "digest", rows="copies", deal_by="row", how="left")
         return compact_table(
@@ -281,11 +352,11 @@ def mark_near_duplicates(
 
     A document's set is its distinct windows of ``width`` words, with A-Z in lower case. A shorter
     text is one shingle. A null or wordless text has none and links with nothing. Repeated rows
-    link with each other, and null ids link like any others. Shingles are compared by 64-bit hashes.
+    link with each other, and null ids link like any others. Shingles are compared by their hashes.
 
-    Copies, and documents that differ only in shingles of their own, count as one set, so their cost
-    is linear. Other members of a large group of near copies are compared tile by tile across the
-    cluster, since each link is counted.
+    Copies, documents that differ only in shingles of their own, and tight groups of near copies
+    cost linear work. The looser members of a large group are compared tile by tile across the
+    cluster, since each of their links is counted.
 
     Args:
         docs: The documents.
@@ -296,7 +367,7 @@ def mark_near_duplicates(
     """
     return annotate(
         docs,
-        _components(docs, width, percent, boundary),
+        _components(docs, width, percent, boundary, count_links=True),
         lambda fact: {
             "n_shingles": fact["size"],
             "component_id": fact["first"]["doc_id"],
@@ -306,7 +377,10 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row, unchanged, of each component of ``mark_near_duplicates``: the smallest id's."""
-    found = _components(docs, width, percent, None)
+    """One row, unchanged, of each component of ``mark_near_duplicates``: the smallest id's.
+
+    No links are counted, so all that link with the pivot of a large group cost linear work.
+    """
+    found = _components(docs, width, percent, None, count_links=False)
     firsts = found.where(F.col("first") == F.struct(*id_order(), "text_key"))
     return select_by_key(docs, firsts, "semi", once=True)

@@ -49,11 +49,26 @@ def test_equals_brute_force_at_any_boundary(spark, monkeypatch, request, width,
         request.getfixturevalue("as_if_large")
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
     monkeypatch.setattr(jaccard_join, "TILE_COLUMNS", 16)
+    monkeypatch.setattr(jaccard_join, "CORE_FAMILY_SETS", 1000 if boundary == 0 else 2)
     docs = odd_rows() + list(enumerate(tangled_texts(boundary or 1), 100))
     marked = mark_near_duplicates(table(spark, docs), width, percent, boundary)
     assert_rows(marked.drop("text", "lang", "source"), brute_force(docs, width, percent))
 
 
+def test_one_row_of_each_component_stays(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CORE_FAMILY_SETS", 2)
+    docs = list(enumerate(tangled_texts(7)))
+    expected = [(doc_id,) for doc_id, _, first, _ in brute_force(docs, 5, 80) if doc_id == first]
+    assert_rows(drop_near_duplicates(table(spark, docs)).select("doc_id"), expected)
+
+
+def test_a_tight_group_of_near_copies_needs_no_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verify_tile", None)
+    docs = [(n, edited(prose(1, 400), n, 2)) for n in range(2000)]
+    marked = mark_near_duplicates(table(spark, docs))
+    assert rows(marked.groupBy("component_id", "n_links").count()) == [(0, 1999, 2000)]
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_a_chain_stays(spark):
     words = "a b c d e f g h i j".split()
     docs = [(20 - length, " ".join(words[:length])) for length in (7, 8, 9, 10, 10)]
