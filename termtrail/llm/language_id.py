@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from termtrail.llm.rows import body, per_row, unused_name
 from termtrail.operators.joins import broadcast_if_small
-from termtrail.operators.ranking import top_k
 from termtrail.storage.scratch import workspace
 
 FEATURE_BITS = 16
@@ -88,7 +87,7 @@ class LanguageModel:
 
 def _cluster(idf: np.ndarray, clusters: int, examples: pa.Table) -> pa.Table:
     """Spherical k-means over the examples of one language."""
-    examples = examples.sort_by("lot")
+    examples = examples.sort_by("hash")
     owner = pc.list_parent_indices(examples["features"].combine_chunks()).to_numpy()
     features = pc.list_flatten(examples["features"]).to_numpy()
     values = pc.list_flatten(examples["counts"]).to_numpy() * idf[features]
@@ -111,28 +110,27 @@ def _cluster(idf: np.ndarray, clusters: int, examples: pa.Table) -> pa.Table:
 
 
 def train_language_model(
-    labelled: DataFrame, examples_per_language: int = 1000, centroids_per_language: int = 3
+    labelled: DataFrame, examples_per_language: int = 2000, centroids_per_language: int = 3
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of labelled rows.
 
-    Of each language, the ``examples_per_language`` distinct texts with the smallest hashes are
-    used, whole. So the model depends neither on ids nor on row order, and copies count once. Rows
-    without a label or without a letter are ignored. With no example left, the model knows no
-    language and answers ``und``.
+    The texts of each language are dealt into ``examples_per_language`` lots by their hash, and of
+    each lot the one with the smallest hash is used, whole. So the model depends neither on ids nor
+    on row order, and copies count once. Rows without a label or without a letter are ignored. With
+    no example left, the model knows no language and answers ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
+        F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash")
     )
-    drawn = top_k(rows.select("lang", "lot").distinct(), ["lang"], ["lot"], examples_per_language)
-    cutoffs = broadcast_if_small(drawn.groupBy("lang").agg(F.max("lot").alias("cutoff")))
+    lots = rows.groupBy("lang", F.pmod("hash", examples_per_language))
+    drawn = broadcast_if_small(lots.agg(F.min("hash").alias("hash")).select("lang", "hash"))
     counted = per_row(_count_ngrams, "features array<long>, counts array<long>", _letters())
     with workspace(labelled.sparkSession) as pin:
         examples = pin(
-            rows.join(cutoffs, "lang")
-            .where(F.col("lot") <= F.col("cutoff"))
-            .dropDuplicates(["lang", "lot"])
-            .select("lang", "lot", counted.alias("ngrams"))
-            .select("lang", "lot", "ngrams.*")
+            rows.join(drawn, ["lang", "hash"], "semi")
+            .dropDuplicates(["lang", "hash"])
+            .select("lang", "hash", counted.alias("ngrams"))
+            .select("lang", "hash", "ngrams.*")
         )
         holders = examples.select(F.explode("features")).groupBy("col").count().toArrow()
         frequency = np.zeros(FEATURES)

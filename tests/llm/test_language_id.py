@@ -37,12 +37,12 @@ def test_distant_texts_are_rejected_but_short_ones_are_not(spark, model):
 def test_the_model_depends_only_on_the_distinct_sampled_texts(spark):
     renamed = [(-doc_id, text, lang) for doc_id, text, lang in reversed(EXAMPLES * 2)]
     first, second = (
-        train_language_model(table(spark, docs), examples_per_language=10)
+        train_language_model(table(spark, docs), examples_per_language=5)
         for docs in (EXAMPLES, renamed + [(1, "unlabelled", None), (2, "123", "zz")])
     )
     assert first.languages == second.languages
     assert np.array_equal(first.centroids, second.centroids)
-    assert first.idf.max() == pytest.approx(np.log(1 + 20) + 1)
+    assert first.idf.max() == pytest.approx(np.log(1 + 10) + 1)
 
 
 def test_odd_rows_and_a_model_without_examples(spark):
