@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse
-from termtrail.llm.rows import per_row
+from termtrail.llm.in_python import per_row
 
 # Cells are padded up to this place in a line. A wider one overflows; nothing is cut off.
 MAX_ALIGNED_WIDTH = 400

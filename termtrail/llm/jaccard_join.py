@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.graph.components import connected_labels, local_roots
-from termtrail.llm.rows import KEY, annotate, body, id_order, key_columns, per_row, select_by_key
-from termtrail.llm.words import window_hashes
+from termtrail.llm.in_python import per_row, window_hashes
+from termtrail.llm.rows import KEY, annotate, body, id_order, key_columns, select_by_key
 from termtrail.operators.joins import Lanes, join_skewed
 from termtrail.operators.ranking import first_per_group
 from termtrail.storage.scratch import Pin, compact_table, workspace

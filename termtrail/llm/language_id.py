@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.llm.rows import body, per_row, unused_name
+from termtrail.llm.in_python import per_row
+from termtrail.llm.rows import body, unused_name
 from termtrail.operators.joins import broadcast_if_small
 from termtrail.storage.scratch import workspace
 

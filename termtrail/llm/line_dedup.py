@@ -13,8 +13,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtrail.llm.in_python import per_row
 from termtrail.llm.lines import keep_bitmap, kept_lines
-from termtrail.llm.rows import KEY, annotate, body, key_columns, per_row
+from termtrail.llm.rows import KEY, annotate, body, key_columns
 from termtrail.storage.scratch import compact_table, workspace
 
 

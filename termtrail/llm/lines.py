@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termtrail.llm.rows import per_row
+from termtrail.llm.in_python import per_row
 
 
 def _pack(n_lines: int, dropped: list[int]) -> bytes:

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.text import lower_case
+from termtrail.llm.in_python import per_row, window_hashes
 from termtrail.llm.lines import keep_bitmap, kept_lines
-from termtrail.llm.rows import KEY, annotate, body, key_columns, per_row, unused_name
-from termtrail.llm.words import window_hashes, without_white_space, word_count
+from termtrail.llm.rows import KEY, annotate, body, key_columns, unused_name
+from termtrail.llm.words import without_white_space, word_count
 from termtrail.operators.joins import join_skewed
 from termtrail.storage.scratch import compact_table, workspace
 

@@ -1,13 +1,10 @@
-"""How findings about a document get back to its row, and how Python is applied to texts."""
+"""How findings about a document get back to its row."""
 
 import uuid
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 # Ids may be null or repeated, so a hash of the text tells apart the rows that share one.
 KEY = ("doc_id", "text_key")
@@ -55,16 +52,3 @@ def select_by_key(docs: DataFrame, keys: DataFrame, how: str, once: bool = False
     keyed = docs.withColumn(key, F.struct(*key_columns()))
     chosen = keyed.join(keys.select(F.struct(*KEY).alias(key)), key, how)
     return (chosen.dropDuplicates([key]) if once else chosen).drop(key)
-
-
-def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
-    """``function`` of each row's values, which reach Python and return in Arrow batches."""
-    kind = DataType.fromDDL(returns)
-    arrow_kind = to_arrow_type(kind)
-
-    def apply(*arrays: pa.Array) -> pa.Array:
-        results = [function(*(value.as_py() for value in row)) for row in zip(*arrays)]
-        return pa.array(results, arrow_kind)
-
-    # The mark keeps the optimizer from calling the function again for a filter on its result.
-    return F.arrow_udf(apply, kind).asNondeterministic()(*columns)

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtrail.llm.rows import KEY, annotate, body, key_columns, per_row, unused_name
-from termtrail.llm.words import MULTIPLIER
+from termtrail.llm.in_python import MULTIPLIER, per_row
+from termtrail.llm.rows import KEY, annotate, body, key_columns, unused_name
 from termtrail.operators.joins import prepare_lookup
 from termtrail.storage.scratch import Pin, compact_table, workspace
 

@@ -1,14 +1,10 @@
-"""Words, which here are runs of anything but ASCII white space, and windows of them."""
+"""Words, which here are runs of anything but ASCII white space."""
 
-import numpy as np
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-# 2^64 divided by the golden ratio: an odd multiplier that spreads every bit upwards.
-MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def word_count(text: Column | str) -> Column:
@@ -21,14 +17,3 @@ def without_white_space(text: Column) -> Column:
     for character in WHITE_SPACE:
         text = F.replace(text, F.lit(character))
     return text
-
-
-def window_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive words, in order."""
-    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
-    for place in range(width):
-        hashes += of_word[place : place + len(hashes)]
-        hashes *= MULTIPLIER
-        hashes ^= hashes >> 32
-    return hashes.view(np.int64)

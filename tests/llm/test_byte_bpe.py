@@ -40,11 +40,11 @@ def test_ids_equal_tiktoken_and_decode_again(spark, vocabulary, monkeypatch, pag
     monkeypatch.setattr(byte_bpe, "BLOCK_PAGES", 2)
     spacing = "I'll  it's IT'S\x1c \x1f\x85 \u200b\u3000 x \n\n  12½ Ⅷ <|endoftext|>   "
     docs = odd_rows() + [(20, spacing), (21, "ab" * 50_000), (22, "".join(map(chr, range(0x530))))]
-    reference = encoder(vocabulary, vocabulary.pattern)
+    library = encoder(vocabulary, vocabulary.pattern)
     expected = [
         (row[0], struct.pack(f"<{len(ids)}I", *ids), ids, (row[1] or "").encode())
         for row in docs
-        for ids in [reference.encode_ordinary(row[1] or "")]
+        for ids in [library.encode_ordinary(row[1] or "")]
     ]
     encoded = encode(table(spark, docs), vocabulary, waves).withColumn("tokens", F.col("ids"))
     assert_rows(decode(encoded, vocabulary), expected)
