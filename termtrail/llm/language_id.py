@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +50,11 @@ def _count_ngrams(letters: str) -> tuple[np.ndarray, np.ndarray]:
             hashes = ((hashes ^ (hashes >> 15))[:-1] + piece[length:]) * _MULTIPLIER
             ngrams.append(hashes[:SLICE_CHARS])
         parts.append(np.unique(np.concatenate(ngrams) >> 32 - FEATURE_BITS, return_counts=True))
-    if len(parts) == 1:
-        return parts[0][0].astype(np.int64), parts[0][1]
-    totals = sum(np.bincount(*part, minlength=FEATURES) for part in parts).astype(np.int64)
-    return np.flatnonzero(totals), totals[totals > 0]
+    features, counts = parts[0]
+    if len(parts) > 1:
+        totals = sum(np.bincount(*part, minlength=FEATURES) for part in parts)
+        features, counts = np.flatnonzero(totals), totals[totals > 0]
+    return features.astype(np.int32), counts.astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -88,20 +88,20 @@ class LanguageModel:
 
 def _cluster(idf: np.ndarray, clusters: int, examples: pa.Table) -> pa.Table:
     """Spherical k-means over the examples of one language."""
-    examples = examples.sort_by("hash")
-    owner = pc.list_parent_indices(examples["features"].combine_chunks()).to_numpy()
-    features = pc.list_flatten(examples["features"]).to_numpy()
-    values = pc.list_flatten(examples["counts"]).to_numpy() * idf[features]
-    values /= np.sqrt(np.bincount(owner, values**2))[owner]
-    assigned = np.arange(len(examples)) % clusters
+    vectors = []
+    for row in examples["hash"].to_numpy().argsort():
+        features, counts = (examples[key][row].values.to_numpy() for key in ("features", "counts"))
+        values = counts * idf[features]
+        vectors.append((features, (values / np.linalg.norm(values)).astype(np.float32)))
+    assigned = np.arange(len(vectors)) % clusters
     for _ in range(CLUSTERING_PASSES):
-        sums = np.bincount(assigned[owner] * FEATURES + features, values, clusters * FEATURES)
+        sums = np.zeros((clusters, FEATURES))
+        for cluster, (features, values) in zip(assigned, vectors):
+            sums[cluster][features] += values
         members = np.bincount(assigned, minlength=clusters)
-        enough = min(MIN_CLUSTER_SHARE * len(examples), members.max())
-        centroids = sums.reshape(clusters, FEATURES)[members >= enough]
+        centroids = sums[members >= min(MIN_CLUSTER_SHARE * len(vectors), members.max())]
         centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-        cosines = [np.bincount(owner, values * centroid[features]) for centroid in centroids]
-        assigned = np.argmax(cosines, axis=0)
+        assigned = [(centroids.take(features, 1) @ values).argmax() for features, values in vectors]
     return pa.table(
         {
             "lang": examples["lang"][: len(centroids)],
@@ -125,7 +125,7 @@ def train_language_model(
     )
     lots = rows.groupBy("lang", F.pmod("hash", examples_per_language))
     drawn = broadcast_if_small(lots.agg(F.min("hash").alias("hash")).select("lang", "hash"))
-    counted = per_row(_count_ngrams, "features array<long>, counts array<long>", _letters())
+    counted = per_row(_count_ngrams, "features array<int>, counts array<int>", _letters())
     with workspace(labelled.sparkSession) as pin:
         examples = pin(
             rows.join(drawn, ["lang", "hash"], "semi")
