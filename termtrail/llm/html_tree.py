@@ -18,6 +18,8 @@ BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr", "table"}
+# The end of one of these does not end the blocks that were opened inside it.
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 
 # An end tag, written or implied, does not reach out of these.
 _TABLE_SCOPE = frozenset({"table", "template"})
@@ -60,17 +62,17 @@ class _OpenElements:
     def __init__(self):
         self.path = [Element("body")]
 
-    def _end_within(self, tags, scope, outermost: bool = False) -> bool:
-        found = None
+    def _end_within(self, tags, scope, outermost: bool = False) -> list[Element]:
+        """End the nearest or outermost open element of these tags; return all that this closes."""
+        found = len(self.path)
         for depth in range(len(self.path) - 1, 0, -1):
             tag = self.path[depth].tag
             if tag in tags:
                 found = depth
-            if tag in scope or (found and not outermost):
+            if tag in scope or (tag in tags and not outermost):
                 break
-        if found:
-            del self.path[found:]
-        return bool(found)
+        self.path, closed = self.path[:found], self.path[found:]
+        return closed
 
     def start(self, tag: str, attributes: dict[str, str]) -> Element:
         if tag in BLOCKS:
@@ -92,9 +94,12 @@ class _OpenElements:
             self._end_within({tag}, _TABLE_SCOPE)
         elif tag in HEADINGS:
             self._end_within(HEADINGS, _SCOPE)
-        elif not self._end_within({tag}, _LIST_SCOPE if tag == "li" else _SCOPE):
-            if tag in ("p", "br"):
+        else:
+            closed = self._end_within({tag}, _LIST_SCOPE if tag == "li" else _SCOPE)
+            if tag in ("p", "br") and not closed:
                 self.path[-1].children.append(Element(tag))
+            elif tag in _FORMATTING:
+                self.path += [element for element in closed if element.tag in BLOCKS]
 
     def add_text(self, text: str) -> None:
         if text:

@@ -118,7 +118,8 @@ def train_language_model(
     The texts of each language are dealt into ``examples_per_language`` lots by their hash, and of
     each lot the one with the smallest hash is used, whole. So the model depends neither on ids nor
     on row order, and copies count once. Rows without a label or without a letter are ignored. With
-    no example left, the model knows no language and answers ``und``.
+    no example left, the model knows no language and answers ``und``. Its size follows the number of
+    languages, not that of rows.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("hash")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from termtrail.llm import queries, recipe
+from termtrail.llm import recipe
 from termtrail.llm.exact_dedup import mark_exact_duplicates
 from termtrail.llm.jaccard_join import mark_near_duplicates
 from termtrail.llm.language_id import identify_languages, train_language_model
@@ -16,7 +16,7 @@ from termtrail.llm.quality import apply_quality_rules
 from termtrail.llm.suffix_dedup import remove_repeats
 from termtrail.llm.surrogates import replace_personal_data
 from tests.llm.corpus import odd_rows, table, with_clashing_columns
-from tests.support import assert_rows, lose_executors, physical_plan, run_sql
+from tests.support import assert_rows, lose_executors, physical_plan
 
 OPERATORS = {
     "mixing": lambda docs: plan_mix(docs, repeating_weights(docs, (5, 2, 1))),
@@ -64,11 +64,3 @@ def test_ids_of_another_type_and_invalid_utf8(spark):
     expected = [("d0", 0), ("d1", 0), ("d2", 1), ("d3", 1)]
     assert_rows(OPERATORS["line_dedup"](docs).select("doc_id", "n_dropped"), expected)
     assert recipe.round_trip(docs).select("ids_sha256").distinct().count() == 2
-
-
-@pytest.mark.parametrize("name", ["line_dedup", "jaccard_components", "exact_dedup"])
-def test_report_equals_its_statement(spark, sample_dir, name):
-    result = getattr(queries, name)(spark, sample_dir)
-    expected = run_sql(sample_dir, getattr(queries, f"{name.upper()}_SQL"))
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)

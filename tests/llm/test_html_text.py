@@ -16,6 +16,7 @@ PAGES = {
         "A title\n\none two\n\nthree\n\na\nb"
     ),
     "a<br>b<br><br>c<br><p>d</br>e</p>f</p>g": "a\nb\n\nc\n\nd\ne\n\nf\n\ng",
+    "<b><p>bold</b> plain</p>after": "bold plain\n\nafter",
     "&lt;a&gt; &amp &#x41;&nbsp;&nbsp;b 1 < 2": "<a> & A  b 1 < 2",
     "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f</ul>g": (
         "* a\n* b\n  c\n  9. d\n  10. e\n* f\n\ng"
