@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written as Parquet and read back, so a lost executor never costs more than the current stage.
+All but the last return rows of their input unchanged, whatever further columns those have. An empty
+table stays empty, and a null id sorts after all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +18,43 @@ from termtrail.storage.scratch import compact_table, workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every language which the labelled ones teach."""
+    """Drop the documents that are far from every language which the labelled ones teach.
+
+    Null, empty and letterless texts go too. Unlabelled and repeated rows are judged by their text.
+    """
     return drop_rejected(docs, train_language_model(docs.where(~recipe.held_out())))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are equal but for white space, keep the longest."""
+    """Of documents that are equal but for white space, keep the longest, then the smallest id.
+
+    Null and empty texts are equal, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs, recipe.compared_content(), recipe.longest_first())
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Texts without words belong to no group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its share. Repeats keep their id.
+
+    Null is a source of its own, texts without words go, and repeated rows are drawn one by one.
+    """
     weights = repeating_weights(docs, recipe.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, recipe.MIX_TOTAL, recipe.MAX_REPEATS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again so that the ids can be audited."""
+    """Encode every row of the mix, and decode it again so that the ids can be audited.
+
+    A null or empty text has no tokens, and repeated rows each get a result.
+    """
     return recipe.round_trip(docs, "id_bytes")
 
 
