@@ -38,17 +38,19 @@ def annotate(
 ) -> DataFrame:
     """Add ``columns(fact)`` to each document, where ``fact`` is its row of ``facts`` or null.
 
-    ``facts`` has at most one row per ``KEY``, made by ``key_columns(*more)``.
+    ``facts`` has at most one row per ``KEY``, made by ``key_columns(*more)``. It grows with the
+    corpus, and its compressed size says little about that in memory, so it is never broadcast.
     """
     key, fact = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(*key_columns(*more)))
     packed = facts.select(F.struct(*KEY).alias(key), F.struct(*facts.columns).alias(fact))
-    return keyed.join(packed, key, "left").withColumns(columns(F.col(fact))).drop(key, fact)
+    joined = keyed.join(packed.hint("merge"), key, "left")
+    return joined.withColumns(columns(F.col(fact))).drop(key, fact)
 
 
 def select_by_key(docs: DataFrame, keys: DataFrame, how: str, once: bool = False) -> DataFrame:
     """The ``semi`` or ``anti`` join of documents with keys; ``once`` keeps one row of each key."""
     key = unused_name()
     keyed = docs.withColumn(key, F.struct(*key_columns()))
-    chosen = keyed.join(keys.select(F.struct(*KEY).alias(key)), key, how)
+    chosen = keyed.join(keys.select(F.struct(*KEY).alias(key)).hint("merge"), key, how)
     return (chosen.dropDuplicates([key]) if once else chosen).drop(key)
