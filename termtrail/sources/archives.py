@@ -9,20 +9,19 @@ begins, and the splits are then dealt out to tasks that read just their own byte
 """
 
 import functools
-import io
 import math
 from collections.abc import Iterator
 from types import SimpleNamespace
+from typing import BinaryIO
 
 import numpy as np
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.compression import Outcome, inflate, text_batches
 from termtrail.functions.numbers import quotient
 from termtrail.session import core_count
-from termtrail.sources.files import list_files, map_files
+from termtrail.sources.files import ByteRange, is_mounted, list_files, map_ranges
 from termtrail.storage.scratch import checkpoint
 
 # The index format: the suffix of its name, and the type and size of one entry.
@@ -37,11 +36,13 @@ SHORT_READ = "short_read"
 ENTRIES_PER_SLICE = 64 * 1024
 # Splits smaller than this share a task.
 MIN_TASK_BYTES = 1024 * 1024
-READ_BUFFER_BYTES = 1024 * 1024
+# Splits that Hadoop fetches are held whole, so they are cut at about this size.
+MAX_FETCH_BYTES = 8 * 1024 * 1024
 
 ARCHIVE_SCHEMA = "folder string, path string, data_bytes long, index_bytes long, ready_at timestamp"
-SPLIT_SCHEMA = f"{ARCHIVE_SCHEMA}, first_record long, records long, n_bytes long"
+SPLIT_SCHEMA = f"{ARCHIVE_SCHEMA}, first_record long, records long, n_bytes long, last_bytes long"
 RECORD_SCHEMA = "path string, ready_at timestamp, record_no long, text string, error string"
+ENTRY_COLUMNS = ("path", "record_no", "byte_offset", "n_bytes")
 
 
 def is_index(path: Column | str) -> Column:
@@ -54,6 +55,11 @@ def data_path(path: Column | str) -> Column:
     return F.left(path, F.length(path) - F.when(is_index(path), len(INDEX_SUFFIX)).otherwise(0))
 
 
+def index_path(path: Column | str) -> Column:
+    """The path of a data file's index."""
+    return F.concat(path, F.lit(INDEX_SUFFIX))
+
+
 def is_paired() -> Column:
     """Whether both files of a row of ``list_archives`` exist."""
     return F.col("data_bytes").isNotNull() & F.col("index_bytes").isNotNull()
@@ -76,11 +82,18 @@ def list_archives(spark: SparkSession, path: str, include_hidden: bool = False)
     )
 
 
-def read_record_index(spark: SparkSession, path: str) -> DataFrame:
+def read_record_index(spark: SparkSession, path: str, include_hidden: bool = False) -> DataFrame:
     """``(path, record_no, byte_offset, n_bytes)`` of every record. Data files are not opened."""
-    schema = "path string, record_no long, byte_offset long, n_bytes long"
-    splits = _with_offsets(_splits(list_archives(spark, path)))
-    return map_files(splits.repartition(core_count(spark)), _locate_records, schema)
+    return index_entries(list_archives(spark, path, include_hidden)).select(*ENTRY_COLUMNS)
+
+
+def index_entries(archives: DataFrame) -> DataFrame:
+    """The ``ENTRY_COLUMNS`` of the records of rows of ``list_archives``, with ``data_bytes``."""
+    schema = "path string, record_no long, byte_offset long, n_bytes long, data_bytes long"
+    mounted = archives.select(_all_mounted()).first()[0]
+    splits = _with_offsets(_splits(archives, mounted))
+    spread = splits.repartition(core_count(archives.sparkSession))
+    return map_ranges(spread, _locate_records, schema, [_index_range()], mounted)
 
 
 def audit_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +102,8 @@ def audit_archives(spark: SparkSession, path: str) -> DataFrame:
     Names that readers skip by default, those starting with ``.`` or ``_``, are audited too.
     """
     archives = list_archives(spark, path, include_hidden=True)
-    sums = _splits(archives).groupBy("path").agg(F.sum("n_bytes").alias("n_bytes"))
+    mounted = archives.select(_all_mounted()).first()[0]
+    sums = _splits(archives, mounted).groupBy("path").agg(F.sum("n_bytes").alias("n_bytes"))
     index_bytes, data_bytes = F.col("index_bytes"), F.col("data_bytes")
     measured = archives.join(sums, "path", "left").select(
         "path",
@@ -148,14 +162,15 @@ def read_archives(
     if bytes_per_split < 1:
         raise ValueError(f"bytes_per_split must be positive: {bytes_per_split}")
     paired = archives.where(is_paired())
-    total = paired.select(F.sum("data_bytes")).first()[0] or 0
+    total, mounted = paired.select(F.zeroifnull(F.sum("data_bytes")), _all_mounted()).first()
     # Adaptive execution would merge the tiny split rows into one task, so the count is explicit.
     tasks = max(
         core_count(archives.sparkSession), math.ceil(total / max(bytes_per_split, MIN_TASK_BYTES))
     )
-    splits = _with_offsets(_splits(paired, min(bytes_per_split, total // tasks + 1)))
+    size = min(bytes_per_split, total // tasks + 1, math.inf if mounted else MAX_FETCH_BYTES)
+    splits = _with_offsets(_splits(paired, mounted, size))
     chosen = splits.repartition(tasks).withColumn("chosen", _chosen_records(fraction))
-    return map_files(chosen, _read_split, RECORD_SCHEMA)
+    return map_ranges(chosen, _read_split, RECORD_SCHEMA, [_index_range(), _data_range()], mounted)
 
 
 def decode_indexes(files: DataFrame) -> DataFrame:
@@ -182,7 +197,26 @@ def _entry_count() -> Column:
     return quotient(F.col("index_bytes"), ENTRY_BYTES)
 
 
-def _splits(archives: DataFrame, bytes_per_split: int | None = None) -> DataFrame:
+def _all_mounted() -> Column:
+    return F.count_if(~is_mounted(F.col("folder"))) == 0
+
+
+def _index_range() -> ByteRange:
+    first, count = F.col("first_record"), F.col("records")
+    return ByteRange(index_path("path"), first * ENTRY_BYTES, count * ENTRY_BYTES)
+
+
+def _data_range() -> ByteRange:
+    """The bytes of a split, as far as its file has them."""
+    start = F.least("byte_offset", "data_bytes")
+    last_start = F.col("byte_offset") + F.col("n_bytes") - F.col("last_bytes")
+    end = last_start + F.col("last_bytes")
+    # A damaged entry can claim gigabytes. It ends its split, and is not fetched if it cannot fit.
+    end = F.when(end <= F.col("data_bytes"), end).otherwise(F.least(last_start, "data_bytes"))
+    return ByteRange(F.col("path"), start, end - start)
+
+
+def _splits(archives: DataFrame, mounted: bool, bytes_per_split: int | None = None) -> DataFrame:
     """Scan the indexes into ``SPLIT_SCHEMA``. Without a size, each index slice is one split."""
     entries = _entry_count()
     firsts = F.sequence(F.lit(0), entries - 1, F.lit(ENTRIES_PER_SLICE))
@@ -192,7 +226,8 @@ def _splits(archives: DataFrame, bytes_per_split: int | None = None) -> DataFram
         .withColumn("records", F.least(entries - F.col("first_record"), F.lit(ENTRIES_PER_SLICE)))
         .repartition(core_count(archives.sparkSession))
     )
-    return map_files(slices, functools.partial(_cut_slice, size=bytes_per_split), SPLIT_SCHEMA)
+    cut = functools.partial(_cut_slice, size=bytes_per_split)
+    return map_ranges(slices, cut, SPLIT_SCHEMA, [_index_range()], mounted)
 
 
 def _with_offsets(splits: DataFrame) -> DataFrame:
@@ -212,14 +247,13 @@ def _chosen_records(fraction: float) -> Column:
     )
 
 
-def _read_lengths(system: fs.FileSystem, run: SimpleNamespace) -> np.ndarray:
-    with system.open_input_file(run.path + INDEX_SUFFIX) as index:
-        raw = index.read_at(run.records * ENTRY_BYTES, run.first_record * ENTRY_BYTES)
+def _read_lengths(run: SimpleNamespace, index: BinaryIO) -> np.ndarray:
+    raw = index.read(run.records * ENTRY_BYTES)
     return np.frombuffer(raw, ENTRY_TYPE, count=run.records).astype(np.int64)
 
 
-def _cut_slice(system: fs.FileSystem, run: SimpleNamespace, size: int | None) -> Iterator[dict]:
-    lengths = _read_lengths(system, run)
+def _cut_slice(run: SimpleNamespace, index: BinaryIO, size: int | None) -> Iterator[dict]:
+    lengths = _read_lengths(run, index)
     firsts = np.zeros(1, np.int64)
     if size:
         # Records beyond the end of the data cost nothing to read and stay together.
@@ -229,11 +263,12 @@ def _cut_slice(system: fs.FileSystem, run: SimpleNamespace, size: int | None) ->
         "first_record": run.first_record + firsts,
         "records": np.diff(firsts, append=run.records),
         "n_bytes": np.add.reduceat(lengths, firsts),
+        "last_bytes": lengths[np.append(firsts[1:], run.records) - 1],
     }
 
 
-def _locate_records(system: fs.FileSystem, split: SimpleNamespace) -> Iterator[dict]:
-    lengths = _read_lengths(system, split)
+def _locate_records(split: SimpleNamespace, index: BinaryIO) -> Iterator[dict]:
+    lengths = _read_lengths(split, index)
     yield {
         "record_no": split.first_record + np.arange(split.records),
         "byte_offset": split.byte_offset + lengths.cumsum() - lengths,
@@ -241,19 +276,20 @@ def _locate_records(system: fs.FileSystem, split: SimpleNamespace) -> Iterator[d
     }
 
 
-def _read_split(system: fs.FileSystem, split: SimpleNamespace) -> Iterator[dict]:
-    [records] = _locate_records(system, split)
+def _read_split(split: SimpleNamespace, index: BinaryIO, data: BinaryIO) -> Iterator[dict]:
+    [records] = _locate_records(split, index)
     if split.chosen is not None:
         records = {name: column[split.chosen] for name, column in records.items()}
-
-    with io.BufferedReader(system.open_input_file(split.path), READ_BUFFER_BYTES) as data:
-
-        def read(offset: int, length: int) -> Outcome:
-            if length and offset + length > split.data_bytes:
-                return "", SHORT_READ
-            data.seek(min(offset, split.data_bytes))
-            return inflate(data.read(length))
-
-        outcomes = map(read, records["byte_offset"].tolist(), records["n_bytes"].tolist())
-        for rows, texts in text_batches(outcomes, len(records["record_no"])):
-            yield {"record_no": records["record_no"][rows]} | texts
+    shift = data.tell() - split.byte_offset
+
+    def read(offset: int, length: int) -> Outcome:
+        if not length:
+            return inflate(b"")
+        if offset + length > split.data_bytes:
+            return "", SHORT_READ
+        data.seek(offset + shift)
+        return inflate(data.read(length))
+
+    outcomes = map(read, records["byte_offset"].tolist(), records["n_bytes"].tolist())
+    for rows, texts in text_batches(outcomes, len(records["record_no"])):
+        yield {"record_no": records["record_no"][rows]} | texts

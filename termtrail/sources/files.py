@@ -2,23 +2,30 @@
 
 Spark's ``binaryFile`` source reads each file whole, stops at 2 GiB and hides empty files. The
 helpers here serve readers that need byte ranges of huge files, or an exact inventory.
+
+Tasks open the files of a mounted (``file:``) folder themselves. Any other folder is reached
+through the session's Hadoop file system, whatever its scheme and settings.
 """
 
 import functools
+import io
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
+from pathlib import Path
 from types import SimpleNamespace
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termtrail.session import core_count
-from termtrail.sources.file_systems import folder_opener, require_supported
+from termtrail.storage import hadoop_files
 from termtrail.storage.folders import Location
 
 # ``path`` is relative to ``folder``, and ``landed_at`` is the file's modification time.
@@ -27,26 +34,64 @@ FILE_SCHEMA = "folder string, path string, size long, landed_at timestamp"
 # As in Spark's own sources, a name that starts with a dot or an underscore is not data.
 HIDDEN_PATH = r"(^|/)[._]"
 
-FileReader = Callable[[fs.FileSystem, SimpleNamespace], Iterator[dict[str, Sequence]]]
+MOUNTED_SCHEME = "file:"
+READ_BUFFER_BYTES = 256 * 1024
+
+
+class ByteRange(NamedTuple):
+    """Some bytes of the file at ``path`` within a row's ``folder``."""
+
+    path: Column
+    offset: Column
+    length: Column
+
+
+def is_mounted(location: Column | str) -> Column | bool:
+    """Whether the operating system can open a path, which is spelled as ``Location`` spells it."""
+    return location.startswith(MOUNTED_SCHEME)
+
+
+def mounted_path(location: str) -> Path:
+    """The operating system's name for a path that ``is_mounted``."""
+    return Path(location.removeprefix(MOUNTED_SCHEME))
 
 
-def map_files(rows: DataFrame, read: FileReader, schema: str) -> DataFrame:
-    """Call ``read(file system, row)`` on the executors for each row that names a ``folder``.
+def file_in(folder: Column | str, path: Column | str) -> Column:
+    """The full name of a file, from its folder and its relative path."""
+    return F.concat(folder, F.lit("/"), path)
+
+
+def map_ranges(
+    rows: DataFrame,
+    read: Callable[..., Iterator[dict[str, Sequence]]],
+    schema: str,
+    ranges: Sequence[ByteRange] = (),
+    mounted: bool = False,
+) -> DataFrame:
+    """Call ``read(row, *files)`` on the executors, with an open file at the start of each range.
 
     ``read`` yields dictionaries of equally long columns. The columns of ``schema`` that it leaves
-    out are copied from the row.
+    out are copied from the row. Unless all folders are ``mounted``, ranges are fetched whole.
     """
     spark, arrow_schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
-    open_folder = folder_opener(spark)
+    locate = F.struct if mounted else functools.partial(hadoop_files.read_range, spark)
+    open_range = _open_mounted if mounted else io.BytesIO
+    names = [f"_range_{number}" for number in range(len(ranges))]
+    for name, (path, offset, length) in zip(names, ranges):
+        rows = rows.withColumn(name, locate(file_in("folder", path), offset, length))
+
+    def read_row(row: dict) -> Iterator[pa.RecordBatch]:
+        with ExitStack() as stack:
+            files = [stack.enter_context(open_range(row.pop(name))) for name in names]
+            for columns in read(SimpleNamespace(**row), *files):
+                count = len(next(iter(columns.values())))
+                copied = {name: [row[name]] * count for name in arrow_schema.names & row.keys()}
+                yield pa.record_batch(copied | columns, schema=arrow_schema)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system_of = functools.cache(open_folder)
         for batch in batches:
             for row in batch.to_pylist():
-                for columns in read(system_of(row["folder"]), SimpleNamespace(**row)):
-                    count = len(next(iter(columns.values())))
-                    copied = {name: [row[name]] * count for name in arrow_schema.names & row.keys()}
-                    yield pa.record_batch(copied | columns, schema=arrow_schema)
+                yield from read_row(row)
 
     # The optimizer would take the result to be as small as the rows that describe it, and might
     # broadcast a corpus. A union with an empty table of unknown size makes it wait for real sizes.
@@ -54,6 +99,13 @@ def map_files(rows: DataFrame, read: FileReader, schema: str) -> DataFrame:
     return rows.mapInArrow(read_all, schema).union(unknown_size)
 
 
+def _open_mounted(place: dict) -> BinaryIO:
+    name, offset, _ = place.values()
+    file = mounted_path(name).open("rb", READ_BUFFER_BYTES)
+    file.seek(offset)
+    return file
+
+
 def base_folder(spark: SparkSession, pattern: str) -> str:
     """The folder that the paths found under a file, folder or glob are relative to."""
     location = Location(spark, pattern)
@@ -70,7 +122,6 @@ def list_files(
     match ``X`` also brings in ``X + companion`` if that exists. Names that start with ``.`` or
     ``_`` are left out unless ``include_hidden`` is set.
     """
-    require_supported(str(Location(spark, pattern)))
     matches = Location(spark, pattern).matches()
     if not matches:
         raise FileNotFoundError(f"nothing matches {pattern}")
@@ -80,20 +131,34 @@ def list_files(
         paths |= {path + companion for path in paths if path and not path.endswith(companion)}
 
     entries = spark.createDataFrame(pa.table({"path": sorted(paths)})).withColumns(
-        {"folder": F.lit(folder), "size": F.lit(None).cast("long")}
+        {
+            "folder": F.lit(folder),
+            "size": F.lit(None).cast("long"),
+            "landed_at": F.lit(None).cast("timestamp"),
+        }
     )
     visible = F.lit(include_hidden) | ~F.col("path").rlike(HIDDEN_PATH)
-    children = map_files(entries, functools.partial(_expand, recursive=False), FILE_SCHEMA)
+    children = _expand(entries, folder, recursive=False)
     spread = children.where(visible).repartition(core_count(spark), "path")
-    found = map_files(spread, functools.partial(_expand, recursive=True), FILE_SCHEMA)
+    found = _expand(spread, folder, recursive=True)
     return found.where(visible & F.col("size").isNotNull())
 
 
-def _expand(system: fs.FileSystem, entry: SimpleNamespace, recursive: bool) -> Iterator[dict]:
-    """Describe a file, or the contents of a folder. Folders are the entries without a size."""
+def _expand(entries: DataFrame, folder: str, recursive: bool) -> DataFrame:
+    """Describe each file, and the contents of each folder. Folders are entries without a size."""
+    if is_mounted(folder):
+        return map_ranges(entries, functools.partial(_expand_mounted, recursive), FILE_SCHEMA)
+    listed = hadoop_files.expand(entries.sparkSession, F.col("folder"), F.col("path"), recursive)
+    known = F.array(F.struct("path", "size", "landed_at"))
+    found = entries.withColumn("found", F.when(F.col("size").isNull(), listed).otherwise(known))
+    return found.select("folder", F.inline("found"))
+
+
+def _expand_mounted(recursive: bool, entry: SimpleNamespace) -> Iterator[dict]:
     if entry.size is not None:
         yield {"path": [entry.path]}
         return
+    system = fs.SubTreeFileSystem(str(mounted_path(entry.folder)), fs.LocalFileSystem())
     found = [system.get_file_info(entry.path)]
     if found[0].type == fs.FileType.NotFound:
         return

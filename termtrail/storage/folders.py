@@ -5,9 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration that Spark's own readers use: the cluster's, then the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Location:
     """A path on a Hadoop file system. Methods touch names and small notes, never bulk data."""
 
@@ -15,7 +21,7 @@ class Location:
         self._spark = spark
         self._jvm = spark.sparkContext._jvm
         given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(hadoop_settings(spark))
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
@@ -67,9 +73,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

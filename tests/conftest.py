@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the folders of tables that reports run on."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from termtrail.functions import compression
 from termtrail.operators import joins, search, sketches
+from termtrail.session import default_settings
 from tests import awkward_tables
 from tests.support import settings
 
@@ -78,3 +80,15 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def custom_root(spark, tmp_path):
+    """``tmp_path`` under a scheme that exists only in the session's settings."""
+    store = uuid.uuid4().hex
+    scheme = {
+        "fs.vault.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+        f"fs.viewfs.mounttable.{store}.link./root": tmp_path.as_uri(),
+    }
+    with default_settings(spark, scheme):
+        yield f"vault://{store}/root"

@@ -1,13 +1,14 @@
-"""Hadoop's settings reach Arrow. The endpoints and credentials are made up for the tests."""
+"""Hadoop's settings reach the tasks. The endpoints and credentials are made up for the tests."""
 
 from unittest import mock
 
 import pytest
 from pyarrow import fs
 
-from termtrail.sources import file_systems
-from termtrail.sources.archives import read_indexed_documents
-from tests.support import write_archive
+from termtrail.sinks.archives import write_archives
+from termtrail.sources import archives, file_systems
+from termtrail.sources.files import list_files
+from tests.support import assert_rows, at, index_of, packed, write_archive, write_file
 
 
 @pytest.fixture
@@ -55,8 +56,30 @@ def test_hdfs_gets_the_name_service(spark, configure):
     assert connect.call_args.kwargs["extra_conf"]["dfs.nameservices"] == "main"
 
 
-def test_a_scheme_that_only_hadoop_knows_is_refused_before_any_task(spark, configure, tmp_path):
-    write_archive(tmp_path / "x", ["a"])
-    configure({"fs.viewfs.mounttable.test.link./in": tmp_path.as_uri()})
-    with pytest.raises(ValueError, match="the scheme 'viewfs' is not one of file, hdfs"):
-        read_indexed_documents(spark, "viewfs://test/in")
+def test_archives_are_read_under_a_scheme_that_only_the_session_knows(
+    spark, tmp_path, custom_root, monkeypatch
+):
+    monkeypatch.setattr(archives, "MAX_FETCH_BYTES", 50)
+    texts = [f"text {number}" for number in range(40)]
+    write_archive(tmp_path / "a b/c%20d/x", texts)
+    write_file(tmp_path / "short", packed("one") + b"..")
+    write_file(tmp_path / "short.idx", index_of(11, 2**32 - 1, 0, 1))
+    damaged = [(0, "one", None), (1, "", "short_read"), (2, "", "incomplete"), (3, "", "short_read")]
+    assert_rows(
+        archives.read_indexed_documents(spark, custom_root),
+        [("a b/c%20d/x", *doc, None) for doc in enumerate(texts)]
+        + [("short", *record) for record in damaged],
+    )
+
+
+def test_listing_under_a_custom_scheme_finds_empty_files_and_times(spark, tmp_path, custom_root):
+    for name in ("top", "_hidden", "tree/a/b", "other"):
+        write_file(tmp_path / name, b"" if name == "top" else b"123", at(2))
+    found = list_files(spark, f"{custom_root}/[_t]*", companion=".idx").drop("folder")
+    assert_rows(found, [("top", 0, at(2)), ("tree/a/b", 3, at(2))])
+
+
+def test_packing_refuses_a_scheme_that_only_hadoop_knows(spark, custom_root):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="the scheme 'vault' is not one of file, hdfs"):
+        write_archives(docs, f"{custom_root}/out")
