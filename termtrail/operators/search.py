@@ -172,6 +172,16 @@ def find_phrases(docs: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
+def bm25_idf(n: int, doc_freq: Column) -> Column:
+    """The weight of a term that ``doc_freq`` of ``n`` documents contain."""
+    return F.log1p((n - doc_freq + 0.5) / (doc_freq + 0.5))
+
+
+def bm25_saturation(tf: Column, mean_length: float | None, k1: float, b: float) -> Column:
+    """What ``tf`` occurrences of a term are worth in a document of ``doc_length`` terms."""
+    return (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("doc_length") / F.lit(mean_length)))
+
+
 def bm25_top_documents(
     docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
@@ -184,12 +194,10 @@ def bm25_top_documents(
         _with_hits(docs, wanted), F.count("*"), F.avg("doc_length")
     )
     frequencies = hits.select(F.explode("hits.term").alias("term")).groupBy("term").count()
-    idf = F.log1p((n - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    damping = k1 * (1 - b + b * F.col("doc_length") / F.lit(mean_length))
     scores = _query_scores(
         hits,
-        wanted.join(frequencies, "term").withColumn("factor", idf),
-        lambda tf: (k1 + 1) * tf / (tf + damping),
+        wanted.join(frequencies, "term").withColumn("factor", bm25_idf(n, F.col("count"))),
+        lambda tf: bm25_saturation(tf, mean_length, k1, b),
     )
     top = top_k(scores, ["query_id"], [highest_score("score"), "doc_id"], k)
     return top.select("query_id", "rank", "doc_id", "score")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtrail.operators import coverage, search, spelling
-from termtrail.plans.definitions import CLICK_VIEWS, CORPUS_VIEWS, host_sql, terms_sql
+from termtrail.operators import coverage, evaluation, search, spelling
+from termtrail.plans.definitions import CLICK_VIEWS, CORPUS_VIEWS, corpus_views, host_sql, terms_sql
 from termtrail.sinks.layout import write_inverted_index
 from termtrail.sources.tables import read_clicks, read_corpus, read_table
 from termtrail.storage.scratch import scratch_path
@@ -94,6 +94,41 @@ BM25_SEARCH_SQL = f"""
     QUALIFY rank <= 10"""
 
 
+def ranking_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge BM25 by the whole click log. A low ``ndcg`` marks a query where users disagree."""
+    docs = read_table(spark, data_dir, "web_docs")
+    return evaluation.evaluate_ranking(read_clicks(spark, data_dir), docs)
+
+
+RANKING_EVALUATION_JOB_SQL = f"""
+    WITH latest AS (
+        FROM web_docs WHERE url IS NOT NULL AND text IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, doc_id DESC) = 1),
+    {corpus_views("latest")},
+    lengths AS (
+        SELECT doc_id, count(*) * (FROM corpus) / sum(count(*)) OVER () AS relative_length
+        FROM tokens GROUP BY doc_id),
+    weights AS (
+        SELECT doc_id, term,
+               ln(1 + ((FROM corpus) - doc_freq + 0.5) / (doc_freq + 0.5))
+                   * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length)) AS weight
+        FROM postings JOIN frequencies USING (term) JOIN lengths USING (doc_id)),
+    clicked AS (
+        SELECT query, url, doc_id, count(*) AS n
+        FROM search_clicks JOIN latest USING (url) WHERE query IS NOT NULL GROUP BY ALL),
+    scores AS (
+        SELECT query, url, n, round(coalesce(sum(weight), 0), 9) AS score
+        FROM (SELECT *, unnest(list_distinct({terms_sql("query")})) AS term FROM clicked)
+        LEFT JOIN weights USING (doc_id, term) GROUP BY query, url, n),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, url) AS rank,
+               row_number() OVER (PARTITION BY query ORDER BY n DESC) AS ideal_rank
+        FROM scores)
+    SELECT query, count(*) AS pages, sum(n)::BIGINT AS clicks, arg_min(url, rank) AS top_url,
+           sum(n / log2(rank + 1)) / sum(n / log2(ideal_rank + 1)) AS ndcg
+    FROM ranked GROUP BY query HAVING count(*) >= 2"""
+
+
 def term_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content gaps: the demand for each searched term against the documents that supply it."""
     return coverage.term_demand_gap(read_clicks(spark, data_dir), read_corpus(spark, data_dir))
