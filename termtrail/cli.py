@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from termtrail.jobs.archive_load import load_archives
+from termtrail.jobs.archive_repair import repair_archives
 from termtrail.jobs.best_query import run_best_query, update_best_queries
 from termtrail.jobs.click_log_load import load_click_logs
 from termtrail.jobs.document_frequency import (
@@ -130,6 +131,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "load-archives": (load_archives, "input_path store_path --bytes-per-split"),
     "load-clicks": (load_click_logs, "input_path store_path --days"),
     "audit-archives": (write_audit, "input_path output_path"),
+    "repair-archives": (repair_archives, "input_path output_path"),
     "preview-frequencies": (write_preview, "input_path output_path --one-in --bytes-per-split"),
     "announce-files": (announce_new_files, "input_path feed_path"),
     "stream": (run_stream, "stream store_path feed_paths --interval"),

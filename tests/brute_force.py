@@ -1,5 +1,6 @@
 """The definitions in plain Python, as simple as they can be stated, to check Spark against."""
 
+import contextlib
 import gzip
 import re
 import struct
@@ -104,3 +105,35 @@ def recrawled(docs: Iterable, fetches: Iterable) -> dict[int, tuple]:
             versions.append(((f.fetched_at, 1, f.fetch_id), f.doc_id, row))
     latest = {doc_id: row for _, doc_id, row in sorted(versions, key=lambda version: version[0])}
     return {doc_id: row for doc_id, row in latest.items() if row}
+
+
+def repaired_index(data: bytes, index: bytes) -> list[tuple]:
+    """``(record_no, byte_offset, n_bytes, origin)`` after a repair, trying one byte at a time."""
+    entries, at = [], 0
+    for place in range(0, len(index) - 3, 4):
+        length = int.from_bytes(index[place : place + 4], "little")
+        if at + length > len(data):
+            break
+        entries.append([at, length, "indexed"])
+        at += length
+    while at < len(data):
+        stream = zlib.decompressobj()
+        with contextlib.suppress(zlib.error):
+            stream.decompress(memoryview(data)[at:])
+        length = len(data) - at - len(stream.unused_data) if stream.eof else 1
+        if not stream.eof and entries and entries[-1][2] == "filler":
+            entries[-1][1] += 1
+        else:
+            entries.append([at, length, "recovered" if stream.eof else "filler"])
+        at += length
+    return [(number, *entry) for number, entry in enumerate(entries)]
+
+
+def repaired_indexes(files: dict[str, bytes]) -> list[tuple]:
+    """The ``repaired_index`` of every data file, each row led by its path."""
+    return [
+        (path, *entry)
+        for path, data in files.items()
+        if not path.endswith(".idx")
+        for entry in repaired_index(data, files.get(f"{path}.idx", b""))
+    ]
