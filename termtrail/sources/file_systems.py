@@ -1,4 +1,4 @@
-"""Arrow file systems, set up as Hadoop is, for tasks that read or write byte ranges themselves."""
+"""Arrow file systems, set up as Hadoop is, for Python tasks that stream into new files."""
 
 import functools
 import re

@@ -64,11 +64,11 @@ def test_archives_are_read_under_a_scheme_that_only_the_session_knows(
     write_archive(tmp_path / "a b/c%20d/x", texts)
     write_file(tmp_path / "short", packed("one") + b"..")
     write_file(tmp_path / "short.idx", index_of(11, 2**32 - 1, 0, 1))
-    damaged = [(0, "one", None), (1, "", "short_read"), (2, "", "incomplete"), (3, "", "short_read")]
+    damaged = [("one", None), ("", "short_read"), ("", "incomplete"), ("", "short_read")]
     assert_rows(
         archives.read_indexed_documents(spark, custom_root),
         [("a b/c%20d/x", *doc, None) for doc in enumerate(texts)]
-        + [("short", *record) for record in damaged],
+        + [("short", number, *record) for number, record in enumerate(damaged)],
     )
 
 
