@@ -197,6 +197,51 @@ def test_best_matches_in_a_deep_tree_with_copies_and_a_seeker_barred_from_most(
     assert np.mean([row.score >= third_best[int(row.name)] for row in found]) >= 0.9
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_exact_matches_equal_brute_force_with_copies_zeros_and_bars(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "EXACT_CELL_ENTRIES", 25)
+    monkeypatch.setattr("termtrail.operators.joins.ROWS_PER_LANE", 20)
+    rng = np.random.default_rng(0)
+    seekers = rng.normal(size=(60, 12))
+    entries = np.abs(rng.normal(size=(400, 12))) * rng.lognormal(size=(400, 1))
+    seekers[2], seekers[3], entries[5], entries[350:] = 0, -1, 0, entries[350]
+    barred = rng.random((60, 400)) < 0.2
+    barred[0, 2:], barred[1] = True, True
+    pairs = spark.createDataFrame(np.argwhere(barred).astype(str).tolist(), ["name", "match"])
+    scores = np.where(barred, -np.inf, seekers @ entries.T)
+
+    tables = vector_table(spark, seekers), vector_table(spark, entries)
+    found = rows(nearest.exact_matches(*tables, pairs, 4).select("name", "rank", "match"))
+    for seeker, own in enumerate(scores):
+        expected = sorted(own[~barred[seeker]], reverse=True)[:4]
+        got = [own[int(match)] for name, _, match in found if name == str(seeker)]
+        assert got == pytest.approx(expected, abs=1e-5)
+
+
+def test_recommendations_are_the_best_of_all_new_queries(spark, monkeypatch):
+    sizes = {"MAX_CELL_ENTRIES": 60, "CELL_ENTRIES": 15, "EXACT_CELL_ENTRIES": 500}
+    for name, value in sizes.items():
+        monkeypatch.setattr(nearest, name, value)
+    factors, vectors = {}, recommendations._vectors
+
+    def recorded(names, side, learned_factors):
+        return factors.setdefault(side, vectors(names, side, learned_factors))
+
+    monkeypatch.setattr(recommendations, "_vectors", recorded)
+    rng = random.Random(0)
+    links = [(str(host), str(n), 1) for n in range(5000) for host in rng.sample(range(200), 2)]
+    table = spark.createDataFrame(links, ["host", "query", "clicks"])
+    advised = sorted(recommendations.recommend_queries(table, passes=2).collect())
+
+    hosts, host_vectors = zip(*rows(factors["host"]))
+    queries, query_vectors = zip(*rows(factors["query"]))
+    scores = np.array(host_vectors) @ np.array(query_vectors).T
+    for host, query, _ in links:
+        scores[hosts.index(host), queries.index(query)] = -np.inf
+    got = [scores[hosts.index(host), queries.index(query)] for host, _, query, _ in advised]
+    np.testing.assert_allclose(got, -np.sort(-scores)[:, :10].ravel(), atol=1e-5)
+
+
 def test_no_query_is_too_rare_to_be_recommended_in_a_large_log(spark):
     links = spark.range(500_002).selectExpr(
         "string((id div 2 + id % 2) % 500) AS host", "string(id div 2) AS query", "1 AS clicks"
