@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, count
 from typing import NamedTuple
 
@@ -49,8 +49,53 @@ def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
     return rules
 
 
-def _width(text: str) -> int:
+class _Run(NamedTuple):
+    """Finished lines that move as one, so that each outer table need not lay them out again."""
+
+    lines: list
+    height: int
+    width: int
+    indent: int = 0
+
+
+_Line = str | _Run
+
+
+def _height(lines: list[_Line]) -> int:
+    return sum(line.height if isinstance(line, _Run) else 1 for line in lines)
+
+
+def _joined(parts: list[_Line]) -> _Line:
+    """A line made of its parts. Before a run there is only its indentation."""
+    if parts and isinstance(run := parts[-1], _Run):
+        return run._replace(indent=len(parts[0]) + run.indent)
+    return "".join(parts)
+
+
+def _trimmed(line: _Line) -> _Line:
+    return line if isinstance(line, _Run) else line.replace("\xa0", " ").rstrip(" ")
+
+
+def _folded(lines: list[_Line], single: int) -> list[_Line]:
+    """The first ``single`` lines one by one; others between the first and last text as a run."""
+    head, rest = [], lines[::-1]
+    while rest and len(head) < single:
+        if isinstance(line := rest.pop(), _Run):
+            rest += (_trimmed(_joined([" " * line.indent, each])) for each in line.lines[::-1])
+        else:
+            head.append(line)
+    lines = head + rest[::-1]
+    if rest and (filled := [number for number, line in enumerate(lines) if line]):
+        middle = slice(max(filled[0] + 1, single), filled[-1])
+        if inner := lines[middle]:
+            lines[middle] = [_Run(inner, _height(inner), max(map(_width, inner)))]
+    return lines
+
+
+def _width(text: _Line) -> int:
     """The places that a text takes in a fixed-width font."""
+    if isinstance(text, _Run):
+        return text.indent + text.width
     if text.isascii():
         return len(text)
     wide = sum(unicodedata.east_asian_width(character) in "WF" for character in text)
@@ -67,7 +112,14 @@ class _Flow:
 
     def __init__(self):
         self._lines, self._breaks, self._space = [], 1, False
-        self.margins = []
+        self._indents, self._margins = [0], []
+
+    def indent(self, margin: str) -> None:
+        self._indents.append(self._indents[-1] + len(margin))
+        self._margins.append(margin)
+
+    def dedent(self) -> None:
+        del self._indents[-1], self._margins[-1:]
 
     def separate(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -75,13 +127,13 @@ class _Flow:
     def line_break(self) -> None:
         self._breaks += 1
 
-    def write(self, text: str) -> None:
+    def write(self, text: _Line) -> None:
         if not text:
             return
         if self._breaks:
             self._lines += [[] for _ in range(self._breaks if self._lines else 1)]
-            self._lines[-1] += self.margins
-            self.margins = [" " * len(margin) for margin in self.margins]
+            self._lines[-1].append("".join(self._margins).rjust(self._indents[-1]))
+            self._margins.clear()
         elif self._space:
             self._lines[-1].append(" ")
         self._lines[-1].append(text)
@@ -93,24 +145,32 @@ class _Flow:
         self.write(text.strip(" "))
         self._space |= text.endswith(" ")
 
-    def write_verbatim(self, text: str) -> None:
-        for number, line in enumerate(text.split("\n")):
+    def write_lines(self, lines: Iterable[_Line]) -> None:
+        for number, line in enumerate(lines):
             if number:
                 self.line_break()
             self.write(line)
 
-    def lines(self) -> list[str]:
-        return ["".join(parts).replace("\xa0", " ").rstrip(" ") for parts in self._lines]
+    def lines(self) -> list[_Line]:
+        return [_trimmed(_joined(parts)) for parts in self._lines]
 
 
 class _Cell(NamedTuple):
     first: int
     stop: int
-    lines: list[str]
+    lines: list[_Line]
     align: str
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _folded_row(row: list[_Cell]) -> list[_Cell]:
+    """Lines are placed one by one only if they have a neighbour or are not flush left."""
+    heights = [_height(cell.lines) for cell in row]
+    shared, tallest = sorted([0, 0, *heights])[-2:]
+    singles = (tallest if cell.align in ("right", "center") else shared for cell in row)
+    return [cell._replace(lines=_folded(cell.lines, n)) for cell, n in zip(row, singles)]
+
+
+def _aligned(rows: list[list[_Cell]]) -> Iterator[_Line]:
     """The lines of a table, its cells padded so that columns start at the same place."""
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.stop - cell.first)
     column = {edge: n for n, edge in enumerate(sorted({e for cell in cells for e in cell[:2]}))}
@@ -120,7 +180,7 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
         needed = max(map(_width, cell.lines)) + COLUMN_GAP
         widths[stop - 1] += max(needed - sum(widths[first:stop]), 0)
     starts = [min(start, MAX_ALIGNED_WIDTH) for start in accumulate(widths, initial=0)]
-    for row in rows:
+    for row in map(_folded_row, rows):
         lines = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
         used = [0] * len(lines)
         for cell in row:
@@ -131,7 +191,7 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
                 padding = max(place - used[number], COLUMN_GAP if used[number] else 0)
                 lines[number] += [" " * padding, text]
                 used[number] += padding + _width(text)
-        yield from map("".join, lines)
+        yield from map(_joined, lines)
 
 
 class _Context(NamedTuple):
@@ -143,6 +203,19 @@ class _Context(NamedTuple):
     numbers: Iterator[int] | None = None
 
 
+# Work that yields its nested work instead of calling it, so that no page can exhaust the stack.
+_Steps = Iterator["_Steps"]
+
+
+def _carry_out(steps: _Steps) -> None:
+    stack = [steps]
+    while stack:
+        if (nested := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(nested)
+
+
 class _Renderer:
     def __init__(self, sheets: list[str]):
         self._rules = _style_rules(sheets)
@@ -171,19 +244,19 @@ class _Renderer:
             outer = outer._replace(verbatim=style.get("white-space", "pre").startswith("pre"))
         return outer
 
-    def fill(self, flow: _Flow, children: list, context: _Context) -> None:
+    def fill(self, flow: _Flow, children: list, context: _Context) -> _Steps:
         for child in children:
             if isinstance(child, Element):
                 if (style := self._style(child)) is not None:
-                    self._place(flow, child, style, context)
+                    yield self._place(flow, child, style, context)
             elif not context.visible:
                 flow.write_words(" ")
             elif context.verbatim:
-                flow.write_verbatim(child)
+                flow.write_lines(child.split("\n"))
             else:
                 flow.write_words(child)
 
-    def _place(self, flow: _Flow, element: Element, style: dict[str, str], outer: _Context) -> None:
+    def _place(self, flow: _Flow, element: Element, style: dict, outer: _Context) -> _Steps:
         tag, children, display = element.tag, element.children, style.get("display", "")
         if tag == "br":
             flow.line_break()
@@ -202,40 +275,45 @@ class _Renderer:
         flow.separate(breaks)
         if tag in _OWN_LINE and not breaks:
             flow.write_words(" ")
-        flow.margins.append(margin)
+        flow.indent(margin)
         lay_out = self._table if tag == "table" else self.fill
-        lay_out(flow, children, self._inside(element, style, outer))
-        flow.margins.pop()
+        yield lay_out(flow, children, self._inside(element, style, outer))
+        flow.dedent()
         flow.separate(breaks)
 
-    def _parts(self, flow: _Flow, children: list, context: _Context, tags) -> Iterator[tuple]:
-        """The shown rows or cells among ``children``. All else goes before the table."""
+    def _parts(self, flow: _Flow, children: list, context: _Context, tags, add: Callable) -> _Steps:
+        """``add`` the shown rows or cells among ``children``. All else goes before the table."""
         for child in children:
             tag = getattr(child, "tag", "")
             if tag not in tags and tag not in ROW_GROUPS and tag != "form":
-                self.fill(flow, [child], context)
+                yield self.fill(flow, [child], context)
             elif (style := self._style(child)) is not None:
                 inner = self._inside(child, style, context)
                 if tag in tags:
-                    yield child, style, inner
+                    yield add(child, style, inner)
                 else:
-                    yield from self._parts(flow, child.children, inner, tags)
+                    yield self._parts(flow, child.children, inner, tags, add)
 
-    def _table(self, flow: _Flow, children: list, context: _Context) -> None:
+    def _table(self, flow: _Flow, children: list, context: _Context) -> _Steps:
         rows, spanning = [], {}
-        for row, _, in_row in self._parts(flow, children, context, {"tr"}):
-            cells, column = [], 0
-            for cell, style, in_cell in self._parts(flow, row.children, in_row, CELLS):
-                while column in spanning and spanning[column][0] > len(rows):
-                    column = spanning[column][1]
-                content, stop = _Flow(), column + min(max(_number(cell, "colspan"), 1), 1000)
-                self.fill(content, cell.children, in_cell)
-                align = style.get("text-align") or cell.attributes.get("align", "").lower()
-                cells.append(_Cell(column, stop, content.lines(), align))
-                spanning[column], column = (len(rows) + _number(cell, "rowspan"), stop), stop
-            rows.append(cells)
+
+        def add_row(row: Element, _: dict, in_row: _Context) -> _Steps:
+            rows.append([])
+            yield self._parts(flow, row.children, in_row, CELLS, add_cell)
+
+        def add_cell(cell: Element, style: dict, in_cell: _Context) -> _Steps:
+            column = rows[-1][-1].stop if rows[-1] else 0
+            while column in spanning and spanning[column][0] > len(rows):
+                column = spanning[column][1]
+            content, stop = _Flow(), column + min(max(_number(cell, "colspan"), 1), 1000)
+            yield self.fill(content, cell.children, in_cell)
+            align = style.get("text-align") or cell.attributes.get("align", "").lower()
+            rows[-1].append(_Cell(column, stop, content.lines(), align))
+            spanning[column] = (len(rows) + _number(cell, "rowspan"), stop)
+
+        yield self._parts(flow, children, context, {"tr"}, add_row)
         flow.separate(1)
-        flow.write_verbatim("\n".join(_aligned(rows)))
+        flow.write_lines(_aligned(rows))
 
 
 def render(html: str | None) -> str | None:
@@ -243,8 +321,9 @@ def render(html: str | None) -> str | None:
     if html is None:
         return None
     (root, sheets), flow = parse(html), _Flow()
-    _Renderer(sheets).fill(flow, root.children, _Context())
-    return "\n".join(flow.lines()).strip("\n")
+    _carry_out(_Renderer(sheets).fill(flow, root.children, _Context()))
+    lines = flow.lines()
+    return "\n".join(_folded(lines, single=_height(lines))).strip("\n")
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -253,7 +332,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Paragraphs are set off by blank lines, list items get indented markers, preformatted text keeps
     its spacing, and table cells are padded into columns. Left out are the head, scripts, templates,
     closed dialogs and details, and whatever ``hidden``, an inline style or a rule on a tag, class
-    or id hides. Each page is rendered where it is read, so nothing is shuffled.
+    or id hides. Elements nest to any depth. Each page is rendered where it is read, so nothing is
+    shuffled.
 
     Null markup gives null, and empty or wholly hidden markup the empty string. Broken or cut-off
     markup is repaired, and invalid UTF-8 is read as U+FFFD. No id is needed; repeated rows stay.

@@ -1,12 +1,11 @@
 """A forgiving HTML tree builder: tags that the markup leaves out are implied, as in a browser."""
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
-# Deeper elements become siblings of the deepest one, so that no page can exhaust the stack.
-MAX_DEPTH = 128
-
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CELLS = frozenset({"td", "th"})
@@ -57,36 +56,57 @@ class Element:
 
 
 class _OpenElements:
-    """The path from the root to the element that is being filled."""
+    """The path from the root to the element that is being filled.
+
+    Elements are numbered as they open and looked up by tag, so a tag costs the same at any depth.
+    Blocks have a stack of their own, because they can outlast the elements around them.
+    """
 
     def __init__(self):
-        self.path = [Element("body")]
-
-    def _end_within(self, tags, scope, outermost: bool = False) -> list[Element]:
-        """End the nearest or outermost open element of these tags; return all that this closes."""
-        found = len(self.path)
-        for depth in range(len(self.path) - 1, 0, -1):
-            tag = self.path[depth].tag
-            if tag in tags:
-                found = depth
-            if tag in scope or (tag in tags and not outermost):
-                break
-        self.path, closed = self.path[:found], self.path[found:]
-        return closed
+        self.root = self._current = Element("body")
+        self._elements, self._blocks, self._others = [self.root], [0], [0]
+        self._by_tag = defaultdict(list)
+
+    def any_of(self, *tags: str) -> bool:
+        return any(map(self._by_tag.get, tags))
+
+    def _find(self, tags, scope, outermost: bool) -> int:
+        """The number of the nearest or outermost open element of these tags in scope, or 0."""
+        stacks = list(filter(None, map(self._by_tag.get, tags)))
+        if not stacks:
+            return 0
+        if self._current.tag in tags and not outermost:
+            return self._by_tag[self._current.tag][-1]
+        edge = max((stack[-1] for stack in map(self._by_tag.get, scope) if stack), default=0)
+        stacks = [stack for stack in stacks if stack[-1] >= edge]
+        if outermost:
+            return min((stack[bisect_left(stack, edge)] for stack in stacks), default=0)
+        return max((stack[-1] for stack in stacks), default=0)
+
+    def _end_within(self, tags, scope, outermost: bool = False, keep_blocks: bool = False) -> bool:
+        """End such an element and those inside it; tell whether there was one."""
+        if not (found := self._find(tags, scope, outermost)):
+            return False
+        for stack in (self._others,) if keep_blocks else (self._others, self._blocks):
+            while stack[-1] >= found:
+                self._by_tag[self._elements[stack.pop()].tag].pop()
+        self._current = self._elements[max(self._blocks[-1], self._others[-1])]
+        return True
 
     def start(self, tag: str, attributes: dict[str, str]) -> Element:
         if tag in BLOCKS:
             self._end_within({"p"}, _SCOPE)
         if tag in _IMPLIED_ENDS:
             self._end_within(*_IMPLIED_ENDS[tag], outermost=True)
-        if tag in CELLS and self.path[-1].tag in ROW_GROUPS | {"table"}:
+        if tag in CELLS and self._current.tag in ROW_GROUPS | {"table"}:
             self.start("tr", {})
         element = Element(tag, attributes)
+        self._current.children.append(element)
         if tag not in _VOID:
-            del self.path[MAX_DEPTH:]
-        self.path[-1].children.append(element)
-        if tag not in _VOID:
-            self.path.append(element)
+            (self._blocks if tag in BLOCKS else self._others).append(len(self._elements))
+            self._by_tag[tag].append(len(self._elements))
+            self._elements.append(element)
+            self._current = element
         return element
 
     def end(self, tag: str) -> None:
@@ -95,16 +115,15 @@ class _OpenElements:
         elif tag in HEADINGS:
             self._end_within(HEADINGS, _SCOPE)
         else:
-            closed = self._end_within({tag}, _LIST_SCOPE if tag == "li" else _SCOPE)
+            scope = _LIST_SCOPE if tag == "li" else _SCOPE
+            closed = self._end_within({tag}, scope, keep_blocks=tag in _FORMATTING)
             if tag in ("p", "br") and not closed:
-                self.path[-1].children.append(Element(tag))
-            elif tag in _FORMATTING:
-                self.path += [element for element in closed if element.tag in BLOCKS]
+                self._current.children.append(Element(tag))
 
     def add_text(self, text: str) -> None:
         if text:
             plain = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
-            self.path[-1].children.append(plain)
+            self._current.children.append(plain)
 
 
 def parse(html: str) -> tuple[Element, list[str]]:
@@ -129,7 +148,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
             elements.add_text(content)
             if tag == "style" and element.attributes.get("media", "all") in ("all", "screen"):
                 sheets.append(content)
-        elif rest.endswith("/") and any(outer.tag in ("svg", "math") for outer in elements.path):
+        elif rest.endswith("/") and elements.any_of("svg", "math"):
             elements.end(tag)
     elements.add_text(html[position:])
-    return elements.path[0], sheets
+    return elements.root, sheets

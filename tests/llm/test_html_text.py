@@ -62,6 +62,19 @@ def test_very_long_and_very_deep_pages_are_rendered_whole(tags):
     assert render("<table>" + f"{tags}x" * 10_000).count("x") == 10_000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<b><div>"])
+@pytest.mark.parametrize("depth", [127, 128, 3000])
+def test_hiding_numbers_and_columns_hold_at_any_depth(opening, depth):
+    assert render(opening * depth + "<div hidden><p>x</p></div>y") == "y"
+    assert render(opening * depth + "<ol start=3><li>a<li>b</ol>") == "3. a\n4. b"
+    assert render(opening * depth + "<table><td>a<td>b<tr><td>ccc<td>d") == "a    b\nccc  d"
+
+
+def test_deeply_nested_lists_and_tables_keep_their_layout():
+    assert render("<ol><li>x" * 600) == "\n".join("   " * n + "1. x" for n in range(600))
+    assert render("<table><td>a<td>x" * 600) == "\n\n".join("   " * n + "a  x" for n in range(600))
+
+
 @pytest.mark.parametrize("piece", ["<a b='", "<!--", "<a", "<![", "<style>{", "&#9", "9"])
 def test_markup_that_never_ends(piece):
     assert render("x &#" + piece * 100_000).startswith("x")
