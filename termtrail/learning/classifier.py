@@ -52,7 +52,7 @@ def fit_topic_classifier(
 
 
 def predict_topics(hosts: DataFrame, words: DataFrame, model_path: str) -> DataFrame:
-    """Add each host's ``predicted`` topic, the likeliest of those that were seen with its words.
+    """Add each host's ``predicted`` topic, the likeliest of all topics.
 
     Without any known word, the commonest topic wins.
     """
@@ -66,9 +66,14 @@ def predict_topics(hosts: DataFrame, words: DataFrame, model_path: str) -> DataF
         .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
     )
     known = evidence.where(F.col("topic").isNull()).select("host", F.col("gain").alias("known"))
+    # A topic can also win without any gain, but of equally common ones only that with the highest
+    # ``unseen``. Among n examples there are fewer than sqrt(2n) such topics.
+    leaders = first_per_group(topics, ["prior"], [highest_score("unseen"), "topic"])
+    without_gain = known.crossJoin(broadcast_if_small(leaders)).withColumn("gain", F.lit(0.0))
     scores = (
         evidence.join(broadcast_if_small(topics), "topic")
         .join(known, "host")
+        .unionByName(without_gain)
         .withColumn("score", F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain"))
     )
     best = first_per_group(scores, ["host"], [highest_score("score"), "topic"])

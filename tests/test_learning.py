@@ -81,6 +81,20 @@ def test_classifier_with_very_many_topics(spark, tmp_path):
     assert len(found) == 2400 and all(host.lower() == predicted for host, _, predicted in found)
 
 
+def test_a_topic_can_win_without_having_been_seen_with_a_hosts_words(spark, tmp_path):
+    # "large" has the best prior, and "terse" the best likelihood of an unseen word.
+    sizes = {"large": (60, 0.05), "terse": (30, 0.01), "chatty": (30, 1.0)}
+    trained = [(f"{t}{n}", t, each, t) for t, (size, each) in sizes.items() for n in range(size)]
+    trained += [("s", "rare", 0.1, "small"), ("s", "small", 9.0, "small")]
+    new = [("once", "rare", 0.2, None), ("often", "rare", 3.0, None), ("sure", "small", 9.0, None)]
+    table = spark.createDataFrame(trained + new, ["host", "term", "weight", "topic"])
+    words, examples = table.drop("topic"), table.select("host", "topic").dropna().distinct()
+    classifier.fit_topic_classifier(words, examples, f"{tmp_path}/model")
+    hosts = table.where("topic IS NULL").select("host")
+    found = classifier.predict_topics(hosts, words, f"{tmp_path}/model")
+    assert dict(rows(found)) == {"once": "large", "often": "terse", "sure": "small"}
+
+
 def test_clusters_follow_the_directory_at_any_shuffle_width(spark, large_sample_dir):
     found = rows(learned.document_clusters(spark, large_sample_dir))
     assert {cluster for _, cluster, _ in found} == set(range(8))
