@@ -3,7 +3,8 @@
 The space is spanned by the leading singular vectors of the TF-IDF matrix, found by randomized
 subspace iteration (Halko et al., "Finding Structure with Randomness", 2011). The matrix is a table
 of *entries* and the space a table with one row per term, so each product is a join and an
-aggregation. Only a Gram matrix of dimensions by dimensions is ever collected.
+aggregation. The entries stay in blocks of texts, and a term's vector travels once per block, not
+once per entry. Only a Gram matrix of dimensions by dimensions is ever collected.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtrail.functions.vectors import as_matrix, as_vectors, divided, weighted_sum
-from termtrail.operators.joins import join_skewed
+from termtrail.operators.joins import in_blocks, look_up_in_blocks
 from termtrail.operators.terms import term_counts
 from termtrail.storage.scratch import checkpoint
 
@@ -22,11 +23,9 @@ SPACE_SCHEMA = "term_key long, texts long, idf double, direction array<float>"
 
 
 def text_entries(texts: DataFrame) -> DataFrame:
-    """``(text_id, term, term_key, weight)`` for ``(text_id, text)`` rows, partitioned by text."""
-    counts = term_counts(texts.select("text_id", "text").repartition("text_id"))
-    return counts.select(
-        "text_id", "term", F.xxhash64("term").alias("term_key"), (1 + F.log("tf")).alias("weight")
-    )
+    """``(block, text_id, term, term_key, weight)`` for ``(text_id, text)`` rows, in blocks."""
+    key, weight = F.xxhash64("term").alias("term_key"), (1 + F.log("tf")).alias("weight")
+    return term_counts(in_blocks(texts, "text_id")).select("block", "text_id", "term", key, weight)
 
 
 def random_direction(key: str, dimensions: int, seed: int = 0) -> Column:
@@ -69,7 +68,7 @@ def fit_space(
     entries: DataFrame, dimensions: int, min_texts: int = 2, passes: int = 2, seed: int = 0
 ) -> DataFrame:
     """Learn a ``SPACE_SCHEMA`` for all terms in ``min_texts`` texts. Persist ``entries`` first."""
-    idf = F.log((entries.select("text_id").distinct().count() + 1) / F.col("texts"))
+    idf = F.log((entries.select("block", "text_id").distinct().count() + 1) / F.col("texts"))
 
     def modelled(terms: DataFrame) -> DataFrame:
         return terms.where(F.col("texts") >= min_texts).withColumn("idf", idf)
@@ -86,25 +85,25 @@ def fit_space(
 
 
 def text_vectors(entries: DataFrame, space: DataFrame, dimensions: int) -> DataFrame:
-    """``(text_id, vector)`` of each text. Terms that the space lacks add nothing.
+    """``(block, text_id, vector)`` of each text. Terms that the space lacks add nothing.
 
     Dividing by the squared length gives long and short texts the same say in ``term_vectors``.
     """
     return (
-        join_skewed(entries, space, "term_key", rows="texts", deal_by="text_id", how="left")
+        look_up_in_blocks(entries, space.drop("texts"), "term_key", how="left")
         .withColumn("tfidf", F.col("weight") * F.col("idf"))
-        .groupBy("text_id")
+        .groupBy("block", "text_id")
         .agg(
             weighted_sum("direction", "tfidf", dimensions).alias("vector"),
             F.sum(F.pow("tfidf", 2)).alias("square"),
         )
-        .select("text_id", divided("vector", F.col("square")).alias("vector"))
+        .select("block", "text_id", divided("vector", F.col("square")).alias("vector"))
     )
 
 
 def term_vectors(entries: DataFrame, texts: DataFrame, term: str, dimensions: int) -> DataFrame:
     """``(term, texts, vector)``: the weighted sum of the ``text_vectors`` that hold each term."""
-    in_texts = entries.join(texts.hint("shuffle_hash"), "text_id")
+    in_texts = entries.join(texts.hint("shuffle_hash"), ["block", "text_id"])
     return in_texts.groupBy(term).agg(
         F.count("*").alias("texts"), weighted_sum("vector", "weight", dimensions).alias("vector")
     )

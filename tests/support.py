@@ -114,6 +114,20 @@ def rows_scanned(table: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffles_made(table: DataFrame) -> list[SimpleNamespace]:
+    """Compute a table, and tell the ``rows`` and ``partitions`` of each shuffle in its plan."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table.collect()
+    found, nodes = [], [table._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(SimpleNamespace(rows=written, partitions=node.numPartitions()))
+    return found
+
+
 def lose_executors(spark) -> None:
     """Forget all shuffle output and cached blocks, as Spark does when their executors die."""
     context = spark.sparkContext._jsc
