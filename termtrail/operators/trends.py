@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from termtrail.functions.aggregates import leader
 from termtrail.functions.times import is_on_time, utc_day
 from termtrail.operators.clicks import count_clicks, most_clicked
+from termtrail.operators.joins import Lanes
 from termtrail.operators.ranking import first_per_group
-from termtrail.storage.scratch import checkpoint
+from termtrail.session import task_count
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 # Tolerances from one minute to three days, in minutes.
 DELAY_STEPS = (1, 10, 60, 360, 1440, 4320)
+# How many daily counts a task adds up, each counted once for every window that it falls into.
+WINDOW_ROWS_PER_TASK = 500_000
 
 
 def dated_clicks(clicks: DataFrame) -> DataFrame:
@@ -45,11 +49,16 @@ def best_query_history(clicks: DataFrame) -> DataFrame:
 
 def rolling_best_query(clicks: DataFrame, days: int = 7) -> DataFrame:
     """For each day on which a host was clicked, its best query of the trailing ``days`` days."""
+    daily, (size,) = measured_checkpoint(count_clicks(dated_clicks(clicks), "day"), F.count("*"))
+    lanes = Lanes(daily.groupBy("host").count(), "host", rows="count")
     # Bringing a pair's days together first lets them fan out and add up without being shuffled.
-    daily = count_clicks(dated_clicks(clicks), "day").repartition("host", "query")
+    # Spark would size the tasks by the rows before the fan-out, so their number is given.
+    tasks = task_count(clicks.sparkSession, size * days, WINDOW_ROWS_PER_TASK)
     trailing = (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy("host", "query", F.date_add("day", "age").alias("day"))
+        lanes.deal(daily, by="query")
+        .repartition(tasks, *lanes.columns)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(*lanes.columns, "query", F.date_add("day", "age").alias("day"))
         .agg(F.sum("clicks").alias("clicks"), F.min("age").alias("age"))
     )
     return (
