@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from termtrail.functions.text import term_set_of, terms_of, word_pairs
 from termtrail.functions.urls import host_of
-from termtrail.operators.joins import join_skewed, prepare_lookup
+from termtrail.operators.joins import in_blocks, join_skewed, look_up_in_blocks, prepare_lookup
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, distinct_terms, term_counts
-from termtrail.storage.scratch import checkpoint
+from termtrail.storage.scratch import checkpoint, measured_checkpoint
 
 
 def tfidf_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
-    """Each document's ``k`` best terms by ``tf * ln(N / doc_freq)``."""
+    """Each document's ``k`` best terms by ``tf * ln(N / doc_freq)``.
+
+    Terms are ranked within blocks of documents, so a task's memory does not follow the corpus.
+    """
+    docs = in_blocks(docs, "doc_id")
     # Each text also gets the empty term, whose frequency is N.
-    terms = docs.select(F.explode(F.array_append(term_set_of("text"), "")).alias("term"))
-    frequencies, join = prepare_lookup(terms.groupBy("term").count(), "term", rows="count")
-    n = frequencies.where(F.col("term") == "").select("count").scalar()
-    counts = join(term_counts(docs.select("doc_id", "text")), frequencies, by="doc_id")
+    terms = docs.select("block", F.explode(F.array_append(term_set_of("text"), "")).alias("term"))
+    partial, (n,) = measured_checkpoint(
+        terms.groupBy("block", "term").count(),
+        F.zeroifnull(F.sum(F.when(F.col("term") == "", F.col("count")))),
+    )
+    frequencies = partial.groupBy("term").agg(F.sum("count").alias("count"))
+    counts = look_up_in_blocks(term_counts(docs), frequencies, "term", wanted=partial.drop("count"))
     scored = counts.withColumn("score", F.col("tf") * F.log(n / F.col("count")))
-    top = top_k(scored, ["doc_id"], [highest_score("score"), "term"], k)
+    top = top_k(scored, ["block", "doc_id"], [highest_score("score"), "term"], k)
     return top.select("doc_id", "rank", "term", "tf", "score")
 
 

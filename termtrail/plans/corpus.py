@@ -140,7 +140,7 @@ ZIPF_FIT_SQL = f"""
 
 def tfidf_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's five most characteristic terms."""
-    return keywords.tfidf_keywords(read_corpus(spark, data_dir))
+    return keywords.tfidf_keywords(read_table(spark, data_dir, "web_docs"))
 
 
 TFIDF_KEYWORDS_SQL = f"""
