@@ -1,5 +1,6 @@
 """Overlapping themes of a corpus, by latent Dirichlet allocation."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import LDA
@@ -10,11 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from termtrail.functions.vectors import weighted_sum
-from termtrail.operators.joins import broadcast_if_small, join_skewed
+from termtrail.operators.joins import (
+    broadcast_if_small,
+    in_blocks,
+    join_by_block,
+    look_up_in_blocks,
+)
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, term_counts
+from termtrail.session import task_count
 from termtrail.storage.scratch import cached, checkpoint, measured_checkpoint
 
+# In every pass, each task sends back a matrix as large as the model. So tasks are large, and a
+# small corpus is not spread over all cores.
+MIN_COUNTS_PER_TASK = 100_000
+MAX_COUNTS_PER_TASK = 10_000_000
+
 
 class Themes(NamedTuple):
     """Leading terms ``(theme, rank, term, weight)`` and mixtures ``(doc_id, theme, share)``."""
@@ -43,11 +55,14 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
-def _leading_terms(counts: DataFrame, mixes: DataFrame, themes: int, k: int) -> DataFrame:
-    """Each theme's heaviest real terms, a document's counts being divided by its mixture."""
+def _leading_terms(
+    counts: DataFrame, modelled: DataFrame, mixes: DataFrame, themes: int, k: int
+) -> DataFrame:
+    """Each theme's heaviest modelled terms, a document's counts being divided by its mixture."""
     sums = weighted_sum("mix", "tf", themes).alias("weights")
+    weighted = join_by_block(counts, mixes, "doc_id").groupBy("term").agg(sums)
     terms, (totals,) = measured_checkpoint(
-        counts.join(mixes, "doc_id").groupBy("term").agg(sums), weighted_sum("weights", "1", themes)
+        weighted.join(modelled.hint("merge"), "term"), weighted_sum("weights", "1", themes)
     )
     shares = F.zip_with("weights", F.lit(totals), F.try_divide)
     weights = terms.select("term", F.posexplode(shares).alias("theme", "weight"))
@@ -72,29 +87,38 @@ def learn_themes(
     of the model does not follow that of the vocabulary. A document without a modelled term gets
     the prior mixture.
     """
-    with cached(term_counts(docs.select("doc_id", "text"))) as counts:
+    with cached(term_counts(in_blocks(docs, "doc_id")).drop("doc_length")) as counts:
         telling = F.col("count").between(min_docs, max_share * corpus_size(docs))
         slot = F.when(telling, F.pmod(F.xxhash64("term"), features)).alias("slot")
-        terms = checkpoint(counts.groupBy("term").count().select("*", slot))
+        terms, (total,) = measured_checkpoint(
+            counts.groupBy("term").count().select("*", slot), F.zeroifnull(F.sum("count"))
+        )
         # Unused slots would soak up the prior, so the used ones are numbered. There are
         # ``features`` of them at most, which bounds the window and the broadcast.
         number = (F.row_number().over(Window.orderBy("slot")) - 1).alias("feature")
         used, (size,) = measured_checkpoint(
             terms.select("slot").dropna().distinct().select("slot", number), F.count("*")
         )
-        terms = terms.join(F.broadcast(used), "slot", "left").drop("slot")
-        hashed = join_skewed(counts, terms, "term", rows="count", deal_by="doc_id")
+        modelled = terms.join(F.broadcast(used), "slot").select("term", "feature")
+        hashed = look_up_in_blocks(counts, modelled, "term", how="left")
+        # Every pass waits for its last task, so a wave that leaves cores idle is paid many times.
+        tasks = min(
+            task_count(docs.sparkSession, total, MAX_COUNTS_PER_TASK),
+            max(math.ceil(total / MIN_COUNTS_PER_TASK), 1),
+        )
         entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "tf"))
         vector = _sparse_vector(max(size, 1), F.col("bag.feature"), F.col("bag.tf"))
         bags = checkpoint(
-            hashed.repartition("doc_id")
-            .groupBy("doc_id", "feature")
+            hashed.groupBy("block", "doc_id", "feature")
             .agg(F.sum("tf").alias("tf"))
-            .groupBy("doc_id")
+            .groupBy("block", "doc_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
-            .select("doc_id", vector.alias("features"))
+            .select("block", "doc_id", vector.alias("features"))
+            .repartition(tasks, "doc_id")
+            .sortWithinPartitions("doc_id")
         )
-        mixes = bags.select("doc_id", F.array_repeat(F.lit(1 / themes), themes).alias("mix"))
+        even = F.array_repeat(F.lit(1 / themes), themes)
+        mixes = bags.select("block", "doc_id", even.alias("mix"))
         if not bags.isEmpty():
             # Every pass sees all documents, so early passes need no damping.
             lda = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
@@ -104,10 +128,9 @@ def learn_themes(
             mixes = checkpoint(
                 model.transform(bags)
                 .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-                .select("doc_id", mix.alias("mix"))
+                .select("block", "doc_id", mix.alias("mix"))
             )
-        modelled = hashed.where(F.col("feature").isNotNull())
         return Themes(
-            terms=_leading_terms(modelled, mixes, themes, leading_terms),
+            terms=_leading_terms(counts, modelled, mixes, themes, leading_terms),
             mixtures=mixes.select("doc_id", F.posexplode("mix").alias("theme", "share")),
         )
