inverted_index: keep posting lists in their shards until they are cut

Symptom: inverted_index shuffled ten times the bytes it read.
Evidence: on 0.027 GB of documents it wrote and read 270 MB of shuffle. The posting lists moved four times, 51 to 59 MB each: to group them, to sum their lengths, to join the sums back and to assemble blocks.
Fix: give each range of ids its own partition and keep that partitioning through the checkpoint, so lists are built and cut in place. Only lengths travel to the running sum, and postings move once, to their block.
Effect: at 1 GB of input CPU 590 -> 462 s, shuffle 2.76 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 71 MB; at 6 GB of input CPU 1772 -> 1387 s, shuffle 13.96 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.91 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 176 MB; with hot keys, at 1 GB of input CPU 562 -> 544 s, shuffle 2.76 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.48 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 71 MB.

@@ -128,6 +128,12 @@ def in_blocks(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, "text", block).repartitionById(blocks, "block")
 
 
+def to_blocks(rows: DataFrame, block: Column, blocks: int) -> DataFrame:
+    """Like ``in_blocks``, for any rows and any rule: ``block`` is an integer below ``blocks``."""
+    numbered = rows.repartitionById(blocks, block).withColumn("block", block)
+    return numbered.withMetadata("block", {"blocks": blocks})
+
+
 def join_by_block(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``block`` and the key. ``many`` derives from ``in_blocks`` and is not shuffled."""
     sent = few.repartitionById(many.schema["block"].metadata["blocks"], "block")

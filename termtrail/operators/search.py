@@ -5,26 +5,41 @@ are few, each document is scored within its own row, and only counts or winners
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrail.functions.numbers import quotient
 from termtrail.functions.text import run_bounds, runs_of, term_set_of, terms_of, word_pairs
-from termtrail.operators.joins import broadcast_if_small
+from termtrail.operators.joins import broadcast_if_small, join_by_block, to_blocks
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import distinct_terms, term_counts
-from termtrail.session import shuffle_width
-from termtrail.storage.scratch import checkpoint, measured_checkpoint
+from termtrail.session import shuffle_width, task_count
+from termtrail.storage.scratch import measured_checkpoint, partitioned_checkpoint
 
-# The most postings of one term that are ever held in one row.
+# About the most documents that one task inverts, and so the most postings held in one row.
 DOCS_PER_SHARD = 65_536
 # Queries with up to so many terms in all become a constant of the plan. More are joined instead.
 MAX_INLINE_TERMS = 2000
 
 
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """Deal documents into even ranges of ``doc_id``, nulls first, numbered in the column ``block``.
+
+    After ``repartitionByRange``, Spark would shuffle again to group rows within their range.
+    """
+    spark = docs.sparkSession
+    shards = max(shuffle_width(spark), task_count(spark, docs.count(), DOCS_PER_SHARD))
+    bounds = docs.approxQuantile("doc_id", [n / shards for n in range(1, shards)], 0.02 / shards)
+    splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="doc_id", outputCol="shard").transform(docs)
+    return to_blocks(ranged, F.zeroifnull("shard").cast("int"), shards).drop("shard")
+
+
 def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
     """Each term's documents in ``doc_id`` order, cut into blocks of ``block_size``.
 
@@ -32,38 +47,39 @@ def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
 
     The corpus is inverted in shards of consecutive ids, so even a term that is in every document
     is never gathered in one place. A running sum over a term's shards tells where each shard's
-    list begins, and so where the blocks cut it.
+    list begins, and so where the blocks cut it. Only the lengths travel to that sum; the lists
+    stay in their shards until they are cut.
     """
-    sharded = (
-        docs.select("doc_id", "text")
-        .repartitionByRange(shuffle_width(docs.sparkSession), "doc_id")
-        .sortWithinPartitions("doc_id")
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("shard", quotient(F.col("position"), DOCS_PER_SHARD))
-    )
-    lists = checkpoint(
-        term_counts(sharded)
-        .groupBy("term", "shard")
+    lists = partitioned_checkpoint(
+        term_counts(_in_shards(docs.select("doc_id", "text")))
+        .groupBy("block", "term")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"))
+        .select("block", "term", "postings.doc_id", "postings.tf")
+        .withColumnsRenamed({"doc_id": "doc_ids", "tf": "counts"})
+        .withColumn("length", F.size("doc_ids"))
+    )
+    length, start = F.col("length"), F.zeroifnull("start")
+    end = F.sum(length).over(Window.partitionBy("term").orderBy("block"))
+    starts = (
+        lists.select("block", "term", length, end.alias("end"))
+        # A list that ends within its term's first ``block_size`` postings is not cut.
+        .where(F.col("end") > block_size)
+        .select("block", "term", (F.col("end") - length).alias("start"))
     )
-    length, start = F.size("postings"), F.col("start")
-    end = F.sum(length).over(Window.partitionBy("term").orderBy("shard"))
-    starts = lists.select("term", "shard", (end - length).alias("start"))
 
     touched = F.sequence(quotient(start, block_size), quotient(start + length - 1, block_size))
     block_start = (F.col("block_no") * block_size - start).cast("int")
     skipped = F.greatest(block_start, F.lit(0))
-    piece = F.slice("postings", skipped + 1, block_start + block_size - skipped)
+    taken, arrays = block_start + block_size - skipped, ["doc_ids", "counts"]
     return (
-        lists.join(starts, ["term", "shard"])
+        join_by_block(lists, starts, "term", how="left")
         .withColumn("block_no", F.explode(touched))
-        .select("term", "block_no", piece.alias("piece"))
+        .select("term", "block_no", *(F.slice(a, skipped + 1, taken).alias(a) for a in arrays))
         # A block's pieces come from different tasks, so combining before the shuffle gains nothing.
         .repartition("term", "block_no")
         .groupBy("term", "block_no")
-        .agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias("block"))
-        .select("term", "block_no", "block.doc_id", "block.tf")
-        .withColumnsRenamed({"doc_id": "doc_ids", "tf": "counts"})
+        .agg(F.sort_array(F.collect_list(F.struct(*arrays))).alias("pieces"))
+        .select("term", "block_no", *(F.flatten(f"pieces.{a}").alias(a) for a in arrays))
     )
 
 

@@ -14,6 +14,7 @@ from termtrail.storage.folders import Location
 # Writes rows to a table and returns that table.
 Pin = Callable[[DataFrame], DataFrame]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Row groups stay small even if single rows hold megabytes, which bounds the memory of a scan.
 _COMPACT_PARQUET = {
@@ -50,6 +51,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that can be grouped and joined on its partitioning without a shuffle.
+
+    Spark forgets how a checkpoint is partitioned if adaptive execution has computed it.
+    """
+    conf = rows.sparkSession.conf
+    adaptive = conf.get(_ADAPTIVE)
+    try:
+        conf.set(_ADAPTIVE, "false")
+        return checkpoint(rows)
+    finally:
+        conf.set(_ADAPTIVE, adaptive)
+
+
 def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """``checkpoint``, which also returns small aggregates of the rows without another pass."""
     observation = Observation()

@@ -4,6 +4,7 @@ import math
 import os
 import struct
 import zlib
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -115,7 +116,7 @@ def rows_scanned(table: DataFrame) -> int:
 
 
 def shuffles_made(table: DataFrame) -> list[SimpleNamespace]:
-    """Compute a table, and tell the ``rows`` and ``partitions`` of each shuffle in its plan."""
+    """Compute a table, and tell the ``rows``, ``partitions`` and ``schema`` of its shuffles."""
     with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         table.collect()
     found, nodes = [], [table._jdf.queryExecution().executedPlan()]
@@ -124,10 +125,26 @@ def shuffles_made(table: DataFrame) -> list[SimpleNamespace]:
         nodes.extend(map(node.children().apply, range(node.children().size())))
         if node.nodeName() == "Exchange":
             written = node.metrics().apply("shuffleRecordsWritten").value()
-            found.append(SimpleNamespace(rows=written, partitions=node.numPartitions()))
+            shape = {"partitions": node.numPartitions(), "schema": node.schema().catalogString()}
+            found.append(SimpleNamespace(rows=written, **shape))
     return found
 
 
+def all_shuffles_made(spark, build: Callable[[], DataFrame]) -> list[SimpleNamespace]:
+    """``shuffles_made`` for the table that ``build`` returns, and for all that it pins."""
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def record(table: DataFrame) -> DataFrame:
+        tables.append(table)
+        return checkpoint(table)
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with mock.patch.object(frame, "checkpoint", record):
+            tables.append(build())
+    return [shuffle for table in tables for shuffle in shuffles_made(table)]
+
+
 def lose_executors(spark) -> None:
     """Forget all shuffle output and cached blocks, as Spark does when their executors die."""
     context = spark.sparkContext._jsc

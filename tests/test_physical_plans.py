@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from termtrail.cli import REPORTS
 from termtrail.operators import keywords, search, terms, vocabulary
+from termtrail.operators.joins import to_blocks
 from termtrail.sources.archives import read_indexed_documents
 from termtrail.sources.tables import read_table
-from tests.support import physical_plan, write_archive
+from termtrail.storage.scratch import partitioned_checkpoint
+from tests.support import physical_plan, settings, write_archive
 
 
 def shuffles(plan: str) -> int:
@@ -51,6 +54,13 @@ def test_keywords_take_the_corpus_size_from_the_frequencies(spark, sample_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_a_partitioned_checkpoint_is_grouped_in_place(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        pinned = partitioned_checkpoint(to_blocks(spark.range(9), F.col("id").cast("int") % 3, 3))
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert "Exchange" not in physical_plan(pinned.groupBy("block").count())
+
+
 def test_documents_read_from_archives_are_not_taken_to_be_small(spark, tmp_path):
     write_archive(tmp_path / "x", ["a"])
     docs = read_indexed_documents(spark, str(tmp_path))
