related_queries: shuffle numbers instead of queries and urls

Symptom: related_queries shuffled over five times the bytes it read.
Evidence: on 0.055 GB of clicks it wrote 299 MB of shuffle and read 310 MB. Only 69 MB of that was counting; the rest was entries and candidate pairs that carried query and url text, sizes and norms through every join.
Fix: number urls and queries once, the queries in name order so that ties fall as before. A candidate pair travels as two numbers, and names are joined to the result only. similar_hosts shares these steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 513 s, shuffle 3.83 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 231 -> 185 MB; at 6 GB of input CPU 2028 -> 1573 s, shuffle 25.58 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 562 -> 532 s, shuffle 3.77 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 226 MB.

@@ -9,6 +9,9 @@ al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). It misses
 
 A *crowded* item can still be the rarest that many owners have. They then meet under a finer key:
 hosts under the item and a second one, queries under the item and the weight that they give it.
+
+Entries and pairs are shuffled many times, so they hold numbers for owners and items. Only the
+results get the owners' names back.
 """
 
 from fractions import Fraction
@@ -47,7 +50,7 @@ def similar_hosts(
         top, bottom = min_jaccard.as_integer_ratio()
         return (shared >= min_shared) & (shared * bottom >= (sizes - shared) * top)
 
-    entries = _shared_entries(links, "host", "query", min_shared)
+    entries, names = _shared_entries(links, "host", "query", min_shared)
     room, size = F.col("room"), F.col("vector.size")
     smaller = larger = entries
     if min_shared >= 2:
@@ -60,7 +63,7 @@ def similar_hosts(
         (F.col("a") < F.col("b")) & suffices(F.least("a_room", "b_room"), sizes)
     )
     shared = F.col("shared")
-    return (
+    similar = (
         _overlaps(pairs, entries)
         .where(suffices(shared, sizes))
         .select(
@@ -70,6 +73,7 @@ def similar_hosts(
             (shared / (sizes - shared)).alias("jaccard"),
         )
     )
+    return _with_names(similar, names, "host_a", "host_b")
 
 
 def _paired_entries(entries: DataFrame, crowded_reach: int) -> tuple[DataFrame, DataFrame]:
@@ -110,20 +114,21 @@ def related_queries(
     work, never the result.
     """
     named = clicks.where((F.col("query") != "") & (F.col("url") != ""))
-    entries = _shared_entries(clicks_by(named, "query", "url"), "query", "url", min_shared)
+    entries, names = _shared_entries(clicks_by(named, "query", "url"), "query", "url", min_shared)
     proposes, is_crowded = F.col("room") >= min_shared, F.col("reach") > crowded_reach
 
     quiet = entries.where(proposes & ~is_crowded)
     pairs = _meetings(quiet, quiet).where(F.col("a") < F.col("b")).select("a", "b")
     if not entries.where(proposes & is_crowded).isEmpty():
         pairs = pairs.unionByName(_crowd_pairs(entries.where(is_crowded), k, min_shared))
-    return _nearest(pairs, entries, k, min_shared).select(
+    nearest = _nearest(pairs, entries, k, min_shared).select(
         F.col("a.owner").alias("query"),
         "rank",
         F.col("b.owner").alias("related"),
         F.col("shared").alias("shared_urls"),
         "cosine",
     )
+    return _with_names(nearest, names, "query", "related")
 
 
 def _crowd_pairs(crowded: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -198,26 +203,49 @@ def _bounded_search(entries: DataFrame, searches: Column, k: int, min_shared: in
     return _nearest(hopeful, entries, k, min_shared)
 
 
-def _shared_entries(counts: DataFrame, owner: str, item: str, min_shared: int) -> DataFrame:
-    """The entries of all vectors for the items that have several owners.
+def _shared_entries(
+    counts: DataFrame, owner: str, item: str, min_shared: int
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of all vectors for the items that have several owners, and the owners' names.
 
+    ``owner`` and ``item`` are numbers, and those of the owners sort as their names do.
     ``vector`` describes the owner's whole vector and sorts by its size. ``room`` counts the
     owner's items from this one up to its most popular: the most that it can share with an owner
     whose rarest common item is this one. ``squares`` sums their squared clicks.
     """
-    counts = checkpoint(counts.select(owner, item, "clicks").toDF("owner", "item", "clicks"))
-    items = counts.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
-    owners = (
-        counts.groupBy("owner")
+    counts = checkpoint(counts.select(owner, item, "clicks").toDF("name", "item_name", "clicks"))
+    items = (
+        counts.groupBy("item_name")
+        .agg(F.count("*").alias("reach"))
+        .where(F.col("reach") > 1)
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    # Pinned, or the sort would read their shuffle a second time to sample its bounds.
+    owners = checkpoint(
+        counts.groupBy("name")
         .agg(F.count("*").alias("size"), F.sqrt(F.sum(F.pow("clicks", 2))).alias("norm"))
         .where(F.col("size") >= min_shared)
     )
-    entries = join_skewed(counts, items, "item", rows="reach", deal_by="owner")
-    entries = join_skewed(entries, owners, "owner", rows="size", deal_by="item")
+    owners = owners.orderBy("name").withColumn("owner", F.monotonically_increasing_id())
+    owners, join_owners = prepare_lookup(owners, "name", rows="size")
+    entries = join_skewed(counts, items, "item_name", rows="reach", deal_by="name")
+    entries = join_owners(entries, owners, by="item").drop("name", "item_name")
     numbered = with_running_totals(
         entries, ["owner"], [F.desc("reach"), "item"], room=F.lit(1), squares=F.pow("clicks", 2)
     )
-    return checkpoint(numbered).withColumn("vector", F.struct("size", "owner", "norm"))
+    entries = checkpoint(numbered).withColumn("vector", F.struct("size", "owner", "norm"))
+    return entries, owners.select("owner", "name")
+
+
+def _with_names(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """Replace the owners' numbers in the columns by their names.
+
+    These are plain joins, so adaptive execution splits the partition of a much-named owner.
+    """
+    named = rows
+    for column in columns:
+        named = named.join(names.toDF(column, f"{column}_name"), column)
+    return named.withColumns({c: F.col(f"{c}_name") for c in columns}).select(*rows.columns)
 
 
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -238,18 +266,17 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
 def _overlaps(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``shared`` items and ``dot`` product of each distinct pair, ``a`` being the smaller.
 
-    The smaller vector's items are looked up in the larger, so no vector is ever gathered.
+    The smaller vector's items are looked up in the larger, so no vector is ever gathered. A pair
+    travels as two numbers, and gets its sizes and norms back from the entries.
     """
-    ordered = (
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .withColumns({"owner": F.col("a.owner"), "other": F.col("b.owner")})
-    )
-    own = entries.select("owner", "item", "clicks")
+    ordered = pairs.select(
+        F.least("a", "b").owner.alias("owner"), F.greatest("a", "b").owner.alias("other")
+    ).distinct()
+    own = entries.select("owner", "item", "clicks", F.col("vector").alias("a"))
     lanes = Lanes(entries.where(F.col("room") == 1), "owner", rows="size")
     return (
         lanes.join(own, ordered, by="item")
-        .join(own.toDF("other", "item", "other_clicks"), ["other", "item"])
+        .join(own.toDF("other", "item", "other_clicks", "b"), ["other", "item"])
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("shared"),

@@ -11,7 +11,7 @@ import pytest
 
 from termtrail.operators import similarity, spelling
 from tests import brute_force
-from tests.support import assert_rows, rows
+from tests.support import all_shuffles_made, assert_rows, rows
 
 
 def random_clicks(seed: int) -> list[tuple[str, str]]:
@@ -75,6 +75,34 @@ def test_related_queries(spark, monkeypatch, crowded_reach, min_shared):
     assert_rows(similarity.related_queries(table, 3, min_shared, crowded_reach), expected)
 
 
+def test_pairs_are_shuffled_without_queries_and_urls(spark):
+    clicks = [(f"q{query}", f"u{url}") for query in range(40) for url in range(4)]
+    table = spark.createDataFrame(clicks, ["query", "url"])
+    made = all_shuffles_made(spark, lambda: similarity.related_queries(table))
+    assert max(one.rows for one in made) >= math.comb(40, 2)
+    assert max(one.rows for one in made if "string" in one.schema) <= 40 * 5
+
+
+@pytest.mark.parametrize("crowded_reach", [0, 100])
+def test_ties_go_by_bytes_and_odd_clicks_are_ignored(spark, as_if_large, crowded_reach):
+    queries = ["B", "a", "a ", "é", "\uffee", "𐐨"]
+    clicks = [(query, url) for query in reversed(queries) for url in "xyy"]
+    clicks += [(odd, url) for odd in (None, "") for url in "xyy"] + [("a", None), ("a", "")]
+    expected = [
+        (query, rank, other, 2, 1.0)
+        for query in queries
+        for rank, other in enumerate([other for other in queries if other != query][:4], 1)
+    ]
+    table = spark.createDataFrame(clicks, ["query", "url"])
+    assert_rows(similarity.related_queries(table, 4, crowded_reach=crowded_reach), expected)
+
+
+def test_no_clicks_relate_no_queries(spark):
+    found = similarity.related_queries(spark.createDataFrame([], "query string, url string"))
+    assert found.columns == ["query", "rank", "related", "shared_urls", "cosine"]
+    assert rows(found) == []
+
+
 def test_hosts_that_share_one_popular_query_do_not_meet(spark, meetings):
     rng, holds = random.Random(0), np.zeros((5000, 200), np.float32)
     for host in range(5000):
