host_signature_terms: count and rank small hosts where their pages are gathered

Symptom: host_signature_terms shuffled over five times the bytes it read.
Evidence: on 0.027 GB of documents it wrote and read 150 MB of shuffle. Most hosts have a few scattered pages, so little combined early: 3.5 M host and term rows (73 MB) moved to be counted and 0.8 M (26 MB) to be ranked.
Fix: deal the pages of small hosts into blocks by host, then count, score and rank them in place. Hosts that would unbalance a block, or whose pages already lie together, are still counted across tasks. The number of blocks follows the number of pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 496 s, shuffle 2.52 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.80 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 573 -> 107 MB; at 6 GB of input CPU 2366 -> 1765 s, shuffle 13.23 -> 4.50 GB, spill 2.98 -> 0.00 GB, read 3.13 -> 4.77 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 906 -> 487 MB; with hot keys, at 1 GB of input CPU 478 -> 456 s, shuffle 2.52 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.80 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 539 -> 107 MB.

@@ -5,10 +5,25 @@ from pyspark.sql import functions as F
 
 from termtrail.functions.text import term_set_of, terms_of, word_pairs
 from termtrail.functions.urls import host_of
-from termtrail.operators.joins import in_blocks, join_skewed, look_up_in_blocks, prepare_lookup
+from termtrail.operators.joins import (
+    MAX_HOT_KEYS,
+    in_blocks,
+    join_skewed,
+    look_up_in_blocks,
+    prepare_lookup,
+    to_blocks,
+)
 from termtrail.operators.ranking import highest_score, top_k
 from termtrail.operators.terms import corpus_size, distinct_terms, term_counts
-from termtrail.storage.scratch import checkpoint, measured_checkpoint
+from termtrail.session import shuffle_width, task_count
+from termtrail.storage.scratch import checkpoint, measured_checkpoint, partitioned_checkpoint
+
+# How many pages one task counts and ranks. At 8 KB a page, they make ``BLOCK_BYTES`` of text.
+PAGES_PER_BLOCK = 4096
+# Hosts reach blocks by hashing, so it takes several per block to load them evenly.
+HOSTS_PER_BLOCK = 8
+# About so many pages repeat enough words that their term counts are no larger than their text.
+PAGES_TO_COMBINE = 100
 
 
 def tfidf_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
@@ -30,22 +45,64 @@ def tfidf_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
     return top.select("doc_id", "rank", "term", "tf", "score")
 
 
+def _split_by_host_size(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(block, host, text)`` with each small host in one block, and the large hosts' pages.
+
+    A host is large if it would unbalance the blocks, or if its pages already lie together in
+    numbers. Pages without a host go to any block.
+    """
+    spark, host = docs.sparkSession, host_of("url")
+    sizes, (pages,) = measured_checkpoint(
+        docs.groupBy(host.alias("host"), F.spark_partition_id())
+        .count()
+        .groupBy("host")
+        .agg(F.sum("count").alias("pages"), F.avg("count").alias("per_task")),
+        F.zeroifnull(F.sum("pages")),
+    )
+    blocks = max(shuffle_width(spark), task_count(spark, pages, PAGES_PER_BLOCK))
+    unbalances = F.col("pages") > pages / blocks / HOSTS_PER_BLOCK
+    heaviest = (
+        sizes.where(F.col("host").isNotNull())
+        .where(unbalances | (F.col("per_task") >= PAGES_TO_COMBINE))
+        .orderBy(F.desc("pages"))
+        .select(F.xxhash64("host"))
+        .take(MAX_HOT_KEYS)
+    )
+    is_large = F.xxhash64(host).isin([host_hash for (host_hash,) in heaviest])
+    block = F.pmod(F.hash(F.coalesce(host, F.col("doc_id").cast("string"))), blocks)
+    return (
+        to_blocks(docs.where(~is_large), block, blocks).select("block", host.alias("host"), "text"),
+        docs.where(is_large).select(host.alias("host"), "text"),
+    )
+
+
 def host_signature_terms(docs: DataFrame, k: int = 5) -> DataFrame:
     """Each host's ``k`` best terms by ``host_docs * ln(N / doc_freq)``.
 
     Documents without a url belong to no host but still count towards ``N`` and ``doc_freq``.
+
+    A small host's term counts outweigh its text, so its pages are brought together and its counts
+    never move. A large host is counted where its pages lie, by many tasks.
     """
-    counts = checkpoint(
-        distinct_terms(docs.select(host_of("url").alias("host"), "text"))
-        .groupBy("host", "term")
-        .agg(F.count("*").alias("host_docs"))
+    small, large = _split_by_host_size(docs)
+    host_docs, doc_freq = F.count("*").alias("host_docs"), F.sum("host_docs").alias("doc_freq")
+    small = partitioned_checkpoint(
+        distinct_terms(small).groupBy("block", "host", "term").agg(host_docs)
+    )
+    large = checkpoint(distinct_terms(large).groupBy("host", "term").agg(host_docs))
+    terms = checkpoint(
+        small.drop("block")
+        .unionByName(large)
+        .groupBy("term")
+        .agg(doc_freq, F.count("*").alias("hosts"))
     )
-    terms = counts.groupBy("term").agg(
-        F.sum("host_docs").alias("doc_freq"), F.count("*").alias("hosts")
+    scored = (
+        look_up_in_blocks(small, terms, "term")
+        .drop("block")
+        .unionByName(join_skewed(large, terms, "term", rows="hosts", deal_by="host"))
+        .where(F.col("host").isNotNull())
+        .withColumn("score", F.col("host_docs") * F.log(corpus_size(docs) / F.col("doc_freq")))
     )
-    scored = join_skewed(
-        counts.where(F.col("host").isNotNull()), terms, "term", rows="hosts", deal_by="host"
-    ).withColumn("score", F.col("host_docs") * F.log(corpus_size(docs) / F.col("doc_freq")))
     top = top_k(scored, ["host"], [highest_score("score"), "term"], k)
     return top.select("host", "rank", "term", "host_docs", "score")
 

@@ -2,13 +2,15 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
 from termtrail.operators import joins, keywords
-from tests.support import assert_rows, shuffles_made
+from tests.support import all_shuffles_made, assert_rows, rows, shuffles_made
+
+PAGES = "doc_id long, url string, text string"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
@@ -31,3 +33,63 @@ def test_keywords_are_ranked_in_blocks_that_follow_the_corpus(spark, monkeypatch
         scored.sort(key=lambda row: (-round(row[2], 9), row[0]))
         expected += [(doc_id, rank, *row) for rank, row in enumerate(scored[:5], 1)]
     assert_rows(found, expected)
+
+
+def random_pages(hosts: list[str | None]) -> list[tuple]:
+    rng, words = random.Random(0), list(map("".join, product("abcdefgh", repeat=2)))
+    return [
+        (doc_id, None if host is None else f"//{host}/{doc_id}", " ".join(rng.sample(words, 30)))
+        for doc_id, host in enumerate(hosts)
+    ]
+
+
+def signatures_of(pages: list[tuple]) -> list[tuple]:
+    texts = [(url, set(text.split())) for _, url, text in pages if text is not None]
+    frequencies = Counter(term for _, terms in texts for term in terms)
+    hosts, best = defaultdict(Counter), []
+    for url, terms in texts:
+        if url is not None:
+            hosts[url.split("/")[2]].update(terms)
+    for host, counts in hosts.items():
+        scored = [(t, n, n * math.log(len(texts) / frequencies[t])) for t, n in counts.items()]
+        scored.sort(key=lambda row: (-round(row[2], 9), row[0]))
+        best += [(host, rank, *row) for rank, row in enumerate(scored[:5], 1)]
+    return best
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_the_term_counts_of_small_hosts_are_not_shuffled(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    pages = random_pages([f"h{n % 400}" for n in range(800)] + ["large"] * 200)
+    docs = spark.createDataFrame(pages, PAGES)
+    made = all_shuffles_made(spark, lambda: keywords.host_signature_terms(docs))
+    assert sum(shuffle.rows for shuffle in made) < 800 * 30 / 2
+    assert_rows(keywords.host_signature_terms(docs), signatures_of(pages))
+
+
+def test_blocks_follow_the_corpus_and_no_host_fills_one(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "PAGES_PER_BLOCK", 50)
+    pages = random_pages([f"h{n}" for n in range(600)] + ["large", None] * 200)
+    small, large = keywords._split_by_host_size(spark.createDataFrame(pages, PAGES))
+    assert rows(large.groupBy("host").count()) == [("large", 200)]
+    assert max(size for _, size in rows(small.groupBy("block").count())) < 1.5 * 50
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_pages_that_already_lie_together_are_counted_in_place(spark, together):
+    host = "id div 100" if together else "id % 100"
+    docs = spark.range(10_000, numPartitions=4).selectExpr(
+        "id AS doc_id", f"concat('//h', {host}) AS url", "'aa' AS text"
+    )
+    _, large = keywords._split_by_host_size(docs)
+    assert large.count() == (10_000 if together else 0)
+
+
+@pytest.mark.parametrize("hosts", [[*map(str, range(200)), *["", "h", None] * 20], [None], []])
+def test_signatures_of_odd_and_repeated_pages(spark, as_if_large, hosts):
+    pages = random_pages(hosts)
+    if pages:
+        pages += [*pages[::7], (None, None, "aa"), (None, "//0/", "aa"), (1, "//1/", None)]
+        pages += [(2, "//blank/", ""), (3, None, None)]
+    found = keywords.host_signature_terms(spark.createDataFrame(pages, PAGES))
+    assert_rows(found, signatures_of(pages))
